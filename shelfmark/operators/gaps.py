@@ -37,7 +37,7 @@ def find_gaps(rows: DataFrame, pointers: DataFrame, key: str, weight: str) -> Da
     gaps = numbered.groupBy("gap_no").agg(
         F.min("id").alias("first_id"),
         (F.max(F.when(exists, F.col("id"))) - 1).alias("last_id"),
-        F.coalesce(F.sum(weight), F.lit(0)).alias(weight),
+        F.coalesce(F.sum(F.when(~exists, F.col(weight))), F.lit(0)).alias(weight),
     )
     # The run after the highest id never closes, and isn't a gap.
     missing_ids = (F.col("last_id") - F.col("first_id") + 1).alias("missing_ids")

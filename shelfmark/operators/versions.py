@@ -37,7 +37,7 @@ def merge_edited_versions(base: DataFrame, edits: DataFrame, key: str, ours: str
     edited = edits.select(key, *(F.when(F.col("branch") == branch, edit).alias(side) for side, branch in sides.items()))
     aligned = _align(union_all([base.select(key, state.alias("base")), edited]), [key])
     states = {side: F.when(F.col(side).isNull(), F.col("base")).otherwise(F.col(side)["state"]) for side in sides}
-    return _decide(aligned.withColumns(states), [key])
+    return _decide(aligned.withColumns(states).where(F.coalesce("base", *sides).isNotNull()), [key])
 
 
 def latest_edits(edits: DataFrame, key: str) -> DataFrame:

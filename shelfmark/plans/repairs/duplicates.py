@@ -50,7 +50,8 @@ def group_same_assets(assets: DataFrame, objects: DataFrame) -> DataFrame:
     """
     digests = objects.where(F.length("content") > 0).select(address().alias("uri"), F.sha2("content", 256).alias("digest"))
     # Equal uris have equal digests, and a digest never looks like a uri, so one column covers both links.
-    files = join_lookup(assets.where(is_address("uri")), digests, "uri").withColumn("file", F.coalesce("digest", "uri"))
+    file = F.coalesce("digest", F.when(is_address("uri"), F.col("uri")))
+    files = join_lookup(assets, digests, "uri").withColumn("file", file)
     details = ["data_name", "filename", "timestamp"]
     captures = assets.dropna(subset=details).withColumn("capture", F.struct(*details))
     links = union_all([links_through(files, "asset_id", "file"), links_through(captures, "asset_id", "capture")])

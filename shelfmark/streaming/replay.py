@@ -24,7 +24,8 @@ def replay(rows: DataFrame, follow: Callable[[DataFrame], StreamingQuery], deliv
     waiting, landing = folder / "waiting", (folder / "landing").make_folder()
     rows.withColumn("delivery", F.floor(F.rand(0) * deliveries)).write.partitionBy("delivery").parquet(waiting.url)
     stream = spark.readStream.schema(rows.schema).parquet(landing.url)
-    for number, delivery in enumerate(waiting.subfolders()):
-        for name in (waiting / delivery).data_files():
-            (waiting / delivery / name).move_to(landing / f"{number}-{name}")
+    for number in range(deliveries):
+        delivery = waiting / f"delivery={number}"
+        for name in delivery.data_files():
+            (delivery / name).move_to(landing / f"{number}-{name}")
         follow(stream).awaitTermination()
