@@ -17,8 +17,12 @@ class AmbiguousLookup(ShelfmarkError):
     """A lookup offers several rows to one row of the table it should update."""
 
 
-class MissingTable(ShelfmarkError):
-    """A catalogue or an export doesn't hold the table that was asked for."""
+class MissingTable(ShelfmarkError, KeyError):
+    """A catalogue, a namespace or an export doesn't hold the table that was asked for."""
+
+
+class IncompleteExport(ShelfmarkError):
+    """An export's files hold other numbers of records than its manifest says."""
 
 
 class ConcurrentCommit(ShelfmarkError):

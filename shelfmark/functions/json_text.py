@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from shelfmark.functions.columns import any_of, quoted
 from shelfmark.functions.nested import Path, leaf_paths
-from shelfmark.functions.values import clock_text, utc_clock
+from shelfmark.functions.values import clock_text, is_finite, utc_clock
 
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
@@ -49,8 +49,12 @@ def partial_json_record(schema: T.StructType, is_kept: Callable[[Path], Column],
 def _json_value(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.IntegralType, T.BooleanType)):
         return value.cast("string")
-    in_brackets = F.to_json(F.array(_readable(value, kind)), WRITE_OPTIONS)
-    return F.regexp_extract(in_brackets, r"(?s)\[(.*)\]", 1)
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        text = value.cast("string")
+        return F.when(is_finite(value), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        return F.to_json(_readable(value, kind), WRITE_OPTIONS)
+    return F.btrim(F.to_json(F.array(_readable(value, kind))), F.lit("[]"))
 
 
 def _readable(value: Column, kind: T.DataType) -> Column:

@@ -1,4 +1,4 @@
-"""Every job under one name space. Each takes `(spark, data_dir)` and returns its report as a DataFrame."""
+"""Every job under one name space. Each takes `(spark, data)` and returns its report as a DataFrame."""
 
 from shelfmark.plans.audits.geometry import geometry_audit
 from shelfmark.plans.audits.keys import (
@@ -12,20 +12,21 @@ from shelfmark.plans.audits.keys import (
 )
 from shelfmark.plans.audits.references import dangling_references, unreferenced_rows
 from shelfmark.plans.audits.splits import assets_in_several_splits, splits_audit
-from shelfmark.plans.branching.conflicts import merge_dry_run, merge_versions, renumber_clashing_inserts
+from shelfmark.plans.branching.conflicts import (
+    merge_by_column,
+    merge_dry_run,
+    merge_versions,
+    renumber_clashing_inserts,
+)
 from shelfmark.plans.branching.edits import apply_branch_edits, branch_diff
+from shelfmark.plans.branching.listing import branch_tables, list_branches
 from shelfmark.plans.branching.merging import merge_branch_to_all
 from shelfmark.plans.browsing.extracts import reference_closure, semi_extract, semi_extract_list_key
 from shelfmark.plans.browsing.lists import group_collect, group_collect_chunked
 from shelfmark.plans.browsing.narrowing import drop_all_null_columns
-from shelfmark.plans.browsing.pages import (
-    assign_dense_ids,
-    page_index,
-    read_deep_page,
-    read_page,
-    read_page_after,
-)
-from shelfmark.plans.exporting.bundles import bundle_assets, bundle_resume, export_with_files
+from shelfmark.plans.browsing.pages import assign_dense_ids, page_index, read_deep_page, read_page, read_page_after
+from shelfmark.plans.drills.recovery import bundle_resume, import_restart
+from shelfmark.plans.exporting.bundles import bundle_assets, bundle_masks, export_with_files
 from shelfmark.plans.exporting.changes import export_branch_changes
 from shelfmark.plans.exporting.per_dataset import export_per_dataset
 from shelfmark.plans.exporting.selections import (
@@ -34,11 +35,11 @@ from shelfmark.plans.exporting.selections import (
     export_selection,
     restore_export,
 )
-from shelfmark.plans.history.expiry import expire_row_versions, expire_snapshots, expired_data_files
-from shelfmark.plans.history.lineage import asset_history, snapshot_lineage
+from shelfmark.plans.history.expiry import expire_row_versions, expire_snapshots, expired_data_files, retention_summary
+from shelfmark.plans.history.lineage import asset_history, assets_as_of, snapshot_lineage
 from shelfmark.plans.importing.datasets import import_dataset
 from shelfmark.plans.importing.labels import import_annotations, import_categories
-from shelfmark.plans.importing.uploads import import_assets, import_restart
+from shelfmark.plans.importing.uploads import import_assets, import_uploads
 from shelfmark.plans.inventory.files import file_inventory, folder_sizes, store_reconciliation
 from shelfmark.plans.loading.creation import create_catalogue
 from shelfmark.plans.loading.screening import load_annotations_checked, load_assets_checked
@@ -69,11 +70,14 @@ __all__ = [
     "approx_size_quantiles",
     "asset_history",
     "asset_id_gaps",
+    "assets_as_of",
     "assets_in_several_splits",
     "assign_dense_ids",
     "boxes_to_pixels",
     "branch_diff",
+    "branch_tables",
     "bundle_assets",
+    "bundle_masks",
     "bundle_resume",
     "category_counts",
     "category_tree_counts",
@@ -107,12 +111,15 @@ __all__ = [
     "import_categories",
     "import_dataset",
     "import_restart",
+    "import_uploads",
     "keep_one_per_key",
     "keep_one_per_shape",
+    "list_branches",
     "load_annotations_checked",
     "load_assets_checked",
     "lookup_cardinality_check",
     "merge_branch_to_all",
+    "merge_by_column",
     "merge_dry_run",
     "merge_duplicate_assets",
     "merge_versions",
@@ -129,6 +136,7 @@ __all__ = [
     "renumber_assets",
     "renumber_clashing_inserts",
     "restore_export",
+    "retention_summary",
     "same_asset_groups",
     "semi_extract",
     "semi_extract_list_key",

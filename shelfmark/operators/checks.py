@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.errors import KeyViolation
 from shelfmark.functions.columns import Names, as_list
 from shelfmark.functions.nested import dotted, filled_counts, leaf_paths
+from shelfmark.operators.combining import union_all
+from shelfmark.sources.inputs import small_table
 
 
 def duplicate_keys(rows: DataFrame, keys: Names) -> DataFrame:
@@ -19,20 +19,29 @@ def duplicate_keys(rows: DataFrame, keys: Names) -> DataFrame:
 
 def has_duplicates(rows: DataFrame, keys: Names) -> DataFrame:
     """One row with has_duplicates: whether two rows agree in all the keys."""
-    return _any_row(duplicate_keys(rows, keys), "has_duplicates")
+    return duplicate_keys(rows, keys).agg((F.count("*") > 0).alias("has_duplicates"))
+
 
+def has_null(rows: DataFrame, columns: Names) -> DataFrame:
+    """One row per column or nested field: column_path and has_null.
 
-def has_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column or nested field, all from one pass: column_path and has_null."""
-    counted = rows.agg(F.count("*").alias("row_count"), F.array(*map(F.count, columns)).alias("filled"))
-    return _per_column(counted, columns).select("column_path", (F.col("null_count") > 0).alias("has_null"))
+    Each column is filtered on its own, so Parquet's null counts spare reading the columns that hold no null.
+    """
+    names = as_list(columns)
+    asked = small_table(rows.sparkSession, [(name, False) for name in names], "column_path string, has_null boolean")
+    found = (rows.where(F.col(name).isNull()).select(F.lit(name), F.lit(True)).toDF(*asked.columns) for name in names)
+    return union_all([asked, *found]).groupBy("column_path").agg(F.bool_or("has_null").alias("has_null"))
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per leaf, all from one pass: column_path, row_count and null_count."""
     paths = leaf_paths(rows.schema)
-    counted = rows.agg(F.count("*").alias("row_count"), filled_counts(paths).alias("filled"))
-    return _per_column(counted, [dotted(path) for path in paths])
+    per_leaf = F.map_from_arrays(F.lit([dotted(path) for path in paths]), filled_counts(paths))
+    return (
+        rows.agg(F.count("*").alias("row_count"), per_leaf.alias("per_leaf"))
+        .select("row_count", F.explode("per_leaf").alias("column_path", "filled"))
+        .select("column_path", "row_count", (F.col("row_count") - F.col("filled")).alias("null_count"))
+    )
 
 
 def column_max(rows: DataFrame, column: str) -> DataFrame:
@@ -53,14 +62,3 @@ def require_key(rows: DataFrame, column: str) -> None:
     example = counted.where(F.col("key").isNull() | (F.col("row_count") > 1)).first()
     if example is not None:
         raise KeyViolation(f"{column} is {example.key!r} in {example.row_count} row(s)")
-
-
-def _any_row(rows: DataFrame, name: str) -> DataFrame:
-    return rows.limit(1).agg((F.count("*") > 0).alias(name))
-
-
-def _per_column(counted: DataFrame, names: Sequence[str]) -> DataFrame:
-    filled = F.explode(F.map_from_arrays(F.lit(list(names)), "filled")).alias("column_path", "filled")
-    return counted.select("row_count", filled).select(
-        "column_path", "row_count", (F.col("row_count") - F.col("filled")).alias("null_count")
-    )

@@ -17,11 +17,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left", *, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed or null, to a lookup with few rows per key.
 
-    The result has the columns of `rows` in their order, then the lookup's other columns.
+    The result has the columns of `rows` in their order, then the lookup's other columns. `where` is a further
+    condition for two rows to match.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight out of a
     shuffle. A lookup that was just grouped by its key doesn't: Spark reuses that grouping's partitions, and
@@ -32,7 +39,7 @@ def join_lookup(
     lookup = lookup.select(*copies, *(quoted(name) for name in lookup.columns if name not in keys))
     matches = F.equal_null if nulls_match else lambda left, right: left == right
     condition = all_of(matches(F.col(key), F.col(copy)) for key, copy in keys.items())
-    return rows.join(lookup, condition, how).drop(*keys.values())
+    return rows.join(lookup, condition if where is None else condition & where, how).drop(*keys.values())
 
 
 def _opaque_copy(value: Column) -> Column:

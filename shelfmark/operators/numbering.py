@@ -16,15 +16,26 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import Names, as_list, helper
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.ranges import RANGE, TIE_BREAKER, Ranges, cut_into_ranges
+from shelfmark.sources.workspace import stage
 
 _SUMMARY = helper("summary")
 _CARRY = helper("carry")
+_SERIAL = helper("serial")
 
 
 def assign_dense_ids(
-    rows: DataFrame, start: int, order_by: Names, id_column: str = "asset_id", sample_from: DataFrame | None = None
+    rows: DataFrame,
+    start: int,
+    order_by: Names = (),
+    id_column: str = "asset_id",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows start + 1, start + 2 and so on in the given order, as 64-bit ids without gaps."""
+    """Number the rows start + 1, start + 2 and so on in the given order, as 64-bit ids without gaps.
+
+    Without an order, rows are numbered as they lie, which takes no shuffle.
+    """
+    if not order_by:
+        return _number_as_they_lie(rows, start, id_column)
     ranges = cut_into_ranges(rows, order_by, sample_from)
     numbered = ranges.one_task_each().withColumn(id_column, position(ranges.offsets(F.lit(1)), order_by) + start)
     return numbered.drop(RANGE, TIE_BREAKER)
@@ -73,6 +84,17 @@ def next_value(
     )
 
 
+def _number_as_they_lie(rows: DataFrame, start: int, id_column: str) -> DataFrame:
+    """Each task counts its own rows, and those counts are stored, so that no retry can hand out other ids."""
+    counted = stage(rows.withColumns({RANGE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
+    tasks = counted.groupBy(RANGE).agg(F.count("*").alias("size"), F.min(_SERIAL).alias("first")).collect()
+    shifts, next_id = {}, start + 1
+    for task in sorted(tasks):
+        shifts[task[RANGE]], next_id = next_id - task.first, next_id + task.size
+    shift = _of_own_range([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
+    return counted.withColumn(id_column, F.col(_SERIAL) + shift).drop(RANGE, _SERIAL)
+
+
 def _of_own_range(per_range: Sequence[int]) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(per_range)), "array<bigint>"), F.col(RANGE))
 

@@ -2,18 +2,20 @@
 
 The cuts come from a sample, but a row's range depends only on its keys and never decreases along the sort
 order. Results built on ranges are therefore exact whatever the sample was, and a task that is run again after
-a lost executor sees the same rows as before.
+a lost executor sees the same rows as before. `repartitionByRange` can't promise that: it samples anew in every
+action, so counts taken in one action wouldn't fit the partitions of the next.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from shelfmark.functions.columns import Names, as_list, helper
 from shelfmark.sources.workspace import stage
@@ -28,35 +30,48 @@ MAX_RANGES = 50_000
 SAMPLE_PER_RANGE = 200
 MAX_SAMPLE = 1_000_000
 
+_CUT_FORMAT = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Ranges:
-    """`rows` carry their range number, from 0 to `count` - 1, in the column RANGE."""
+    """`rows` carry their range number, from 0, in the column RANGE. Range n + 1 starts at the JSON `cuts[n]`."""
 
     rows: DataFrame
-    count: int
     key: Column
-    cuts: Column
+    cuts: Sequence[str]
 
     def one_task_each(self) -> DataFrame:
-        return self.rows.repartitionById(self.count, RANGE)
+        return self.rows.repartitionById(len(self.cuts) + 1, RANGE)
 
     def offsets(self, value: Column) -> list[int]:
         """For each range, the sum of an integer `value` over the ranges before it."""
-        if self.count == 1:
+        if not self.cuts:
             return [0]
         sums = dict(self.rows.groupBy(RANGE).agg(F.sum(value)).collect())
-        return list(accumulate((sums.get(number) or 0 for number in range(self.count - 1)), initial=0))
+        return list(accumulate((sums.get(number) or 0 for number in range(len(self.cuts))), initial=0))
 
     def between(self, first: int, last: int) -> DataFrame:
-        """The rows of the ranges first to last, found with two comparisons per row."""
-        rows = self.rows
+        """The rows of the ranges first to last.
+
+        The bounds are repeated for the leading column alone, which lets the Parquet reader skip row groups.
+        """
+        rows, leading = self.rows, self.key["key_0"]
         if first > 0:
-            rows = rows.where(self.key >= F.get(self.cuts, first - 1))
-        if last < self.count - 1:
-            rows = rows.where(self.key < F.get(self.cuts, last))
+            start = self._cut(first - 1)
+            rows = rows.where((self.key >= start) & (start["key_0"].isNull() | (leading >= start["key_0"])))
+        if last < len(self.cuts):
+            end = self._cut(last)
+            rows = rows.where((self.key < end) & (leading.isNull() | (leading <= end["key_0"])))
         return rows
 
+    def _cut(self, number: int) -> Column:
+        return _constants([self.cuts[number]], _type_of(self.rows, self.key))[0]
+
 
 def cut_into_ranges(rows: DataFrame, order_by: Names, sample_from: DataFrame | None = None) -> Ranges:
     """Assign each row a range of the ascending order, nulls first.
@@ -65,25 +80,20 @@ def cut_into_ranges(rows: DataFrame, order_by: Names, sample_from: DataFrame | N
     unique, a cheaper table with similar keys can be given as `sample_from` instead.
     """
     order_by = as_list(order_by)
-    sampled = rows if sample_from is None else sample_from
-    total = sampled.count()
-    count = _range_count(total, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key = F.struct(*(F.col(name).alias(f"key_{position}") for position, name in enumerate(order_by)))
-    if count == 1:
-        return Ranges(rows.withColumn(RANGE, F.lit(0)), count, key, F.array())
-
-    cuts, distinct_cuts = _sample_cuts(sampled.select(key.alias("key")), total, count)
-    if distinct_cuts < count - 1 and sample_from is None and TIE_BREAKER not in order_by:
+    cuts = _sample_cuts(rows if sample_from is None else sample_from, key)
+    if len(set(cuts)) < len(cuts) and sample_from is None and TIE_BREAKER not in order_by:
         # Equal keys fill more than a range. A stored random number lets the cuts fall between them.
         return cut_into_ranges(stage(rows.withColumn(TIE_BREAKER, F.rand())), [*order_by, TIE_BREAKER])
 
     # A binary search with one projection per step, which keeps it inside whole-stage code generation.
+    key_type, found = _type_of(rows, key), F.col(RANGE)
     rows = rows.withColumn(RANGE, F.lit(0))
-    found = F.col(RANGE)
-    for bit in reversed(range((count - 1).bit_length())):
+    for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
-        rows = rows.withColumn(RANGE, found + F.when(F.get(cuts, found + (step - 1)) <= key, step).otherwise(0))
-    return Ranges(rows, count, key, cuts)
+        midpoint = F.get(_constants(cuts[step - 1 :: 2 * step], key_type), F.shiftright(found, bit + 1))
+        rows = rows.withColumn(RANGE, found + F.when(midpoint <= key, step).otherwise(0))
+    return Ranges(rows, key, cuts)
 
 
 def _range_count(total: int, shuffle_partitions: int) -> int:
@@ -91,13 +101,30 @@ def _range_count(total: int, shuffle_partitions: int) -> int:
     return min(max(1, to_fill_the_cluster, math.ceil(total / MAX_ROWS_PER_RANGE)), MAX_RANGES)
 
 
-def _sample_cuts(keys: DataFrame, total: int, count: int) -> tuple[Column, int]:
-    """A constant, sorted list of count - 1 keys, and how many different ones it holds."""
+def _sample_cuts(rows: DataFrame, key: Column) -> list[str]:
+    """Ascending keys, as JSON, that cut the rows into as many ranges as their number calls for."""
+    total = rows.count()
+    count = _range_count(total, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if count == 1:
+        return []
     fraction = min(1.0, min(count * SAMPLE_PER_RANGE, MAX_SAMPLE) / total)
-    sample = keys.sample(fraction=fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(count - 1)),
-        lambda cut: F.get("keys", (cut / count * F.size("keys")).cast("int")),
-    )
-    text, distinct = sample.select(F.to_json(evenly_spaced), F.size(F.array_distinct(evenly_spaced))).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), distinct
+    sample = rows.select(key.alias("key")).sample(fraction=fraction, seed=0)
+
+    def as_json(value: Column) -> Column:
+        return F.to_json(value, _CUT_FORMAT)
+
+    def cut(number: Column) -> Column:
+        # Cuts are sorted as JSON gives them back, since it may alter a value such as text that isn't UTF-8.
+        chosen = F.get("keys", (number / count * F.size("keys")).cast("int"))
+        return F.from_json(as_json(chosen), sample.schema["key"].dataType, _CUT_FORMAT)
+
+    cuts = F.sort_array(F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(count - 1)), cut)))
+    return sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.transform(cuts, as_json)).first()[0]
+
+
+def _constants(cuts: Sequence[str], key_type: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _CUT_FORMAT)
+
+
+def _type_of(rows: DataFrame, key: Column) -> DataType:
+    return rows.select(key).schema[0].dataType

@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.errors import AmbiguousLookup
 from shelfmark.functions.columns import all_of, helper
 from shelfmark.operators.combining import join_lookup
-from shelfmark.sources.workspace import stage
+
+# Maps columns of the table to be updated to columns of the lookup.
+ColumnPairs = Mapping[str, str]
 
 _NEW = helper("new")
-_LIST = helper("list")
 
 
 def update_from_lookup(
-    target: DataFrame,
-    lookup: DataFrame,
-    on: Mapping[str, str],
-    assign: Mapping[str, str],
-    *,
-    check: bool = True,
+    target: DataFrame, lookup: DataFrame, on: ColumnPairs, assign: ColumnPairs, *, check: bool = True
 ) -> DataFrame:
     """Overwrite columns of the matched rows, as MERGE ... WHEN MATCHED THEN UPDATE does.
 
@@ -34,22 +30,22 @@ def update_from_lookup(
         require_unambiguous(target, lookup, on)
     new = F.col(_NEW)
     updates = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in assign}
-    return _with_new_values(target, lookup, on, assign, "left").withColumns(updates).drop(_NEW)
+    return join_lookup(target, _new_values(target, lookup, on, assign), list(on)).withColumns(updates).drop(_NEW)
 
 
-def outdated_rows(target: DataFrame, lookup: DataFrame, on: Mapping[str, str], assign: Mapping[str, str]) -> DataFrame:
+def outdated_rows(target: DataFrame, lookup: DataFrame, on: ColumnPairs, assign: ColumnPairs) -> DataFrame:
     """The rows, as they are now, in which `update_from_lookup` would change a value."""
-    matched = _with_new_values(target, lookup, on, assign, "inner")
-    return matched.where(F.struct(*assign) != F.col(_NEW)).drop(_NEW)
+    differs = F.struct(*assign) != F.col(_NEW)
+    return join_lookup(target, _new_values(target, lookup, on, assign), list(on), "left_semi", where=differs)
 
 
-def ambiguous_keys(target: DataFrame, lookup: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def ambiguous_keys(target: DataFrame, lookup: DataFrame, on: ColumnPairs) -> DataFrame:
     """The keys with several lookup rows and at least one target row, with lookup_rows and target_rows."""
     matched = target.groupBy(*on).agg(F.count("*").alias("target_rows"))
     return _repeated_keys(lookup, on).join(matched, list(on))
 
 
-def require_unambiguous(target: DataFrame, lookup: DataFrame, on: Mapping[str, str]) -> None:
+def require_unambiguous(target: DataFrame, lookup: DataFrame, on: ColumnPairs) -> None:
     """Raise AmbiguousLookup if there are ambiguous keys. The target is read only if the lookup repeats a key."""
     if _repeated_keys(lookup, on).isEmpty():
         return
@@ -58,75 +54,16 @@ def require_unambiguous(target: DataFrame, lookup: DataFrame, on: Mapping[str, s
         raise AmbiguousLookup(f"the lookup has several rows for a matched key: {example.asDict()}")
 
 
-def update_list_elements(
-    rows: DataFrame, column: str, mapping: DataFrame, old: str, new: str, *, keep_unmatched: bool = True
-) -> DataFrame:
-    """Replace each element of the lists in `column` that `mapping` has as `old` by its `new`.
-
-    Lists keep their order and length. Other elements stay, or become null without `keep_unmatched`. The
-    mapping has one row per `old`, with a non-null `new`, and may be of any size.
-    """
-    offered = mapping.select(F.col(old).alias("element"), F.col(new).alias("new"))
-    value = F.coalesce("new", "element") if keep_unmatched else F.col("new")
-    changed_lists = (
-        join_lookup(_elements(rows, column), offered, "element")
-        .groupBy(_LIST)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", value.alias("value"))))["value"].alias(_NEW),
-            F.bool_and(value.eqNullSafe(F.col("element"))).alias("unchanged"),
-        )
-        .where(~F.col("unchanged"))
-        .select(_LIST, _NEW)
-    )
-    return _join_by_list(rows, column, changed_lists).withColumn(column, F.coalesce(_NEW, column)).drop(_NEW)
-
-
-def flag_unknown(rows: DataFrame, column: str, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add `flag`: whether `column` holds a non-null value that `known` lacks in `key`.
-
-    The unknown values are found first, from that column alone. While they are few, the rows are flagged
-    where they lie, without a shuffle.
-    """
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    unknown = values.join(known.select(F.col(key).alias(column)).distinct(), column, "left_anti")
-    return join_lookup(rows, stage(unknown).withColumn(flag, F.lit(True)), column).fillna({flag: False})
-
-
-def flag_unknown_elements(rows: DataFrame, column: str, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Like `flag_unknown`, for the non-null elements of a list."""
-    elements = _elements(rows, column).where(F.col("element").isNotNull())
-    unknown = join_lookup(elements, known.select(F.col(key).alias("element")).distinct(), "element", "left_anti")
-    lists = unknown.select(_LIST, F.lit(True).alias(flag)).distinct()
-    return _join_by_list(rows, column, lists).fillna({flag: False})
-
-
-def _with_new_values(
-    target: DataFrame, lookup: DataFrame, on: Mapping[str, str], assign: Mapping[str, str], how: str
-) -> DataFrame:
+def _new_values(target: DataFrame, lookup: DataFrame, on: ColumnPairs, assign: ColumnPairs) -> DataFrame:
     keys = (F.col(source).alias(name) for name, source in on.items())
     values = (F.col(source).cast(target.schema[name].dataType).alias(name) for name, source in assign.items())
-    return join_lookup(target, lookup.select(*keys, F.struct(*values).alias(_NEW)), list(on), how)
+    return lookup.select(*keys, F.struct(*values).alias(_NEW))
 
 
-def _repeated_keys(lookup: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def _repeated_keys(lookup: DataFrame, on: ColumnPairs) -> DataFrame:
     return (
         lookup.where(all_of(F.col(source).isNotNull() for source in on.values()))
         .groupBy(*(F.col(source).alias(name) for name, source in on.items()))
         .agg(F.count("*").alias("lookup_rows"))
         .where(F.col("lookup_rows") > 1)
     )
-
-
-def _list_digest(column: str) -> Column:
-    """Stands for a list while its elements are apart. Unlike a row number, it is the same in a retried task."""
-    return F.unhex(F.sha2(F.to_json(column), 256))
-
-
-def _elements(rows: DataFrame, column: str) -> DataFrame:
-    """The elements of each distinct list, beside the list's digest."""
-    lists = rows.where(F.size(column) > 0).select(_list_digest(column).alias(_LIST), column).distinct()
-    return lists.select(_LIST, F.posexplode(column).alias("position", "element"))
-
-
-def _join_by_list(rows: DataFrame, column: str, per_list: DataFrame) -> DataFrame:
-    return join_lookup(rows.withColumn(_LIST, _list_digest(column)), stage(per_list), _LIST).drop(_LIST)

@@ -91,6 +91,28 @@ def changed_on_both(changes: DataFrame, key: str, source: str) -> DataFrame:
     return on_targets.join(incoming, key).withColumn("is_conflict", ~F.equal_null("new", "incoming"))
 
 
+def merge_by_column(on_both: DataFrame, key: str) -> DataFrame:
+    """Try to settle, column by column, the conflicts from `changed_on_both` in which both sides kept the row.
+
+    A column clashes if both sides gave it different new values. Returns branch, key, is_resolved,
+    clashing_columns, and the row with both sides' changes, which is null if any column clashes.
+    """
+    old, own, incoming = F.col("old"), F.col("new"), F.col("incoming")
+    clashes, values = [], []
+    for name in on_both.schema["new"].dataType.names:
+        is_changed = ~own[name].eqNullSafe(old[name])
+        agrees = incoming[name].eqNullSafe(old[name]) | incoming[name].eqNullSafe(own[name])
+        clashes.append(F.when(is_changed & ~agrees, name))
+        values.append(F.when(is_changed, own[name]).otherwise(incoming[name]).alias(name))
+    is_resolved = F.col("clashing_columns") == ""
+    return (
+        on_both.where(F.col("is_conflict") & old.isNotNull() & own.isNotNull() & incoming.isNotNull())
+        .withColumn("clashing_columns", F.concat_ws(",", *clashes))
+        .withColumn("merged", F.when(is_resolved, F.struct(*values)))
+        .select("branch", key, is_resolved.alias("is_resolved"), "clashing_columns", "merged.*")
+    )
+
+
 def merged_changes(changes: DataFrame, key: str, source: str, target: str) -> DataFrame:
     """The changes against the base that `target` has once `source` is merged into it without a conflict."""
     return changes.where(F.col("branch").isin(source, target)).dropDuplicates([key])

@@ -1,8 +1,9 @@
 """The jobs, by topic.
 
 A topic's modules offer two kinds of function. Those that take DataFrames or a `Catalogue` do the work and can
-be combined freely. Those that take `(spark, data_dir)` run one job from start to end on a folder of input
-tables and return its report; if they write, they do so to `output`, or to scratch space without one.
+be combined freely. Those that take `(spark, data)` run one job from start to end and return its report. `data`
+is a folder of input tables, or anything that gives tables by name. Jobs that write do so to `output`, or to
+scratch space without one.
 
 Where SQL can state a job's report, a DuckDB query of the job's name lies beside its module.
 """

@@ -9,7 +9,7 @@ from shelfmark.functions.annotations import box, box_has_area
 from shelfmark.functions.values import is_finite, list_length
 from shelfmark.operators.combining import join_lookup
 from shelfmark.plans.common import asset_lookup
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 
 # How far a box may reach beyond its frame, to allow for rounding.
 FRAME_TOLERANCE = 0.000001
@@ -45,9 +45,9 @@ def geometry_problems(annotations: DataFrame, assets: DataFrame) -> DataFrame:
     return framed.select("annotation_id", found.alias("problem")).where("problem IS NOT NULL").distinct()
 
 
-def geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def geometry_audit(spark: SparkSession, data: Source) -> DataFrame:
     """List the annotations whose shapes are unusable or don't fit their asset's frame."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return geometry_problems(inputs["annotations"], inputs["assets"])
 
 
@@ -68,4 +68,5 @@ def _inherent_problems(is_good_box: Column) -> dict[str, Column]:
 
 
 def _leaves_frame(width: Column, height: Column) -> Column:
-    return (F.col("start") < 0) | (F.col("right") > width + FRAME_TOLERANCE) | (F.col("bottom") > height + FRAME_TOLERANCE)
+    overhangs = (F.col("right") > width + FRAME_TOLERANCE) | (F.col("bottom") > height + FRAME_TOLERANCE)
+    return (F.col("start") < 0) | overhangs

@@ -11,7 +11,7 @@ from shelfmark.operators.gaps import find_gaps
 from shelfmark.operators.links import Link
 from shelfmark.operators.updating import ambiguous_keys
 from shelfmark.plans.common import annotation_counts, labelled
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import CATALOGUE_TABLES
 
 INTENDED_KEYS = (
@@ -50,50 +50,52 @@ PLANNED_UPDATES = (
 )
 
 
-def has_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def has_duplicates(spark: SparkSession, data: Source) -> DataFrame:
     """Tell for each intended key whether any of its values occurs twice."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return union_all(
         labelled(checks.has_duplicates(inputs[table], columns), table_name=table, key_columns=",".join(columns))
         for table, *columns in INTENDED_KEYS
     )
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data: Source) -> DataFrame:
     """List the filenames that a dataset holds more than once, telling repeated rows from different assets."""
-    per_asset = InputFolder(spark, data_dir)["assets"].groupBy("data_name", "filename", "uri", "asset_id").count()
+    per_asset = open_tables(spark, data)["assets"].groupBy("data_name", "filename", "uri", "asset_id").count()
     per_name = per_asset.groupBy("data_name", "filename").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("asset_count"), F.count_distinct("uri").alias("uri_count")
     )
     return per_name.where(F.col("row_count") > 1)
 
 
-def has_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def has_null(spark: SparkSession, data: Source) -> DataFrame:
     """Tell for each key or linking column whether it holds a null."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return union_all(
-        labelled(checks.has_null(inputs[table], columns), table_name=table) for table, columns in LINKING_COLUMNS.items()
+        labelled(checks.has_null(inputs[table], columns), table_name=table)
+        for table, columns in LINKING_COLUMNS.items()
     )
 
 
-def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_counts(spark: SparkSession, data: Source) -> DataFrame:
     """Count the nulls in every column and nested field of the nine catalogue tables."""
-    inputs = InputFolder(spark, data_dir)
-    return union_all(labelled(checks.null_counts(inputs[table.name]), table_name=table.name) for table in CATALOGUE_TABLES)
+    inputs = open_tables(spark, data)
+    names = [table.name for table in CATALOGUE_TABLES]
+    return union_all(labelled(checks.null_counts(inputs[name]), table_name=name) for name in names)
 
 
-def column_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_max(spark: SparkSession, data: Source) -> DataFrame:
     """Find the highest value of each id column, and the id with which the next import would continue."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return union_all(
         labelled(checks.column_max(inputs[table], column), table_name=table, column_name=column)
         for table, column in ID_COLUMNS.items()
     )
 
 
-def lookup_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_cardinality_check(spark: SparkSession, data: Source) -> DataFrame:
     """List the keys that would block an update from a lookup, by offering one row several lookup rows."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return union_all(
         ambiguous_keys(inputs[link.source], inputs[link.target], {link.column: link.key}).select(
             F.lit(link.source).alias("target_table"),
@@ -105,7 +107,8 @@ def lookup_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def asset_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_id_gaps(spark: SparkSession, data: Source) -> DataFrame:
     """List the holes in the asset ids, with the number of annotations that point into each."""
-    inputs = InputFolder(spark, data_dir)
-    return find_gaps(inputs["assets"], annotation_counts(inputs["annotations"], "asset_id"), "asset_id", "annotation_count")
+    inputs = open_tables(spark, data)
+    pointers = annotation_counts(inputs["annotations"], "asset_id")
+    return find_gaps(inputs["assets"], pointers, "asset_id", "annotation_count")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from shelfmark.operators import links
 from shelfmark.operators.combining import union_all
 from shelfmark.plans.common import ALL_LINKS, DEPENDENCY_LINKS, labelled
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import TABLES
 
 
-def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_references(spark: SparkSession, data: Source) -> DataFrame:
     """Check every relationship of the catalogue, and list the values that point to no row."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return union_all(
         links.dangling_values(inputs, link).select(
             F.lit(f"{link.source}.{link.column}").alias("source_column"),
@@ -25,9 +25,9 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unreferenced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreferenced_rows(spark: SparkSession, data: Source) -> DataFrame:
     """List the rows that nothing uses: assets, datasets, categories, sensors and licences."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
 
     def unused(table: str) -> DataFrame:
         rows = links.unreferenced_rows(inputs, table, DEPENDENCY_LINKS)

@@ -10,7 +10,7 @@ from shelfmark.functions.values import list_length
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.links import linked_values
 from shelfmark.plans.common import asset_lookup
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 
 # One bit per split, so that an asset's splits can be gathered in a single integer.
 _SPLIT_BITS = {name: 1 << place for place, name in enumerate(sorted(SPLIT_NAMES))}
@@ -22,7 +22,8 @@ def audit_lists(splits: DataFrame, assets: DataFrame, dataset_info: DataFrame) -
     lists = splits.select(*split, F.col("count").eqNullSafe(list_length("asset_ids")).alias("count_fits"))
     members = linked_values(splits, "asset_ids", "asset_id", *split).distinct()
     members = join_lookup(members, asset_lookup(assets, "data_name").withColumn("is_known", F.lit(True)), "asset_id")
-    members = join_lookup(members, dataset_info.select("dataset_id", F.col("data_name").alias("own_name")), "dataset_id")
+    own_names = dataset_info.select("dataset_id", F.col("data_name").alias("own_name"))
+    members = join_lookup(members, own_names, "dataset_id")
     is_own = F.coalesce(F.col("data_name") == F.col("own_name"), F.lit(False))
     return (
         union_all([lists, members])
@@ -50,19 +51,19 @@ def find_leaks(annotations: DataFrame, splits: DataFrame) -> DataFrame:
         .groupBy("asset_id")
         .agg(F.bit_or("annotated").alias("annotated"), F.bit_or("declared").alias("declared"))
         .where("bit_count(annotated | declared) > 1")
-        .select("asset_id", _split_names("annotated").alias("annotated_splits"), _split_names("declared").alias("declared_splits"))
+        .select("asset_id", *(_split_names(bits).alias(f"{bits}_splits") for bits in ("annotated", "declared")))
     )
 
 
-def splits_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def splits_audit(spark: SparkSession, data: Source) -> DataFrame:
     """Check the declared split lists against their counts and against the assets they name."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return audit_lists(inputs["splits"], inputs["assets"], inputs["dataset_info"])
 
 
-def assets_in_several_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def assets_in_several_splits(spark: SparkSession, data: Source) -> DataFrame:
     """Find the assets that annotations and declared lists together place in more than one split."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return find_leaks(inputs["annotations"], inputs["splits"])
 
 

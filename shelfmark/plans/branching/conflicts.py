@@ -11,8 +11,8 @@ from shelfmark.operators.checks import highest_id
 from shelfmark.operators.numbering import assign_dense_ids
 from shelfmark.operators.updating import update_from_lookup
 from shelfmark.plans.branching.edits import branch_version, on_branches
-from shelfmark.plans.common import MAIN, stored_copy
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.plans.common import MAIN, open_catalogue
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import ASSETS
 from shelfmark.sources.workspace import stage
 
@@ -42,29 +42,36 @@ def fresh_ids_for_clashes(assets: DataFrame, edits: DataFrame, keeping: str, mov
     return assign_dense_ids(stage(clashes), last_id, "old_asset_id")
 
 
-def merge_dry_run(spark: SparkSession, data_dir: str, *, source: str = MAIN) -> DataFrame:
+def merge_dry_run(spark: SparkSession, data: Source, *, source: str = MAIN) -> DataFrame:
     """List the assets that would conflict if one branch were merged into each of the others; change nothing."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return find_conflicts(versions.net_changes(inputs["assets"], inputs["branch_edits"], "asset_id"), source)
 
 
-def merge_versions(spark: SparkSession, data_dir: str, *, ours: str = MAIN, theirs: str = "review") -> DataFrame:
+def merge_versions(spark: SparkSession, data: Source, *, ours: str = MAIN, theirs: str = "review") -> DataFrame:
     """Merge two branches' assets against their common base, row by row, and mark the conflicts."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     edits = versions.latest_edits(on_branches(inputs["branch_edits"], ours, theirs), "asset_id")
     return versions.merge_edited_versions(inputs["assets"], edits, "asset_id", ours, theirs)
 
 
+def merge_by_column(spark: SparkSession, data: Source, *, source: str = MAIN) -> DataFrame:
+    """Where two branches changed one asset, name the columns that clash, or propose a row with both changes."""
+    inputs = open_tables(spark, data)
+    changes = versions.net_changes(inputs["assets"], inputs["branch_edits"], "asset_id")
+    merged = versions.merge_by_column(versions.changed_on_both(changes, "asset_id", source), "asset_id")
+    return merged.withColumnRenamed("branch", "target_branch")
+
+
 def renumber_clashing_inserts(
-    spark: SparkSession, data_dir: str, *, keeping: str = MAIN, moving: str = "review", output: str | None = None
+    spark: SparkSession, data: Source, *, keeping: str = MAIN, moving: str = "review", output: str | None = None
 ) -> DataFrame:
     """Where two branches gave one id to different new assets, move one branch's rows to fresh ids; list them."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     assets, edits = inputs["assets"], inputs["branch_edits"]
     moved = fresh_ids_for_clashes(assets, edits, keeping, moving)
-    renumbered = update_from_lookup(
-        branch_version(assets, edits, moving), moved, {"asset_id": "old_asset_id"}, {"asset_id": "asset_id"}, check=False
-    )
-    catalogue = stored_copy(spark, data_dir, output)
+    on, assign = {"asset_id": "old_asset_id"}, {"asset_id": "asset_id"}
+    renumbered = update_from_lookup(branch_version(assets, edits, moving), moved, on, assign, check=False)
+    catalogue = open_catalogue(spark, output)
     catalogue.commit_to_branch(moving, catalogue.replacing(ASSETS, renumbered))
     return moved.select("old_asset_id", "asset_id", "data_name", "uri")

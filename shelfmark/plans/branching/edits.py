@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.versions import apply_edits, describe_changes, latest_edits, net_changes
-from shelfmark.plans.common import MAIN, stored_copy
+from shelfmark.plans.common import MAIN, open_catalogue
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import ASSETS, Table
 from shelfmark.sources.workspace import stage
 
@@ -35,28 +35,34 @@ def with_identity(table: Table, rows: DataFrame) -> DataFrame:
     return rows if table.key else rows.withColumn(_WHOLE_ROW, F.struct(*table.columns))
 
 
-def editing(catalogue: Catalogue, table: Table, edits: DataFrame) -> Change:
-    """Apply edits, at most one per row, rewriting only the partitions that lose or change a row."""
+def editing(catalogue: Catalogue, table: Table, edits: DataFrame, superseded: DataFrame | None = None) -> Change:
+    """Apply edits, at most one per row, rewriting only the partitions that lose or change a row.
+
+    A caller who already has the stored rows that the edits supersede spares the search for them.
+    """
     key = identity_of(table)
     edits = with_identity(table, edits)
 
     def rewrite(rows: DataFrame) -> DataFrame:
         return apply_edits(with_identity(table, rows), edits, key).select(*table.columns)
 
-    superseded = join_lookup(with_identity(table, catalogue.read(table)), edits.select(key), key, "left_semi")
+    if superseded is None:
+        superseded = join_lookup(with_identity(table, catalogue.read(table)), edits.select(key), key, "left_semi")
     return catalogue.rewriting(table, superseded, rewrite)
 
 
-def apply_branch_edits(spark: SparkSession, data_dir: str, *, branch: str = MAIN, output: str | None = None) -> DataFrame:
+def apply_branch_edits(
+    spark: SparkSession, data: Source, *, branch: str = MAIN, output: str | None = None
+) -> DataFrame:
     """Apply a branch's inserts, updates and deletes to the stored assets, and return them as read back."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = stored_copy(spark, data_dir, output).create({ASSETS: inputs["assets"].dropDuplicates(["asset_id"])})
+    inputs = open_tables(spark, data)
+    catalogue = open_catalogue(spark, output).create({ASSETS: inputs["assets"].dropDuplicates(["asset_id"])})
     latest = stage(latest_edits(on_branches(inputs["branch_edits"], branch), "asset_id"))
     catalogue.commit(editing(catalogue, ASSETS, latest))
     return catalogue.read(ASSETS)
 
 
-def branch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_diff(spark: SparkSession, data: Source) -> DataFrame:
     """List the assets that each branch really added, deleted or changed, with the columns that differ."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return describe_changes(net_changes(inputs["assets"], inputs["branch_edits"], "asset_id"), "asset_id")

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.versions import as_edits, changed_on_both, merged_changes, net_changes
 from shelfmark.plans.branching.edits import editing, identity_of, with_identity
-from shelfmark.plans.common import MAIN, labelled, stored_copy
+from shelfmark.plans.common import MAIN, labelled, open_catalogue
 from shelfmark.session import in_parallel
-from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder, small_table
+from shelfmark.sources.catalogue import Catalogue, Change
+from shelfmark.sources.inputs import Source, open_tables, small_table
 from shelfmark.sources.schemas import ASSETS, CATALOGUE_TABLES, Table
 from shelfmark.sources.workspace import stage
 
-_OUTCOMES = "target_branch string, table_name string, outcome string, conflicts bigint, changes_taken bigint, growth bigint"
+_OUTCOMES = """target_branch string, table_name string, outcome string, conflicts bigint, changes_taken bigint,
+    growth bigint"""
 
 
 def merge_to_all(catalogue: Catalogue, edit_logs: Mapping[Table, DataFrame], source: str) -> DataFrame:
@@ -55,10 +56,12 @@ def merge_to_all(catalogue: Catalogue, edit_logs: Mapping[Table, DataFrame], sou
     return report.select("target_branch", "table_name", "outcome", "conflicts", "changes_taken", row_count)
 
 
-def merge_branch_to_all(spark: SparkSession, data_dir: str, *, source: str = MAIN, output: str | None = None) -> DataFrame:
+def merge_branch_to_all(
+    spark: SparkSession, data: Source, *, source: str = MAIN, output: str | None = None
+) -> DataFrame:
     """Merge one branch's assets into every other branch, skipping whole any that conflicts; report per target."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = stored_copy(spark, data_dir, output).create({ASSETS: inputs["assets"].dropDuplicates(["asset_id"])})
+    inputs = open_tables(spark, data)
+    catalogue = open_catalogue(spark, output).create({ASSETS: inputs["assets"].dropDuplicates(["asset_id"])})
     report = merge_to_all(catalogue, {ASSETS: inputs["branch_edits"]}, source)
     return report.where(F.col("table_name") == ASSETS.name).drop("table_name")
 
@@ -85,14 +88,17 @@ def _try_merges(
         parts.append(labelled(union_all(counted), table_name=table.name))
     measures = ("changes", "growth", "shared_changes", "shared_growth", "conflicts")
     totals = union_all(parts).groupBy("branch", "table_name").agg(*(F.sum(name).alias(name) for name in measures))
-    found = {(row.branch, row.table_name): Counter({name: row[name] or 0 for name in measures}) for row in totals.collect()}
-    return defaultdict(Counter, found)
+    tallies = defaultdict(Counter)
+    for row in totals.fillna(0).collect():
+        tallies[row.branch, row.table_name].update({name: row[name] for name in measures})
+    return tallies
 
 
 def _merge(catalogue: Catalogue, changes: Mapping[Table, DataFrame], source: str, target: str) -> None:
-    def change_to(table: Table):
+    def change_to(table: Table) -> Change:
         key = identity_of(table)
-        return editing(catalogue, table, as_edits(merged_changes(changes[table], key, source, target), key))
+        merged = merged_changes(changes[table], key, source, target)
+        return editing(catalogue, table, as_edits(merged, key), merged.where("old IS NOT NULL").select("old.*"))
 
     catalogue.commit_to_branch(target, *in_parallel(catalogue.spark, change_to, changes))
 

@@ -9,27 +9,31 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import links
 from shelfmark.plans.common import DEPENDENCY_LINKS, row_keys
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 
 
-def semi_extract(spark: SparkSession, data_dir: str, *, split_name: str = "train") -> DataFrame:
+def semi_extract(spark: SparkSession, data: Source, *, split_name: str = "train") -> DataFrame:
     """Extract the assets that have an annotation in a split."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return links.semi_extract(inputs["assets"], _in_split(inputs["annotations"], split_name), "asset_id")
 
 
-def semi_extract_list_key(spark: SparkSession, data_dir: str, *, split_name: str = "test") -> DataFrame:
+def semi_extract_list_key(spark: SparkSession, data: Source, *, split_name: str = "test") -> DataFrame:
     """Extract the assets that the declared lists of a split name."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     assets = inputs["assets"].select("asset_id", "data_name", "filename", "uri")
     return links.semi_extract(assets, _in_split(inputs["splits"], split_name), "asset_id", "asset_ids")
 
 
 def reference_closure(
-    spark: SparkSession, data_dir: str, *, split_name: str = "test", relationships: Sequence[links.Link] = DEPENDENCY_LINKS
+    spark: SparkSession,
+    data: Source,
+    *,
+    split_name: str = "test",
+    relationships: Sequence[links.Link] = DEPENDENCY_LINKS,
 ) -> DataFrame:
     """List a split's annotations and every catalogue row that they depend on, multi-label lists included."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     selection = _in_split(inputs["annotations"], split_name)
     return row_keys(links.reference_closure("annotations", selection, inputs, relationships))
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import collecting
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 
 
-def group_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_collect(spark: SparkSession, data: Source) -> DataFrame:
     """Collect the category ids on each asset into one list, with its length."""
-    return collecting.group_collect(InputFolder(spark, data_dir)["annotations"], "asset_id", "category_id")
+    return collecting.group_collect(open_tables(spark, data)["annotations"], "asset_id", "category_id")
 
 
-def group_collect_chunked(spark: SparkSession, data_dir: str, *, chunk_size: int = 1_000) -> DataFrame:
+def group_collect_chunked(spark: SparkSession, data: Source, *, chunk_size: int = 1_000) -> DataFrame:
     """Collect each split's annotation ids into ordered lists of bounded length."""
-    annotations = InputFolder(spark, data_dir)["annotations"]
+    annotations = open_tables(spark, data)["annotations"]
     chunks = collecting.group_collect_chunked(annotations, "split_name", "annotation_id", chunk_size)
     return chunks.withColumnRenamed("annotation_id", "annotation_ids")

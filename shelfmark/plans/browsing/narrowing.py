@@ -11,7 +11,7 @@ from shelfmark.functions.nested import dotted, leaf_paths
 from shelfmark.operators.pruning import profile_groups
 from shelfmark.session import in_parallel
 from shelfmark.sources.exports import Export
-from shelfmark.sources.inputs import InputFolder, small_table
+from shelfmark.sources.inputs import Source, open_tables, small_table
 from shelfmark.sources.locations import Location
 from shelfmark.sources.workspace import output_folder
 
@@ -39,9 +39,9 @@ def write_narrow_tables(rows: DataFrame, column: str, folder: str | Location) ->
     return written
 
 
-def drop_all_null_columns(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def drop_all_null_columns(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Give each annotation type a table without the columns it never fills, and list the leaves that remain."""
-    annotations = InputFolder(spark, data_dir)["annotations"]
+    annotations = open_tables(spark, data)["annotations"]
     tables = write_narrow_tables(annotations, "annotation_type", output_folder(spark, output, "narrow"))
     leaves = [
         (annotation_type, dotted(path), place)

@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import numbering, paging
 from shelfmark.plans.common import asset_lookup
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import TABLES
 
 _BY_ASSET = ("asset_id", "annotation_id")
 
 
-def assign_dense_ids(spark: SparkSession, data_dir: str, *, start: int = 3_000_000_000) -> DataFrame:
+def assign_dense_ids(spark: SparkSession, data: Source, *, start: int = 3_000_000_000) -> DataFrame:
     """Number all annotations without gaps after `start`, in the order of their asset and id."""
-    annotations = InputFolder(spark, data_dir)["annotations"].select(*_BY_ASSET)
-    return numbering.assign_dense_ids(annotations, start, _BY_ASSET, "row_id").select("row_id", "annotation_id", "asset_id")
+    annotations = open_tables(spark, data)["annotations"].select(*_BY_ASSET)
+    numbered = numbering.assign_dense_ids(annotations, start, _BY_ASSET, "row_id")
+    return numbered.select("row_id", "annotation_id", "asset_id")
 
 
 def read_page(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     *,
     table: str = "assets",
     page: int = 3,
@@ -33,30 +34,30 @@ def read_page(
     """Return one page of a table in the order of a column; the table's key breaks ties."""
     declared = TABLES[table]
     tie_breakers = [declared.key] if declared.key else declared.columns
-    return paging.read_page(InputFolder(spark, data_dir)[table], page, page_size, [order_by, *tie_breakers])
+    return paging.read_page(open_tables(spark, data)[table], page, page_size, [order_by, *tie_breakers])
 
 
-def read_deep_page(spark: SparkSession, data_dir: str, *, page_size: int = 500) -> DataFrame:
+def read_deep_page(spark: SparkSession, data: Source, *, page_size: int = 500) -> DataFrame:
     """Jump to the middle page of the annotations, ordered by asset, without sorting the table."""
-    annotations = InputFolder(spark, data_dir)["annotations"]
+    annotations = open_tables(spark, data)["annotations"]
     rows = annotations.select("annotation_id", "asset_id", "annotation_type", "split_name", "category_id")
     return paging.read_page(rows, rows.count() // (2 * page_size) + 1, page_size, _BY_ASSET)
 
 
 def read_page_after(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     *,
     last_timestamp: datetime = datetime(2024, 6, 1, tzinfo=UTC),
     last_asset_id: int = 0,
     page_size: int = 100,
 ) -> DataFrame:
     """Continue paging through the assets by capture time, from the last row seen."""
-    assets = asset_lookup(InputFolder(spark, data_dir)["assets"], "timestamp", "data_name", "uri")
+    assets = asset_lookup(open_tables(spark, data)["assets"], "timestamp", "data_name", "uri")
     page = paging.read_page_after(assets, {"timestamp": last_timestamp, "asset_id": last_asset_id}, page_size)
     return page.withColumn("position", F.col("position").cast("int"))
 
 
-def page_index(spark: SparkSession, data_dir: str, *, page_size: int = 500) -> DataFrame:
+def page_index(spark: SparkSession, data: Source, *, page_size: int = 500) -> DataFrame:
     """List the first and last annotation id of every page, so that a reader can fetch any page directly."""
-    return paging.page_index(InputFolder(spark, data_dir)["annotations"], "annotation_id", page_size)
+    return paging.page_index(open_tables(spark, data)["annotations"], "annotation_id", page_size)

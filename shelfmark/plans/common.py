@@ -10,7 +10,7 @@ from shelfmark.operators.combining import union_all
 from shelfmark.operators.dedup import keep_one_per_key
 from shelfmark.operators.links import Link
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import TABLES, Table
 from shelfmark.sources.workspace import output_folder
 
@@ -39,11 +39,15 @@ ALL_LINKS = (
 )
 
 
-def stored_copy(spark: SparkSession, data_dir: str, output: str | None, *tables: Table) -> Catalogue:
-    """The catalogue at `output`, with those of the tables that it lacks loaded from the input folder."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = Catalogue(spark, output_folder(spark, output, "catalogue"))
-    return catalogue.create({table: inputs[table.name] for table in tables})
+def open_catalogue(spark: SparkSession, output: str | None) -> Catalogue:
+    """The catalogue at `output`, or a new one in scratch space for a trial run."""
+    return Catalogue(spark, output_folder(spark, output, "catalogue"))
+
+
+def stored_copy(spark: SparkSession, data: Source, output: str | None, *tables: Table) -> Catalogue:
+    """The catalogue at `output`, with those of the tables that it lacks loaded from the input."""
+    inputs = open_tables(spark, data)
+    return open_catalogue(spark, output).create({table: inputs[table.name] for table in tables})
 
 
 def current_datasets(dataset_info: DataFrame) -> DataFrame:

@@ -13,16 +13,15 @@ from shelfmark.operators.checks import duplicate_keys
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import linked_values
 from shelfmark.operators.packing import pack
-from shelfmark.operators.paging import read_page
 from shelfmark.plans.common import EXPORT_LINKS, asset_lookup, file_lookup
 from shelfmark.plans.exporting.selections import choose_columns, related_rows
 from shelfmark.sources.archives import read_archives, write_archives
 from shelfmark.sources.exports import Export
-from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.locations import Location
-from shelfmark.sources.objects import CHUNK_BYTES
 from shelfmark.sources.workspace import output_folder, stage
 
+ARCHIVES = "archives"
 MAX_ARCHIVE_BYTES = 1024**3
 
 
@@ -71,7 +70,7 @@ def export_annotations_with_files(
     stored = files.where("is_stored").withColumn("wanted_name", _wanted_name())
     missing = files.where("NOT is_stored").select("asset_id", "uri")
     plan = plan_archives(_with_unique_names(stored), "data_name", max_archive_bytes)
-    unpacked = bundle(plan, missing, objects, archives or export.folder / "archives", export)
+    unpacked = bundle(plan, missing, objects, archives or export.folder / ARCHIVES, export)
     export.publish()
     packed = plan.join(unpacked, ["archive_name", "entry_name"], "left").select(
         "asset_id", F.lit("ok").alias("status"), "wanted_name", "entry_name", "content_sha256"
@@ -80,19 +79,19 @@ def export_annotations_with_files(
 
 
 def export_with_files(
-    spark: SparkSession, data_dir: str, *, split_name: str = "val", output: str | None = None
+    spark: SparkSession, data: Source, *, split_name: str = "val", output: str | None = None
 ) -> DataFrame:
     """Export one split as JSON together with zip archives of its assets' files; report on each asset's file."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     folder = output_folder(spark, output, "export")
     return export_annotations_with_files(inputs, inputs["stored_objects"], F.col("split_name") == split_name, folder)
 
 
 def bundle_assets(
-    spark: SparkSession, data_dir: str, *, max_archive_bytes: int = MAX_ARCHIVE_BYTES, output: str | None = None
+    spark: SparkSession, data: Source, *, max_archive_bytes: int = MAX_ARCHIVE_BYTES, output: str | None = None
 ) -> DataFrame:
     """Zip the files of all assets, dataset by dataset, and list each entry with the checksum read back."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     objects = inputs["stored_objects"]
     files = find_files(asset_lookup(inputs["assets"], "data_name", "filename", "uri"), objects)
     flat_name = F.regexp_replace(_wanted_name(), r"[/\\\p{Cntrl}]", "_")
@@ -100,7 +99,7 @@ def bundle_assets(
     plan = plan_archives(entries, "data_name", max_archive_bytes)
     export = Export.begin(spark, output_folder(spark, output, "bundle"))
     missing = files.where("NOT is_stored").select("asset_id", "uri")
-    unpacked = bundle(plan, missing, objects, export.root / "archives", export)
+    unpacked = bundle(plan, missing, objects, export.root / ARCHIVES, export)
     export.publish()
     return plan.join(unpacked, ["archive_name", "entry_name"], "left").select(
         "asset_id", "data_name", "size_bytes", "archive_name", "entry_name", "content_sha256"
@@ -111,43 +110,26 @@ def plan_masks(annotations: DataFrame, objects: DataFrame) -> tuple[DataFrame, D
     """The archives for the mask files that annotations name, by top folder, and the uris without a file."""
     files = find_files(linked_values(annotations, "geometry.file_ref.uri", "uri").distinct(), objects)
     names = {"folder": top_folder("object_name"), "entry_name": F.concat_ws("/", "bucket", "object_name")}
-    return plan_archives(files.where("is_stored").withColumns(names), "folder"), files.where("NOT is_stored").select("uri")
+    plan = plan_archives(files.where("is_stored").withColumns(names), "folder")
+    return plan, files.where("NOT is_stored").select("uri")
 
 
-def archive_masks(annotations: DataFrame, objects: DataFrame, folder: str | Location) -> DataFrame:
-    """Zip the mask files into `folder`/archives, keeping what an earlier run finished; read the entries back."""
-    plan, missing = plan_masks(annotations, objects)
-    export = Export.begin(objects.sparkSession, folder)
-    unpacked = bundle(plan, missing, objects, export.root / "archives", export)
-    export.publish()
-    return unpacked
-
+def bundle_masks(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
+    """Zip the mask files that annotations name, and count each folder's files and bytes as read back.
 
-def bundle_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse archiving the mask files with a stop midway, and count each folder's files once it has resumed."""
-    inputs = InputFolder(spark, data_dir)
-    annotations, objects = inputs["annotations"], inputs["stored_objects"]
-    folder = output_folder(spark, None, "bundle")
-    _stop_midway(plan_masks(annotations, objects)[0], objects, folder / "archives")
-    unpacked = archive_masks(annotations, objects, folder)
+    After a stop, run it again with the same `output`: finished archives are kept and the others are written.
+    """
+    inputs = open_tables(spark, data)
+    objects = inputs["stored_objects"]
+    plan, missing = plan_masks(inputs["annotations"], objects)
+    export = Export.begin(spark, output_folder(spark, output, "bundle"))
+    unpacked = bundle(plan, missing, objects, export.root / ARCHIVES, export)
+    export.publish()
     return unpacked.groupBy(F.split_part("entry_name", F.lit("/"), F.lit(2)).alias("folder")).agg(
         F.count("*").alias("file_count"), F.sum("content_bytes").alias("content_bytes")
     )
 
 
-def _stop_midway(plan: DataFrame, objects: DataFrame, archives: Location) -> None:
-    """Leave a new folder as a dying run might: half of the archives written, the last of them cut short."""
-    names = stage(plan.select("archive_name").distinct())
-    middle = read_page(names, names.count() // 2 + 1, 1, "archive_name").first()
-    if middle is None:
-        return
-    write_archives(plan.where(F.col("archive_name") <= middle.archive_name), objects, archives)
-    with (archives / middle.archive_name).open() as whole:
-        beginning = whole.read(min(whole.size() // 2, CHUNK_BYTES))
-    with (archives / middle.archive_name).create() as cut_short:
-        cut_short.write(beginning)
-
-
 def _wanted_name() -> Column:
     """The asset's original name, or its id without one, ending like the file that is really stored."""
     original = F.coalesce("filename", F.col("asset_id").cast("string"))
@@ -164,5 +146,5 @@ def _with_unique_names(files: DataFrame) -> DataFrame:
     contested = duplicate_keys(files, "wanted_name")
     is_free = F.col("row_count").isNull() & (wanted != "")
     substitute = F.concat(F.lit("_" * (underscores + 1)), F.col("asset_id").cast("string"), F.lit("_"), wanted)
-    named = join_lookup(files, contested, "wanted_name").withColumn("entry_name", F.when(is_free, wanted).otherwise(substitute))
-    return stage(named.drop("row_count"))
+    entry_name = F.when(is_free, wanted).otherwise(substitute)
+    return stage(join_lookup(files, contested, "wanted_name").withColumn("entry_name", entry_name).drop("row_count"))

@@ -11,7 +11,7 @@ from shelfmark.plans.branching.edits import on_branches
 from shelfmark.plans.common import ANNOTATION_CATEGORY, ASSET_LINKS, MAIN, row_keys
 from shelfmark.plans.exporting.selections import choose_columns
 from shelfmark.sources.exports import Export
-from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.locations import Location
 from shelfmark.sources.schemas import ASSETS
 from shelfmark.sources.workspace import output_folder, stage
@@ -37,9 +37,9 @@ def export_changes(tables: Tables, changes: DataFrame, folder: str | Location) -
 
 
 def export_branch_changes(
-    spark: SparkSession, data_dir: str, *, branch: str = MAIN, output: str | None = None
+    spark: SparkSession, data: Source, *, branch: str = MAIN, output: str | None = None
 ) -> DataFrame:
     """Export what a branch changed in assets, with related rows and deletion notices; list the exported keys."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     changes = net_changes(inputs["assets"], on_branches(inputs["branch_edits"], branch), "asset_id")
     return export_changes(inputs, changes, output_folder(spark, output, "export"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfmark.functions.json_text import partial_json_record
 from shelfmark.functions.nested import leaf_paths
 from shelfmark.operators.combining import join_lookup, union_all
-from shelfmark.operators.links import reference_closure
+from shelfmark.operators.links import reference_closure, semi_extract
 from shelfmark.operators.pruning import count_filled
 from shelfmark.plans.common import EXPORT_LINKS, asset_lookup, current_datasets, labelled
 from shelfmark.sources.exports import Export
-from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.locations import Location
 from shelfmark.sources.schemas import TABLES
 from shelfmark.sources.workspace import output_folder, stage
@@ -25,7 +25,7 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
     name through the joins, so the number of Spark jobs doesn't depend on the number of datasets. Returns
     data_name, table_name, row_count and leaf_count.
     """
-    owners = join_lookup(asset_lookup(tables["assets"], "data_name"), datasets.select("data_name"), "data_name", "left_semi")
+    owners = semi_extract(asset_lookup(tables["assets"], "data_name"), datasets, "data_name")
     selected = join_lookup(tables["annotations"], owners.withColumnRenamed("data_name", "dataset"), "asset_id", "inner")
     related = reference_closure("annotations", stage(selected), tables, EXPORT_LINKS, scope=["dataset"], hold=stage)
     profiles = stage(
@@ -46,9 +46,9 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
     )
 
 
-def export_per_dataset(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def export_per_dataset(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Export every dataset whose newest version is public, each without its own all-null columns."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     public = current_datasets(inputs["dataset_info"]).where("is_public")
     return export_datasets(inputs, public, output_folder(spark, output, "export"))
 

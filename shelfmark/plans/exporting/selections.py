@@ -14,7 +14,7 @@ from shelfmark.operators.pruning import profile_tables
 from shelfmark.plans.common import EXPORT_LINKS
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.exports import Export
-from shelfmark.sources.inputs import InputFolder, Tables, small_table
+from shelfmark.sources.inputs import Source, Tables, open_tables, small_table
 from shelfmark.sources.locations import Location
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, TABLES
 from shelfmark.sources.workspace import output_folder, stage
@@ -64,14 +64,15 @@ def restore(catalogue: Catalogue, folder: str | Location) -> None:
     if occupied:
         raise ValueError(f"an export is restored into empty tables, but these hold data: {', '.join(occupied)}")
     export = Export.open(catalogue.spark, folder)
+    export.require_complete()
     catalogue.commit(*(catalogue.appending(table, export.read(table)) for table in EXPORTED_TABLES))
 
 
 def export_selection(
-    spark: SparkSession, data_dir: str, *, annotation_type: str = "bbox2d", output: str | None = None
+    spark: SparkSession, data: Source, *, annotation_type: str = "bbox2d", output: str | None = None
 ) -> DataFrame:
     """Export one type's annotations and their related rows as JSON; report each table's rows and kept columns."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     selection = inputs["annotations"].where(_has_type(annotation_type)).select("annotation_id")
     export = export_annotations(inputs, selection, output_folder(spark, output, "export"))
     written = [(name, table["row_count"], ",".join(table["kept_columns"])) for name, table in export.tables.items()]
@@ -79,11 +80,11 @@ def export_selection(
 
 
 def export_json_rows(
-    spark: SparkSession, data_dir: str, *, annotation_type: str = "seg_poly", output: str | None = None
+    spark: SparkSession, data: Source, *, annotation_type: str = "seg_poly", output: str | None = None
 ) -> DataFrame:
     """Export one type's annotations and their related rows, and return the JSON records as they were written."""
     folder = output_folder(spark, output, "export")
-    export = export_annotations(InputFolder(spark, data_dir), _has_type(annotation_type), folder)
+    export = export_annotations(open_tables(spark, data), _has_type(annotation_type), folder)
     return union_all(
         export.lines(name).select(
             F.lit(name).alias("table_name"),
@@ -95,11 +96,11 @@ def export_json_rows(
 
 
 def export_json_document(
-    spark: SparkSession, data_dir: str, *, annotation_type: str = "multi_label", output: str | None = None
+    spark: SparkSession, data: Source, *, annotation_type: str = "multi_label", output: str | None = None
 ) -> DataFrame:
     """Export as a single JSON document that maps table names to lists of rows; report its members in order."""
     export = Export.begin(spark, output_folder(spark, output, "export"))
-    related = related_rows(InputFolder(spark, data_dir), _has_type(annotation_type))
+    related = related_rows(open_tables(spark, data), _has_type(annotation_type))
     lengths = export.write_document(choose_columns(export, related, EXPORT_LINKS))
     export.publish()
     members = [(name, place, length) for place, (name, length) in enumerate(lengths.items(), start=1)]
@@ -107,11 +108,11 @@ def export_json_document(
 
 
 def restore_export(
-    spark: SparkSession, data_dir: str, *, annotation_type: str = "bbox2d", output: str | None = None
+    spark: SparkSession, data: Source, *, annotation_type: str = "bbox2d", output: str | None = None
 ) -> DataFrame:
     """Export one type's annotations, load a new catalogue from those files alone, and return its assets."""
     folder = output_folder(spark, output, "restore")
-    export_annotations(InputFolder(spark, data_dir), _has_type(annotation_type), folder / "export")
+    export_annotations(open_tables(spark, data), _has_type(annotation_type), folder / "export")
     catalogue = Catalogue(spark, folder / "catalogue")
     restore(catalogue, folder / "export")
     return catalogue.read(ASSETS)

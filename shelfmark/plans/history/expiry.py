@@ -7,11 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.links import linked_values
 from shelfmark.operators.retention import RETAIN_DAYS, RETAIN_LAST, Retention, mark_expired
-from shelfmark.plans.common import MAIN, stored_copy
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.plans.common import MAIN, open_catalogue
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import BRANCH_EDITS, TABLE_SNAPSHOTS
 from shelfmark.sources.workspace import stage
 
@@ -35,15 +35,39 @@ def freed_files(snapshots: DataFrame, rule: Retention) -> DataFrame:
     return per_file.where("is_free").drop("is_free")
 
 
+def summarize_expiry(snapshots: DataFrame, branch: str, rule: Retention) -> DataFrame:
+    """Per table_name on the branch: snapshots_expired, snapshots_retained, oldest_retained and files_freed.
+
+    Other branches keep all their snapshots, and so their files. A freed file that several tables read counts
+    for the first of them by name.
+    """
+    on_branch, expired = F.col("branch") == branch, F.col("expired")
+    marked = mark_snapshots(snapshots.where(on_branch), rule)
+    everywhere = marked.unionByName(snapshots.where(~on_branch).withColumn("expired", F.lit(False)))
+    freed = (
+        linked_values(everywhere, "data_files", "data_file", "table_name", "expired")
+        .groupBy("data_file")
+        .agg(F.min("table_name").alias("table_name"), F.bool_and(expired).alias("is_free"))
+        .where("is_free")
+    )
+    return union_all([marked, freed]).groupBy("table_name").agg(
+        F.count_if(expired).alias("snapshots_expired"),
+        F.count_if(~expired).alias("snapshots_retained"),
+        F.min(F.when(~expired, F.col("committed_at"))).alias("oldest_retained"),
+        F.count("data_file").alias("files_freed"),
+    )
+
+
 def expired_edits(edits: DataFrame, rule: Retention) -> DataFrame:
     """edit_id, branch, asset_id and committed_at of the expired edits; each asset has a history per branch."""
     versions = edits.select("edit_id", "branch", "asset_id", "committed_at").distinct()
-    return mark_expired(versions, ["asset_id", "branch"], "committed_at", "edit_id", rule).where("expired").drop("expired")
+    marked = mark_expired(versions, ["asset_id", "branch"], "committed_at", "edit_id", rule)
+    return marked.where("expired").drop("expired")
 
 
 def expire_snapshots(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     *,
     branch: str = MAIN,
     now: datetime = DEFAULT_NOW,
@@ -52,30 +76,44 @@ def expire_snapshots(
     output: str | None = None,
 ) -> DataFrame:
     """Write the snapshot log without a branch's expired snapshots; say of each one on it whether it expired."""
-    log = InputFolder(spark, data_dir)["table_snapshots"]
+    log = open_tables(spark, data)["table_snapshots"]
     on_branch = F.col("branch") == branch
     marked = stage(mark_snapshots(log.where(on_branch), Retention(now, retain_days, retain_last)))
     retained = marked.where("NOT expired").drop("expired").unionByName(log.where(~on_branch))
-    catalogue = stored_copy(spark, data_dir, output)
+    catalogue = open_catalogue(spark, output)
     catalogue.commit(catalogue.replacing(TABLE_SNAPSHOTS, retained))
     return marked.select("snapshot_id", "table_name", "committed_at", "expired")
 
 
+def retention_summary(
+    spark: SparkSession,
+    data: Source,
+    *,
+    branch: str = MAIN,
+    now: datetime = DEFAULT_NOW,
+    retain_days: int = RETAIN_DAYS,
+    retain_last: int = RETAIN_LAST,
+) -> DataFrame:
+    """Show per table what expire_snapshots would remove and free, and how far back it could still be read."""
+    log = open_tables(spark, data)["table_snapshots"]
+    return summarize_expiry(log, branch, Retention(now, retain_days, retain_last))
+
+
 def expired_data_files(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     *,
     now: datetime = DEFAULT_NOW,
     retain_days: int = RETAIN_DAYS,
     retain_last: int = RETAIN_LAST,
 ) -> DataFrame:
     """List the data files that retention frees: no retained snapshot on any branch reads them."""
-    return freed_files(InputFolder(spark, data_dir)["table_snapshots"], Retention(now, retain_days, retain_last))
+    return freed_files(open_tables(spark, data)["table_snapshots"], Retention(now, retain_days, retain_last))
 
 
 def expire_row_versions(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     *,
     now: datetime = DEFAULT_NOW,
     retain_days: int = RETAIN_DAYS,
@@ -83,9 +121,9 @@ def expire_row_versions(
     output: str | None = None,
 ) -> DataFrame:
     """Write the edit log without its expired and repeated edits, and list those that expired."""
-    log = InputFolder(spark, data_dir)["branch_edits"]
+    log = open_tables(spark, data)["branch_edits"]
     expired = stage(expired_edits(log, Retention(now, retain_days, retain_last)))
     retained = join_lookup(log.dropDuplicates(["edit_id"]), expired.select("edit_id"), "edit_id", "left_anti")
-    catalogue = stored_copy(spark, data_dir, output)
+    catalogue = open_catalogue(spark, output)
     catalogue.commit(catalogue.replacing(BRANCH_EDITS, retained))
     return expired

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.dedup import keep_one_per_key
 from shelfmark.operators.graphs import trace_roots
 from shelfmark.operators.numbering import next_value
+from shelfmark.plans.branching.edits import branch_version, on_branches
 from shelfmark.plans.common import MAIN, asset_lookup
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 
 
 def validity_periods(assets: DataFrame, edits: DataFrame, *columns: str) -> DataFrame:
@@ -30,13 +33,22 @@ def validity_periods(assets: DataFrame, edits: DataFrame, *columns: str) -> Data
     return states.select("asset_id", F.col("committed_at").alias("valid_from"), "valid_to", "edit_id", *columns)
 
 
-def asset_history(spark: SparkSession, data_dir: str, *, branch: str = MAIN) -> DataFrame:
+def asset_history(spark: SparkSession, data: Source, *, branch: str = MAIN) -> DataFrame:
     """Turn a branch's edit log into the periods in which each state of an asset was valid."""
-    inputs = InputFolder(spark, data_dir)
-    edits = inputs["branch_edits"].where(F.col("branch") == branch)
+    inputs = open_tables(spark, data)
+    edits = on_branches(inputs["branch_edits"], branch)
     return validity_periods(inputs["assets"], edits, "data_name", "uri", "location")
 
 
-def snapshot_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def assets_as_of(
+    spark: SparkSession, data: Source, *, branch: str = MAIN, moment: datetime = datetime(2025, 6, 16, tzinfo=UTC)
+) -> DataFrame:
+    """Return the assets as a branch saw them at a past moment, to repeat an export or undo a bad edit."""
+    inputs = open_tables(spark, data)
+    committed = inputs["branch_edits"].where(F.col("committed_at") <= F.lit(moment))
+    return branch_version(inputs["assets"], committed, branch)
+
+
+def snapshot_lineage(spark: SparkSession, data: Source) -> DataFrame:
     """Trace each snapshot to its oldest surviving ancestor, to show how far it can be rolled back."""
-    return trace_roots(InputFolder(spark, data_dir)["table_snapshots"], "snapshot_id", "parent_id")
+    return trace_roots(open_tables(spark, data)["table_snapshots"], "snapshot_id", "parent_id")

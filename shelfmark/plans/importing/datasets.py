@@ -17,7 +17,7 @@ from shelfmark.plans.common import current_datasets, stored_copy
 from shelfmark.plans.importing.labels import QUARANTINED_LINES, annotations_from, link_lines, refused_lines
 from shelfmark.plans.importing.uploads import DEFAULT_USER, INBOX, log_rows, new_assets
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import InputFolder, small_table
+from shelfmark.sources.inputs import Source, open_tables, small_table
 from shelfmark.sources.label_files import label_files, read_label_lines
 from shelfmark.sources.objects import objects_under
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATEGORIES, DATASET_INFO, IMPORT_USER, SPLITS, Table
@@ -38,7 +38,7 @@ def import_delivery(catalogue: Catalogue, objects: DataFrame, bucket: str, prefi
 
     All tables change in one commit, so a stopped import leaves nothing behind and can simply be run again.
     """
-    assets = stage(new_assets(objects, catalogue.read(ASSETS), bucket, prefix))
+    assets = new_assets(objects, catalogue.read(ASSETS), bucket, prefix)
     if assets.isEmpty():
         return small_table(catalogue.spark, [], _REPORT)
     delivered = objects_under(objects, bucket, prefix)
@@ -64,7 +64,7 @@ def import_delivery(catalogue: Catalogue, objects: DataFrame, bucket: str, prefi
 
 def import_dataset(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     *,
     bucket: str = INBOX,
     prefix: str = "",
@@ -73,8 +73,8 @@ def import_dataset(
 ) -> DataFrame:
     """Import a bucket's uploaded datasets into the catalogue at `output`, and count what each one gained."""
     tables = (ASSETS, ANNOTATIONS, CATEGORIES, DATASET_INFO, SPLITS, IMPORT_USER)
-    catalogue = stored_copy(spark, data_dir, output, *tables)
-    return import_delivery(catalogue, InputFolder(spark, data_dir)["stored_objects"], bucket, prefix, user)
+    catalogue = stored_copy(spark, data, output, *tables)
+    return import_delivery(catalogue, open_tables(spark, data)["stored_objects"], bucket, prefix, user)
 
 
 def _datasets_of(assets: DataFrame, dataset_info: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ def _draft_rows(datasets: DataFrame, user: str) -> DataFrame:
 
 def _members(annotations: DataFrame, assets: DataFrame, datasets: DataFrame) -> DataFrame:
     """annotation_count per asset and split, with the dataset_id; split_name is null outside train, val and test."""
-    split = F.col("split_name")
-    counted = annotations.groupBy("asset_id", F.when(split != "valid", listed_split(split)).alias("split_name"))
-    located = counted.agg(F.count("*").alias("annotation_count")).join(assets.select("asset_id", "data_name"), "asset_id")
+    split = F.when(F.col("split_name") != "valid", listed_split(F.col("split_name"))).alias("split_name")
+    counted = annotations.groupBy("asset_id", split).agg(F.count("*").alias("annotation_count"))
+    located = counted.join(assets.select("asset_id", "data_name"), "asset_id")
     return stage(join_lookup(located, datasets.select("data_name", "dataset_id"), "data_name").drop("data_name"))
 
 

@@ -15,7 +15,7 @@ from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.numbering import assign_dense_ids
 from shelfmark.plans.common import stored_copy
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.label_files import read_label_lines
 from shelfmark.sources.schemas import ANNOTATIONS, CATEGORIES, Table
 from shelfmark.sources.workspace import stage
@@ -74,16 +74,16 @@ def refused_lines(linked: DataFrame) -> DataFrame:
     return QUARANTINED_LINES.complete(linked.where(F.col("status") != USABLE))
 
 
-def import_categories(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def import_categories(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Append the labels that label files use and the catalogue lacks to categories; list the new ones."""
-    lines = read_label_lines(InputFolder(spark, data_dir)["stored_objects"])
-    return append_new_categories(stored_copy(spark, data_dir, output, CATEGORIES), lines)
+    lines = read_label_lines(open_tables(spark, data)["stored_objects"])
+    return append_new_categories(stored_copy(spark, data, output, CATEGORIES), lines)
 
 
-def import_annotations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def import_annotations(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Append a box annotation for each usable label line, quarantine the others, and report on every line."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = stored_copy(spark, data_dir, output, ANNOTATIONS)
+    inputs = open_tables(spark, data)
+    catalogue = stored_copy(spark, data, output, ANNOTATIONS)
     linked = link_lines(read_label_lines(inputs["stored_objects"]), inputs["assets"], inputs["categories"])
     catalogue.commit(
         catalogue.appending(ANNOTATIONS, annotations_from(linked)),

@@ -12,7 +12,7 @@ from shelfmark.operators.checks import highest_id, require_key
 from shelfmark.operators.numbering import assign_dense_ids
 from shelfmark.plans.common import stored_copy
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.objects import objects_under
 from shelfmark.sources.schemas import ASSETS, IMPORT_USER, Table
 from shelfmark.sources.workspace import stage
@@ -27,7 +27,7 @@ UNLOGGED_IMPORTS = Table("unlogged_imports", IMPORT_USER.ddl)
 def new_assets(objects: DataFrame, assets: DataFrame, bucket: str = INBOX, prefix: str = "") -> DataFrame:
     """Rows of assets for the uploaded media files that it lacks, with gap-free ids after its highest.
 
-    A file's top folder names its dataset, so files outside any folder are skipped.
+    A file's top folder names its dataset, so files outside any folder are skipped. The result is staged.
     """
     name = F.col("object_name")
     uploads = objects_under(objects, bucket, prefix).where(name.contains("/") & media_type(name).isNotNull())
@@ -39,7 +39,9 @@ def new_assets(objects: DataFrame, assets: DataFrame, bucket: str = INBOX, prefi
     )
     registered = assets.where(F.col("uri").startswith(f"{SCHEME}{bucket}/{prefix}")).select("uri").distinct()
     unregistered = stage(described.join(registered, "uri", "left_anti"))
-    numbered = assign_dense_ids(unregistered, highest_id(assets, "asset_id"), "uri")
+    if unregistered.isEmpty():
+        return ASSETS.complete(unregistered)
+    numbered = stage(assign_dense_ids(unregistered, highest_id(assets, "asset_id"), "uri"))
     require_key(numbered, "asset_id")
     return ASSETS.complete(numbered)
 
@@ -51,11 +53,14 @@ def log_rows(added_assets: DataFrame, user: str) -> DataFrame:
     return datasets.withColumns({"username": F.lit(user), "import_time": now, "last_updated_time": now})
 
 
-def register_uploads(catalogue: Catalogue, objects: DataFrame, user: str, bucket: str = INBOX, prefix: str = "") -> None:
+def register_uploads(
+    catalogue: Catalogue, objects: DataFrame, user: str, bucket: str = INBOX, prefix: str = ""
+) -> None:
     """The first step of a logged import: append the new assets, and note in the same commit what to log."""
     added = new_assets(objects, catalogue.read(ASSETS), bucket, prefix)
     if not added.isEmpty():
-        catalogue.commit(catalogue.appending(ASSETS, added), catalogue.appending(UNLOGGED_IMPORTS, log_rows(added, user)))
+        noting = catalogue.appending(UNLOGGED_IMPORTS, log_rows(added, user))
+        catalogue.commit(catalogue.appending(ASSETS, added), noting)
 
 
 def log_imports(catalogue: Catalogue) -> None:
@@ -71,33 +76,39 @@ def import_and_log(catalogue: Catalogue, objects: DataFrame, user: str, bucket:
     log_imports(catalogue)
 
 
+def count_imported(catalogue: Catalogue, since_version: int) -> DataFrame:
+    """Per data_name, as stored: assets_added, the distinct_ids among them, and log_rows_added."""
+    assets = catalogue.added_since(since_version, ASSETS).groupBy("data_name")
+    logged = catalogue.added_since(since_version, IMPORT_USER).groupBy(F.col("dataset_name").alias("data_name"))
+    return (
+        assets.agg(F.count("*").alias("assets_added"), F.count_distinct("asset_id").alias("distinct_ids"))
+        .join(logged.agg(F.count("*").alias("log_rows_added")), "data_name", "full")
+        .fillna(0)
+    )
+
+
 def import_assets(
-    spark: SparkSession, data_dir: str, *, bucket: str = INBOX, prefix: str = "", output: str | None = None
+    spark: SparkSession, data: Source, *, bucket: str = INBOX, prefix: str = "", output: str | None = None
 ) -> DataFrame:
     """Append a bucket's unregistered media files to assets, with ids that continue the highest; list them."""
-    catalogue = stored_copy(spark, data_dir, output, ASSETS)
+    catalogue = stored_copy(spark, data, output, ASSETS)
     before = catalogue.version
-    added = new_assets(InputFolder(spark, data_dir)["stored_objects"], catalogue.read(ASSETS), bucket, prefix)
+    added = new_assets(open_tables(spark, data)["stored_objects"], catalogue.read(ASSETS), bucket, prefix)
     catalogue.commit(catalogue.appending(ASSETS, added))
     return catalogue.added_since(before, ASSETS).select("uri", "asset_id", "data_name", "filename", "source_type")
 
 
-def import_restart(spark: SparkSession, data_dir: str, *, user: str = DEFAULT_USER, output: str | None = None) -> DataFrame:
-    """Rehearse an import that stops between its two writes, and count what it added once it has resumed.
-
-    The import is stopped before it is logged, started again from what is stored, and then run once more.
-    """
-    objects = InputFolder(spark, data_dir)["stored_objects"]
-    before = stored_copy(spark, data_dir, output, ASSETS, IMPORT_USER)
-    register_uploads(before.latest(), objects, user)
-    import_and_log(before.latest(), objects, user)
-    after = before.latest()
-    import_and_log(after, objects, user)
-
-    assets = after.added_since(before.version, ASSETS).groupBy("data_name")
-    logged = after.added_since(before.version, IMPORT_USER).groupBy(F.col("dataset_name").alias("data_name"))
-    return (
-        assets.agg(F.count("*").alias("assets_added"), F.count_distinct("asset_id").alias("distinct_ids"))
-        .join(logged.agg(F.count("*").alias("log_rows_added")), "data_name", "full")
-        .fillna(0)
-    )
+def import_uploads(
+    spark: SparkSession,
+    data: Source,
+    *,
+    bucket: str = INBOX,
+    prefix: str = "",
+    user: str = DEFAULT_USER,
+    output: str | None = None,
+) -> DataFrame:
+    """Like import_assets, but also log the import under the user's name; count what each dataset gained."""
+    catalogue = stored_copy(spark, data, output, ASSETS, IMPORT_USER)
+    before = catalogue.version
+    import_and_log(catalogue, open_tables(spark, data)["stored_objects"], user, bucket, prefix)
+    return count_imported(catalogue, before)

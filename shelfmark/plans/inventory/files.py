@@ -11,7 +11,7 @@ from shelfmark.functions.values import megabytes
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.links import linked_values
 from shelfmark.plans.common import file_lookup
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.objects import list_folder, objects_under
 
 
@@ -61,25 +61,26 @@ def reconcile(assets: DataFrame, annotations: DataFrame, objects: DataFrame) ->
         .agg(F.count("is_mention").alias("reference_count"), F.max("size_bytes").alias("size_bytes"))
     )
     size = F.col("size_bytes")
-    finding = first_that_applies({"missing": size.isNull(), "orphan": F.col("reference_count") == 0, "empty": size == 0})
+    rules = {"missing": size.isNull(), "orphan": F.col("reference_count") == 0, "empty": size == 0}
+    finding = first_that_applies(rules)
     return per_address.select("uri", finding.alias("finding"), "reference_count", size).where("finding IS NOT NULL")
 
 
 def file_inventory(
-    spark: SparkSession, data_dir: str, *, bucket: str = "media", prefix: str = "", folder: str | None = None
+    spark: SparkSession, data: Source, *, bucket: str = "media", prefix: str = "", folder: str | None = None
 ) -> DataFrame:
     """List a bucket's objects under a prefix, at any depth. With `folder`, list that real tree as the bucket."""
     if folder is not None:
         return describe_files(list_folder(spark, folder, bucket, prefix))
-    return describe_files(objects_under(InputFolder(spark, data_dir)["stored_objects"], bucket, prefix))
+    return describe_files(objects_under(open_tables(spark, data)["stored_objects"], bucket, prefix))
 
 
-def folder_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_sizes(spark: SparkSession, data: Source) -> DataFrame:
     """Count the files and megabytes in every folder of the object store, subfolders included."""
-    return measure_folders(InputFolder(spark, data_dir)["stored_objects"])
+    return measure_folders(open_tables(spark, data)["stored_objects"])
 
 
-def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_reconciliation(spark: SparkSession, data: Source) -> DataFrame:
     """Compare the files that the catalogue names with the store: list the missing, empty and orphaned ones."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return reconcile(inputs["assets"], inputs["annotations"], inputs["stored_objects"])

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.combining import union_all
-from shelfmark.plans.common import labelled
+from shelfmark.plans.common import labelled, open_catalogue
 from shelfmark.session import in_parallel
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import CATALOGUE_TABLES, Table
-from shelfmark.sources.workspace import output_folder
 
 
 def partition_sizes(catalogue: Catalogue, table: Table) -> DataFrame:
@@ -21,14 +20,13 @@ def partition_sizes(catalogue: Catalogue, table: Table) -> DataFrame:
     return labelled(partitions.agg(F.count("*").alias("row_count")), table_name=table.name)
 
 
-def create_catalogue(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def create_catalogue(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Create and load the nine catalogue tables, and count the rows stored in each partition.
 
     An input whose columns or types don't fit is refused before anything is written. Tables that already exist
     are left as they are.
     """
-    inputs = InputFolder(spark, data_dir)
-    contents = in_parallel(spark, inputs.checked, [table.name for table in CATALOGUE_TABLES])
-    catalogue = Catalogue(spark, output_folder(spark, output, "catalogue"))
-    catalogue.create(dict(zip(CATALOGUE_TABLES, contents)))
+    inputs = open_tables(spark, data, check_schemas=True)
+    contents = in_parallel(spark, lambda table: table.conform(inputs[table.name]), CATALOGUE_TABLES)
+    catalogue = open_catalogue(spark, output).create(dict(zip(CATALOGUE_TABLES, contents)))
     return union_all(in_parallel(spark, lambda table: partition_sizes(catalogue, table), CATALOGUE_TABLES))

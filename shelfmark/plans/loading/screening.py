@@ -9,10 +9,10 @@ from shelfmark.functions.addresses import is_address
 from shelfmark.functions.annotations import ANNOTATION_TYPES, GEOMETRY_MEMBERS, is_unlabelled
 from shelfmark.functions.columns import any_of, first_that_applies
 from shelfmark.operators.combining import join_lookup
-from shelfmark.operators.updating import flag_unknown, flag_unknown_elements
-from shelfmark.plans.common import stored_copy
+from shelfmark.operators.vocabulary import flag_unknown, flag_unknown_elements
+from shelfmark.plans.common import open_catalogue
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, Table
 
 SOUND = "ok"
@@ -88,19 +88,19 @@ def verdicts(catalogue: Catalogue, table: Table) -> DataFrame:
     return sound.unionByName(catalogue.read(quarantine_of(table)).select(table.key, "verdict"))
 
 
-def load_annotations_checked(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def load_annotations_checked(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Load raw annotations, quarantining those with a bad type, asset, label or geometry; report each verdict."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = stored_copy(spark, data_dir, output)
+    inputs = open_tables(spark, data)
+    catalogue = open_catalogue(spark, output)
     screened = screen_annotations(inputs["annotations"], inputs["assets"], inputs["categories"])
     load_screened(catalogue, ANNOTATIONS, screened)
     return verdicts(catalogue, ANNOTATIONS)
 
 
-def load_assets_checked(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def load_assets_checked(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Load raw assets, quarantining those with bad fields, addresses or references; report each verdict."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = stored_copy(spark, data_dir, output)
+    inputs = open_tables(spark, data)
+    catalogue = open_catalogue(spark, output)
     load_screened(catalogue, ASSETS, screen_assets(inputs["assets"], inputs["dataset_info"], inputs["sensors"]))
     return verdicts(catalogue, ASSETS)
 

@@ -7,6 +7,9 @@ rounded to integers so that their sums are exact, and the model doesn't depend o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from shelfmark.functions.annotations import box, box_has_area
 from shelfmark.operators.combining import join_lookup
 from shelfmark.plans.common import asset_lookup
 from shelfmark.plans.models.scores import report_scores
-from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.workspace import stage
 
 FEATURES = ("size", "aspect")
@@ -35,7 +38,8 @@ def box_examples(tables: Tables) -> DataFrame:
     """
     boxes = tables["annotations"].where((F.col("annotation_type") == "bbox2d") & box_has_area())
     boxes = join_lookup(boxes, asset_lookup(tables["assets"], "data_name", "width", "height"), "asset_id", "inner")
-    boxes = join_lookup(boxes, tables["categories"].select("category_id", F.lit(True).alias("is_labelled")), "category_id")
+    known = tables["categories"].select("category_id", F.lit(True).alias("is_labelled"))
+    boxes = join_lookup(boxes, known, "category_id")
     is_held_out = F.right("annotation_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     role = F.when(F.col("category_id").isNull(), "unlabelled").when(is_held_out, "held_out").otherwise("learn")
     width, height = _log_share("width"), _log_share("height")
@@ -79,18 +83,13 @@ def suggest_categories(examples: DataFrame, model: DataFrame) -> DataFrame:
     anywhere = model.groupBy(*parameters).agg(F.sum("boxes").alias("boxes")).agg(candidates)
     offered = join_lookup(examples, model.groupBy("data_name").agg(candidates), "data_name", nulls_match=True)
     offered = offered.withColumn("candidates", F.coalesce("candidates", anywhere.scalar()))
-
-    def best(score) -> Column:
-        scored = F.transform("candidates", lambda candidate: F.struct(score(candidate), candidate["category_id"].alias("id")))
-        return F.array_max(scored)["id"]
-
-    choices = {"suggested_category_id": best(_log_odds), "commonest_category_id": best(lambda candidate: candidate["boxes"])}
+    choices = {"suggested_category_id": _best(_log_odds), "commonest_category_id": _best(itemgetter("boxes"))}
     return offered.withColumns(choices).drop("candidates")
 
 
-def suggest_missing_category(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def suggest_missing_category(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Suggest a category for each box without one; held-out boxes show how well that beats the commonest one."""
-    examples = stage(box_examples(InputFolder(spark, data_dir)))
+    examples = stage(box_examples(open_tables(spark, data)))
     role = F.col("role")
     suggested = suggest_categories(examples.where(role != "learn"), learn_categories(examples.where(role == "learn")))
     scores = suggested.where(role == "held_out").agg(
@@ -108,6 +107,12 @@ def _log_share(side: str) -> Column:
     return F.log(box(side)) - F.when(box("coord_sys") == "relative", 0.0).otherwise(F.log(frame))
 
 
+def _best(score: Callable[[Column], Column]) -> Column:
+    """The category_id of the candidate with the highest score."""
+    scored = F.transform("candidates", lambda one: F.struct(score(one), one["category_id"].alias("category_id")))
+    return F.array_max(scored)["category_id"]
+
+
 def _log_odds(candidate: Column) -> Column:
     odds = F.log(candidate["boxes"])
     for feature in FEATURES:

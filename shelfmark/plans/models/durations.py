@@ -14,7 +14,7 @@ from shelfmark.functions.values import is_finite_positive
 from shelfmark.operators.combining import join_lookup
 from shelfmark.plans.common import asset_lookup, file_lookup
 from shelfmark.plans.models.scores import report_scores
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.workspace import stage
 
 HELD_OUT_ONE_IN = 5
@@ -43,7 +43,8 @@ def video_examples(assets: DataFrame, objects: DataFrame) -> DataFrame:
 
 def estimate_durations(videos: DataFrame, examples: DataFrame) -> DataFrame:
     """Add estimated_duration in seconds, learned from the examples; null only if there are none."""
-    rates = examples.withColumn("rate", F.rint(_UNITS * (_log_bytes_per_pixel_rate() - F.log("duration"))).cast("bigint"))
+    log_rate = _log_bytes_per_pixel_rate() - F.log("duration")
+    rates = examples.withColumn("rate", F.rint(_UNITS * log_rate).cast("bigint"))
     per_frame_size = rates.groupBy("width", "height").agg(F.median("rate").alias("rate"), F.count("*").alias("videos"))
     well_known = per_frame_size.where(F.col("videos") >= MIN_VIDEOS_PER_FRAME_SIZE).drop("videos")
     rated = join_lookup(videos, well_known, ["width", "height"])
@@ -53,9 +54,9 @@ def estimate_durations(videos: DataFrame, examples: DataFrame) -> DataFrame:
     return rated.withColumn("estimated_duration", F.when(F.col("rate").isNotNull(), estimate)).drop("rate")
 
 
-def estimate_missing_duration(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def estimate_missing_duration(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Estimate the duration of each video without one; held-out videos show how far off that is."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     videos = stage(video_examples(inputs["assets"], inputs["stored_objects"]))
     role = F.col("role")
     estimated = estimate_durations(videos.where(role != "learn"), videos.where(role == "learn"))

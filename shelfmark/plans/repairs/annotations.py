@@ -9,11 +9,12 @@ from shelfmark.functions.annotations import box
 from shelfmark.functions.values import normal_form
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.graphs import links_through
-from shelfmark.operators.updating import update_from_lookup, update_list_elements
+from shelfmark.operators.updating import update_from_lookup
+from shelfmark.operators.vocabulary import update_list_elements
 from shelfmark.plans.common import asset_lookup, stored_copy
 from shelfmark.plans.repairs.lookups import deleting
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import ANNOTATIONS, CATEGORIES
 from shelfmark.sources.workspace import stage
 
@@ -28,7 +29,9 @@ def merge_same_names(catalogue: Catalogue) -> None:
     on, assign = {"category_id": "category_id"}, {"category_id": "oldest"}
     annotations = update_list_elements(catalogue.read(ANNOTATIONS), "category_ids", merged, "category_id", "oldest")
     annotations = update_from_lookup(annotations, merged, on, assign, check=False)
-    catalogue.commit(deleting(catalogue, CATEGORIES, merged.select("category_id")), catalogue.replacing(ANNOTATIONS, annotations))
+    catalogue.commit(
+        deleting(catalogue, CATEGORIES, merged.select("category_id")), catalogue.replacing(ANNOTATIONS, annotations)
+    )
 
 
 def with_pixel_boxes(annotations: DataFrame, assets: DataFrame) -> DataFrame:
@@ -45,9 +48,9 @@ def with_pixel_boxes(annotations: DataFrame, assets: DataFrame) -> DataFrame:
     return annotations.where(~is_relative).unionByName(converted)
 
 
-def unify_categories(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def unify_categories(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Give each category name one id, the oldest, and return every annotation's labels as rewritten."""
-    catalogue = stored_copy(spark, data_dir, output, CATEGORIES, ANNOTATIONS)
+    catalogue = stored_copy(spark, data, output, CATEGORIES, ANNOTATIONS)
 
     def labels(name: str) -> DataFrame:
         rows = catalogue.read(ANNOTATIONS).select("annotation_id", F.struct("category_id", "category_ids").alias(name))
@@ -55,13 +58,14 @@ def unify_categories(spark: SparkSession, data_dir: str, *, output: str | None =
 
     before = labels("before")
     merge_same_names(catalogue)
-    return labels("after").join(before, "annotation_id").selectExpr("annotation_id", "after.*", "after != before AS changed")
+    both = labels("after").join(before, "annotation_id")
+    return both.selectExpr("annotation_id", "after.*", "after != before AS changed")
 
 
-def boxes_to_pixels(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def boxes_to_pixels(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Convert the stored relative boxes to pixels by their asset's frame size, and return every box."""
-    assets = InputFolder(spark, data_dir)["assets"]
-    catalogue = stored_copy(spark, data_dir, output, ANNOTATIONS)
+    assets = open_tables(spark, data)["assets"]
+    catalogue = stored_copy(spark, data, output, ANNOTATIONS)
     relative = catalogue.read(ANNOTATIONS).where(box("coord_sys") == "relative")
     catalogue.commit(catalogue.rewriting(ANNOTATIONS, relative, lambda rows: with_pixel_boxes(rows, assets)))
 

@@ -9,11 +9,11 @@ from shelfmark.functions.addresses import address, is_address, object_name_of
 from shelfmark.functions.columns import first_that_applies
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.numbering import assign_dense_ids
-from shelfmark.operators.updating import update_list_elements
+from shelfmark.operators.vocabulary import update_list_elements
 from shelfmark.plans.common import asset_lookup, file_lookup, stored_copy
 from shelfmark.plans.repairs.lookups import overwriting
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, SPLITS
 from shelfmark.sources.workspace import stage
 
@@ -29,7 +29,8 @@ def close_id_gaps(catalogue: Catalogue) -> DataFrame:
     def renumbered(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, new_ids, "asset_id").withColumn("asset_id", F.col("new_id")).drop("new_id")
 
-    splits = update_list_elements(catalogue.read(SPLITS), "asset_ids", new_ids, "asset_id", "new_id", keep_unmatched=False)
+    splits = catalogue.read(SPLITS)
+    splits = update_list_elements(splits, "asset_ids", new_ids, "asset_id", "new_id", keep_unmatched=False)
     catalogue.commit(
         catalogue.replacing(ASSETS, renumbered(assets)),
         catalogue.replacing(ANNOTATIONS, renumbered(catalogue.read(ANNOTATIONS))),
@@ -59,10 +60,10 @@ def relink(catalogue: Catalogue, objects: DataFrame) -> DataFrame:
     return traced
 
 
-def renumber_assets(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def renumber_assets(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Close the gaps in asset ids, and count each asset's references in the tables as rewritten."""
-    catalogue = stored_copy(spark, data_dir, output, ASSETS, ANNOTATIONS, SPLITS)
-    new_ids = close_id_gaps(catalogue).select(F.col("asset_id").alias("old_asset_id"), F.col("new_id").alias("asset_id"))
+    catalogue = stored_copy(spark, data, output, ASSETS, ANNOTATIONS, SPLITS)
+    new_ids = close_id_gaps(catalogue).selectExpr("asset_id AS old_asset_id", "new_id AS asset_id")
     annotated = catalogue.read(ANNOTATIONS).groupBy("asset_id").agg(F.count("*").alias("annotation_rows"))
     entries = catalogue.read(SPLITS).select(F.explode("asset_ids").alias("asset_id"))
     listed = entries.groupBy("asset_id").agg(F.count("*").alias("split_entries"))
@@ -70,11 +71,11 @@ def renumber_assets(spark: SparkSession, data_dir: str, *, output: str | None =
     return counted.select("old_asset_id", "asset_id", "annotation_rows", "split_entries").fillna(0)
 
 
-def relink_moved_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def relink_moved_files(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Repair the uris of assets whose file moved to another bucket, and give each asset's status and uri."""
-    catalogue = stored_copy(spark, data_dir, output, ASSETS)
+    catalogue = stored_copy(spark, data, output, ASSETS)
     before = catalogue.read(ASSETS).select("asset_id", "uri")
-    traced = relink(catalogue, InputFolder(spark, data_dir)["stored_objects"])
+    traced = relink(catalogue, open_tables(spark, data)["stored_objects"])
     status = F.coalesce("status", F.when(is_address("uri"), "ok").otherwise("bad_uri"))
     statuses = join_lookup(before, traced, "uri").select("asset_id", status.alias("status")).distinct()
     return statuses.join(asset_lookup(catalogue.read(ASSETS), "uri"), "asset_id")

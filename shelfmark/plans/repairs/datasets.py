@@ -13,7 +13,7 @@ from shelfmark.plans.common import MAIN, asset_lookup, current_datasets, stored_
 from shelfmark.plans.repairs.lookups import deleting, overwriting
 from shelfmark.session import in_parallel
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, DATASET_INFO, IMPORT_USER, SPLITS, Table
 from shelfmark.sources.workspace import stage
 
@@ -28,7 +28,8 @@ def resolve_names(names: DataFrame, dataset_info: DataFrame) -> DataFrame:
     A name is fixed if just one listed name differs from it only in case or outer spaces.
     """
     listed = linked_values(dataset_info, "data_name", "name").distinct()
-    spellings = listed.groupBy(folded("name").alias("form")).agg(F.min("name").alias("only"), F.count("*").alias("count"))
+    per_form = listed.groupBy(folded("name").alias("form"))
+    spellings = per_form.agg(F.min("name").alias("only"), F.count("*").alias("count"))
     matched = join_lookup(names.distinct(), listed.withColumn("is_listed", F.lit(True)), "name")
     matched = join_lookup(matched.withColumn("form", folded("name")), spellings, "form")
     status = first_that_applies({"listed": F.col("is_listed"), "fixed": F.col("count") == 1}, "unresolved")
@@ -74,7 +75,7 @@ def condensed_log(import_user: DataFrame, edits: DataFrame) -> DataFrame:
         F.struct(imported.isNull(), imported, user.isNull(), user).alias("first_import"),
         F.greatest(imported, "last_updated_time").alias("touched"),
     )
-    puts = edits.where("NOT is_delete").select(F.col("data_name").alias("dataset_name"), F.col("committed_at").alias("touched"))
+    puts = edits.where("NOT is_delete").selectExpr("data_name AS dataset_name", "committed_at AS touched")
     return (
         union_all([imports, puts])
         .where(F.col("dataset_name").isNotNull())
@@ -84,23 +85,28 @@ def condensed_log(import_user: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def fix_dataset_names(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def fix_dataset_names(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Replace misspelled dataset names by the listed ones, and show each asset's name before and after."""
-    catalogue = stored_copy(spark, data_dir, output, ASSETS, IMPORT_USER)
+    catalogue = stored_copy(spark, data, output, ASSETS, IMPORT_USER)
     before = asset_lookup(catalogue.read(ASSETS), "data_name").toDF("asset_id", "old_data_name")
-    resolved = correct_names(catalogue, InputFolder(spark, data_dir)["dataset_info"])
+    resolved = correct_names(catalogue, open_tables(spark, data)["dataset_info"])
     both = before.join(asset_lookup(catalogue.read(ASSETS), "data_name"), "asset_id")
     statuses = resolved.select(F.col("name").alias("old_data_name"), "status")
     return join_lookup(both, statuses, "old_data_name").fillna({"status": "unresolved"})
 
 
-def withdraw_datasets(spark: SparkSession, data_dir: str, *, status: str = "draft", output: str | None = None) -> DataFrame:
+def withdraw_datasets(
+    spark: SparkSession, data: Source, *, status: str = "draft", output: str | None = None
+) -> DataFrame:
     """Remove the datasets whose newest version is still a draft, with their rows; count what each table lost."""
-    catalogue = stored_copy(spark, data_dir, output, *DATASET_TABLES)
+    catalogue = stored_copy(spark, data, output, *DATASET_TABLES)
 
     def census(is_after: bool) -> list[DataFrame]:
         moment = F.lit(is_after).alias("is_after")
-        return [catalogue.read(table).agg(F.lit(table.name).alias("table_name"), moment, F.count("*").alias("rows")) for table in DATASET_TABLES]
+        return [
+            catalogue.read(table).agg(F.lit(table.name).alias("table_name"), moment, F.count("*").alias("rows"))
+            for table in DATASET_TABLES
+        ]
 
     before = census(False)
     withdraw(catalogue, current_datasets(catalogue.read(DATASET_INFO)).where(F.col("status") == status))
@@ -109,9 +115,11 @@ def withdraw_datasets(spark: SparkSession, data_dir: str, *, status: str = "draf
     return per_table.agg((rows_before - rows_after).alias("rows_deleted"), rows_after.alias("rows_left"))
 
 
-def refresh_import_log(spark: SparkSession, data_dir: str, *, branch: str = MAIN, output: str | None = None) -> DataFrame:
+def refresh_import_log(
+    spark: SparkSession, data: Source, *, branch: str = MAIN, output: str | None = None
+) -> DataFrame:
     """Reduce the stored import log to one row per dataset, and bring it up to date with a branch's edits."""
-    edits = InputFolder(spark, data_dir)["branch_edits"].where(F.col("branch") == branch)
-    catalogue = stored_copy(spark, data_dir, output, IMPORT_USER)
+    edits = open_tables(spark, data)["branch_edits"].where(F.col("branch") == branch)
+    catalogue = stored_copy(spark, data, output, IMPORT_USER)
     catalogue.commit(catalogue.replacing(IMPORT_USER, condensed_log(catalogue.read(IMPORT_USER), edits)))
     return catalogue.read(IMPORT_USER).select("dataset_name", "username", "import_time", "last_updated_time")

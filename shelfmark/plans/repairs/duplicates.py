@@ -7,16 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.addresses import address, is_address
+from shelfmark.functions.addresses import is_address
 from shelfmark.operators import dedup
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.graphs import connected_components, links_through
-from shelfmark.operators.updating import update_list_elements
-from shelfmark.plans.common import asset_lookup, stored_copy
+from shelfmark.operators.vocabulary import update_list_elements
+from shelfmark.plans.common import asset_lookup, file_lookup, open_catalogue, stored_copy
 from shelfmark.plans.repairs.lookups import deleting, overwriting
 from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.objects import content_digests
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, SPLITS
 from shelfmark.sources.workspace import stage
 
@@ -48,7 +49,7 @@ def group_same_assets(assets: DataFrame, objects: DataFrame) -> DataFrame:
 
     Contents are compared by their SHA-256, so the files' bytes are never shuffled.
     """
-    digests = objects.where(F.length("content") > 0).select(address().alias("uri"), F.sha2("content", 256).alias("digest"))
+    digests = file_lookup(content_digests(objects), "digest")
     # Equal uris have equal digests, and a digest never looks like a uri, so one column covers both links.
     file = F.coalesce("digest", F.when(is_address("uri"), F.col("uri")))
     files = join_lookup(assets, digests, "uri").withColumn("file", file)
@@ -56,35 +57,37 @@ def group_same_assets(assets: DataFrame, objects: DataFrame) -> DataFrame:
     captures = assets.dropna(subset=details).withColumn("capture", F.struct(*details))
     links = union_all([links_through(files, "asset_id", "file"), links_through(captures, "asset_id", "capture")])
 
-    followers = connected_components(links).select(F.col("node").alias("asset_id"), F.col("component").alias("group_id"))
+    followers = connected_components(links).selectExpr("node AS asset_id", "component AS group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = asset_lookup(assets).join(followers, "asset_id", "left").withColumn("group_id", F.coalesce("group_id", "asset_id"))
+    grouped = asset_lookup(assets).join(followers, "asset_id", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "asset_id"))
     return join_lookup(grouped, sizes, "group_id").fillna({"group_size": 1})
 
 
-def keep_one_per_key(spark: SparkSession, data_dir: str, *, key: str = "uri") -> DataFrame:
+def keep_one_per_key(spark: SparkSession, data: Source, *, key: str = "uri") -> DataFrame:
     """Keep one whole asset for each value of a column: the one registered first."""
-    return dedup.keep_one_per_key(InputFolder(spark, data_dir)["assets"], key, ["asset_id"])
+    return dedup.keep_one_per_key(open_tables(spark, data)["assets"], key, ["asset_id"])
 
 
-def keep_one_per_shape(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def keep_one_per_shape(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Of annotations imported twice under different ids, store the one with the lowest id; list what was kept."""
-    kept = dedup.collapse_equal_rows(InputFolder(spark, data_dir)["annotations"], SHAPE_COLUMNS, "annotation_id")
-    catalogue = stored_copy(spark, data_dir, output)
+    kept = dedup.collapse_equal_rows(open_tables(spark, data)["annotations"], SHAPE_COLUMNS, "annotation_id")
+    catalogue = open_catalogue(spark, output)
     catalogue.commit(catalogue.replacing(DISTINCT_ANNOTATIONS, kept))
-    return catalogue.read(DISTINCT_ANNOTATIONS).select("annotation_id", "asset_id", "split_name", "id_count", "row_count")
+    stored = catalogue.read(DISTINCT_ANNOTATIONS)
+    return stored.select("annotation_id", "asset_id", "split_name", "id_count", "row_count")
 
 
-def merge_duplicate_assets(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def merge_duplicate_assets(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Keep the first registration of each file, and show each annotation's asset before and after."""
-    catalogue = stored_copy(spark, data_dir, output, ASSETS, ANNOTATIONS, SPLITS)
+    catalogue = stored_copy(spark, data, output, ASSETS, ANNOTATIONS, SPLITS)
     before = catalogue.read(ANNOTATIONS).select("annotation_id", F.col("asset_id").alias("old_asset_id"))
     merge_same_uris(catalogue)
     both = union_all([before, catalogue.read(ANNOTATIONS).select("annotation_id", "asset_id")])
     return both.groupBy("annotation_id").agg(*(F.max(name).alias(name) for name in ("old_asset_id", "asset_id")))
 
 
-def same_asset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_asset_groups(spark: SparkSession, data: Source) -> DataFrame:
     """Group the assets that are linked by any chain of equal address, file content or capture details."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return group_same_assets(inputs["assets"], inputs["stored_objects"])

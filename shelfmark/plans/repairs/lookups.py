@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,33 +11,32 @@ from shelfmark.functions.annotations import annotated_split
 from shelfmark.operators import updating
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import linked_values
+from shelfmark.operators.updating import ColumnPairs
 from shelfmark.plans.common import stored_copy
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import ANNOTATIONS, Table
 from shelfmark.sources.workspace import stage
 
 
-def overwriting(
-    catalogue: Catalogue, table: Table, lookup: DataFrame, on: Mapping[str, str], assign: Mapping[str, str]
-) -> Change:
+def overwriting(catalogue: Catalogue, table: Table, lookup: DataFrame, on: ColumnPairs, assign: ColumnPairs) -> Change:
     """Overwrite the `assign` columns of the rows that match the lookup `on` its keys.
 
     Both arguments map the table's columns to the lookup's. Only partitions in which a value really changes
     are rewritten. Raises AmbiguousLookup if a row has several lookup rows. The lookup is read three times, so
     stage a costly one.
     """
-    target = catalogue.read(table)
-    updating.require_unambiguous(target, lookup, on)
-    outdated = updating.outdated_rows(target, lookup, on, assign)
-    return catalogue.rewriting(table, outdated, lambda rows: updating.update_from_lookup(rows, lookup, on, assign, check=False))
+    updating.require_unambiguous(catalogue.read(table), lookup, on)
+    outdated = updating.outdated_rows(_per_partition(catalogue, table, *on, *assign), lookup, on, assign)
+    update = partial(updating.update_from_lookup, lookup=lookup, on=on, assign=assign, check=False)
+    return catalogue.rewriting(table, outdated, update)
 
 
 def deleting(catalogue: Catalogue, table: Table, values: DataFrame) -> Change:
     """Delete the rows that match a row of `values` in all its columns. Null matches nothing."""
     if values.columns == [table.partition]:
         return catalogue.dropping(table, values.dropna())
-    doomed = join_lookup(catalogue.read(table), values, values.columns, "left_semi")
+    doomed = join_lookup(_per_partition(catalogue, table, *values.columns), values, values.columns, "left_semi")
     return catalogue.rewriting(table, doomed, lambda rows: join_lookup(rows, values, values.columns, "left_anti"))
 
 
@@ -49,9 +48,15 @@ def declared_splits(splits: DataFrame) -> DataFrame:
     return per_asset.where("lowest = highest").select("asset_id", "lowest.split_name")
 
 
-def update_from_lookup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def update_from_lookup(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Set each stored annotation's split to the one declared for its asset, and return the rows as read back."""
-    catalogue = stored_copy(spark, data_dir, output, ANNOTATIONS)
-    lookup = stage(declared_splits(InputFolder(spark, data_dir)["splits"]))
-    catalogue.commit(overwriting(catalogue, ANNOTATIONS, lookup, {"asset_id": "asset_id"}, {"split_name": "split_name"}))
+    catalogue = stored_copy(spark, data, output, ANNOTATIONS)
+    lookup = stage(declared_splits(open_tables(spark, data)["splits"]))
+    on, assign = {"asset_id": "asset_id"}, {"split_name": "split_name"}
+    catalogue.commit(overwriting(catalogue, ANNOTATIONS, lookup, on, assign))
     return catalogue.read(ANNOTATIONS).select("annotation_id", "asset_id", "split_name")
+
+
+def _per_partition(catalogue: Catalogue, table: Table, *columns: str) -> DataFrame:
+    """The distinct values of the columns in each partition: all it takes to find the partitions to rewrite."""
+    return catalogue.read(table).select(*filter(None, dict.fromkeys([table.partition, *columns]))).distinct()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.annotations import listed_split
 from shelfmark.operators.collecting import group_collect_chunked, group_collect_ids
 from shelfmark.operators.combining import join_lookup
-from shelfmark.plans.common import asset_lookup, current_datasets, stored_copy
-from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.plans.common import asset_lookup, current_datasets, open_catalogue
+from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.schemas import SPLITS
 from shelfmark.sources.workspace import stage
 
@@ -25,22 +25,22 @@ def split_members(tables: Tables) -> DataFrame:
     return placed.join(homes, "asset_id").select(*_SPLIT, F.col("asset_id").alias("asset_ids"))
 
 
-def rebuild_splits(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def rebuild_splits(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Replace the splits table by one member list per dataset and split, and return it as read back."""
-    lists = group_collect_ids(split_members(InputFolder(spark, data_dir)), _SPLIT, "asset_ids")
-    return _replace_splits(spark, data_dir, output, lists)
+    lists = group_collect_ids(split_members(open_tables(spark, data)), _SPLIT, "asset_ids")
+    return _replace_splits(spark, data, output, lists)
 
 
 def rebuild_splits_chunked(
-    spark: SparkSession, data_dir: str, *, members_per_list: int = 1_000, output: str | None = None
+    spark: SparkSession, data: Source, *, members_per_list: int = 1_000, output: str | None = None
 ) -> DataFrame:
     """Like rebuild_splits, but with as many bounded lists per split as it takes, so splits may be of any size."""
-    members = stage(split_members(InputFolder(spark, data_dir)))
+    members = stage(split_members(open_tables(spark, data)))
     lists = group_collect_chunked(members, _SPLIT, "asset_ids", members_per_list, distinct=False)
-    return _replace_splits(spark, data_dir, output, lists.drop("chunk_no"))
+    return _replace_splits(spark, data, output, lists.drop("chunk_no"))
 
 
-def _replace_splits(spark: SparkSession, data_dir: str, output: str | None, lists: DataFrame) -> DataFrame:
-    catalogue = stored_copy(spark, data_dir, output)
+def _replace_splits(spark: SparkSession, data: Source, output: str | None, lists: DataFrame) -> DataFrame:
+    catalogue = open_catalogue(spark, output)
     catalogue.commit(catalogue.replacing(SPLITS, lists))
     return catalogue.read(SPLITS)

@@ -9,7 +9,7 @@ from shelfmark.functions.annotations import label_ids
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.graphs import transitive_closure
 from shelfmark.plans.common import annotation_counts, asset_lookup
-from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 
 
 def count_labels(tables: Tables) -> DataFrame:
@@ -45,12 +45,12 @@ def count_under_names(categories: DataFrame, annotations: DataFrame) -> DataFram
     return under.groupBy("name").agg(F.count("*").alias("category_count")).join(used, "name", "left").fillna(0)
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, data: Source) -> DataFrame:
     """Count annotations and assets per dataset, split and category, to choose what to export."""
-    return count_labels(InputFolder(spark, data_dir))
+    return count_labels(open_tables(spark, data))
 
 
-def category_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_tree_counts(spark: SparkSession, data: Source) -> DataFrame:
     """Count the annotations under every broader category, following supercategories to any depth."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return count_under_names(inputs["categories"], inputs["annotations"])

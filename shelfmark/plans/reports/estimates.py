@@ -9,7 +9,7 @@ from shelfmark.functions.annotations import box, box_has_area
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.sketches import distinct_estimates, heavy_values, percentile_estimates
 from shelfmark.plans.common import labelled
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 
 KEY_COLUMNS = {
     "annotations": ("annotation_id", "asset_id", "category_id"),
@@ -19,22 +19,22 @@ KEY_COLUMNS = {
 AREA_PERCENTS = (10, 50, 90, 99)
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, data: Source) -> DataFrame:
     """Estimate the distinct values of the large tables' key columns, as a sign of how much repeats."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return union_all(
         labelled(distinct_estimates(inputs[table], columns), table_name=table) for table, columns in KEY_COLUMNS.items()
     )
 
 
-def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_size_quantiles(spark: SparkSession, data: Source) -> DataFrame:
     """Estimate how large each category's boxes are, as percentiles of their area in pixels."""
-    annotations = InputFolder(spark, data_dir)["annotations"]
+    annotations = open_tables(spark, data)["annotations"]
     boxes = annotations.where(F.col("category_id").isNotNull() & (box("coord_sys") == "pixel") & box_has_area())
     areas = boxes.select("category_id", (box("width") * box("height")).alias("area"))
     return percentile_estimates(areas, "category_id", "area", AREA_PERCENTS).withColumnRenamed("count", "box_count")
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data: Source, *, share: float = 0.01) -> DataFrame:
     """Find the assets and categories that hold a large share of the annotations, and would swell lists."""
-    return heavy_values(InputFolder(spark, data_dir)["annotations"], ["asset_id", "category_id"], share)
+    return heavy_values(open_tables(spark, data)["annotations"], ["asset_id", "category_id"], share)

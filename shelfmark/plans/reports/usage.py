@@ -13,7 +13,7 @@ from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.dedup import keep_one_per_key
 from shelfmark.operators.links import linked_values
 from shelfmark.plans.common import annotation_counts, asset_lookup, current_datasets, file_lookup
-from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 
 _DATASET_COUNTS = ("asset_count", "annotated_assets", "annotation_count", "category_count", "stored_bytes")
 
@@ -24,7 +24,9 @@ def summarize_datasets(tables: Tables, objects: DataFrame) -> DataFrame:
     license_names = tables["licenses"].select("license_id", F.col("name").alias("license_name"))
     listed = join_lookup(current_datasets(tables["dataset_info"]), license_names, "license_id")
     captured = asset_lookup(assets, "data_name", "timestamp").groupBy("data_name").agg(
-        F.count("*").alias("asset_count"), F.min("timestamp").alias("first_capture"), F.max("timestamp").alias("last_capture")
+        F.count("*").alias("asset_count"),
+        F.min("timestamp").alias("first_capture"),
+        F.max("timestamp").alias("last_capture"),
     )
     labels = annotation_counts(tables["annotations"], "asset_id", "category_id")
     annotated = join_lookup(labels, asset_lookup(assets, "data_name"), "asset_id", "inner").groupBy("data_name").agg(
@@ -32,7 +34,8 @@ def summarize_datasets(tables: Tables, objects: DataFrame) -> DataFrame:
         F.sum("annotation_count").alias("annotation_count"),
         F.count_distinct("category_id").alias("category_count"),
     )
-    files = join_lookup(assets.select("data_name", "uri").distinct(), file_lookup(objects, "size_bytes"), "uri", "inner")
+    uris = assets.select("data_name", "uri").distinct()
+    files = join_lookup(uris, file_lookup(objects, "size_bytes"), "uri", "inner")
     stored = files.groupBy("data_name").agg(F.sum("size_bytes").alias("stored_bytes"))
 
     facts = union_all([listed.select("data_name", "dataset_id", "license_name"), captured, annotated, stored])
@@ -65,18 +68,18 @@ def count_imports(import_user: DataFrame, annotate_user: DataFrame) -> DataFrame
     )
 
 
-def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_summary(spark: SparkSession, data: Source) -> DataFrame:
     """Give an overview of each dataset: licence, assets, annotations, categories, bytes and capture period."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return summarize_datasets(inputs, inputs["stored_objects"])
 
 
-def sensor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_usage(spark: SparkSession, data: Source) -> DataFrame:
     """Show how much depends on each sensor, before its calibration is changed."""
-    return count_sensor_usage(InputFolder(spark, data_dir))
+    return count_sensor_usage(open_tables(spark, data))
 
 
-def import_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_activity(spark: SparkSession, data: Source) -> DataFrame:
     """Report the imports of each organization by month, with the users and datasets involved."""
-    inputs = InputFolder(spark, data_dir)
+    inputs = open_tables(spark, data)
     return count_imports(inputs["import_user"], inputs["annotate_user"])

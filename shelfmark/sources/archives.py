@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.addresses import address
 from shelfmark.operators.combining import join_lookup
-from shelfmark.sources.locations import Location, location_of, unique_name
+from shelfmark.sources.locations import ArrowLocation, Location, unique_name
 from shelfmark.sources.objects import CHUNK_BYTES, download
 from shelfmark.sources.tasks import map_records
 from shelfmark.sources.workspace import stage
@@ -41,7 +41,9 @@ def write_archives(plan: DataFrame, objects: DataFrame, folder: Location) -> Dat
     Finished archives are left untouched. The others are written under a draft name and then moved into place,
     so repeated and speculative tasks do no harm. The same entries always give the same bytes.
     """
-    if not folder.exists():
+    is_new = not folder.exists()
+    folder = folder.make_folder().for_tasks()
+    if is_new:
         return _write(plan, objects, folder)
     finished = stage(map_records(_spread(_planned_archives(plan)), partial(_finished, folder), _ARCHIVES))
     unfinished = join_lookup(plan, finished.select("archive_name"), "archive_name", "left_anti")
@@ -50,10 +52,10 @@ def write_archives(plan: DataFrame, objects: DataFrame, folder: Location) -> Dat
 
 def read_archives(archives: DataFrame, folder: Location) -> DataFrame:
     """Unpack the archives: archive_name, entry_name, content_bytes and content_sha256 of every entry."""
-    return map_records(_spread(archives), partial(_unpack, folder), _ENTRIES)
+    return map_records(_spread(archives), partial(_unpack, folder.for_tasks()), _ENTRIES)
 
 
-def _write(plan: DataFrame, objects: DataFrame, folder: Location) -> DataFrame:
+def _write(plan: DataFrame, objects: DataFrame, folder: ArrowLocation) -> DataFrame:
     source = "content" if "content" in objects.columns else "file_url"
     entries = join_lookup(
         plan.select("archive_name", "entry_name", "uri", _entry_hash().alias("entry_hash")),
@@ -71,7 +73,7 @@ def _write(plan: DataFrame, objects: DataFrame, folder: Location) -> DataFrame:
     try:
         return stage(map_records(in_order, partial(_pack, drafts, folder), _ARCHIVES))
     finally:
-        drafts.filesystem.delete_dir(drafts.path)
+        drafts.remove_folder()
 
 
 def _entry_hash() -> Column:
@@ -94,15 +96,14 @@ def _spread(archives: DataFrame) -> DataFrame:
     return archives.repartition(_task_count(archives))
 
 
-def _pack(drafts: Location, folder: Location, entries: Iterator[dict]) -> Iterator[dict]:
-    roots: dict[str, Location] = {}
+def _pack(drafts: ArrowLocation, folder: ArrowLocation, entries: Iterator[dict]) -> Iterator[dict]:
     for name, members in groupby(entries, itemgetter("archive_name")):
         draft = drafts / unique_name("archive")
         with draft.create() as sink:
             with zipfile.ZipFile(sink, "w") as archive:
                 fingerprint = 0
                 for entry in members:
-                    _add_entry(archive, entry, roots)
+                    _add_entry(archive, entry, folder)
                     fingerprint ^= entry["entry_hash"]
                 archive.comment = _comment(fingerprint)
             size = sink.tell()
@@ -110,7 +111,7 @@ def _pack(drafts: Location, folder: Location, entries: Iterator[dict]) -> Iterat
         yield {"archive_name": name, "archive_bytes": size}
 
 
-def _add_entry(archive: zipfile.ZipFile, entry: dict, roots: dict[str, Location]) -> None:
+def _add_entry(archive: zipfile.ZipFile, entry: dict, storage: ArrowLocation) -> None:
     header = zipfile.ZipInfo()
     header.filename = entry["entry_name"]
     header.compress_type = zipfile.ZIP_DEFLATED
@@ -119,10 +120,10 @@ def _add_entry(archive: zipfile.ZipFile, entry: dict, roots: dict[str, Location]
         archive.writestr(header, entry["content"])
     else:
         with archive.open(header, "w", force_zip64=True) as member:
-            member.writelines(download(location_of(entry["file_url"], roots)))
+            member.writelines(download(storage.at(entry["file_url"])))
 
 
-def _finished(folder: Location, planned: Iterable[dict]) -> Iterator[dict]:
+def _finished(folder: ArrowLocation, planned: Iterable[dict]) -> Iterator[dict]:
     for expected in planned:
         try:
             with (folder / expected["archive_name"]).open() as source, zipfile.ZipFile(source) as archive:
@@ -133,9 +134,10 @@ def _finished(folder: Location, planned: Iterable[dict]) -> Iterator[dict]:
             yield {"archive_name": expected["archive_name"], "archive_bytes": size}
 
 
-def _unpack(folder: Location, archives: Iterable[dict]) -> Iterator[dict]:
+def _unpack(folder: ArrowLocation, archives: Iterable[dict]) -> Iterator[dict]:
     for name in map(itemgetter("archive_name"), archives):
-        with io.BufferedReader((folder / name).open(), _READ_BUFFER_BYTES) as source, zipfile.ZipFile(source) as archive:
+        source = io.BufferedReader((folder / name).open(), _READ_BUFFER_BYTES)
+        with source, zipfile.ZipFile(source) as archive:
             for header in archive.infolist():
                 digest, length = hashlib.sha256(), 0
                 with archive.open(header) as member:

@@ -90,6 +90,22 @@ class Catalogue:
         """The folders that hold the table's current rows, relative to the table's own."""
         return self._manifest["tables"].get(table.name, [])
 
+    def unused_folders(self, retain_last: int = 1) -> list[Location]:
+        """The folders that only older versions read, if the trunk and each branch keep their last versions.
+
+        The library never deletes stored data. This tells the owner of the storage what may go.
+        """
+        if retain_last < 1:
+            raise ValueError(f"retain_last must be 1 or more, not {retain_last}")
+        earlier, retained = set(), set()
+        for log in map(self._log_of, [None, *self.branches()]):
+            newest = latest_version(log)
+            for version in range(1, newest + 1):
+                readers = retained if version > newest - retain_last else earlier
+                for name, folders in read_manifest(log, version)["tables"].items():
+                    readers.update(f"{name}/{folder}" for folder in folders)
+        return [self.location / folder for folder in sorted(earlier - retained)]
+
     def appending(self, table: Table, rows: DataFrame) -> Change:
         return Change(table, rows)
 
@@ -158,10 +174,7 @@ class Catalogue:
             rows.write.parquet(folder.url)
             return [write]
         rows = rows.withColumn(table.partition, _folder_value(table))
-        if not table.few_partitions:
-            # Rebalancing gathers each small partition into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", table.partition)
-        rows.write.partitionBy(table.partition).parquet(folder.url)
+        table.laid_out(rows).write.partitionBy(table.partition).parquet(folder.url)
         return [f"{write}/{partition}" for partition in folder.subfolders()]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:

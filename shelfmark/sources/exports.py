@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.errors import MissingTable
+from shelfmark.errors import IncompleteExport, MissingTable
 from shelfmark.functions.json_text import READ_OPTIONS, WRITE_OPTIONS, json_columns, json_record
 from shelfmark.operators.combining import union_all
 from shelfmark.session import in_parallel
@@ -70,19 +70,31 @@ class Export:
             rows.write.options(**WRITE_OPTIONS).json((self.folder / name).url)
 
         in_parallel(self.spark, write, [name for name, rows in tables.items() if rows.columns])
+        for name, rows in tables.items():
+            self.tables.setdefault(name, {"kept_columns": rows.columns})
 
     def lines(self, name: str) -> DataFrame:
         """A table's records as they stand in the files, in the column `value`."""
-        if not self._has_rows(name):
+        if not self._has_files(name):
             return small_table(self.spark, [], "value string")
         return self.spark.read.text((self.folder / name).url)
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows with its full schema. A record that doesn't parse fails the job that reads it."""
-        if not self._has_rows(table.name):
+        if not self._has_files(table.name):
             return small_table(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).options(**READ_OPTIONS).json((self.folder / table.name).url)
 
+    def require_complete(self) -> None:
+        """Raise IncompleteExport unless the files hold as many records as were written."""
+        written = {name: table["row_count"] for name, table in self.tables.items() if table.get("row_count")}
+        if not written:
+            return
+        records = union_all(self.lines(name).select(F.lit(name).alias("name")) for name in written)
+        found = dict(records.groupBy("name").count().collect())
+        if found != written:
+            raise IncompleteExport(f"{self.folder.url} should hold the records {written}, but holds {found}")
+
     def write_document(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Write one JSON object that maps the names to lists of rows, in pieces; return the lists' lengths.
 
@@ -115,5 +127,5 @@ class Export:
         pieces = [self.folder / "document" / name for name in (self.folder / "document").subfolders()]
         return [piece / name for piece in pieces for name in piece.data_files()]
 
-    def _has_rows(self, name: str) -> bool:
-        return name in self.tables and self.tables[name]["row_count"] > 0
+    def _has_files(self, name: str) -> bool:
+        return name in self.tables and bool(self.tables[name]["kept_columns"])

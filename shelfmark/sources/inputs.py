@@ -1,7 +1,8 @@
-"""Input tables: a folder that holds one `NAME.parquet` file or folder per table."""
+"""Where a job's input tables come from."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Sequence
 from typing import Protocol
 
@@ -14,27 +15,39 @@ from shelfmark.sources.schemas import TABLES
 
 
 class Tables(Protocol):
-    """Anything that gives a table's rows by name: an `InputFolder`, a `Catalogue` or a plain dict."""
+    """Anything that gives a table's rows by name.
+
+    That is an `InputFolder`, a `Catalogue`, a `Namespace`, a dict of DataFrames, or a `ChainMap` of those.
+    """
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+# What every job takes as its input: tables, or the path of an input folder.
+Source = str | os.PathLike | Tables
+
+
 class InputFolder:
-    """Reads each table with its declared schema, which spares Spark a look at the files' footers."""
+    """A folder that holds one `NAME.parquet` file or folder per table.
+
+    Tables are read with their declared schema. With `check_schemas`, the schema of the files is looked up
+    first, and a table is refused unless that fits.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, check_schemas: bool = False):
         self._spark = spark
-        self._data_dir = data_dir
+        self._folder = folder
+        self._check_schemas = check_schemas
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(TABLES[name].ddl).parquet(self._path(name))
+        path = f"{self._folder}/{name}.parquet"
+        if self._check_schemas:
+            return TABLES[name].conform(self._spark.read.parquet(path))
+        return self._spark.read.schema(TABLES[name].ddl).parquet(path)
 
-    def checked(self, name: str) -> DataFrame:
-        """Read a table with the schema of its files, and refuse it unless that fits the declared one."""
-        return TABLES[name].conform(self._spark.read.parquet(self._path(name)))
 
-    def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+def open_tables(spark: SparkSession, data: Source, check_schemas: bool = False) -> Tables:
+    return InputFolder(spark, data, check_schemas) if isinstance(data, (str, os.PathLike)) else data
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.addresses import address, parent_folder
 from shelfmark.functions.annotations import BOX_NUMBERS
+from shelfmark.sources.objects import contents
 
 _TEXT_FIELDS = ("file", "split", "label")
 _WELL_FORMED = r"\A[^,]*,[^,]*,[^,]*(?:,-?[0-9]+(?:\.[0-9]+)?){4}\z"
@@ -23,7 +24,7 @@ def read_label_lines(objects: DataFrame) -> DataFrame:
     unless it is, `uri` (the address of the labelled file, which is named relative to the label file's folder),
     split, label, x, y, width and height. Bytes that aren't UTF-8 become U+FFFD.
     """
-    files = label_files(objects).select(
+    files = contents(label_files(objects)).select(
         address().alias("file_path"),
         parent_folder(address()).alias("folder"),
         F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n").alias("lines"),

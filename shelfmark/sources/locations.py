@@ -1,11 +1,19 @@
-"""Files and folders that both Spark and Python code need to reach."""
+"""Files and folders that both Spark and Python code need to reach.
+
+Tables are read and written by Spark alone. What remains is small files and folder names, which go through
+Hadoop's file systems so that any storage that Spark can use will do, and the media files and archives that
+tasks stream, which go through Arrow's.
+"""
 
 from __future__ import annotations
 
 import os
 import re
 import uuid
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from typing import Any, Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,81 +22,212 @@ from pyspark.sql import SparkSession
 _URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(.*)", re.DOTALL)
 _WRITE_BUFFER_BYTES = 256 * 1024
 
-# Hadoop's names for file systems that Arrow knows under another.
+# Hadoop's names for file systems and for S3 settings, and what Arrow calls them.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ARROW_S3_OPTIONS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+}
 
 
 @dataclass(frozen=True)
-class Location:
-    """A place on a file system: `url` is how Spark names it, `path` how `filesystem` does.
-
-    Locations can be sent to tasks. Names are never escaped, just as in the paths that Spark takes.
-    """
+class Location(ABC):
+    """A file or folder. Names in its `url` are never escaped, just as in the paths that Spark takes."""
 
     url: str
-    path: str
-    filesystem: fs.FileSystem = field(compare=False, repr=False)
-
-    def __truediv__(self, name: str) -> Location:
-        return Location(f"{self.url}/{name}", f"{self.path}/{name}", self.filesystem)
-
-    def exists(self) -> bool:
-        return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
 
-    def entries(self) -> list[fs.FileInfo]:
-        """The files and folders directly in this folder, by name; none if it doesn't exist."""
-        found = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
-        return sorted(found, key=lambda entry: entry.path)
+    def __truediv__(self, name: str) -> Self:
+        return replace(self, url=f"{self.url}/{name}")
 
     def subfolders(self) -> list[str]:
-        return [entry.base_name for entry in self.entries() if entry.type == fs.FileType.Directory]
+        return sorted(name for name, is_folder in self._children().items() if is_folder)
 
     def data_files(self) -> list[str]:
         """Names of the files in this folder, without markers and checksums."""
-        names = (entry.base_name for entry in self.entries() if entry.is_file)
-        return [name for name in names if not name.startswith(("_", "."))]
+        files = (name for name, is_folder in self._children().items() if not is_folder)
+        return sorted(name for name in files if not name.startswith(("_", ".")))
 
-    def make_folder(self) -> Location:
-        self.filesystem.create_dir(self.path)
-        return self
+    @abstractmethod
+    def exists(self) -> bool: ...
+
+    @abstractmethod
+    def make_folder(self) -> Self: ...
+
+    @abstractmethod
+    def remove_folder(self) -> None:
+        """Remove the folder with all it holds. Only for folders that this process named with `unique_name`."""
+
+    @abstractmethod
+    def move_to(self, target: Location) -> None: ...
+
+    @abstractmethod
+    def read_bytes(self) -> bytes: ...
+
+    @abstractmethod
+    def write_bytes(self, content: bytes) -> None: ...
+
+    @abstractmethod
+    def for_tasks(self) -> ArrowLocation:
+        """This place in a form that can be sent to tasks."""
+
+    @abstractmethod
+    def _children(self) -> dict[str, bool]:
+        """The names directly in this folder, and whether each is a folder; none if it doesn't exist."""
+
+
+@dataclass(frozen=True)
+class ArrowLocation(Location):
+    """A place reached through Arrow. Places derived from one another share their connections."""
+
+    s3_options: dict[str, str] = field(default_factory=dict, compare=False, repr=False)
+    connections: dict[str, tuple[fs.FileSystem, str]] = field(default_factory=dict, compare=False, repr=False)
+
+    def at(self, url: str) -> Self:
+        """Another place, on any file system."""
+        return replace(self, url=url)
+
+    def info(self) -> fs.FileInfo:
+        filesystem, path = self._resolve()
+        return filesystem.get_file_info(path)
+
+    def entries(self) -> list[fs.FileInfo]:
+        filesystem, path = self._resolve()
+        return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
     def open(self) -> pa.NativeFile:
-        return self.filesystem.open_input_file(self.path)
+        filesystem, path = self._resolve()
+        return filesystem.open_input_file(path)
 
     def create(self) -> pa.NativeFile:
-        return self.filesystem.open_output_stream(self.path, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
+        filesystem, path = self._resolve()
+        return filesystem.open_output_stream(path, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
+
+    def exists(self) -> bool:
+        return self.info().type != fs.FileType.NotFound
+
+    def make_folder(self) -> Self:
+        filesystem, path = self._resolve()
+        filesystem.create_dir(path)
+        return self
+
+    def remove_folder(self) -> None:
+        filesystem, path = self._resolve()
+        filesystem.delete_dir(path)
 
     def move_to(self, target: Location) -> None:
-        self.filesystem.move(self.path, target.path)
+        filesystem, path = self._resolve()
+        filesystem.move(path, self.at(target.url)._resolve()[1])
+
+    def read_bytes(self) -> bytes:
+        with self.open() as source:
+            return source.read()
+
+    def write_bytes(self, content: bytes) -> None:
+        with self.create() as sink:
+            sink.write(content)
+
+    def for_tasks(self) -> ArrowLocation:
+        return self
+
+    def _children(self) -> dict[str, bool]:
+        return {entry.base_name: entry.type == fs.FileType.Directory for entry in self.entries()}
 
+    def _resolve(self) -> tuple[fs.FileSystem, str]:
+        scheme, authority, path = _URL.fullmatch(self.url).groups(default="")
+        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+        if root not in self.connections:
+            if root.startswith("s3:") and self.s3_options:
+                self.connections[root] = fs.S3FileSystem(**self.s3_options), authority
+            else:
+                self.connections[root] = fs.FileSystem.from_uri(root)
+        filesystem, root_path = self.connections[root]
+        return filesystem, root_path.rstrip("/") + path
 
-def locate(spark: SparkSession, url: str | Location) -> Location:
+
+@dataclass(frozen=True)
+class HadoopLocation(Location):
+    """A place reached through the session's own file systems, with their settings and credentials."""
+
+    spark: SparkSession = field(compare=False, repr=False)
+
+    def exists(self) -> bool:
+        filesystem, path = self._resolve()
+        return filesystem.exists(path)
+
+    def make_folder(self) -> Self:
+        filesystem, path = self._resolve()
+        filesystem.mkdirs(path)
+        return self
+
+    def remove_folder(self) -> None:
+        filesystem, path = self._resolve()
+        filesystem.delete(path, True)
+
+    def move_to(self, target: Location) -> None:
+        filesystem, path = self._resolve()
+        if not filesystem.rename(path, self._path(target.url)):
+            raise OSError(f"could not move {self.url} to {target.url}")
+
+    def read_bytes(self) -> bytes:
+        filesystem, path = self._resolve()
+        with closing(filesystem.open(path)) as source:
+            return bytes(source.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        filesystem, path = self._resolve()
+        with closing(filesystem.create(path)) as sink:
+            sink.write(content)
+
+    def for_tasks(self) -> ArrowLocation:
+        # Arrow knows nothing of Hadoop's mount tables, so it is given the place that they lead to.
+        filesystem, path = self._resolve()
+        url = filesystem.resolvePath(path).toString() if self.exists() else self.url
+        return arrow_location(self.spark, url)
+
+    def _children(self) -> dict[str, bool]:
+        filesystem, path = self._resolve()
+        listed = filesystem.listStatus(path) if self.exists() else []
+        return {status.getPath().getName(): status.isDirectory() for status in listed}
+
+    def _path(self, url: str) -> Any:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{url}/")
+
+    def _resolve(self) -> tuple[Any, Any]:
+        path = self._path(self.url)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def locate(spark: SparkSession, url: str | os.PathLike | Location) -> Location:
     """Resolve a path or URL the way Spark would: one without a scheme lies on the default file system."""
     if isinstance(url, Location):
         return url
-    url = str(url)
-    if _URL.fullmatch(url):
-        return location_of(url)
-    default = spark.sql("SET fs.defaultFS").first().value
-    if default.startswith("file:"):
-        return location_of(f"file://{os.path.abspath(url)}")
-    if not url.startswith("/"):
-        raise ValueError(f"{url!r} must be an absolute path or a URL")
-    return location_of(default.rstrip("/") + url)
+    url = _with_scheme(spark, str(url)).rstrip("/")
+    # A Spark Connect client has no Hadoop at hand, and a mounted folder needs none.
+    if url.startswith("file:") or not hasattr(spark, "sparkContext"):
+        return arrow_location(spark, url)
+    return HadoopLocation(url, spark)
 
 
-def location_of(url: str, roots: dict[str, Location] | None = None) -> Location:
-    """Resolve a URL with a scheme. Pass the same `roots` again to reuse connections to file systems."""
-    roots = {} if roots is None else roots
-    scheme, authority, path = _URL.fullmatch(url).groups(default="")
-    root_url = f"{scheme}://{authority}"
-    if root_url not in roots:
-        filesystem, root_path = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        roots[root_url] = Location(root_url, root_path.rstrip("/"), filesystem)
-    path = path.strip("/")
-    return roots[root_url] / path if path else roots[root_url]
+def arrow_location(spark: SparkSession, url: str) -> ArrowLocation:
+    """A URL with a scheme, reached with the S3 endpoint and keys that the session was given."""
+    settings = {option: spark.conf.get(f"spark.hadoop.{name}", None) for name, option in _ARROW_S3_OPTIONS.items()}
+    return ArrowLocation(url, {option: value for option, value in settings.items() if value})
 
 
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other run uses."""
     return f"{prefix}-{uuid.uuid4().hex}"
+
+
+def _with_scheme(spark: SparkSession, url: str) -> str:
+    if _URL.fullmatch(url):
+        return url
+    default = spark.sql("SET fs.defaultFS").first().value
+    if default.startswith("file:"):
+        return f"file://{os.path.abspath(url)}"
+    if not url.startswith("/"):
+        raise ValueError(f"{url!r} must be an absolute path or a URL")
+    return default.rstrip("/") + url

@@ -19,8 +19,7 @@ def latest_version(folder: Location) -> int:
 
 
 def read_manifest(folder: Location, version: int) -> dict:
-    with _file(folder, version).open() as source:
-        return json.loads(source.read())
+    return json.loads(_file(folder, version).read_bytes())
 
 
 def publish_manifest(folder: Location, version: int, manifest: dict) -> None:
@@ -28,8 +27,7 @@ def publish_manifest(folder: Location, version: int, manifest: dict) -> None:
     if target.exists():
         raise ConcurrentCommit(f"{target.url} was published by another writer; run the job again")
     draft = folder.make_folder() / unique_name("_draft")
-    with draft.create() as sink:
-        sink.write(json.dumps(manifest, ensure_ascii=False, indent=1).encode())
+    draft.write_bytes(json.dumps(manifest, ensure_ascii=False, indent=1).encode())
     draft.move_to(target)
 
 

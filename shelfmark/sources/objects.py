@@ -6,8 +6,9 @@ a listed tree gives its `file_url` instead, and the bytes are fetched by the tas
 
 from __future__ import annotations
 
+import hashlib
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 from pyarrow import fs
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.combining import union_all
 from shelfmark.sources.inputs import small_table
-from shelfmark.sources.locations import Location, locate
+from shelfmark.sources.locations import ArrowLocation, Location, arrow_location, locate
 from shelfmark.sources.tasks import map_records
 from shelfmark.sources.workspace import stage
 
@@ -25,6 +26,7 @@ CHUNK_BYTES = 1024 * 1024
 ATTEMPTS = 10
 
 _PAUSE_SECONDS = 0.1
+_FILES_PER_BATCH = 16
 _FOLDERS_PER_TASK = 100
 _MAX_LISTING_TASKS = 10_000
 _LISTED = "object_name string, size_bytes bigint, last_modified timestamp, is_subfolder boolean"
@@ -41,7 +43,7 @@ def list_folder(spark: SparkSession, root: str | Location, bucket: str, prefix:
     Unlike Spark's file sources, this includes empty files and names that start with '_' or '.'. An empty
     folder is listed as a folder marker.
     """
-    root = locate(spark, root)
+    root = locate(spark, root).for_tasks()
     folders, folder_count = small_table(spark, [(prefix[: prefix.rfind("/") + 1],)], "object_name string"), 1
     levels = []
     while folder_count:
@@ -60,7 +62,22 @@ def list_folder(spark: SparkSession, root: str | Location, bucket: str, prefix:
     return objects_under(objects, bucket, prefix)
 
 
-def download(file: Location) -> Iterator[bytes]:
+def contents(objects: DataFrame) -> DataFrame:
+    """bucket, object_name and `content`, for files small enough to be one value."""
+    if "content" in objects.columns:
+        return objects.select("bucket", "object_name", "content")
+    return _fetch(objects, b"".join, "content", "binary")
+
+
+def content_digests(objects: DataFrame) -> DataFrame:
+    """bucket, object_name and `digest`, the SHA-256 in hex, of the files that aren't empty."""
+    if "content" in objects.columns:
+        filled = objects.where(F.length("content") > 0)
+        return filled.select("bucket", "object_name", F.sha2("content", 256).alias("digest"))
+    return stage(_fetch(objects.where(F.col("size_bytes") > 0), _sha256, "digest", "string"))
+
+
+def download(file: ArrowLocation) -> Iterator[bytes]:
     """A file's bytes in chunks. After a broken connection it resumes where it was instead of starting over."""
     received = 0
     for attempts_left in reversed(range(ATTEMPTS)):
@@ -77,7 +94,27 @@ def download(file: Location) -> Iterator[bytes]:
             time.sleep(_PAUSE_SECONDS * (ATTEMPTS - attempts_left))
 
 
-def _list_entries(root: Location, folders: Iterator[dict]) -> Iterator[dict]:
+def _fetch(objects: DataFrame, read: Callable[[Iterable[bytes]], object], column: str, kind: str) -> DataFrame:
+    spark = objects.sparkSession
+    storage = arrow_location(spark, "file:/")
+
+    def fetch(files: Iterator[dict]) -> Iterator[dict]:
+        return (file | {column: read(download(storage.at(file["file_url"])))} for file in files)
+
+    # A listing is small, so without this a few tasks would get all the downloads.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = objects.select("bucket", "object_name", "file_url").repartition(tasks, "file_url")
+    return map_records(files, fetch, f"bucket string, object_name string, {column} {kind}", _FILES_PER_BATCH)
+
+
+def _sha256(chunks: Iterable[bytes]) -> str:
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
+def _list_entries(root: ArrowLocation, folders: Iterator[dict]) -> Iterator[dict]:
     for folder in folders:
         name = folder["object_name"]
         place = root / name.rstrip("/") if name else root
@@ -86,8 +123,9 @@ def _list_entries(root: Location, folders: Iterator[dict]) -> Iterator[dict]:
             is_subfolder = entry.type == fs.FileType.Directory
             yield _listed(name + entry.base_name + "/" * is_subfolder, entry, is_subfolder)
         if name and not entries and place.exists():
-            yield _listed(name, place.filesystem.get_file_info(place.path), False)
+            yield _listed(name, place.info(), False)
 
 
 def _listed(name: str, entry: fs.FileInfo, is_subfolder: bool) -> dict:
-    return {"object_name": name, "size_bytes": entry.size or 0, "last_modified": entry.mtime, "is_subfolder": is_subfolder}
+    size = entry.size or 0
+    return {"object_name": name, "size_bytes": size, "last_modified": entry.mtime, "is_subfolder": is_subfolder}

@@ -52,6 +52,10 @@ class Table:
         absent = {name: F.lit(None) for name in self.columns if name not in rows.columns}
         return self.conform(rows.withColumns(absent).select(*self.columns))
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Prepare a write: gather each small partition into one file, and spread a large one over many tasks."""
+        return rows if self.partition is None or self.few_partitions else rows.hint("rebalance", self.partition)
+
 
 def _misfits(actual: T.DataType, declared: T.DataType, path: str) -> list[str]:
     if isinstance(actual, T.StructType) and isinstance(declared, T.StructType):

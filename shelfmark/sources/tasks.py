@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-_ROWS_PER_BATCH = 4096
 
-
-def map_records(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], ddl: str) -> DataFrame:
+def map_records(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], ddl: str, results_per_batch: int = 4096
+) -> DataFrame:
     """Feed each partition's rows to `work` as a stream of dicts, and stream what it yields back through Arrow."""
     schema = DataType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(work(record for batch in batches for record in batch.to_pylist()))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        while chunk := list(islice(results, results_per_batch)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return rows.mapInArrow(run, schema)

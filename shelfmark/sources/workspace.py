@@ -6,7 +6,7 @@ Each process makes one folder of its own below `spark.checkpoint.dir`, and remov
 from __future__ import annotations
 
 import atexit
-import contextlib
+import logging
 import tempfile
 import threading
 
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.errors import NoSharedFolder
 from shelfmark.sources.locations import Location, locate, unique_name
 
+logger = logging.getLogger(__name__)
+
 _own_folders: dict[str, Location] = {}
 _own_folders_lock = threading.Lock()
 
@@ -61,5 +63,9 @@ def shared_folder(spark: SparkSession) -> str:
 @atexit.register
 def _remove_own_folders() -> None:
     for folder in _own_folders.values():
-        with contextlib.suppress(OSError):
-            folder.filesystem.delete_dir(folder.path)
+        try:
+            folder.remove_folder()
+        except FileNotFoundError:
+            continue
+        except Exception as error:
+            logger.warning("could not remove the scratch folder %s: %s", folder.url, error)

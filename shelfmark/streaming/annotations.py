@@ -1,41 +1,48 @@
 """Following annotations as they arrive.
 
-A copy may come any time after the original, so these jobs remember every annotation_id in Spark's state store.
-A batch then costs as much as its own rows, however many came before.
+A copy may come any time after the original, so these jobs remember every annotation_id in Spark's state store
+instead of reading the stored annotations again for each batch. Unless they are given `assets`, each batch sees
+those that the catalogue holds by then.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.annotations import is_unlabelled
 from shelfmark.operators.combining import join_lookup, union_all
-from shelfmark.operators.updating import flag_unknown
-from shelfmark.plans.common import asset_lookup, stored_copy
+from shelfmark.operators.vocabulary import flag_unknown
+from shelfmark.plans.common import asset_lookup, open_catalogue
 from shelfmark.plans.loading.screening import quarantine_of
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import InputFolder
-from shelfmark.sources.schemas import ANNOTATIONS, Table
+from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, Table
 from shelfmark.sources.workspace import stage
 from shelfmark.streaming.replay import DELIVERIES, replay
-from shelfmark.streaming.sink import into_catalogue, state_on_disk
+from shelfmark.streaming.sink import into_catalogue
+from shelfmark.streaming.state import first_deliveries, state_on_disk
 
 QUARANTINE = quarantine_of(ANNOTATIONS)
 SPLIT_COUNTS = Table(
-    "split_counts", "data_name string, split_name string, annotation_count bigint, asset_count bigint, unlabelled_count bigint"
+    "split_counts",
+    "data_name string, split_name string, annotation_count bigint, asset_count bigint, unlabelled_count bigint",
 )
 
 _COUNTS = ("annotation_count", "asset_count", "unlabelled_count")
 
 
-def follow_annotations(annotations: DataFrame, assets: DataFrame, catalogue: Catalogue, every: str | None = None) -> StreamingQuery:
+def follow_annotations(
+    annotations: DataFrame, catalogue: Catalogue, *, assets: DataFrame | None = None, every: str | None = None
+) -> StreamingQuery:
     """Append each annotation_id once: to annotations if its asset is known, else to the quarantine."""
 
     def changes_for(current: Catalogue, batch: DataFrame) -> list[Change]:
         # A stateful stream's own session runs without adaptive execution, which the join below relies on.
-        rows = flag_unknown(stage(batch, current.spark), "asset_id", assets, "asset_id", "is_unknown")
+        rows = flag_unknown(stage(batch, current.spark), "asset_id", _known(assets, current), "asset_id", "is_unknown")
         is_refused = F.col("asset_id").isNull() | F.col("is_unknown")
         refused = rows.where(is_refused).withColumn("verdict", F.lit("unknown_asset"))
         return [
@@ -43,44 +50,47 @@ def follow_annotations(annotations: DataFrame, assets: DataFrame, catalogue: Cat
             current.appending(QUARANTINE, QUARANTINE.complete(refused)),
         ]
 
-    catalogue.create({ANNOTATIONS: None, QUARANTINE: None})
+    catalogue.latest().create({ANNOTATIONS: None, QUARANTINE: None})
+    unseen = first_deliveries(annotations, "annotation_id")
     with state_on_disk(annotations.sparkSession):
-        return into_catalogue(annotations.dropDuplicates(["annotation_id"]), catalogue, ANNOTATIONS.name, changes_for, every)
+        return into_catalogue(unseen, catalogue, ANNOTATIONS.name, changes_for, every)
 
 
-def follow_split_counts(annotations: DataFrame, assets: DataFrame, catalogue: Catalogue, every: str | None = None) -> StreamingQuery:
+def follow_split_counts(
+    annotations: DataFrame, catalogue: Catalogue, *, assets: DataFrame | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep the table split_counts current: annotations, assets and unlabelled annotations per dataset and split.
 
-    The stream passes on only the first sight of each annotation, and of each asset in a split, so a batch's
-    counts can simply be added to the published ones.
+    Each row is a sighting of an annotation and, under a null id, of its asset in its split. Only first
+    sightings are passed on, so a batch's counts can simply be added to the published ones.
     """
-    placed = annotations.where(F.col("asset_id").isNotNull())
-    new_annotations = placed.select(
-        "annotation_id", "asset_id", "split_name", is_unlabelled().cast("int").alias("unlabelled_count")
-    ).dropDuplicates(["annotation_id"])
-    new_members = placed.select("asset_id", "split_name").dropDuplicates()
-    sightings = union_all(
-        [new_annotations.withColumn("annotation_count", F.lit(1)), new_members.withColumn("asset_count", F.lit(1))]
+    sightings = (
+        annotations.where(F.col("asset_id").isNotNull())
+        .withColumn("annotation_id", F.explode(F.array("annotation_id", F.lit(None))))
+        .select("annotation_id", "asset_id", "split_name", is_unlabelled().alias("is_unlabelled"))
     )
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
+    is_annotation = F.col("annotation_id").isNotNull()
+    conditions = (is_annotation, ~is_annotation, is_annotation & F.col("is_unlabelled"))
+    counts = [F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions)]
 
     def changes_for(current: Catalogue, batch: DataFrame) -> list[Change]:
         # Staging consumes the whole batch, as the state needs, even if the join turns out to have no partner.
-        per_asset = stage(batch.groupBy("asset_id", "split_name").agg(*sums), current.spark)
-        added = join_lookup(per_asset, asset_lookup(assets, "data_name"), "asset_id", "inner")
-        totals = union_all([current.read(SPLIT_COUNTS), added]).groupBy("data_name", "split_name").agg(*sums)
-        return [current.replacing(SPLIT_COUNTS, totals)]
+        per_asset = stage(batch.groupBy("asset_id", "split_name").agg(*counts), current.spark)
+        added = join_lookup(per_asset, asset_lookup(_known(assets, current), "data_name"), "asset_id", "inner")
+        splits = union_all([current.read(SPLIT_COUNTS), added]).groupBy("data_name", "split_name")
+        return [current.replacing(SPLIT_COUNTS, splits.agg(*(F.sum(name).alias(name) for name in _COUNTS)))]
 
-    catalogue.create({SPLIT_COUNTS: None})
+    catalogue.latest().create({SPLIT_COUNTS: None})
+    unseen = first_deliveries(sightings, ["annotation_id", "asset_id", "split_name"])
     with state_on_disk(annotations.sparkSession):
-        return into_catalogue(sightings.drop("annotation_id"), catalogue, SPLIT_COUNTS.name, changes_for, every)
+        return into_catalogue(unseen, catalogue, SPLIT_COUNTS.name, changes_for, every)
 
 
-def stream_load_annotations(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_load_annotations(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Load arriving annotations exactly once, quarantining those without a known asset; list where each went."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = stored_copy(spark, data_dir, None)
-    replay(inputs["annotations"], lambda stream: follow_annotations(stream, inputs["assets"], catalogue), deliveries)
+    inputs = open_tables(spark, data)
+    catalogue = open_catalogue(spark, None)
+    replay(inputs["annotations"], partial(follow_annotations, assets=inputs["assets"]), catalogue, deliveries)
     loaded = catalogue.latest()
     written = union_all(
         loaded.read(table).select("annotation_id", F.lit(destination).alias("destination"), "asset_id")
@@ -89,10 +99,14 @@ def stream_load_annotations(spark: SparkSession, data_dir: str, *, deliveries: i
     return join_lookup(written, asset_lookup(inputs["assets"], "data_name"), "asset_id")
 
 
-def stream_split_counts(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_split_counts(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep each dataset's split sizes current while annotations arrive, and return the final counts."""
-    inputs = InputFolder(spark, data_dir)
-    catalogue = stored_copy(spark, data_dir, None)
+    inputs = open_tables(spark, data)
+    catalogue = open_catalogue(spark, None)
     labels = inputs["annotations"].drop("geometry")
-    replay(labels, lambda stream: follow_split_counts(stream, inputs["assets"], catalogue), deliveries)
+    replay(labels, partial(follow_split_counts, assets=inputs["assets"]), catalogue, deliveries)
     return catalogue.latest().read(SPLIT_COUNTS)
+
+
+def _known(assets: DataFrame | None, current: Catalogue) -> DataFrame:
+    return current.read(ASSETS) if assets is None else assets

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.versions import latest_edits
-from shelfmark.plans.common import stored_copy
+from shelfmark.plans.common import open_catalogue
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import BRANCH_EDITS
 from shelfmark.sources.workspace import stage
 from shelfmark.streaming.replay import DELIVERIES, replay
@@ -22,7 +22,7 @@ WINNING_EDITS = replace(BRANCH_EDITS, name="winning_edits")
 _EDITED_ROW = ["asset_id", "branch"]
 
 
-def follow_edits(edits: DataFrame, catalogue: Catalogue, every: str | None = None) -> StreamingQuery:
+def follow_edits(edits: DataFrame, catalogue: Catalogue, *, every: str | None = None) -> StreamingQuery:
     """Keep the table winning_edits current: the latest edit of each asset on each branch.
 
     Deletes stay in the table, so that a late edit can't bring a row back. A batch rewrites only the branches
@@ -35,18 +35,19 @@ def follow_edits(edits: DataFrame, catalogue: Catalogue, every: str | None = Non
 
         def upsert(stored: DataFrame) -> DataFrame:
             contest = join_lookup(stored, keys, _EDITED_ROW, "left_semi").unionByName(challengers)
-            return join_lookup(stored, keys, _EDITED_ROW, "left_anti").unionByName(latest_edits(contest, "asset_id"))
+            unchallenged = join_lookup(stored, keys, _EDITED_ROW, "left_anti")
+            return unchallenged.unionByName(latest_edits(contest, "asset_id"))
 
         return [current.rewriting(WINNING_EDITS, challengers, upsert)]
 
-    catalogue.create({WINNING_EDITS: None})
+    catalogue.latest().create({WINNING_EDITS: None})
     return into_catalogue(edits, catalogue, WINNING_EDITS.name, changes_for, every)
 
 
-def stream_apply_edits(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_apply_edits(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep each branch's current changes up to date despite late and redelivered edits, and return them."""
-    catalogue = stored_copy(spark, data_dir, None)
-    replay(InputFolder(spark, data_dir)["branch_edits"], lambda stream: follow_edits(stream, catalogue), deliveries)
+    catalogue = open_catalogue(spark, None)
+    replay(open_tables(spark, data)["branch_edits"], follow_edits, catalogue, deliveries)
     return catalogue.latest().read(WINNING_EDITS).select(
         "branch", "asset_id", "edit_id", "committed_at", "is_delete", "data_name", "uri", "location"
     )

@@ -1,4 +1,4 @@
-"""Feeding a stored table to a streaming job, to backfill the job's tables or to try it out."""
+"""Feeding a stored table to a streaming job, to see what the job makes of it."""
 
 from __future__ import annotations
 
@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.workspace import scratch_folder
 
 DELIVERIES = 3
 
+Follower = Callable[[DataFrame, Catalogue], StreamingQuery]
 
-def replay(rows: DataFrame, follow: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+
+def replay(rows: DataFrame, follow: Follower, catalogue: Catalogue, deliveries: int = DELIVERIES) -> None:
     """Deal all the rows into deliveries, and let these arrive one by one in a folder that is read as a stream.
 
     The stream is stopped after each delivery and resumed from its checkpoint for the next. As rows are dealt
     at random, the job sees them out of order, and the copies of a row in different batches.
     """
+    if deliveries < 1:
+        raise ValueError(f"deliveries must be 1 or more, not {deliveries}")
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, landing = folder / "waiting", (folder / "landing").make_folder()
@@ -28,4 +33,4 @@ def replay(rows: DataFrame, follow: Callable[[DataFrame], StreamingQuery], deliv
         delivery = waiting / f"delivery={number}"
         for name in delivery.data_files():
             (delivery / name).move_to(landing / f"{number}-{name}")
-        follow(stream).awaitTermination()
+        follow(stream, catalogue).awaitTermination()

@@ -8,32 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.addresses import is_folder_marker
 from shelfmark.functions.values import utc_day
-from shelfmark.plans.common import stored_copy
+from shelfmark.plans.common import open_catalogue, stored_copy
 from shelfmark.plans.importing.uploads import INBOX, new_assets
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import InputFolder
+from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.objects import objects_under
 from shelfmark.sources.schemas import ASSETS, Table
 from shelfmark.streaming.replay import DELIVERIES, replay
 from shelfmark.streaming.sink import into_catalogue
 
 UPLOAD_VOLUME = Table(
-    "upload_volume", "bucket string, day date, file_count bigint, total_bytes bigint, empty_files bigint, largest_bytes bigint"
+    "upload_volume",
+    "bucket string, day date, file_count bigint, total_bytes bigint, empty_files bigint, largest_bytes bigint",
 )
 
 
-def follow_uploads(objects: DataFrame, catalogue: Catalogue, bucket: str = INBOX, every: str | None = None) -> StreamingQuery:
+def follow_uploads(
+    objects: DataFrame, catalogue: Catalogue, *, bucket: str = INBOX, every: str | None = None
+) -> StreamingQuery:
     """Register each arriving media file as an asset. The ids are free of gaps after every batch."""
 
     def changes_for(current: Catalogue, batch: DataFrame) -> list[Change]:
-        return [current.appending(ASSETS, new_assets(batch, current.read(ASSETS), bucket))]
+        return [current.appending(ASSETS, new_assets(batch.distinct(), current.read(ASSETS), bucket))]
 
-    catalogue.create({ASSETS: None})
+    catalogue.latest().create({ASSETS: None})
     names = objects_under(objects, bucket).select("bucket", "object_name")
     return into_catalogue(names, catalogue, f"uploads_{bucket}", changes_for, every)
 
 
-def follow_upload_volume(objects: DataFrame, catalogue: Catalogue, every: str | None = None) -> StreamingQuery:
+def follow_upload_volume(objects: DataFrame, catalogue: Catalogue, *, every: str | None = None) -> StreamingQuery:
     """Keep the table upload_volume current. Its state is one row per bucket and UTC day."""
     size = F.col("size_bytes")
     totals = (
@@ -50,24 +53,24 @@ def follow_upload_volume(objects: DataFrame, catalogue: Catalogue, every: str |
     def changes_for(current: Catalogue, all_totals: DataFrame) -> list[Change]:
         return [current.replacing(UPLOAD_VOLUME, all_totals)]
 
-    catalogue.create({UPLOAD_VOLUME: None})
+    catalogue.latest().create({UPLOAD_VOLUME: None})
     return into_catalogue(totals, catalogue, UPLOAD_VOLUME.name, changes_for, every, "complete")
 
 
-def stream_register_assets(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_register_assets(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Register uploads as they arrive, with ids that stay gap-free across batches and restarts; list them."""
-    catalogue = stored_copy(spark, data_dir, None, ASSETS)
+    catalogue = stored_copy(spark, data, None, ASSETS)
     before = catalogue.version
-    replay(_listing(spark, data_dir), lambda objects: follow_uploads(objects, catalogue), deliveries)
+    replay(_listing(spark, data), follow_uploads, catalogue, deliveries)
     return catalogue.latest().added_since(before, ASSETS).select("uri", "asset_id", "data_name", "filename")
 
 
-def stream_upload_volume(spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_upload_volume(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Count files, bytes and empty uploads per bucket and day as objects arrive; return the final totals."""
-    catalogue = stored_copy(spark, data_dir, None)
-    replay(_listing(spark, data_dir), lambda objects: follow_upload_volume(objects, catalogue), deliveries)
+    catalogue = open_catalogue(spark, None)
+    replay(_listing(spark, data), follow_upload_volume, catalogue, deliveries)
     return catalogue.latest().read(UPLOAD_VOLUME)
 
 
-def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return InputFolder(spark, data_dir)["stored_objects"].drop("content")
+def _listing(spark: SparkSession, data: Source) -> DataFrame:
+    return open_tables(spark, data)["stored_objects"].drop("content")

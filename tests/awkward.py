@@ -137,8 +137,9 @@ class AwkwardCatalogue:
 
     def annotations(self) -> list[dict]:
         shapes = [self.shape() for _ in range(500)]
+        prefixes = ["", "A", "😀", "\uffff"]
         return [
-            {"annotation_id": self.pick(["", "A", "😀", "\uffff"]) + f"{number:x}", "split_name": self.pick(SPLIT_NAMES), **shape}
+            {"annotation_id": f"{self.pick(prefixes)}{number:x}", "split_name": self.pick(SPLIT_NAMES), **shape}
             for number, shape in enumerate(self.with_copies(shapes))
         ]
 
@@ -171,11 +172,13 @@ class AwkwardCatalogue:
         for options in self.random.choices(variants + [variants[0]] * 8, k=260):
             is_delete = self.random.random() < 0.2
             row = {} if is_delete else self.pick(options)
-            edits.append({**row, "asset_id": options[0]["asset_id"], "branch": self.pick(BRANCHES), "is_delete": is_delete})
+            header = {"asset_id": options[0]["asset_id"], "branch": self.pick(BRANCHES), "is_delete": is_delete}
+            edits.append(row | header)
         apart = [self.asset(asset_id) for asset_id in (40, 41, 42, 300)]
         edits += [{**row, "branch": "apart", "is_delete": row["asset_id"] == 40} for row in apart]
         ids = self.random.sample(range(2**53, 2**53 + 1000), len(edits))
-        return [{**edit, "edit_id": edit_id, "committed_at": self.pick(COMMIT_TIMES)} for edit, edit_id in zip(edits, ids)]
+        stamps = [{"edit_id": edit_id, "committed_at": self.pick(COMMIT_TIMES)} for edit_id in ids]
+        return [edit | stamp for edit, stamp in zip(edits, stamps)]
 
     def snapshots(self) -> list[dict]:
         ids = [*self.random.sample(range(2**62, 2**62 + 500), 119), 2**63 - 1]

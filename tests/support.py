@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.sources.schemas import TABLES
 
@@ -49,9 +50,10 @@ def bag(rows) -> Counter:
 
 
 def differences(actual: pa.Table, expected: pa.Table) -> str:
-    """Empty if both tables have the same columns and rows, else a description of the first differences."""
-    if actual.column_names != expected.column_names:
-        return f"columns {actual.column_names}, expected {expected.column_names}"
+    """Empty if both tables have the same columns, types and rows, else a description of the first differences."""
+    columns, wanted_columns = (from_arrow_schema(table.schema).simpleString() for table in (actual, expected))
+    if columns != wanted_columns:
+        return f"columns {columns}, expected {wanted_columns}"
     got, wanted = bag(actual), bag(expected)
     surplus, lacking = got - wanted, wanted - got
     if not surplus and not lacking:

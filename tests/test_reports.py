@@ -1,0 +1,38 @@
+"""Every job whose report SQL can state returns exactly that, on realistic, awkward and empty tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
+import pytest
+
+from shelfmark import jobs
+from shelfmark.plans import report_sql
+from tests.support import differences, run_sql
+
+STATED_JOBS = [name for name in jobs.__all__ if report_sql(getattr(jobs, name))]
+
+
+@pytest.fixture(scope="module")
+def reports(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases several at a time, since one job on small tables leaves most cores idle."""
+
+    def run(name: str, data: str) -> pa.Table:
+        return getattr(jobs, name)(spark, data).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_report_equals_its_sql(request, reports, name, tables):
+    expected = run_sql(report_sql(getattr(jobs, name)), request.getfixturevalue(tables))
+    assert not differences(reports[name, tables].result(), expected)
