@@ -10,6 +10,11 @@ SCHEME = "s3a://"
 # The file endings that are imported as assets, and the source_type of each.
 MEDIA_TYPES = {".jpg": "image", ".png": "image", ".mp4": "video", ".pcd": "point_cloud"}
 
+# What Spark calls the partition folder of null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Escaping can triple a name's length, and most file systems allow 255 bytes.
+_MAX_FOLDER_NAME_BYTES = 75
 _ADDRESS = rf"(?s)\A{SCHEME}([^/]+)/(.+)"
 
 
@@ -52,6 +57,15 @@ def enclosing_folders(folder: Column | str) -> Column:
     return F.transform(F.sequence(F.lit(0), deepest), lambda depth: F.array_join(F.slice(parts, 1, depth), ""))
 
 
+def can_name_partition(text: Column) -> Column:
+    """Whether the text survives as the name of a partition folder; null for null.
+
+    Spark reads empty text back as null, and names that start with two underscores are kept for markers.
+    """
+    is_plain = ~text.startswith("__") & ~text.contains("\0") & F.is_valid_utf8(text)
+    return is_plain & F.octet_length(text).between(1, _MAX_FOLDER_NAME_BYTES)
+
+
 def extension(name: Column | str) -> Column:
     """The base name from its last dot on; empty without a dot."""
     base = base_name(name)

@@ -52,15 +52,18 @@ def apply_edits(base: DataFrame, edits: DataFrame, key: str) -> DataFrame:
 
 
 def net_changes(base: DataFrame, edit_log: DataFrame, key: str) -> DataFrame:
-    """What each branch really changed: branch, key, and the states `old` and `new`, which differ.
+    """What each branch really changed: branch, key, the states `old` and `new`, which differ, and `growth`.
 
-    The log holds edit_id, branch, committed_at, is_delete and the table's columns. Repeated rows count once.
+    The log holds edit_id, branch, committed_at, is_delete and the table's columns. Repeated edits count once.
+    An edit replaces all copies of its row in the base; `growth` is the number of rows that it adds in all.
     """
     state = _state(base, key)
-    touched = join_lookup(base.dropDuplicates([key]), edit_log.select(key).distinct(), key, "left_semi")
+    stored = base.groupBy(key).agg(F.first(state).alias("old"), F.count("*").alias("copies"))
+    touched = join_lookup(stored, edit_log.select(key).distinct(), key, "left_semi")
     edited = latest_edits(edit_log, key).select("branch", key, F.when(~F.col("is_delete"), state).alias("new"))
-    compared = edited.join(touched.select(key, state.alias("old")), key, "left")
-    return compared.where(~F.equal_null("old", "new")).select("branch", key, "old", "new")
+    changed = edited.join(touched, key, "left").where(~F.equal_null("old", "new"))
+    growth = F.col("new").isNotNull().cast("int") - F.coalesce("copies", F.lit(0))
+    return changed.select("branch", key, "old", "new", growth.alias("growth"))
 
 
 def as_edits(changes: DataFrame, key: str) -> DataFrame:

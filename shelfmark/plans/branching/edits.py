@@ -38,10 +38,10 @@ def with_identity(table: Table, rows: DataFrame) -> DataFrame:
 def editing(catalogue: Catalogue, table: Table, edits: DataFrame, superseded: DataFrame | None = None) -> Change:
     """Apply edits, at most one per row, rewriting only the partitions that lose or change a row.
 
-    A caller who already has the stored rows that the edits supersede spares the search for them.
+    The edits name their rows in the column `identity_of(table)`. A caller who already has the stored rows
+    that they supersede spares the search for those.
     """
     key = identity_of(table)
-    edits = with_identity(table, edits)
 
     def rewrite(rows: DataFrame) -> DataFrame:
         return apply_edits(with_identity(table, rows), edits, key).select(*table.columns)

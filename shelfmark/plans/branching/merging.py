@@ -71,17 +71,16 @@ def _try_merges(
 ) -> dict[tuple[str, str], Counter]:
     """Per branch and table: its changes, the rows they add (growth), how much of both it shares with the
     source, and its conflicts with the source."""
-    growth = F.col("new").isNotNull().cast("int") - F.col("old").isNotNull().cast("int")
     parts = []
     for table, changed in changes.items():
         on_both = changed_on_both(changed, identity_of(table), source)
         counted = [
             edit_logs[table].select("branch"),
-            changed.select("branch", F.lit(1).alias("changes"), growth.alias("growth")),
+            changed.select("branch", F.lit(1).alias("changes"), "growth"),
             on_both.select(
                 "branch",
                 F.lit(1).alias("shared_changes"),
-                growth.alias("shared_growth"),
+                F.col("growth").alias("shared_growth"),
                 F.col("is_conflict").cast("int").alias("conflicts"),
             ),
         ]

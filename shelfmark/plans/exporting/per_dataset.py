@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.addresses import can_name_partition
 from shelfmark.functions.json_text import partial_json_record
 from shelfmark.functions.nested import leaf_paths
 from shelfmark.operators.combining import join_lookup, union_all
@@ -22,8 +23,8 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
     """Write `dataset=NAME/table=NAME/` folders of JSON lines for each data_name in `datasets`.
 
     Each dataset's tables keep only the columns that hold a value in that dataset. Rows carry their dataset's
-    name through the joins, so the number of Spark jobs doesn't depend on the number of datasets. Returns
-    data_name, table_name, row_count and leaf_count.
+    name through the joins, so the number of Spark jobs doesn't depend on the number of datasets. A name that
+    can't be a folder's is replaced there by its SHA-256. Returns data_name, table_name, row_count and leaf_count.
     """
     owners = semi_extract(asset_lookup(tables["assets"], "data_name"), datasets, "data_name")
     selected = join_lookup(tables["annotations"], owners.withColumnRenamed("data_name", "dataset"), "asset_id", "inner")
@@ -35,6 +36,9 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
         )
     )
     records = union_all(_records(name, rows, profiles) for name, rows in related.items())
+    dataset = F.col("dataset")
+    folder_name = F.when(can_name_partition(dataset), dataset).otherwise(F.sha2(dataset, 256))
+    records = records.withColumn("dataset", folder_name)
     export = Export.begin(records.sparkSession, folder)
     records.hint("rebalance", "dataset", "table").write.partitionBy("dataset", "table").text(export.folder.url)
     export.publish()

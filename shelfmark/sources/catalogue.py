@@ -10,8 +10,9 @@ partitions it touches, and a job that dies halfway leaves the catalogue as it wa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfmark.errors import MissingTable
+from shelfmark.functions.addresses import NULL_PARTITION, can_name_partition
+from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.session import in_parallel
 from shelfmark.sources.inputs import small_table
 from shelfmark.sources.locations import Location, locate, unique_name
 from shelfmark.sources.manifests import latest_version, publish_manifest, read_manifest
 from shelfmark.sources.schemas import TABLES, Table
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Text that can't name a folder shares this partition, and is stored in a column of its own.
+_OTHER_PARTITION = "__OTHER__"
+_OTHER_VALUE = "_partition_value"
 
 
 @dataclass(frozen=True)
@@ -114,7 +119,12 @@ class Catalogue:
 
     def dropping(self, table: Table, partitions: DataFrame) -> Change:
         """Drop, without reading them, the partitions whose value occurs in `partitions`."""
-        return Change(table, None, self._folders_of(table, partitions))
+        touched = self._folders_of(table, partitions)
+        shared = [folder for folder in touched if _is_shared(folder)]
+        if not shared:
+            return Change(table, None, touched)
+        others = join_lookup(self._scan(table, shared), partitions, table.partition, "left_anti", nulls_match=True)
+        return Change(table, others, touched)
 
     def rewriting(self, table: Table, affected: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Change:
         """Pass the partitions that hold an `affected` row through `rewrite`, and leave the others alone.
@@ -173,7 +183,10 @@ class Catalogue:
         if table.partition is None:
             rows.write.parquet(folder.url)
             return [write]
-        rows = rows.withColumn(table.partition, _folder_value(table))
+        if _is_partitioned_by_text(table):
+            value = F.col(table.partition)
+            other_value = F.when(~can_name_partition(value), value)
+            rows = rows.withColumns({table.partition: _folder_value(table), _OTHER_VALUE: other_value})
         table.laid_out(rows).write.partitionBy(table.partition).parquet(folder.url)
         return [f"{write}/{partition}" for partition in folder.subfolders()]
 
@@ -182,36 +195,35 @@ class Catalogue:
             return small_table(self.spark, [], table.ddl)
         scan = (table, *folders)
         if scan not in self._scans:
-            root = self.location / table.name
-            reader = self.spark.read.schema(table.ddl).option("basePath", root.url)
-            rows = reader.parquet(*((root / folder).url for folder in folders))
-            if table.partition:
-                rows = rows.withColumn(table.partition, _column_value(table))
-            self._scans[scan] = rows.select(*table.columns)
+            kinds = groupby(sorted(folders, key=_is_shared), _is_shared)
+            self._scans[scan] = union_all(self._load(table, alike, is_shared) for is_shared, alike in kinds)
         return self._scans[scan]
 
+    def _load(self, table: Table, folders: Iterable[str], is_shared: bool) -> DataFrame:
+        root = self.location / table.name
+        reader = self.spark.read.schema(f"{table.ddl}, {_OTHER_VALUE} string").option("basePath", root.url)
+        rows = reader.parquet(*((root / folder).url for folder in folders))
+        return (rows.withColumn(table.partition, F.col(_OTHER_VALUE)) if is_shared else rows).select(*table.columns)
+
     def _folders_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that the rows fall in. This collects one value per partition."""
         if table.partition is None:
             return [] if rows.isEmpty() else self.folders(table)
-        value = F.coalesce(_folder_value(table).cast("string"), F.lit(_NULL_PARTITION))
+        value = F.coalesce(_folder_value(table).cast("string"), F.lit(NULL_PARTITION))
         values = {row[0] for row in rows.select(value).distinct().collect()}
         return [folder for folder in self.folders(table) if unquote(folder.rpartition("=")[2]) in values]
 
 
-def _folder_value(table: Table) -> Column:
-    """The partition value as it names a folder.
+def _is_partitioned_by_text(table: Table) -> bool:
+    return table.schema[table.partition].dataType == StringType()
 
-    Spark reads empty text and its own marker for null both back as null. An underscore added to text that is
-    empty or ends in one keeps all three apart.
-    """
-    value = F.col(table.partition)
-    if table.schema[table.partition].dataType != StringType():
-        return value
-    return F.when((value == "") | value.endswith("_"), F.concat(value, F.lit("_"))).otherwise(value)
+
+def _is_shared(folder: str) -> bool:
+    return folder.endswith(f"={_OTHER_PARTITION}")
 
 
-def _column_value(table: Table) -> Column:
+def _folder_value(table: Table) -> Column:
     value = F.col(table.partition)
-    if table.schema[table.partition].dataType != StringType():
+    if not _is_partitioned_by_text(table):
         return value
-    return F.when(value.endswith("_"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return F.when(~can_name_partition(value), _OTHER_PARTITION).otherwise(value)

@@ -22,6 +22,7 @@ CUTOFF = datetime(2025, 6, 24, 4, tzinfo=UTC)
 DATA_NAMES = [
     *(None, "", " ", "007", "7", "roads", "roads ", "Roads", "fields", "FIELDS ", "x=1%25+", "a/b", "ends_", "null"),
     *("__HIVE_DEFAULT_PARTITION__", "雾桥", "e\u0301", "\u00e9", "..", "*?[x]{y}", "line\nbreak"),
+    *("long" * 80, "nul\x00", "__OTHER__"),
 ]
 FILENAMES = [None, "", "a.jpg", "a.png", "a", ".hidden", "a.b.c", "d.d/a", "_1_a.jpg", "😀.png", "\uffff", "d/", "3"]
 OBJECT_FILES = ["a.jpg", "b.JPG", "c.png", "d.mp4", "e.PcD", ".jpg", "f", "_g.txt", "", "h.jpg\n", "航 i.png", "j.jpeg"]

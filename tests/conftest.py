@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators import ranges, vocabulary
 from shelfmark.session import open_session
+from shelfmark.sources.inputs import small_table
 from tests.awkward import AwkwardCatalogue, write_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,33 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a DataFrame: frame("k int, v string", (1, "a"), (2, None))."""
+    return lambda ddl, *rows: small_table(spark, rows, ddl)
+
+
+@pytest.fixture
+def tiny_ranges(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Cuts a few hundred rows into as many ranges as a large table would get."""
+    monkeypatch.setattr(ranges, "MAX_ROWS_PER_RANGE", 20)
+
+
+@pytest.fixture
+def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Makes small tables look large: nothing is broadcast or inlined, and small partitions can be skewed."""
+    monkeypatch.setattr(vocabulary, "MAX_INLINED_ROWS", 0)
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    with settings(spark, scaled_down):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -55,6 +85,12 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def data(request: pytest.FixtureRequest) -> str:
+    """The input folder whose fixture the test's parameter names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     """A place that doesn't exist yet, with a name that a careless URL would get wrong."""

@@ -12,16 +12,34 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfmark.sources.schemas import TABLES
+from shelfmark.sources.inputs import small_table
+from shelfmark.sources.schemas import TABLES, Table
 
 
 def read_input(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
 
 
+def input_rows(data_dir: str, name: str, key: str | None = None) -> list[dict]:
+    """A table's rows as plain Python values; with `key`, repeated rows come once."""
+    rows = read_input(data_dir, name).to_pylist()
+    return list({row[key]: row for row in rows}.values()) if key else rows
+
+
+def stored_files(data_dir: str) -> dict[str, dict]:
+    return {f"s3a://{row['bucket']}/{row['object_name']}": row for row in input_rows(data_dir, "stored_objects")}
+
+
+def table_rows(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
+    """Rows of a declared table; columns that aren't given are null."""
+    return small_table(spark, [[row.get(name) for name in table.columns] for row in rows], table.ddl)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
@@ -49,6 +67,18 @@ def bag(rows) -> Counter:
     return Counter(frozen(row) for row in records(rows))
 
 
+def narrowed(values: list) -> list | None:
+    """The values without the fields that are null in all of them; None if nothing is left."""
+    present = [value for value in values if value is not None]
+    if not present or not isinstance(present[0], dict):
+        return values if present else None
+    fields = {name: narrowed([value and value[name] for value in values]) for name in present[0]}
+    kept = {name: column for name, column in fields.items() if column}
+    if not kept:
+        return None
+    return [value and {name: kept[name][place] for name in kept} for place, value in enumerate(values)]
+
+
 def differences(actual: pa.Table, expected: pa.Table) -> str:
     """Empty if both tables have the same columns, types and rows, else a description of the first differences."""
     columns, wanted_columns = (from_arrow_schema(table.schema).simpleString() for table in (actual, expected))
@@ -61,6 +91,25 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     return f"{surplus.total()} surplus rows {list(surplus)[:3]}, {lacking.total()} lacking {list(lacking)[:3]}"
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed over part of them."""
+
+    def flaky(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch.slice(0, len(batch) // 2)
+                raise OSError("this attempt is lost on purpose")
+            yield batch
+
+    return rows.mapInArrow(flaky, rows.schema)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running the query, with adaptive execution's decisions."""
     rows.collect()
