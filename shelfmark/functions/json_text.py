@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from shelfmark.functions.columns import any_of, quoted
 from shelfmark.functions.nested import Path, leaf_paths
-from shelfmark.functions.values import clock_text, is_finite, utc_clock
+from shelfmark.functions.values import clock_text, comma_separated, is_finite, utc_clock
 
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
@@ -43,7 +43,7 @@ def partial_json_record(schema: T.StructType, is_kept: Callable[[Path], Column],
             wanted, text = is_kept(path), _json_value(value, field.dataType)
         label = F.lit(json.dumps(field.name, ensure_ascii=False) + ":")
         members.append(F.when(wanted, F.concat(label, F.when(value.isNull(), "null").otherwise(text))))
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    return F.concat(F.lit("{"), comma_separated(members), F.lit("}"))
 
 
 def _json_value(value: Column, kind: T.DataType) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ def folded(name: Column | str) -> Column:
     return F.lower(F.trim(name))
 
 
+def comma_separated(texts: Iterable[Column]) -> Column:
+    """The non-null texts, with commas between them.
+
+    Unlike concat_ws, array_compact keeps many long expressions out of one generated method, which would grow
+    too large for the JVM to compile.
+    """
+    return F.array_join(F.array_compact(F.array(*texts)), ",")
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(number) < float("inf")

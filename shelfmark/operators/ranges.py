@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from shelfmark.functions.columns import Names, as_list, helper
+from shelfmark.session import parallelism
 from shelfmark.sources.workspace import stage
 
 RANGE = helper("range")
@@ -96,17 +97,17 @@ def cut_into_ranges(rows: DataFrame, order_by: Names, sample_from: DataFrame | N
     return Ranges(rows, key, cuts)
 
 
-def _range_count(total: int, shuffle_partitions: int) -> int:
-    to_fill_the_cluster = min(shuffle_partitions, total // MIN_ROWS_PER_RANGE)
-    return min(max(1, to_fill_the_cluster, math.ceil(total / MAX_ROWS_PER_RANGE)), MAX_RANGES)
+def _range_count(total: int, tasks: int) -> int:
+    to_fill_the_cluster = min(tasks, total // MIN_ROWS_PER_RANGE)
+    return min(max(2, to_fill_the_cluster, math.ceil(total / MAX_ROWS_PER_RANGE)), MAX_RANGES)
 
 
 def _sample_cuts(rows: DataFrame, key: Column) -> list[str]:
     """Ascending keys, as JSON, that cut the rows into as many ranges as their number calls for."""
     total = rows.count()
-    count = _range_count(total, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    if count == 1:
+    if total == 0:
         return []
+    count = _range_count(total, parallelism(rows.sparkSession))
     fraction = min(1.0, min(count * SAMPLE_PER_RANGE, MAX_SAMPLE) / total)
     sample = rows.select(key.alias("key")).sample(fraction=fraction, seed=0)
 

@@ -31,16 +31,19 @@ def find_files(rows: DataFrame, objects: DataFrame) -> DataFrame:
     return stage(join_lookup(rows, listing, "uri").withColumn("is_stored", F.col("bucket").isNotNull()))
 
 
-def plan_archives(entries: DataFrame, group_by: str, max_archive_bytes: int = MAX_ARCHIVE_BYTES) -> DataFrame:
-    """Add archive_name to stored files that have a unique entry_name. The plan is staged.
+def plan_archives(
+    entries: DataFrame, group_by: str, order_by: str, max_archive_bytes: int = MAX_ARCHIVE_BYTES
+) -> DataFrame:
+    """Add archive_name to stored files, which fill the archives in the order of a unique column.
 
-    An archive holds one group only, and the same files always give the same plan.
+    An archive holds one group only, and the same files always give the same plan. The plan is staged.
     """
     group = F.col(group_by)
     readable = F.left(F.regexp_replace(group, "[^A-Za-z0-9]+", "_"), F.lit(40))
     label = F.coalesce(F.concat(readable, F.lit("-"), F.left(F.sha2(group, 256), F.lit(20))), F.lit("unnamed"))
-    packed = pack(entries, group_by, "entry_name", "size_bytes", max_archive_bytes, "archive_no")
-    return stage(packed.withColumn("archive_name", F.format_string("files-%s-%06d.zip", label, "archive_no")))
+    name = F.concat(F.lit("files-"), label, F.lit("-"), F.col("archive_no").cast("string"), F.lit(".zip"))
+    packed = pack(entries, group_by, order_by, "size_bytes", max_archive_bytes, "archive_no")
+    return stage(packed.withColumn("archive_name", name).drop("bucket", "object_name", "filename", "archive_no"))
 
 
 def bundle(plan: DataFrame, missing: DataFrame, objects: DataFrame, archives: Location, export: Export) -> DataFrame:
@@ -69,7 +72,7 @@ def export_annotations_with_files(
     files = find_files(asset_lookup(related["assets"], "data_name", "filename", "uri"), objects)
     stored = files.where("is_stored").withColumn("wanted_name", _wanted_name())
     missing = files.where("NOT is_stored").select("asset_id", "uri")
-    plan = plan_archives(_with_unique_names(stored), "data_name", max_archive_bytes)
+    plan = plan_archives(_with_unique_names(stored), "data_name", "asset_id", max_archive_bytes)
     unpacked = bundle(plan, missing, objects, archives or export.folder / ARCHIVES, export)
     export.publish()
     packed = plan.join(unpacked, ["archive_name", "entry_name"], "left").select(
@@ -96,7 +99,7 @@ def bundle_assets(
     files = find_files(asset_lookup(inputs["assets"], "data_name", "filename", "uri"), objects)
     flat_name = F.regexp_replace(_wanted_name(), r"[/\\\p{Cntrl}]", "_")
     entries = files.where("is_stored").withColumn("entry_name", F.concat_ws("_", "asset_id", flat_name))
-    plan = plan_archives(entries, "data_name", max_archive_bytes)
+    plan = plan_archives(entries, "data_name", "asset_id", max_archive_bytes)
     export = Export.begin(spark, output_folder(spark, output, "bundle"))
     missing = files.where("NOT is_stored").select("asset_id", "uri")
     unpacked = bundle(plan, missing, objects, export.root / ARCHIVES, export)
@@ -110,7 +113,7 @@ def plan_masks(annotations: DataFrame, objects: DataFrame) -> tuple[DataFrame, D
     """The archives for the mask files that annotations name, by top folder, and the uris without a file."""
     files = find_files(linked_values(annotations, "geometry.file_ref.uri", "uri").distinct(), objects)
     names = {"folder": top_folder("object_name"), "entry_name": F.concat_ws("/", "bucket", "object_name")}
-    plan = plan_archives(files.where("is_stored").withColumns(names), "folder")
+    plan = plan_archives(files.where("is_stored").withColumns(names), "folder", "entry_name")
     return plan, files.where("NOT is_stored").select("uri")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,11 @@ def open_session(app_name: str = "shelfmark", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that it takes to keep this session's cluster busy."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables don't queue behind large ones.
 
@@ -36,7 +42,7 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         # One wrapper per action: each thread needs its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.addresses import address
 from shelfmark.operators.combining import join_lookup
+from shelfmark.session import parallelism
 from shelfmark.sources.locations import ArrowLocation, Location, unique_name
 from shelfmark.sources.objects import CHUNK_BYTES, download
 from shelfmark.sources.tasks import map_records
@@ -29,7 +30,7 @@ from shelfmark.sources.workspace import stage
 _ARCHIVES = "archive_name string, archive_bytes bigint"
 _ENTRIES = "archive_name string, entry_name string, content_bytes bigint, content_sha256 string"
 
-_ARCHIVES_PER_TASK = 100
+_ARCHIVES_PER_TASK = 1_000
 _BYTES_PER_TASK = 512 * 1024 * 1024
 _READ_BUFFER_BYTES = 256 * 1024
 _FILE_MODE = 0o100644
@@ -88,7 +89,7 @@ def _planned_archives(plan: DataFrame) -> DataFrame:
 
 def _task_count(archives: DataFrame) -> int:
     count, total_bytes = archives.agg(F.count("*"), F.sum("archive_bytes")).first()
-    wanted = max(count / _ARCHIVES_PER_TASK, (total_bytes or 0) / _BYTES_PER_TASK)
+    wanted = max(parallelism(archives.sparkSession), count / _ARCHIVES_PER_TASK, (total_bytes or 0) / _BYTES_PER_TASK)
     return max(1, min(count, math.ceil(wanted)))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.combining import union_all
+from shelfmark.session import parallelism
 from shelfmark.sources.inputs import small_table
 from shelfmark.sources.locations import ArrowLocation, Location, arrow_location, locate
 from shelfmark.sources.tasks import map_records
@@ -102,8 +103,7 @@ def _fetch(objects: DataFrame, read: Callable[[Iterable[bytes]], object], column
         return (file | {column: read(download(storage.at(file["file_url"])))} for file in files)
 
     # A listing is small, so without this a few tasks would get all the downloads.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = objects.select("bucket", "object_name", "file_url").repartition(tasks, "file_url")
+    files = objects.select("bucket", "object_name", "file_url").repartition(parallelism(spark), "file_url")
     return map_records(files, fetch, f"bucket string, object_name string, {column} {kind}", _FILES_PER_BATCH)
 
 

@@ -9,6 +9,9 @@ import atexit
 import logging
 import tempfile
 import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,7 @@ logger = logging.getLogger(__name__)
 
 _own_folders: dict[str, Location] = {}
 _own_folders_lock = threading.Lock()
+_short_lived: ContextVar[list[Location]] = ContextVar("short_lived_scratch")
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -40,12 +44,26 @@ def output_folder(spark: SparkSession, output: str | Location | None, purpose: s
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new place, not yet created, that lasts as long as this process."""
+    """A new place, not yet created, that lasts as long as this process or the `short_lived_scratch` block."""
     shared = shared_folder(spark)
     with _own_folders_lock:
         if shared not in _own_folders:
             _own_folders[shared] = (locate(spark, shared) / unique_name("shelfmark")).make_folder()
-        return _own_folders[shared] / unique_name(purpose)
+        folder = _own_folders[shared] / unique_name(purpose)
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what is staged within the block when it ends, so that a process that runs for months stays lean."""
+    folders: list[Location] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        _remove(folders)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +80,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 @atexit.register
 def _remove_own_folders() -> None:
-    for folder in _own_folders.values():
+    _remove(_own_folders.values())
+
+
+def _remove(folders: Iterable[Location]) -> None:
+    for folder in folders:
         try:
             folder.remove_folder()
         except FileNotFoundError:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.sources.catalogue import Catalogue, Change
+from shelfmark.sources.workspace import short_lived_scratch
 
 BatchChanges = Callable[[Catalogue, DataFrame], Iterable[Change]]
 
@@ -33,7 +34,8 @@ def into_catalogue(
             # Stateful operators still have to see the batch, to bring their state to the same point.
             batch.write.format("noop").mode("append").save()
         else:
-            current.commit(*changes_for(current, batch), marks={name: batch_id})
+            with short_lived_scratch():
+                current.commit(*changes_for(current, batch), marks={name: batch_id})
 
     writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import ranges, vocabulary
+from shelfmark.operators import ranges
 from shelfmark.session import open_session
 from shelfmark.sources.inputs import small_table
 from tests.awkward import AwkwardCatalogue, write_tables
@@ -49,19 +49,16 @@ def tiny_ranges(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ranges, "MAX_ROWS_PER_RANGE", 20)
 
 
-@pytest.fixture
-def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Makes small tables look large: nothing is broadcast or inlined, and small partitions can be skewed."""
-    monkeypatch.setattr(vocabulary, "MAX_INLINED_ROWS", 0)
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-    }
-    with settings(spark, scaled_down):
-        yield
+@pytest.fixture(scope="session")
+def like_a_cluster(spark: SparkSession) -> SparkSession:
+    """A session to which small tables look large: it broadcasts nothing, and splits even small partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    return session
 
 
 @pytest.fixture(scope="session")

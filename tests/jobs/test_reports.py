@@ -1,4 +1,7 @@
-"""Every job whose report SQL can state returns exactly that, on realistic, awkward and empty tables."""
+"""Every job whose report SQL can state returns exactly that, on realistic, awkward and empty tables.
+
+The realistic tables are joined as large ones would be, without any broadcast.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from shelfmark import jobs
 from shelfmark.plans import report_sql
@@ -16,23 +20,22 @@ STATED_JOBS = [name for name in jobs.__all__ if report_sql(getattr(jobs, name))]
 
 
 @pytest.fixture(scope="module")
-def reports(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def reports(request: pytest.FixtureRequest, spark, like_a_cluster) -> Iterator[dict[tuple[str, str], Future]]:
     """Runs the selected cases several at a time, since one job on small tables leaves most cores idle."""
 
-    def run(name: str, data: str) -> pa.Table:
-        return getattr(jobs, name)(spark, data).toArrow()
+    def run(session: SparkSession, name: str, data: str) -> pa.Table:
+        return getattr(jobs, name)(session, data).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    running = {}
     with ThreadPoolExecutor(5) as pool:
-        yield {
-            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-            for case in cases
-        }
+        for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+            name, data = case["name"], request.getfixturevalue(case["data"])
+            running[name, data] = pool.submit(run, like_a_cluster if case["data"] == "sample" else spark, name, data)
+        yield running
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_report_equals_its_sql(request, reports, name, tables):
-    expected = run_sql(report_sql(getattr(jobs, name)), request.getfixturevalue(tables))
-    assert not differences(reports[name, tables].result(), expected)
+def test_report_equals_its_sql(reports, name, data):
+    assert not differences(reports[name, data].result(), run_sql(report_sql(getattr(jobs, name)), data))

@@ -21,10 +21,11 @@ class TestLookupJoin:
         assert bag(join_lookup(rows, lookup, "k", nulls_match=True)) == bag([("a", None, "x"), ("b", 1, "y")])
 
     @pytest.mark.parametrize("hot_key", [7, None])
-    def test_a_hot_key_is_split_even_against_a_grouped_lookup(self, spark, like_a_cluster, hot_key):
+    def test_a_hot_key_is_split_even_against_a_grouped_lookup(self, like_a_cluster, hot_key):
+        ids = like_a_cluster.range(0, 60_000, 1, 16)
         key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
-        rows = spark.range(0, 60_000, 1, 16).select(key.alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
-        joined = join_lookup(rows, spark.range(60_000).groupBy(F.col("id").alias("k")).count(), "k")
+        rows = ids.select(key.alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+        joined = join_lookup(rows, ids.groupBy((F.col("id") % 50_000).alias("k")).count(), "k")
         assert "skew=true" in final_plan(joined)
         assert largest_share(joined) < 0.1
 

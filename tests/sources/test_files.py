@@ -16,12 +16,13 @@ from shelfmark import jobs
 from shelfmark.errors import NoSharedFolder
 from shelfmark.plans import report_sql
 from shelfmark.plans.common import file_lookup
+from shelfmark.session import in_parallel
 from shelfmark.sources import objects
 from shelfmark.sources.archives import read_archives, write_archives
 from shelfmark.sources.label_files import read_label_lines
 from shelfmark.sources.locations import arrow_location, locate
 from shelfmark.sources.schemas import STORED_OBJECTS
-from shelfmark.sources.workspace import shared_folder, stage
+from shelfmark.sources.workspace import scratch_folder, shared_folder, short_lived_scratch, stage
 from tests.support import bag, differences, run_sql, settings, table_rows
 
 FILES = {
@@ -55,6 +56,13 @@ class TestSharedFolder:
         assert files
         assert all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
+    def test_short_lived_scratch_goes_and_the_rest_stays(self, spark):
+        lasting = stage(spark.range(3))
+        with short_lived_scratch():
+            folders = in_parallel(spark, lambda purpose: scratch_folder(spark, purpose).make_folder(), ["a", "b"])
+        assert not any(folder.exists() for folder in folders)
+        assert lasting.count() == 3
+
     def test_a_cluster_without_one_is_refused(self):
         with pytest.raises(NoSharedFolder):
             shared_folder(SimpleNamespace(conf={"spark.master": "yarn"}))
