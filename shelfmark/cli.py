@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any, get_type_hints
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import jobs
 from shelfmark.errors import MissingTable, ShelfmarkError
+from shelfmark.functions.columns import Names
 from shelfmark.operators.combining import union_all
 from shelfmark.session import open_session
 from shelfmark.sources.catalogue import Catalogue
@@ -47,7 +48,16 @@ def assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-_PARSERS = {str: str, str | None: str, int: int, float: float, datetime: moment}
+# How a keyword argument of each type is read from the command line.
+_READERS = {
+    str: {},
+    str | None: {},
+    DataFrame | str | None: {"metavar": "TABLE"},
+    Names: {"nargs": "+"},
+    int: {"type": int},
+    float: {"type": float},
+    datetime: {"type": moment},
+}
 _DEFAULTS = {"now": "now"}
 _HELP = {"output": "where to write; without it the job is a trial run in scratch space"}
 
@@ -79,10 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         command = commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function, run=run)
-        for name, (parse, default) in _options_of(function).items():
+        for name, (reader, default) in _options_of(function).items():
             default = _DEFAULTS.get(name, default)
             explanation = _HELP.get(name, f"default: {default}")
-            command.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help=explanation)
+            command.add_argument(f"--{name.replace('_', '-')}", **reader, default=default, help=explanation)
         command.add_argument("--conf", **_repeatable("KEY=VALUE"), help="a Spark setting")
         return command
 
@@ -114,13 +124,13 @@ def _repeatable(metavar: str) -> dict[str, Any]:
     return {"metavar": metavar, "type": assignment, "action": "append", "default": []}
 
 
-def _options_of(function: Callable) -> dict[str, tuple[Callable, Any]]:
-    """The keyword arguments that can be given as text, each with its parser and default."""
+def _options_of(function: Callable) -> dict[str, tuple[dict[str, Any], Any]]:
+    """The keyword arguments that can be given as text, each with how to read it and its default."""
     types = get_type_hints(function)
     return {
-        name: (_PARSERS[types[name]], parameter.default)
+        name: (_READERS[types[name]], parameter.default)
         for name, parameter in inspect.signature(function).parameters.items()
-        if parameter.kind is parameter.KEYWORD_ONLY and types[name] in _PARSERS
+        if parameter.kind is parameter.KEYWORD_ONLY and types[name] in _READERS
     }
 
 

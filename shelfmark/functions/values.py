@@ -23,10 +23,11 @@ def folded(name: Column | str) -> Column:
 def comma_separated(texts: Iterable[Column]) -> Column:
     """The non-null texts, with commas between them.
 
-    Unlike concat_ws, array_compact keeps many long expressions out of one generated method, which would grow
-    too large for the JVM to compile.
+    Whole-stage code generation would put many long expressions into one method, too large for the JVM to
+    compile. It passes over a projection that holds array_compact, which is then compiled in small methods.
     """
-    return F.array_join(F.array_compact(F.array(*texts)), ",")
+    first, *others = texts
+    return F.concat_ws(",", F.array_compact(F.array(first)), *others)
 
 
 def is_finite(number: Column) -> Column:

@@ -18,7 +18,7 @@ from shelfmark.plans.branching.conflicts import (
     merge_versions,
     renumber_clashing_inserts,
 )
-from shelfmark.plans.branching.edits import apply_branch_edits, branch_diff
+from shelfmark.plans.branching.edits import apply_branch_edits, branch_broken_references, branch_diff
 from shelfmark.plans.branching.listing import branch_tables, list_branches
 from shelfmark.plans.branching.merging import merge_branch_to_all
 from shelfmark.plans.browsing.extracts import reference_closure, semi_extract, semi_extract_list_key
@@ -36,12 +36,13 @@ from shelfmark.plans.exporting.selections import (
     restore_export,
 )
 from shelfmark.plans.history.expiry import expire_row_versions, expire_snapshots, expired_data_files, retention_summary
-from shelfmark.plans.history.lineage import asset_history, assets_as_of, snapshot_lineage
+from shelfmark.plans.history.lineage import asset_history, assets_as_of, snapshot_changes, snapshot_lineage
 from shelfmark.plans.importing.datasets import import_dataset
 from shelfmark.plans.importing.labels import import_annotations, import_categories
 from shelfmark.plans.importing.uploads import import_assets, import_uploads
 from shelfmark.plans.inventory.files import file_inventory, folder_sizes, store_reconciliation
 from shelfmark.plans.loading.creation import create_catalogue
+from shelfmark.plans.loading.quarantine import retry_quarantined
 from shelfmark.plans.loading.screening import load_annotations_checked, load_assets_checked
 from shelfmark.plans.models.categories import suggest_missing_category
 from shelfmark.plans.models.durations import estimate_missing_duration
@@ -55,7 +56,7 @@ from shelfmark.plans.repairs.duplicates import (
     same_asset_groups,
 )
 from shelfmark.plans.repairs.lookups import update_from_lookup
-from shelfmark.plans.repairs.splits import rebuild_splits, rebuild_splits_chunked
+from shelfmark.plans.repairs.splits import clean_split_lists, rebuild_splits, rebuild_splits_chunked
 from shelfmark.plans.reports.categories import category_counts, category_tree_counts
 from shelfmark.plans.reports.estimates import approx_distinct_keys, approx_heavy_keys, approx_size_quantiles
 from shelfmark.plans.reports.usage import dataset_summary, import_activity, sensor_usage
@@ -74,6 +75,7 @@ __all__ = [
     "assets_in_several_splits",
     "assign_dense_ids",
     "boxes_to_pixels",
+    "branch_broken_references",
     "branch_diff",
     "branch_tables",
     "bundle_assets",
@@ -81,6 +83,7 @@ __all__ = [
     "bundle_resume",
     "category_counts",
     "category_tree_counts",
+    "clean_split_lists",
     "column_max",
     "create_catalogue",
     "dangling_references",
@@ -137,10 +140,12 @@ __all__ = [
     "renumber_clashing_inserts",
     "restore_export",
     "retention_summary",
+    "retry_quarantined",
     "same_asset_groups",
     "semi_extract",
     "semi_extract_list_key",
     "sensor_usage",
+    "snapshot_changes",
     "snapshot_lineage",
     "splits_audit",
     "store_reconciliation",

@@ -20,6 +20,11 @@ def keep_one_per_key(rows: DataFrame, keys: Names, order_by: Sequence[Column | s
     return nth_per_key(rows, keys, order_by or [quoted(name) for name in rows.columns], 1)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows that share a key are copies. For wide rows this is faster than dropDuplicates."""
+    return keep_one_per_key(rows, key, [key])
+
+
 def nth_per_key(rows: DataFrame, keys: Names, order_by: Sequence[Column | str], n: int) -> DataFrame:
     """The n-th row of each key that has as many.
 

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfmark.operators.combining import join_lookup, union_all
+from shelfmark.operators.skew import join_skewed
 from shelfmark.sources.inputs import Tables
 
 
 @dataclass(frozen=True)
 class Link:
-    """`column` of table `source` holds a value of `key` in table `target`, or a list of them."""
+    """`column` of table `source` holds a value of `key` in table `target`, or a list of them.
+
+    is_to_many says that the target may hold any number of rows per key.
+    """
 
     source: str
     column: str
     target: str
     key: str
+    is_to_many: bool = False
 
 
 def linked_values(rows: DataFrame, column: str, name: str, *carried: str) -> DataFrame:
@@ -65,7 +70,8 @@ def reference_closure(
         if any(link.key != key for link in arriving):
             raise ValueError(f"all links to {name} must name the same key")
         wanted = union_all(linked_values(reached[link.source], link.column, key, *scope) for link in arriving)
-        rows = join_lookup(tables[name], wanted.distinct(), key, "inner" if scope else "left_semi")
+        join = join_skewed if any(link.is_to_many for link in arriving) else join_lookup
+        rows = join(tables[name], wanted.distinct(), key, "inner" if scope else "left_semi")
         reached[name] = hold(rows) if hold and any(link.source == name for link in links) else rows
     return {name: reached[name] for name in (root, *(link.target for link in links)) if name in reached}
 

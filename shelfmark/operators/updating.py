@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import AmbiguousLookup
 from shelfmark.functions.columns import all_of, helper
 from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.skew import join_skewed
 
 # Maps columns of the table to be updated to columns of the lookup.
 ColumnPairs = Mapping[str, str]
@@ -18,19 +19,27 @@ _NEW = helper("new")
 
 
 def update_from_lookup(
-    target: DataFrame, lookup: DataFrame, on: ColumnPairs, assign: ColumnPairs, *, check: bool = True
+    target: DataFrame,
+    lookup: DataFrame,
+    on: ColumnPairs,
+    assign: ColumnPairs,
+    *,
+    check: bool = True,
+    skewed: bool = False,
 ) -> DataFrame:
     """Overwrite columns of the matched rows, as MERGE ... WHEN MATCHED THEN UPDATE does.
 
     `on` and `assign` map the target's key and value columns to the lookup's. A matched null overwrites too,
     and values take the type of the column they go into. Raises AmbiguousLookup if a target row has several
-    lookup rows; pass check=False only for a lookup that is unique by construction.
+    lookup rows; pass check=False only for a lookup that is unique by construction. With `skewed`, the target
+    is sampled for hot keys first; see `join_skewed`.
     """
     if check:
         require_unambiguous(target, lookup, on)
     new = F.col(_NEW)
     updates = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in assign}
-    return join_lookup(target, _new_values(target, lookup, on, assign), list(on)).withColumns(updates).drop(_NEW)
+    join = join_skewed if skewed else join_lookup
+    return join(target, _new_values(target, lookup, on, assign), list(on)).withColumns(updates).drop(_NEW)
 
 
 def outdated_rows(target: DataFrame, lookup: DataFrame, on: ColumnPairs, assign: ColumnPairs) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import first_that_applies, quoted
 from shelfmark.functions.values import comma_separated
 from shelfmark.operators.combining import join_lookup, union_all
-from shelfmark.operators.dedup import keep_one_per_key
+from shelfmark.operators.dedup import drop_copies, keep_one_per_key
 
 
 def merge_versions(base: DataFrame, ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,7 +119,7 @@ def merge_by_column(on_both: DataFrame, key: str) -> DataFrame:
 
 def merged_changes(changes: DataFrame, key: str, source: str, target: str) -> DataFrame:
     """The changes against the base that `target` has once `source` is merged into it without a conflict."""
-    return changes.where(F.col("branch").isin(source, target)).dropDuplicates([key])
+    return drop_copies(changes.where(F.col("branch").isin(source, target)), key)
 
 
 def _state(rows: DataFrame, *keys: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import helper
 from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.skew import join_skewed
 from shelfmark.sources.workspace import stage
 
 MAX_INLINED_ROWS = 1_000
@@ -25,7 +26,7 @@ def flag_unknown(rows: DataFrame, column: str, known: DataFrame, key: str, flag:
     if (few := _if_few(known)) is not None:
         return rows.withColumn(flag, _is_outside(F.col(column), few))
     unknown = rows.select(column).dropna().distinct().join(known.distinct(), column, "left_anti")
-    return join_lookup(rows, stage(unknown).withColumn(flag, F.lit(True)), column).fillna({flag: False})
+    return join_skewed(rows, stage(unknown).withColumn(flag, F.lit(True)), column).fillna({flag: False})
 
 
 def flag_unknown_elements(rows: DataFrame, column: str, known: DataFrame, key: str, flag: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.annotations import box, box_has_area
 from shelfmark.functions.values import is_finite, list_length
-from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.skew import join_skewed
 from shelfmark.plans.common import asset_lookup
 from shelfmark.sources.inputs import Source, open_tables
 
@@ -41,7 +41,7 @@ def geometry_problems(annotations: DataFrame, assets: DataFrame) -> DataFrame:
         "mask_size": (F.col("mask_width") != width) | (F.col("mask_height") != height),
     }
     found = F.explode(F.array(*(F.when(condition, problem) for problem, condition in problems.items())))
-    framed = join_lookup(outlines, asset_lookup(assets, "width", "height"), "asset_id")
+    framed = join_skewed(outlines, asset_lookup(assets, "width", "height"), "asset_id")
     return framed.select("annotation_id", found.alias("problem")).where("problem IS NOT NULL").distinct()
 
 

@@ -5,43 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import Names
 from shelfmark.operators import checks
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.gaps import find_gaps
 from shelfmark.operators.links import Link
 from shelfmark.operators.updating import ambiguous_keys
-from shelfmark.plans.common import annotation_counts, labelled
+from shelfmark.plans.common import annotation_counts, by_table, labelled
 from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import CATALOGUE_TABLES
 
 INTENDED_KEYS = (
-    ("annotations", "annotation_id"),
-    ("assets", "asset_id"),
-    ("assets", "uri"),
-    ("assets", "data_name", "filename"),
-    ("categories", "category_id"),
-    ("categories", "name"),
-    ("dataset_info", "data_name"),
-    ("splits", "dataset_id", "split_name"),
-    ("stored_objects", "bucket", "object_name"),
-    ("table_snapshots", "snapshot_id"),
+    "annotations.annotation_id",
+    "assets.asset_id",
+    "assets.uri",
+    "assets.data_name,filename",
+    "categories.category_id",
+    "categories.name",
+    "dataset_info.data_name",
+    "splits.dataset_id,split_name",
+    "stored_objects.bucket,object_name",
+    "table_snapshots.snapshot_id",
+)
+LINKING_COLUMNS = (
+    "annotations.annotation_id",
+    "annotations.asset_id",
+    "annotations.category_id",
+    "annotations.geometry.bbox2d.x",
+    "assets.asset_id",
+    "assets.data_name",
+    "assets.uri",
+    "assets.sensor_id",
+    "dataset_info.dataset_id",
+    "dataset_info.license_id",
+    "splits.dataset_id",
+    "splits.asset_ids",
+)
+ID_COLUMNS = (
+    "assets.asset_id",
+    "annotations.asset_id",
+    "branch_edits.asset_id",
+    "categories.category_id",
+    "dataset_info.dataset_id",
+    "sensors.sensor_id",
+    "licenses.license_id",
+    "table_snapshots.snapshot_id",
 )
-LINKING_COLUMNS = {
-    "annotations": ("annotation_id", "asset_id", "category_id", "geometry.bbox2d.x"),
-    "assets": ("asset_id", "data_name", "uri", "sensor_id"),
-    "dataset_info": ("dataset_id", "license_id"),
-    "splits": ("dataset_id", "asset_ids"),
-}
-ID_COLUMNS = {
-    "assets": "asset_id",
-    "annotations": "asset_id",
-    "branch_edits": "asset_id",
-    "categories": "category_id",
-    "dataset_info": "dataset_id",
-    "sensors": "sensor_id",
-    "licenses": "license_id",
-    "table_snapshots": "snapshot_id",
-}
 # Each link's source is to be updated from its target.
 PLANNED_UPDATES = (
     Link("annotations", "asset_id", "assets", "asset_id"),
@@ -50,12 +59,13 @@ PLANNED_UPDATES = (
 )
 
 
-def has_duplicates(spark: SparkSession, data: Source) -> DataFrame:
-    """Tell for each intended key whether any of its values occurs twice."""
+def has_duplicates(spark: SparkSession, data: Source, *, keys: Names = INTENDED_KEYS) -> DataFrame:
+    """Tell for each key, written table.column or table.column,column, whether any of its values occurs twice."""
     inputs = open_tables(spark, data)
     return union_all(
-        labelled(checks.has_duplicates(inputs[table], columns), table_name=table, key_columns=",".join(columns))
-        for table, *columns in INTENDED_KEYS
+        labelled(checks.has_duplicates(inputs[table], key.split(",")), table_name=table, key_columns=key)
+        for table, its_keys in by_table(keys).items()
+        for key in its_keys
     )
 
 
@@ -68,12 +78,11 @@ def duplicate_keys(spark: SparkSession, data: Source) -> DataFrame:
     return per_name.where(F.col("row_count") > 1)
 
 
-def has_null(spark: SparkSession, data: Source) -> DataFrame:
-    """Tell for each key or linking column whether it holds a null."""
+def has_null(spark: SparkSession, data: Source, *, columns: Names = LINKING_COLUMNS) -> DataFrame:
+    """Tell for each table.column, by default the keys and linking columns, whether it holds a null."""
     inputs = open_tables(spark, data)
     return union_all(
-        labelled(checks.has_null(inputs[table], columns), table_name=table)
-        for table, columns in LINKING_COLUMNS.items()
+        labelled(checks.has_null(inputs[table], paths), table_name=table) for table, paths in by_table(columns).items()
     )
 
 
@@ -84,12 +93,13 @@ def null_counts(spark: SparkSession, data: Source) -> DataFrame:
     return union_all(labelled(checks.null_counts(inputs[name]), table_name=name) for name in names)
 
 
-def column_max(spark: SparkSession, data: Source) -> DataFrame:
-    """Find the highest value of each id column, and the id with which the next import would continue."""
+def column_max(spark: SparkSession, data: Source, *, columns: Names = ID_COLUMNS) -> DataFrame:
+    """Find the highest id in each table.column, and the id with which the next import would continue."""
     inputs = open_tables(spark, data)
     return union_all(
         labelled(checks.column_max(inputs[table], column), table_name=table, column_name=column)
-        for table, column in ID_COLUMNS.items()
+        for table, its_columns in by_table(columns).items()
+        for column in its_columns
     )
 
 

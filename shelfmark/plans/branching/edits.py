@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.combining import join_lookup, union_all
+from shelfmark.operators.dedup import drop_copies
+from shelfmark.operators.links import linked_values
+from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.versions import apply_edits, describe_changes, latest_edits, net_changes
-from shelfmark.plans.common import MAIN, open_catalogue
+from shelfmark.plans.common import MAIN, annotation_counts, asset_lookup, stored_base
+from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.schemas import ASSETS, Table
 from shelfmark.sources.workspace import stage
 
@@ -23,7 +27,7 @@ def on_branches(edits: DataFrame, *branches: str) -> DataFrame:
 def branch_version(assets: DataFrame, edits: DataFrame, branch: str) -> DataFrame:
     """The assets as the branch sees them, one row each."""
     latest = latest_edits(on_branches(edits, branch), "asset_id")
-    return apply_edits(assets.dropDuplicates(["asset_id"]), latest, "asset_id")
+    return apply_edits(drop_copies(assets, "asset_id"), latest, "asset_id")
 
 
 def identity_of(table: Table) -> str:
@@ -51,13 +55,28 @@ def editing(catalogue: Catalogue, table: Table, edits: DataFrame, superseded: Da
     return catalogue.rewriting(table, superseded, rewrite)
 
 
+def references_to_deleted(tables: Tables, edits: DataFrame) -> DataFrame:
+    """Per branch and asset that it deletes: the distinct annotations on it, and the split lists that name it."""
+    latest = latest_edits(edits.select("branch", "asset_id", "committed_at", "edit_id", "is_delete"), "asset_id")
+    deleted = stage(latest.where("is_delete").join(asset_lookup(tables["assets"]), "asset_id", "left_semi"))
+    annotations = tables["annotations"].select("annotation_id", "asset_id")
+    stranded = annotation_counts(join_skewed(annotations, asset_lookup(deleted), "asset_id", "left_semi"), "asset_id")
+    listed = linked_values(tables["splits"], "asset_ids", "asset_id").withColumn("list_count", F.lit(1))
+    counts = ("annotation_count", "list_count")
+    per_asset = union_all([stranded, listed]).groupBy("asset_id").agg(*(F.sum(name).alias(name) for name in counts))
+    return deleted.join(per_asset, "asset_id").select("branch", "asset_id", *counts).fillna(0)
+
+
 def apply_branch_edits(
     spark: SparkSession, data: Source, *, branch: str = MAIN, output: str | None = None
 ) -> DataFrame:
     """Apply a branch's inserts, updates and deletes to the stored assets, and return them as read back."""
     inputs = open_tables(spark, data)
-    catalogue = open_catalogue(spark, output).create({ASSETS: inputs["assets"].dropDuplicates(["asset_id"])})
-    latest = stage(latest_edits(on_branches(inputs["branch_edits"], branch), "asset_id"))
+    catalogue, latest = all_at_once(
+        spark,
+        lambda: stored_base(spark, inputs, output),
+        lambda: stage(latest_edits(on_branches(inputs["branch_edits"], branch), "asset_id")),
+    )
     catalogue.commit(editing(catalogue, ASSETS, latest))
     return catalogue.read(ASSETS)
 
@@ -66,3 +85,9 @@ def branch_diff(spark: SparkSession, data: Source) -> DataFrame:
     """List the assets that each branch really added, deleted or changed, with the columns that differ."""
     inputs = open_tables(spark, data)
     return describe_changes(net_changes(inputs["assets"], inputs["branch_edits"], "asset_id"), "asset_id")
+
+
+def branch_broken_references(spark: SparkSession, data: Source) -> DataFrame:
+    """Before a merge, list the assets that each branch deletes although annotations or split lists name them."""
+    inputs = open_tables(spark, data)
+    return references_to_deleted(inputs, inputs["branch_edits"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.versions import as_edits, changed_on_both, merged_changes, net_changes
 from shelfmark.plans.branching.edits import editing, identity_of, with_identity
-from shelfmark.plans.common import MAIN, labelled, open_catalogue
+from shelfmark.plans.common import MAIN, labelled, stored_base
 from shelfmark.session import in_parallel
 from shelfmark.sources.catalogue import Catalogue, Change
 from shelfmark.sources.inputs import Source, open_tables, small_table
@@ -61,8 +61,7 @@ def merge_branch_to_all(
 ) -> DataFrame:
     """Merge one branch's assets into every other branch, skipping whole any that conflicts; report per target."""
     inputs = open_tables(spark, data)
-    catalogue = open_catalogue(spark, output).create({ASSETS: inputs["assets"].dropDuplicates(["asset_id"])})
-    report = merge_to_all(catalogue, {ASSETS: inputs["branch_edits"]}, source)
+    report = merge_to_all(stored_base(spark, inputs, output), {ASSETS: inputs["branch_edits"]}, source)
     return report.where(F.col("table_name") == ASSETS.name).drop("table_name")
 
 

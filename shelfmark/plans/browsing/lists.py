@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.functions.columns import Names
 from shelfmark.operators import collecting
 from shelfmark.sources.inputs import Source, open_tables
 
 
-def group_collect(spark: SparkSession, data: Source) -> DataFrame:
-    """Collect the category ids on each asset into one list, with its length."""
-    return collecting.group_collect(open_tables(spark, data)["annotations"], "asset_id", "category_id")
+def group_collect(
+    spark: SparkSession,
+    data: Source,
+    *,
+    table: str = "annotations",
+    group_by: Names = "asset_id",
+    column: str = "category_id",
+) -> DataFrame:
+    """Collect a column into one list per group, with its length: by default, the category ids on each asset."""
+    return collecting.group_collect(open_tables(spark, data)[table], group_by, column)
 
 
 def group_collect_chunked(spark: SparkSession, data: Source, *, chunk_size: int = 1_000) -> DataFrame:

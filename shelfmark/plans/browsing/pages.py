@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import numbering, paging
-from shelfmark.plans.common import asset_lookup
+from shelfmark.plans.common import asset_lookup, tie_breakers
 from shelfmark.sources.inputs import Source, open_tables
-from shelfmark.sources.schemas import TABLES
 
 _BY_ASSET = ("asset_id", "annotation_id")
 
@@ -32,9 +31,8 @@ def read_page(
     order_by: str = "filename",
 ) -> DataFrame:
     """Return one page of a table in the order of a column; the table's key breaks ties."""
-    declared = TABLES[table]
-    tie_breakers = [declared.key] if declared.key else declared.columns
-    return paging.read_page(open_tables(spark, data)[table], page, page_size, [order_by, *tie_breakers])
+    rows = open_tables(spark, data)[table]
+    return paging.read_page(rows, page, page_size, [order_by, *tie_breakers(table, rows)])
 
 
 def read_deep_page(spark: SparkSession, data: Source, *, page_size: int = 500) -> DataFrame:

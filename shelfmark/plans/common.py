@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.addresses import address
+from shelfmark.functions.columns import Names, as_list, quoted
 from shelfmark.operators.combining import union_all
-from shelfmark.operators.dedup import keep_one_per_key
+from shelfmark.operators.dedup import drop_copies, keep_one_per_key
 from shelfmark.operators.links import Link
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import Source, open_tables
-from shelfmark.sources.schemas import TABLES, Table
+from shelfmark.sources.schemas import ASSETS, TABLES, Table
 from shelfmark.sources.workspace import output_folder
 
 MAIN = "main"
@@ -50,6 +53,11 @@ def stored_copy(spark: SparkSession, data: Source, output: str | None, *tables:
     return open_catalogue(spark, output).create({table: inputs[table.name] for table in tables})
 
 
+def stored_base(spark: SparkSession, data: Source, output: str | None) -> Catalogue:
+    """`stored_copy` of the assets that all branches start from, which hold each asset once."""
+    return open_catalogue(spark, output).create({ASSETS: drop_copies(open_tables(spark, data)["assets"], "asset_id")})
+
+
 def current_datasets(dataset_info: DataFrame) -> DataFrame:
     """For each dataset name, its newest version: the row with the highest dataset_id."""
     named = dataset_info.where(F.col("data_name").isNotNull())
@@ -85,3 +93,20 @@ def row_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell the parts of a report apart."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def by_table(columns: Names) -> dict[str, list[str]]:
+    """Columns written as table.column, gathered under their table."""
+    gathered = defaultdict(list)
+    for qualified in as_list(columns):
+        table, _, column = qualified.partition(".")
+        if not column:
+            raise ValueError(f"{qualified!r} must be written as table.column")
+        gathered[table].append(column)
+    return dict(gathered)
+
+
+def tie_breakers(table: str, rows: DataFrame) -> list[str]:
+    """Columns that put the table's rows in one order: its key, or all of them if it declares none."""
+    key = TABLES[table].key if table in TABLES else None
+    return [key] if key else [quoted(name) for name in rows.columns]

@@ -14,11 +14,12 @@ from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import linked_values
 from shelfmark.operators.packing import pack
 from shelfmark.plans.common import EXPORT_LINKS, asset_lookup, file_lookup
-from shelfmark.plans.exporting.selections import choose_columns, related_rows
+from shelfmark.plans.exporting.selections import choose_columns, chosen_ids, related_rows
+from shelfmark.session import all_at_once
 from shelfmark.sources.archives import read_archives, write_archives
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import Source, Tables, open_tables
-from shelfmark.sources.locations import Location
+from shelfmark.sources.locations import Location, locate
 from shelfmark.sources.workspace import output_folder, stage
 
 ARCHIVES = "archives"
@@ -48,18 +49,29 @@ def plan_archives(
 
 def bundle(plan: DataFrame, missing: DataFrame, objects: DataFrame, archives: Location, export: Export) -> DataFrame:
     """Write the planned archives, and the lists archive_entries and missing_files; read the archives back."""
-    written = write_archives(plan, objects, archives)
     index = plan.select(*missing.columns, "archive_name", "entry_name")
-    export.write_lines({"archive_entries": index, "missing_files": missing})
+    written, _ = all_at_once(
+        export.spark,
+        lambda: write_archives(plan, objects, archives),
+        lambda: export.write_lines({"archive_entries": index, "missing_files": missing}),
+    )
     return read_archives(written, archives)
 
 
+def plan_originals(assets: DataFrame, objects: DataFrame, max_archive_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The archives for the assets' files under their original names, and the assets without a file."""
+    files = find_files(asset_lookup(assets, "data_name", "filename", "uri"), objects)
+    stored = files.where("is_stored").withColumn("wanted_name", _wanted_name())
+    plan = plan_archives(_with_unique_names(stored), "data_name", "asset_id", max_archive_bytes)
+    return plan, files.where("NOT is_stored").select("asset_id", "uri")
+
+
 def export_annotations_with_files(
     tables: Tables,
     objects: DataFrame,
     selection: DataFrame | Column,
     folder: str | Location,
-    archives: Location | None = None,
+    archives: str | Location | None = None,
     max_archive_bytes: int = MAX_ARCHIVE_BYTES,
 ) -> DataFrame:
     """Export a selection as JSON and zip its assets' files, by default into `archives` beside the JSON.
@@ -68,26 +80,37 @@ def export_annotations_with_files(
     """
     export = Export.begin(objects.sparkSession, folder)
     related = related_rows(tables, selection)
-    export.write_lines(choose_columns(export, related, EXPORT_LINKS))
-    files = find_files(asset_lookup(related["assets"], "data_name", "filename", "uri"), objects)
-    stored = files.where("is_stored").withColumn("wanted_name", _wanted_name())
-    missing = files.where("NOT is_stored").select("asset_id", "uri")
-    plan = plan_archives(_with_unique_names(stored), "data_name", "asset_id", max_archive_bytes)
-    unpacked = bundle(plan, missing, objects, archives or export.folder / ARCHIVES, export)
+    _, (plan, missing) = all_at_once(
+        export.spark,
+        lambda: export.write_lines(choose_columns(export, related, EXPORT_LINKS)),
+        lambda: plan_originals(related["assets"], objects, max_archive_bytes),
+    )
+    unpacked = bundle(plan, missing, objects, locate(export.spark, archives or export.folder / ARCHIVES), export)
     export.publish()
-    packed = plan.join(unpacked, ["archive_name", "entry_name"], "left").select(
+    packed = _as_read_back(plan, unpacked).select(
         "asset_id", F.lit("ok").alias("status"), "wanted_name", "entry_name", "content_sha256"
     )
     return packed.unionByName(missing.select("asset_id", F.lit("missing").alias("status")), allowMissingColumns=True)
 
 
 def export_with_files(
-    spark: SparkSession, data: Source, *, split_name: str = "val", output: str | None = None
+    spark: SparkSession,
+    data: Source,
+    *,
+    annotation_ids: DataFrame | str | None = None,
+    split_name: str = "val",
+    output: str | None = None,
+    archives: str | None = None,
 ) -> DataFrame:
-    """Export one split as JSON together with zip archives of its assets' files; report on each asset's file."""
+    """Export annotations as JSON together with zip archives of their assets' files; report on each asset's file.
+
+    The selection is `annotation_ids`, as for export_selection, or else one split. The archives go beside the
+    JSON, unless `archives` names another folder.
+    """
     inputs = open_tables(spark, data)
+    selection = chosen_ids(inputs, annotation_ids, otherwise=F.col("split_name") == split_name)
     folder = output_folder(spark, output, "export")
-    return export_annotations_with_files(inputs, inputs["stored_objects"], F.col("split_name") == split_name, folder)
+    return export_annotations_with_files(inputs, inputs["stored_objects"], selection, folder, archives)
 
 
 def bundle_assets(
@@ -104,7 +127,7 @@ def bundle_assets(
     missing = files.where("NOT is_stored").select("asset_id", "uri")
     unpacked = bundle(plan, missing, objects, export.root / ARCHIVES, export)
     export.publish()
-    return plan.join(unpacked, ["archive_name", "entry_name"], "left").select(
+    return _as_read_back(plan, unpacked).select(
         "asset_id", "data_name", "size_bytes", "archive_name", "entry_name", "content_sha256"
     )
 
@@ -133,6 +156,11 @@ def bundle_masks(spark: SparkSession, data: Source, *, output: str | None = None
     )
 
 
+def _as_read_back(plan: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """Spark takes the unpacked entries to be as few as their archives, so it must be kept from broadcasting them."""
+    return plan.join(unpacked.hint("merge"), ["archive_name", "entry_name"], "left")
+
+
 def _wanted_name() -> Column:
     """The asset's original name, or its id without one, ending like the file that is really stored."""
     original = F.coalesce("filename", F.col("asset_id").cast("string"))

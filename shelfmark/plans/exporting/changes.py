@@ -17,7 +17,8 @@ from shelfmark.sources.schemas import ASSETS
 from shelfmark.sources.workspace import output_folder, stage
 
 # A changed asset takes along its annotations, their categories, and what describes the asset itself.
-CHANGE_LINKS = (Link("assets", "asset_id", "annotations", "asset_id"), ANNOTATION_CATEGORY, *ASSET_LINKS)
+ASSET_ANNOTATIONS = Link("assets", "asset_id", "annotations", "asset_id", is_to_many=True)
+CHANGE_LINKS = (ASSET_ANNOTATIONS, ANNOTATION_CATEGORY, *ASSET_LINKS)
 
 
 def export_changes(tables: Tables, changes: DataFrame, folder: str | Location) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfmark.functions.nested import leaf_paths
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.links import reference_closure, semi_extract
 from shelfmark.operators.pruning import count_filled
+from shelfmark.operators.skew import join_skewed
 from shelfmark.plans.common import EXPORT_LINKS, asset_lookup, current_datasets, labelled
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import Source, Tables, open_tables
@@ -27,7 +28,7 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
     can't be a folder's is replaced there by its SHA-256. Returns data_name, table_name, row_count and leaf_count.
     """
     owners = semi_extract(asset_lookup(tables["assets"], "data_name"), datasets, "data_name")
-    selected = join_lookup(tables["annotations"], owners.withColumnRenamed("data_name", "dataset"), "asset_id", "inner")
+    selected = join_skewed(tables["annotations"], owners.withColumnRenamed("data_name", "dataset"), "asset_id", "inner")
     related = reference_closure("annotations", stage(selected), tables, EXPORT_LINKS, scope=["dataset"], hold=stage)
     profiles = stage(
         union_all(

@@ -11,7 +11,7 @@ from shelfmark.functions.nested import dotted
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.links import Link, reference_closure, semi_extract
 from shelfmark.operators.pruning import profile_tables
-from shelfmark.plans.common import EXPORT_LINKS
+from shelfmark.plans.common import EXPORT_LINKS, open_catalogue
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import Source, Tables, open_tables, small_table
@@ -22,6 +22,13 @@ from shelfmark.sources.workspace import output_folder, stage
 EXPORTED_TABLES = (ANNOTATIONS, *(TABLES[link.target] for link in EXPORT_LINKS))
 
 
+def chosen_ids(tables: Tables, annotation_ids: DataFrame | str | None, otherwise: Column) -> DataFrame | Column:
+    """A job's selection: the given ids, those in the input table of that name, or else a condition."""
+    if annotation_ids is None:
+        return otherwise
+    return tables[annotation_ids] if isinstance(annotation_ids, str) else annotation_ids
+
+
 def related_rows(
     tables: Tables, selection: DataFrame | Column, links: Sequence[Link] = EXPORT_LINKS
 ) -> dict[str, DataFrame]:
@@ -69,11 +76,20 @@ def restore(catalogue: Catalogue, folder: str | Location) -> None:
 
 
 def export_selection(
-    spark: SparkSession, data: Source, *, annotation_type: str = "bbox2d", output: str | None = None
+    spark: SparkSession,
+    data: Source,
+    *,
+    annotation_ids: DataFrame | str | None = None,
+    annotation_type: str = "bbox2d",
+    output: str | None = None,
 ) -> DataFrame:
-    """Export one type's annotations and their related rows as JSON; report each table's rows and kept columns."""
+    """Export selected annotations and their related rows as JSON; report each table's rows and kept columns.
+
+    The selection is `annotation_ids`: a DataFrame, or the name of an input table, with the column annotation_id.
+    Without it, all annotations of one type are selected, which takes a filter instead of a join.
+    """
     inputs = open_tables(spark, data)
-    selection = inputs["annotations"].where(_has_type(annotation_type)).select("annotation_id")
+    selection = chosen_ids(inputs, annotation_ids, otherwise=_has_type(annotation_type))
     export = export_annotations(inputs, selection, output_folder(spark, output, "export"))
     written = [(name, table["row_count"], ",".join(table["kept_columns"])) for name, table in export.tables.items()]
     return small_table(spark, written, "table_name string, row_count bigint, kept_columns string")
@@ -108,13 +124,22 @@ def export_json_document(
 
 
 def restore_export(
-    spark: SparkSession, data: Source, *, annotation_type: str = "bbox2d", output: str | None = None
+    spark: SparkSession,
+    data: Source,
+    *,
+    export: str | None = None,
+    annotation_type: str = "bbox2d",
+    output: str | None = None,
 ) -> DataFrame:
-    """Export one type's annotations, load a new catalogue from those files alone, and return its assets."""
-    folder = output_folder(spark, output, "restore")
-    export_annotations(open_tables(spark, data), _has_type(annotation_type), folder / "export")
-    catalogue = Catalogue(spark, folder / "catalogue")
-    restore(catalogue, folder / "export")
+    """Load a new catalogue from the files of the export in the folder `export`, and return its assets.
+
+    Without a folder, one type's annotations are exported first, which shows that the round trip loses nothing.
+    """
+    folder = output_folder(spark, export, "export")
+    if export is None:
+        export_annotations(open_tables(spark, data), _has_type(annotation_type), folder)
+    catalogue = open_catalogue(spark, output)
+    restore(catalogue, folder)
     return catalogue.read(ASSETS)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.dedup import keep_one_per_key
 from shelfmark.operators.graphs import trace_roots
 from shelfmark.operators.numbering import next_value
+from shelfmark.operators.skew import join_skewed
 from shelfmark.plans.branching.edits import branch_version, on_branches
 from shelfmark.plans.common import MAIN, asset_lookup
 from shelfmark.sources.inputs import Source, open_tables
@@ -33,6 +34,20 @@ def validity_periods(assets: DataFrame, edits: DataFrame, *columns: str) -> Data
     return states.select("asset_id", F.col("committed_at").alias("valid_from"), "valid_to", "edit_id", *columns)
 
 
+def compare_with_parents(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot: its file_count, and files_added and files_removed against its parent, null if that is gone."""
+    described = ("snapshot_id", "branch", "table_name", "operation")
+    listed = snapshots.select(*described, "parent_id", F.array_distinct(F.array_compact("data_files")).alias("files"))
+    parents = listed.select(F.col("snapshot_id").alias("parent_id"), F.col("files").alias("earlier"))
+    earlier = F.when(F.col("parent_id").isNull(), F.array()).otherwise(F.col("earlier"))
+    return join_skewed(listed, parents, "parent_id").select(
+        *described,
+        F.array_size("files").alias("file_count"),
+        F.array_size(F.array_except("files", earlier)).alias("files_added"),
+        F.array_size(F.array_except(earlier, "files")).alias("files_removed"),
+    )
+
+
 def asset_history(spark: SparkSession, data: Source, *, branch: str = MAIN) -> DataFrame:
     """Turn a branch's edit log into the periods in which each state of an asset was valid."""
     inputs = open_tables(spark, data)
@@ -52,3 +67,8 @@ def assets_as_of(
 def snapshot_lineage(spark: SparkSession, data: Source) -> DataFrame:
     """Trace each snapshot to its oldest surviving ancestor, to show how far it can be rolled back."""
     return trace_roots(open_tables(spark, data)["table_snapshots"], "snapshot_id", "parent_id")
+
+
+def snapshot_changes(spark: SparkSession, data: Source) -> DataFrame:
+    """Count the files that each commit added and removed, to find the one to roll back and the costly rewrites."""
+    return compare_with_parents(open_tables(spark, data)["table_snapshots"])

@@ -7,28 +7,25 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.addresses import address
 from shelfmark.functions.annotations import SPLIT_NAMES, listed_split
 from shelfmark.operators.checks import highest_id, require_key
 from shelfmark.operators.collecting import group_collect_chunked
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.numbering import assign_dense_ids
 from shelfmark.plans.common import current_datasets, stored_copy
-from shelfmark.plans.importing.labels import QUARANTINED_LINES, annotations_from, link_lines, refused_lines
+from shelfmark.plans.importing.labels import annotations_from, link_lines, recording, unrecorded
 from shelfmark.plans.importing.uploads import DEFAULT_USER, INBOX, log_rows, new_assets
-from shelfmark.sources.catalogue import Catalogue, Change
+from shelfmark.session import all_at_once
+from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import Source, open_tables, small_table
-from shelfmark.sources.label_files import label_files, read_label_lines
+from shelfmark.sources.label_files import read_label_lines
 from shelfmark.sources.objects import objects_under
-from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATEGORIES, DATASET_INFO, IMPORT_USER, SPLITS, Table
+from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATEGORIES, DATASET_INFO, IMPORT_USER, SPLITS
 from shelfmark.sources.workspace import stage
 
 # A split with more members than this is declared in several rows.
 MEMBERS_PER_LIST = 100_000
 
-# The label files that an import has read, so that later ones don't quarantine their lines again.
-SEEN_LABEL_FILES = Table("seen_label_files", "file_path string, last_modified timestamp")
-
 _REPORT = """data_name string, dataset_id bigint, is_new boolean, assets_added bigint, annotations_added bigint,
     train_assets bigint, valid_assets bigint, test_assets bigint"""
 
@@ -42,18 +39,24 @@ def import_delivery(catalogue: Catalogue, objects: DataFrame, bucket: str, prefi
     if assets.isEmpty():
         return small_table(catalogue.spark, [], _REPORT)
     delivered = objects_under(objects, bucket, prefix)
-    datasets = _datasets_of(assets, catalogue.read(DATASET_INFO))
-    linked = link_lines(read_label_lines(delivered), assets, catalogue.read(CATEGORIES), require_label=False)
+    datasets, linked = all_at_once(
+        catalogue.spark,
+        lambda: _datasets_of(assets, catalogue.read(DATASET_INFO)),
+        lambda: link_lines(read_label_lines(delivered), assets, catalogue.read(CATEGORIES), require_label=False),
+    )
     annotations = annotations_from(linked)
-    require_key(annotations, "annotation_id")
-    members = _members(annotations, assets, datasets)
+    members, _ = all_at_once(
+        catalogue.spark,
+        lambda: _members(annotations, assets, datasets),
+        lambda: require_key(annotations, "annotation_id"),
+    )
     catalogue.commit(
         catalogue.appending(DATASET_INFO, _draft_rows(datasets, user)),
         catalogue.appending(ASSETS, assets),
         catalogue.appending(ANNOTATIONS, annotations),
         catalogue.appending(SPLITS, _split_lists(members)),
         catalogue.appending(IMPORT_USER, log_rows(assets, user)),
-        *_quarantining(catalogue, delivered, linked),
+        *recording(catalogue, unrecorded(catalogue, linked)),
     )
     per_dataset = members.groupBy("dataset_id").agg(
         F.sum("annotation_count").alias("annotations_added"),
@@ -83,7 +86,7 @@ def _datasets_of(assets: DataFrame, dataset_info: DataFrame) -> DataFrame:
     named = stage(join_lookup(sizes, current_datasets(dataset_info).select("data_name", "dataset_id"), "data_name"))
     flagged = named.select("data_name", "dataset_id", F.col("dataset_id").isNull().alias("is_new"), "assets_added")
     new = assign_dense_ids(flagged.where("is_new"), highest_id(dataset_info, "dataset_id"), "data_name", "dataset_id")
-    datasets = flagged.where("NOT is_new").unionByName(new)
+    datasets = stage(flagged.where("NOT is_new").unionByName(new))
     require_key(datasets, "dataset_id")
     return datasets
 
@@ -105,11 +108,3 @@ def _split_lists(members: DataFrame) -> DataFrame:
     listed = members.where(F.col("split_name").isNotNull()).withColumnRenamed("asset_id", "asset_ids")
     lists = group_collect_chunked(listed, ["dataset_id", "split_name"], "asset_ids", MEMBERS_PER_LIST, distinct=False)
     return SPLITS.complete(lists)
-
-
-def _quarantining(catalogue: Catalogue, delivered: DataFrame, linked: DataFrame) -> list[Change]:
-    unseen = label_files(delivered).select(address().alias("file_path"), "last_modified")
-    if catalogue.folders(SEEN_LABEL_FILES):
-        unseen = unseen.join(catalogue.read(SEEN_LABEL_FILES), unseen.columns, "left_anti")
-    refused = join_lookup(refused_lines(linked), unseen.select("file_path"), "file_path", "left_semi")
-    return [catalogue.appending(QUARANTINED_LINES, refused), catalogue.appending(SEEN_LABEL_FILES, unseen)]

@@ -14,14 +14,18 @@ from shelfmark.operators.checks import highest_id
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.numbering import assign_dense_ids
 from shelfmark.plans.common import stored_copy
-from shelfmark.sources.catalogue import Catalogue
+from shelfmark.session import all_at_once
+from shelfmark.sources.catalogue import Catalogue, Change
 from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.label_files import read_label_lines
 from shelfmark.sources.schemas import ANNOTATIONS, CATEGORIES, Table
 from shelfmark.sources.workspace import stage
 
 USABLE = "ok"
+
+# The lines that imports have refused, and those that they have turned into annotations.
 QUARANTINED_LINES = Table("quarantined_label_lines", "file_path string, line_no int, text string, status string")
+IMPORTED_LINES = Table("imported_label_lines", QUARANTINED_LINES.ddl)
 
 
 def category_by_name(categories: DataFrame) -> DataFrame:
@@ -70,8 +74,22 @@ def annotations_from(linked: DataFrame) -> DataFrame:
     return ANNOTATIONS.complete(boxes)
 
 
-def refused_lines(linked: DataFrame) -> DataFrame:
-    return QUARANTINED_LINES.complete(linked.where(F.col("status") != USABLE))
+def unrecorded(catalogue: Catalogue, linked: DataFrame) -> DataFrame:
+    """The lines that no earlier import has turned into an annotation, or refused for the same reason."""
+    line = ["file_path", "line_no", "text"]
+    for table, compared in ((IMPORTED_LINES, line), (QUARANTINED_LINES, [*line, "status"])):
+        if catalogue.folders(table):
+            linked = linked.join(catalogue.read(table), compared, "left_anti")
+    return linked
+
+
+def recording(catalogue: Catalogue, linked: DataFrame) -> list[Change]:
+    """Note the usable lines as imported, and quarantine the others with their text and status."""
+    is_usable = F.col("status") == USABLE
+    return [
+        catalogue.appending(IMPORTED_LINES, IMPORTED_LINES.complete(linked.where(is_usable))),
+        catalogue.appending(QUARANTINED_LINES, QUARANTINED_LINES.complete(linked.where(~is_usable))),
+    ]
 
 
 def import_categories(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
@@ -81,12 +99,16 @@ def import_categories(spark: SparkSession, data: Source, *, output: str | None =
 
 
 def import_annotations(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
-    """Append a box annotation for each usable label line, quarantine the others, and report on every line."""
+    """Append a box annotation for each usable label line, quarantine the others, and report on every line.
+
+    A later run on the same catalogue appends only the lines that are new, or whose file or label is known by then.
+    """
     inputs = open_tables(spark, data)
-    catalogue = stored_copy(spark, data, output, ANNOTATIONS)
-    linked = link_lines(read_label_lines(inputs["stored_objects"]), inputs["assets"], inputs["categories"])
-    catalogue.commit(
-        catalogue.appending(ANNOTATIONS, annotations_from(linked)),
-        catalogue.appending(QUARANTINED_LINES, refused_lines(linked)),
+    catalogue, linked = all_at_once(
+        spark,
+        lambda: stored_copy(spark, inputs, output, ANNOTATIONS),
+        lambda: link_lines(read_label_lines(inputs["stored_objects"]), inputs["assets"], inputs["categories"]),
     )
+    new_lines = unrecorded(catalogue, linked)
+    catalogue.commit(catalogue.appending(ANNOTATIONS, annotations_from(new_lines)), *recording(catalogue, new_lines))
     return linked.select("file_path", "line_no", "status", "asset_id", "category_id")

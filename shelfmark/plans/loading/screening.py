@@ -9,10 +9,11 @@ from shelfmark.functions.addresses import is_address
 from shelfmark.functions.annotations import ANNOTATION_TYPES, GEOMETRY_MEMBERS, is_unlabelled
 from shelfmark.functions.columns import any_of, first_that_applies
 from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.dedup import drop_copies
 from shelfmark.operators.vocabulary import flag_unknown, flag_unknown_elements
 from shelfmark.plans.common import open_catalogue
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, Table
 
 SOUND = "ok"
@@ -66,6 +67,13 @@ def screen_assets(assets: DataFrame, dataset_info: DataFrame, sensors: DataFrame
     return rows.select(*assets.columns, first_that_applies(rules, SOUND).alias("verdict"))
 
 
+def screen(table: Table, rows: DataFrame, references: Tables) -> DataFrame:
+    """Add `verdict` to assets or annotations, looking up what they refer to among the `references`."""
+    if table == ASSETS:
+        return screen_assets(rows, references["dataset_info"], references["sensors"])
+    return screen_annotations(rows, references["assets"], references["categories"])
+
+
 def load_screened(catalogue: Catalogue, table: Table, screened: DataFrame) -> None:
     """Append each key once, to the table or its quarantine. Keys that either already holds are skipped."""
     quarantine = quarantine_of(table)
@@ -73,7 +81,7 @@ def load_screened(catalogue: Catalogue, table: Table, screened: DataFrame) -> No
     loaded = verdicts(catalogue, table).select(table.key)
 
     def unseen(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows.dropDuplicates([table.key]), loaded, table.key, "left_anti")
+        return join_lookup(drop_copies(rows, table.key), loaded, table.key, "left_anti")
 
     is_sound = F.col("verdict") == SOUND
     catalogue.commit(
@@ -90,19 +98,17 @@ def verdicts(catalogue: Catalogue, table: Table) -> DataFrame:
 
 def load_annotations_checked(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Load raw annotations, quarantining those with a bad type, asset, label or geometry; report each verdict."""
-    inputs = open_tables(spark, data)
-    catalogue = open_catalogue(spark, output)
-    screened = screen_annotations(inputs["annotations"], inputs["assets"], inputs["categories"])
-    load_screened(catalogue, ANNOTATIONS, screened)
-    return verdicts(catalogue, ANNOTATIONS)
+    return _load_checked(open_catalogue(spark, output), ANNOTATIONS, open_tables(spark, data))
 
 
 def load_assets_checked(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Load raw assets, quarantining those with bad fields, addresses or references; report each verdict."""
-    inputs = open_tables(spark, data)
-    catalogue = open_catalogue(spark, output)
-    load_screened(catalogue, ASSETS, screen_assets(inputs["assets"], inputs["dataset_info"], inputs["sensors"]))
-    return verdicts(catalogue, ASSETS)
+    return _load_checked(open_catalogue(spark, output), ASSETS, open_tables(spark, data))
+
+
+def _load_checked(catalogue: Catalogue, table: Table, inputs: Tables) -> DataFrame:
+    load_screened(catalogue, table, screen(table, inputs[table.name], inputs))
+    return verdicts(catalogue, table)
 
 
 def _is_empty(name: str) -> Column:

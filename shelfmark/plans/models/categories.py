@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.annotations import box, box_has_area
 from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.skew import join_skewed
 from shelfmark.plans.common import asset_lookup
 from shelfmark.plans.models.scores import report_scores
 from shelfmark.sources.inputs import Source, Tables, open_tables
@@ -37,7 +38,7 @@ def box_examples(tables: Tables) -> DataFrame:
     The role is 'learn' or 'held_out' if its category exists and 'unlabelled' if it has none.
     """
     boxes = tables["annotations"].where((F.col("annotation_type") == "bbox2d") & box_has_area())
-    boxes = join_lookup(boxes, asset_lookup(tables["assets"], "data_name", "width", "height"), "asset_id", "inner")
+    boxes = join_skewed(boxes, asset_lookup(tables["assets"], "data_name", "width", "height"), "asset_id", "inner")
     known = tables["categories"].select("category_id", F.lit(True).alias("is_labelled"))
     boxes = join_lookup(boxes, known, "category_id")
     is_held_out = F.right("annotation_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
@@ -91,7 +92,8 @@ def suggest_missing_category(spark: SparkSession, data: Source, *, output: str |
     """Suggest a category for each box without one; held-out boxes show how well that beats the commonest one."""
     examples = stage(box_examples(open_tables(spark, data)))
     role = F.col("role")
-    suggested = suggest_categories(examples.where(role != "learn"), learn_categories(examples.where(role == "learn")))
+    model = learn_categories(examples.where(role == "learn"))
+    suggested = stage(suggest_categories(examples.where(role != "learn"), model).drop("data_name", *FEATURES))
     scores = suggested.where(role == "held_out").agg(
         F.count("*").alias("held_out_boxes"),
         F.avg(F.equal_null("suggested_category_id", "category_id").cast("int")).alias("accuracy"),

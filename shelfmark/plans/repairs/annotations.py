@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.annotations import box
 from shelfmark.functions.values import normal_form
-from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.dedup import drop_copies
 from shelfmark.operators.graphs import links_through
+from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.updating import update_from_lookup
 from shelfmark.operators.vocabulary import update_list_elements
 from shelfmark.plans.common import asset_lookup, stored_copy
@@ -22,16 +23,26 @@ from shelfmark.sources.workspace import stage
 _FRAME_SIDES = {"x": "width", "y": "height", "width": "width", "height": "height"}
 
 
-def merge_same_names(catalogue: Catalogue) -> None:
-    """Merge the categories whose names differ only in case or outer spaces into the oldest, labels included."""
+def relabel(annotations: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replace each category_id that `merged` holds by its `oldest`, as a single label and in lists."""
+    annotations = update_list_elements(annotations, "category_ids", merged, "category_id", "oldest")
+    on, assign = {"category_id": "category_id"}, {"category_id": "oldest"}
+    return update_from_lookup(annotations, merged, on, assign, check=False)
+
+
+def merge_same_names(catalogue: Catalogue) -> DataFrame:
+    """Merge the categories whose names differ only in case or outer spaces into the oldest, labels included.
+
+    Returns each merged category_id with the `oldest` that it went into.
+    """
     names = catalogue.read(CATEGORIES).withColumn("name", normal_form("name"))
     merged = stage(links_through(names, "category_id", "name").toDF("category_id", "oldest"))
-    on, assign = {"category_id": "category_id"}, {"category_id": "oldest"}
-    annotations = update_list_elements(catalogue.read(ANNOTATIONS), "category_ids", merged, "category_id", "oldest")
-    annotations = update_from_lookup(annotations, merged, on, assign, check=False)
-    catalogue.commit(
-        deleting(catalogue, CATEGORIES, merged.select("category_id")), catalogue.replacing(ANNOTATIONS, annotations)
-    )
+    if not merged.isEmpty():
+        catalogue.commit(
+            deleting(catalogue, CATEGORIES, merged.select("category_id")),
+            catalogue.replacing(ANNOTATIONS, relabel(catalogue.read(ANNOTATIONS), merged)),
+        )
+    return merged
 
 
 def with_pixel_boxes(annotations: DataFrame, assets: DataFrame) -> DataFrame:
@@ -41,7 +52,7 @@ def with_pixel_boxes(annotations: DataFrame, assets: DataFrame) -> DataFrame:
     in_pixels = F.col("geometry").withField("bbox2d", F.struct(*scaled, F.lit("pixel").alias("coord_sys")))
     is_relative = box("coord_sys").eqNullSafe("relative")
     converted = (
-        join_lookup(annotations.where(is_relative), frames, "asset_id")
+        join_skewed(annotations.where(is_relative), frames, "asset_id")
         .withColumn("geometry", F.when(F.col("width").isNotNull(), in_pixels).otherwise(F.col("geometry")))
         .drop("width", "height")
     )
@@ -51,15 +62,10 @@ def with_pixel_boxes(annotations: DataFrame, assets: DataFrame) -> DataFrame:
 def unify_categories(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Give each category name one id, the oldest, and return every annotation's labels as rewritten."""
     catalogue = stored_copy(spark, data, output, CATEGORIES, ANNOTATIONS)
-
-    def labels(name: str) -> DataFrame:
-        rows = catalogue.read(ANNOTATIONS).select("annotation_id", F.struct("category_id", "category_ids").alias(name))
-        return rows.dropDuplicates(["annotation_id"])
-
-    before = labels("before")
-    merge_same_names(catalogue)
-    both = labels("after").join(before, "annotation_id")
-    return both.selectExpr("annotation_id", "after.*", "after != before AS changed")
+    labels = ("category_id", "category_ids")
+    before = catalogue.read(ANNOTATIONS).select("annotation_id", *labels, F.struct(*labels).alias("old"))
+    after = relabel(before, merge_same_names(catalogue))
+    return after.select("annotation_id", *labels, (F.struct(*labels) != F.col("old")).alias("changed")).distinct()
 
 
 def boxes_to_pixels(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
@@ -70,7 +76,7 @@ def boxes_to_pixels(spark: SparkSession, data: Source, *, output: str | None = N
     catalogue.commit(catalogue.rewriting(ANNOTATIONS, relative, lambda rows: with_pixel_boxes(rows, assets)))
 
     stored = catalogue.read(ANNOTATIONS).where(F.col("geometry.bbox2d").isNotNull())
-    boxes = stored.select("annotation_id", "geometry.bbox2d.*").dropDuplicates(["annotation_id"])
+    boxes = drop_copies(stored.select("annotation_id", "geometry.bbox2d.*"), "annotation_id")
     were_relative = relative.select("annotation_id").distinct().withColumn("was_relative", F.lit(True))
     converted = F.col("was_relative").isNotNull() & F.col("coord_sys").eqNullSafe("pixel")
     return boxes.join(were_relative, "annotation_id", "left").withColumn("converted", converted).drop("was_relative")

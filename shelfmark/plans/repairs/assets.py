@@ -9,6 +9,7 @@ from shelfmark.functions.addresses import address, is_address, object_name_of
 from shelfmark.functions.columns import first_that_applies
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.numbering import assign_dense_ids
+from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.vocabulary import update_list_elements
 from shelfmark.plans.common import asset_lookup, file_lookup, stored_copy
 from shelfmark.plans.repairs.lookups import overwriting
@@ -26,14 +27,14 @@ def close_id_gaps(catalogue: Catalogue) -> DataFrame:
     assets = catalogue.read(ASSETS)
     new_ids = stage(assign_dense_ids(asset_lookup(assets), -1, "asset_id", "new_id", sample_from=assets))
 
-    def renumbered(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, new_ids, "asset_id").withColumn("asset_id", F.col("new_id")).drop("new_id")
+    def renumbered(joined: DataFrame) -> DataFrame:
+        return joined.withColumn("asset_id", F.col("new_id")).drop("new_id")
 
     splits = catalogue.read(SPLITS)
     splits = update_list_elements(splits, "asset_ids", new_ids, "asset_id", "new_id", keep_unmatched=False)
     catalogue.commit(
-        catalogue.replacing(ASSETS, renumbered(assets)),
-        catalogue.replacing(ANNOTATIONS, renumbered(catalogue.read(ANNOTATIONS))),
+        catalogue.replacing(ASSETS, renumbered(join_lookup(assets, new_ids, "asset_id"))),
+        catalogue.replacing(ANNOTATIONS, renumbered(join_skewed(catalogue.read(ANNOTATIONS), new_ids, "asset_id"))),
         catalogue.replacing(SPLITS, splits),
     )
     return new_ids

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.addresses import is_address
+from shelfmark.functions.columns import Names
 from shelfmark.operators import dedup
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.graphs import connected_components, links_through
 from shelfmark.operators.vocabulary import update_list_elements
-from shelfmark.plans.common import asset_lookup, file_lookup, open_catalogue, stored_copy
+from shelfmark.plans.common import asset_lookup, file_lookup, open_catalogue, stored_copy, tie_breakers
 from shelfmark.plans.repairs.lookups import deleting, overwriting
 from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue
@@ -64,9 +65,10 @@ def group_same_assets(assets: DataFrame, objects: DataFrame) -> DataFrame:
     return join_lookup(grouped, sizes, "group_id").fillna({"group_size": 1})
 
 
-def keep_one_per_key(spark: SparkSession, data: Source, *, key: str = "uri") -> DataFrame:
-    """Keep one whole asset for each value of a column: the one registered first."""
-    return dedup.keep_one_per_key(open_tables(spark, data)["assets"], key, ["asset_id"])
+def keep_one_per_key(spark: SparkSession, data: Source, *, table: str = "assets", key: Names = "uri") -> DataFrame:
+    """Keep one whole row for each value of a key, the one with the lowest id: by default, one asset per uri."""
+    rows = open_tables(spark, data)[table]
+    return dedup.keep_one_per_key(rows, key, tie_breakers(table, rows))
 
 
 def keep_one_per_shape(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:

@@ -11,11 +11,13 @@ from shelfmark.functions.annotations import annotated_split
 from shelfmark.operators import updating
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import linked_values
+from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.updating import ColumnPairs
 from shelfmark.plans.common import stored_copy
+from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue, Change
 from shelfmark.sources.inputs import Source, open_tables
-from shelfmark.sources.schemas import ANNOTATIONS, Table
+from shelfmark.sources.schemas import Table, declared_table
 from shelfmark.sources.workspace import stage
 
 
@@ -28,7 +30,7 @@ def overwriting(catalogue: Catalogue, table: Table, lookup: DataFrame, on: Colum
     """
     updating.require_unambiguous(catalogue.read(table), lookup, on)
     outdated = updating.outdated_rows(_per_partition(catalogue, table, *on, *assign), lookup, on, assign)
-    update = partial(updating.update_from_lookup, lookup=lookup, on=on, assign=assign, check=False)
+    update = partial(updating.update_from_lookup, lookup=lookup, on=on, assign=assign, check=False, skewed=True)
     return catalogue.rewriting(table, outdated, update)
 
 
@@ -37,7 +39,7 @@ def deleting(catalogue: Catalogue, table: Table, values: DataFrame) -> Change:
     if values.columns == [table.partition]:
         return catalogue.dropping(table, values.dropna())
     doomed = join_lookup(_per_partition(catalogue, table, *values.columns), values, values.columns, "left_semi")
-    return catalogue.rewriting(table, doomed, lambda rows: join_lookup(rows, values, values.columns, "left_anti"))
+    return catalogue.rewriting(table, doomed, lambda rows: join_skewed(rows, values, values.columns, "left_anti"))
 
 
 def declared_splits(splits: DataFrame) -> DataFrame:
@@ -48,15 +50,38 @@ def declared_splits(splits: DataFrame) -> DataFrame:
     return per_asset.where("lowest = highest").select("asset_id", "lowest.split_name")
 
 
-def update_from_lookup(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
-    """Set each stored annotation's split to the one declared for its asset, and return the rows as read back."""
-    catalogue = stored_copy(spark, data, output, ANNOTATIONS)
-    lookup = stage(declared_splits(open_tables(spark, data)["splits"]))
-    on, assign = {"asset_id": "asset_id"}, {"split_name": "split_name"}
-    catalogue.commit(overwriting(catalogue, ANNOTATIONS, lookup, on, assign))
-    return catalogue.read(ANNOTATIONS).select("annotation_id", "asset_id", "split_name")
+def update_from_lookup(
+    spark: SparkSession,
+    data: Source,
+    *,
+    table: str = "annotations",
+    key: str = "asset_id",
+    column: str = "split_name",
+    lookup: str | None = None,
+    lookup_key: str | None = None,
+    lookup_column: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Overwrite one column of a stored table from a lookup by key, and return the rows as read back.
+
+    `lookup` names an input table, whose columns are called like the table's unless `lookup_key` and
+    `lookup_column` say otherwise. By default, each annotation gets the split that is declared for its asset.
+    """
+    inputs, target = open_tables(spark, data), declared_table(table)
+    catalogue, values = all_at_once(
+        spark,
+        lambda: stored_copy(spark, inputs, output, target),
+        lambda: inputs[lookup] if lookup else stage(declared_splits(inputs["splits"])),
+    )
+    on, assign = {key: lookup_key or key}, {column: lookup_column or column}
+    catalogue.commit(overwriting(catalogue, target, values, on, assign))
+    return catalogue.read(target).select(_each_once(target.key, key, column))
 
 
 def _per_partition(catalogue: Catalogue, table: Table, *columns: str) -> DataFrame:
     """The distinct values of the columns in each partition: all it takes to find the partitions to rewrite."""
-    return catalogue.read(table).select(*filter(None, dict.fromkeys([table.partition, *columns]))).distinct()
+    return catalogue.read(table).select(_each_once(table.partition, *columns)).distinct()
+
+
+def _each_once(*names: str | None) -> list[str]:
+    return [name for name in dict.fromkeys(names) if name]

@@ -1,4 +1,4 @@
-"""Rebuilding the splits table from what the annotations say."""
+"""Cleaning the declared split lists, or rebuilding them from what the annotations say."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.annotations import listed_split
 from shelfmark.operators.collecting import group_collect_chunked, group_collect_ids
 from shelfmark.operators.combining import join_lookup
-from shelfmark.plans.common import asset_lookup, current_datasets, open_catalogue
+from shelfmark.operators.vocabulary import update_list_elements
+from shelfmark.plans.common import asset_lookup, current_datasets, open_catalogue, stored_copy
 from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.schemas import SPLITS
 from shelfmark.sources.workspace import stage
@@ -25,10 +26,25 @@ def split_members(tables: Tables) -> DataFrame:
     return placed.join(homes, "asset_id").select(*_SPLIT, F.col("asset_id").alias("asset_ids"))
 
 
+def cleaned_lists(splits: DataFrame, assets: DataFrame) -> DataFrame:
+    """The lists without null, repeated and unknown members, and with true counts. Empty and repeated lists go."""
+    existing = asset_lookup(assets)
+    known = update_list_elements(splits, "asset_ids", existing, "asset_id", "asset_id", keep_unmatched=False)
+    lists = known.select(*_SPLIT, F.array_distinct(F.array_compact("asset_ids")).alias("asset_ids")).distinct()
+    return lists.withColumn("count", F.size("asset_ids")).where(F.col("count") > 0)
+
+
+def clean_split_lists(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
+    """Take null, repeated and deleted members out of the stored split lists, correct their counts, and return them."""
+    catalogue = stored_copy(spark, data, output, SPLITS)
+    lists = cleaned_lists(catalogue.read(SPLITS), open_tables(spark, data)["assets"])
+    return _replace_splits(catalogue, lists)
+
+
 def rebuild_splits(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Replace the splits table by one member list per dataset and split, and return it as read back."""
     lists = group_collect_ids(split_members(open_tables(spark, data)), _SPLIT, "asset_ids")
-    return _replace_splits(spark, data, output, lists)
+    return _replace_splits(open_catalogue(spark, output), lists)
 
 
 def rebuild_splits_chunked(
@@ -37,10 +53,9 @@ def rebuild_splits_chunked(
     """Like rebuild_splits, but with as many bounded lists per split as it takes, so splits may be of any size."""
     members = stage(split_members(open_tables(spark, data)))
     lists = group_collect_chunked(members, _SPLIT, "asset_ids", members_per_list, distinct=False)
-    return _replace_splits(spark, data, output, lists.drop("chunk_no"))
+    return _replace_splits(open_catalogue(spark, output), lists.drop("chunk_no"))
 
 
-def _replace_splits(spark: SparkSession, data: Source, output: str | None, lists: DataFrame) -> DataFrame:
-    catalogue = open_catalogue(spark, output)
+def _replace_splits(catalogue: Catalogue, lists: DataFrame) -> DataFrame:
     catalogue.commit(catalogue.replacing(SPLITS, lists))
     return catalogue.read(SPLITS)

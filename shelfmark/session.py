@@ -21,6 +21,8 @@ def open_session(app_name: str = "shelfmark", settings: dict[str, str] | None =
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Keeps the true size of skewed blocks in very wide shuffles, so that adaptive execution can split them.
+        "spark.shuffle.accurateBlockSkewedFactor": "5",
         # Recording the Python call site of every column expression costs more than planning a small job.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

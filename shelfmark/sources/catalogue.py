@@ -26,7 +26,7 @@ from shelfmark.session import in_parallel
 from shelfmark.sources.inputs import small_table
 from shelfmark.sources.locations import Location, locate, unique_name
 from shelfmark.sources.manifests import latest_version, publish_manifest, read_manifest
-from shelfmark.sources.schemas import TABLES, Table
+from shelfmark.sources.schemas import Table, declared_table
 
 # Text that can't name a folder shares this partition, and is stored in a column of its own.
 _OTHER_PARTITION = "__OTHER__"
@@ -78,7 +78,7 @@ class Catalogue:
         return self._manifest["marks"].get(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(TABLES[name])
+        return self.read(declared_table(name))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now. Later commits don't change what the DataFrame returns."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from shelfmark.sources.schemas import TABLES
+from shelfmark.sources.schemas import TABLES, conform_if_declared
 
 
 class Tables(Protocol):
@@ -31,7 +31,7 @@ class InputFolder:
     """A folder that holds one `NAME.parquet` file or folder per table.
 
     Tables are read with their declared schema. With `check_schemas`, the schema of the files is looked up
-    first, and a table is refused unless that fits.
+    first, and a table is refused unless that fits. Tables that aren't declared come as they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike, check_schemas: bool = False):
@@ -41,8 +41,8 @@ class InputFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         path = f"{self._folder}/{name}.parquet"
-        if self._check_schemas:
-            return TABLES[name].conform(self._spark.read.parquet(path))
+        if self._check_schemas or name not in TABLES:
+            return conform_if_declared(name, self._spark.read.parquet(path))
         return self._spark.read.schema(TABLES[name].ddl).parquet(path)
 
 

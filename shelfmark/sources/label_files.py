@@ -9,6 +9,8 @@ from shelfmark.functions.addresses import address, parent_folder
 from shelfmark.functions.annotations import BOX_NUMBERS
 from shelfmark.sources.objects import contents
 
+LINES_PER_BLOCK = 10_000
+
 _TEXT_FIELDS = ("file", "split", "label")
 _WELL_FORMED = r"\A[^,]*,[^,]*,[^,]*(?:,-?[0-9]+(?:\.[0-9]+)?){4}\z"
 
@@ -24,20 +26,16 @@ def read_label_lines(objects: DataFrame) -> DataFrame:
     unless it is, `uri` (the address of the labelled file, which is named relative to the label file's folder),
     split, label, x, y, width and height. Bytes that aren't UTF-8 become U+FFFD.
     """
-    files = contents(label_files(objects)).select(
-        address().alias("file_path"),
-        parent_folder(address()).alias("folder"),
-        F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n").alias("lines"),
-    )
     lines = (
-        files.select("file_path", "folder", F.posexplode("lines").alias("line_index", "text"))
+        _blocks_of_lines(contents(label_files(objects)))
+        .select("file_path", "folder", "block", F.posexplode("lines").alias("line_index", "text"))
         .where(F.col("text") != "")
         .withColumn("fields", F.when(F.col("text").rlike(_WELL_FORMED), F.split("text", ",")))
     )
     field = {name: F.get("fields", place) for place, name in enumerate((*_TEXT_FIELDS, *BOX_NUMBERS))}
     return lines.select(
         "file_path",
-        (F.col("line_index") + 1).alias("line_no"),
+        (F.col("block") * LINES_PER_BLOCK + F.col("line_index") + 1).alias("line_no"),
         "text",
         F.col("fields").isNotNull().alias("is_well_formed"),
         F.concat("folder", field["file"]).alias("uri"),
@@ -45,3 +43,16 @@ def read_label_lines(objects: DataFrame) -> DataFrame:
         field["label"].alias("label"),
         *(field[name].cast("double").alias(name) for name in BOX_NUMBERS),
     )
+
+
+def _blocks_of_lines(files: DataFrame) -> DataFrame:
+    """Each file's lines in numbered blocks, spread over the tasks so that none has to parse a huge file alone."""
+    split = files.select(
+        address().alias("file_path"),
+        parent_folder(address()).alias("folder"),
+        F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n").alias("all_lines"),
+    )
+    starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("all_lines", start, LINES_PER_BLOCK))
+    numbered = split.select("file_path", "folder", F.posexplode(blocks).alias("block", "lines"))
+    return numbered.repartition("file_path", "block")

@@ -10,7 +10,7 @@ from shelfmark.errors import MissingTable
 from shelfmark.functions.columns import quoted
 from shelfmark.session import in_parallel
 from shelfmark.sources.inputs import small_table
-from shelfmark.sources.schemas import TABLES, Table
+from shelfmark.sources.schemas import Table, conform_if_declared
 
 
 class Namespace:
@@ -27,7 +27,7 @@ class Namespace:
     def __getitem__(self, name: str) -> DataFrame:
         if not self._spark.catalog.tableExists(self._identifier(name)):
             raise MissingTable(f"there is no table {self._identifier(name)}")
-        return TABLES[name].conform(self._spark.table(self._identifier(name)))
+        return conform_if_declared(name, self._spark.table(self._identifier(name)))
 
     def create(self, contents: Mapping[Table, DataFrame | None], table_format: str = "parquet") -> Namespace:
         """Create and load, with their partitions, those of the tables that are absent; None makes an empty one."""

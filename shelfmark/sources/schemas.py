@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.errors import SchemaMismatch
+from shelfmark.errors import MissingTable, SchemaMismatch
 
 # Types that hold every value of the types before them.
 _WIDENINGS = (
@@ -163,3 +163,14 @@ BRANCH_EDITS = Table(
 )
 
 TABLES = {table.name: table for table in (*CATALOGUE_TABLES, STORED_OBJECTS, TABLE_SNAPSHOTS, BRANCH_EDITS)}
+
+
+def declared_table(name: str) -> Table:
+    if name not in TABLES:
+        raise MissingTable(f"{name} is none of the tables {', '.join(TABLES)}")
+    return TABLES[name]
+
+
+def conform_if_declared(name: str, rows: DataFrame) -> DataFrame:
+    """A declared table's rows in its own types; any other table, such as a lookup, as it is."""
+    return TABLES[name].conform(rows) if name in TABLES else rows

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.annotations import is_unlabelled
 from shelfmark.operators.combining import join_lookup, union_all
+from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.vocabulary import flag_unknown
 from shelfmark.plans.common import asset_lookup, open_catalogue
 from shelfmark.plans.loading.screening import quarantine_of
@@ -96,7 +97,7 @@ def stream_load_annotations(spark: SparkSession, data: Source, *, deliveries: in
         loaded.read(table).select("annotation_id", F.lit(destination).alias("destination"), "asset_id")
         for destination, table in (("table", ANNOTATIONS), ("quarantine", QUARANTINE))
     )
-    return join_lookup(written, asset_lookup(inputs["assets"], "data_name"), "asset_id")
+    return join_skewed(written, asset_lookup(inputs["assets"], "data_name"), "asset_id")
 
 
 def stream_split_counts(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:

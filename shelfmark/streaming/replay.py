@@ -28,9 +28,9 @@ def replay(rows: DataFrame, follow: Follower, catalogue: Catalogue, deliveries:
     folder = scratch_folder(spark, "replay")
     waiting, landing = folder / "waiting", (folder / "landing").make_folder()
     rows.withColumn("delivery", F.floor(F.rand(0) * deliveries)).write.partitionBy("delivery").parquet(waiting.url)
-    stream = spark.readStream.schema(rows.schema).parquet(landing.url)
+    stream = spark.readStream.schema(rows.schema).parquet(landing.url, recursiveFileLookup=True)
     for number in range(deliveries):
         delivery = waiting / f"delivery={number}"
-        for name in delivery.data_files():
-            (delivery / name).move_to(landing / f"{number}-{name}")
+        if delivery.exists():
+            delivery.move_to(landing / str(number))
         follow(stream, catalogue).awaitTermination()

@@ -7,7 +7,7 @@ import json
 import math
 import re
 import zipfile
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import unquote
@@ -16,13 +16,13 @@ import pytest
 
 from shelfmark import jobs
 from shelfmark.errors import IncompleteExport
-from shelfmark.plans.exporting.selections import EXPORTED_TABLES, export_annotations, restore
+from shelfmark.plans.exporting.selections import EXPORTED_TABLES, restore
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import InputFolder
 from shelfmark.sources.schemas import TABLES
 from tests.awkward import write_tables
-from tests.support import bag, input_rows, narrowed, records, stored_files
+from tests.support import bag, final_plan, input_rows, narrowed, records, stored_files
 
 
 def related(data: str, is_selected) -> dict[str, list[dict]]:
@@ -98,7 +98,7 @@ def test_a_selection_of_ids_replaces_an_earlier_export(spark, frame, awkward, ou
     jobs.export_selection(spark, awkward, output=output)
     ids = [row["annotation_id"] for row in input_rows(awkward, "annotations")[:9]]
     selection = frame("annotation_id string", *[(one,) for one in [*ids, ids[0], None, "unknown"]])
-    export_annotations(InputFolder(spark, awkward), selection, output)
+    jobs.export_selection(spark, awkward, annotation_ids=selection, output=output)
     written = {folder.name: texts(json_lines(folder)) for folder in edition(spark, output).iterdir()}
     assert written == expected_texts(related(awkward, lambda row: row["annotation_id"] in ids))
 
@@ -152,8 +152,9 @@ def test_exported_changes_are_those_reported(spark, awkward, output):
 
 
 class TestRestore:
-    def test_every_value_comes_back(self, spark, awkward, output):
-        jobs.restore_export(spark, awkward, output=output)
+    def test_every_value_comes_back_from_the_files_alone(self, spark, awkward, output):
+        jobs.export_selection(spark, awkward, output=f"{output}/export")
+        jobs.restore_export(spark, {}, export=f"{output}/export", output=f"{output}/catalogue")
         catalogue = Catalogue(spark, f"{output}/catalogue")
         restored = {table.name: records(catalogue.read(table)) for table in EXPORTED_TABLES}
         assert expected_texts(restored) == expected_texts(related(awkward, has_type("bbox2d")))
@@ -226,6 +227,20 @@ def test_files_are_exported_under_their_original_names(spark, data, output):
         assert texts(json_lines(edition(spark, output) / name)) == expected
 
 
+def test_a_table_of_ids_selects_the_files_and_the_archives_may_go_elsewhere(spark, frame, awkward, tmp_path, output):
+    ids = [row["annotation_id"] for row in input_rows(awkward, "annotations")[:20]]
+    tables = ChainMap({"picked": frame("annotation_id string", *zip(ids))}, InputFolder(spark, awkward))
+    report = jobs.export_with_files(spark, tables, annotation_ids="picked", output=output, archives=f"{tmp_path}/zips")
+    assets = related(awkward, lambda row: row["annotation_id"] in ids)["assets"]
+    names = dict(report.select("asset_id", "entry_name").collect())
+    assert names.keys() == {row["asset_id"] for row in assets}
+    assert {name for _, name in unzipped(tmp_path / "zips")} == set(names.values()) - {None}
+
+
+def test_the_entries_read_back_are_never_broadcast(spark, awkward):
+    assert "Broadcast" not in final_plan(jobs.bundle_assets(spark, awkward))
+
+
 def test_a_second_run_of_the_mask_bundle_touches_no_archive(spark, awkward, output):
     def times() -> dict[str, int]:
         return {path.name: path.stat().st_mtime_ns for path in (Path(output) / "archives").iterdir()}

@@ -8,14 +8,15 @@ from collections import defaultdict
 import pytest
 
 from shelfmark import jobs
+from shelfmark.plans import report_sql
 from shelfmark.plans.importing.labels import QUARANTINED_LINES
 from shelfmark.plans.importing.uploads import register_uploads
 from shelfmark.plans.loading.screening import quarantine_of
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import InputFolder
-from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATEGORIES, DATASET_INFO, IMPORT_USER, SPLITS
+from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATEGORIES, DATASET_INFO, IMPORT_USER, SPLITS, TABLES
 from tests.awkward import write_tables
-from tests.support import bag, input_rows, records
+from tests.support import bag, input_rows, records, run_sql, table_rows
 
 
 def continues(ids, earlier_ids) -> bool:
@@ -36,6 +37,53 @@ def test_every_row_is_loaded_or_quarantined_once_and_unchanged(spark, awkward, o
     assert len(set(verdicts.values())) == 7
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward"], indirect=True)
+def test_a_retry_ends_where_loading_repaired_rows_would(spark, tmp_path, data, output):
+    report = jobs.retry_quarantined(spark, data, output=output)
+    catalogue = Catalogue(spark, output)
+    names = {row["asset_id"]: row["data_name"] for row in records(run_sql(report_sql(jobs.fix_dataset_names), data))}
+    raw = {name: input_rows(data, name) for name in TABLES}
+    repaired = raw | {"assets": [row | {"data_name": names[row["asset_id"]]} for row in raw["assets"]]}
+
+    def load(job, table, tables: dict) -> dict:
+        """The verdicts by key; only the sound rows stay in `tables`."""
+        verdicts = dict(bag(run_sql(report_sql(job), write_tables(tmp_path, tables))).keys())
+        tables[table.name] = [row for row in tables[table.name] if verdicts[row[table.key]] == "ok"]
+        return verdicts
+
+    expected = []
+    for job, table in ((jobs.load_assets_checked, ASSETS), (jobs.load_annotations_checked, ANNOTATIONS)):
+        old, new = load(job, table, raw), load(job, table, repaired)
+        expected += [(table.name, str(key), old[key], new[key]) for key in old if old[key] != "ok"]
+        assert bag(catalogue.read(table)) == bag(list(bag(repaired[table.name])))
+        refused = [(key, verdict) for key, verdict in new.items() if verdict != "ok"]
+        assert bag(catalogue.read(quarantine_of(table)).select(table.key, "verdict")) == bag(refused)
+    assert bag(report) == bag(expected)
+
+
+def test_rows_leave_the_quarantine_once_their_dataset_is_listed_unless_their_id_is_taken(spark, tmp_path, output):
+    cloud = {"data_name": "Roads ", "filename": "a", "uri": "s3a://b/a", "source_type": "point_cloud", "point_count": 1}
+    tables = {
+        "assets": [cloud | {"asset_id": number} for number in (1, 2)],
+        "annotations": [{"annotation_id": "a", "asset_id": 1, "annotation_type": "multi_label", "category_id": 5}],
+        "categories": [{"category_id": 5}],
+    }
+    assert jobs.retry_quarantined(spark, write_tables(tmp_path, tables), output=output).count() == 3
+    catalogue = Catalogue(spark, output)
+    catalogue.commit(
+        catalogue.appending(DATASET_INFO, table_rows(spark, DATASET_INFO, [{"dataset_id": 0, "data_name": "roads"}])),
+        catalogue.appending(ASSETS, table_rows(spark, ASSETS, [{"asset_id": 2, "data_name": "newer"}])),
+    )
+    assert bag(jobs.retry_quarantined(spark, tmp_path, output=output)) == bag(
+        [
+            ("assets", "1", "unknown_dataset", "ok"),
+            ("assets", "2", "unknown_dataset", "id_taken"),
+            ("annotations", "a", "unknown_asset", "ok"),
+        ]
+    )
+    assert bag(catalogue.latest().read(ASSETS).select("asset_id", "data_name")) == bag([(1, "roads"), (2, "newer")])
+
+
 @pytest.mark.parametrize(("job", "table"), [(jobs.import_assets, ASSETS), (jobs.import_categories, CATEGORIES)])
 def test_new_rows_continue_the_ids_and_are_appended_only_once(spark, awkward, output, job, table):
     before = input_rows(awkward, table.name)
@@ -64,6 +112,12 @@ def test_usable_lines_become_pixel_boxes_and_the_others_are_kept_aside(spark, tm
     refused = [(3, "a.jpg,val,boat,1,2,3,4", "unknown_label"), (4, "cut,off", "malformed")]
     assert bag(catalogue.read(QUARANTINED_LINES).drop("file_path")) == bag(refused)
 
+    tables["categories"].append({"category_id": 6, "name": "boat"})
+    jobs.import_annotations(spark, write_tables(tmp_path, tables), output=output)
+    later = catalogue.latest()
+    assert bag(later.added_since(catalogue.version, ANNOTATIONS).select("category_id")) == bag([(6,)])
+    assert later.added_since(catalogue.version, QUARANTINED_LINES).isEmpty()
+
 
 def test_a_dataset_import_fills_all_its_tables_in_one_commit(spark, awkward, output):
     report = {row.data_name: row for row in jobs.import_dataset(spark, awkward, user="ada", output=output).collect()}
@@ -95,6 +149,18 @@ def test_a_dataset_import_fills_all_its_tables_in_one_commit(spark, awkward, out
     assert {row.status for row in added(QUARANTINED_LINES)} == {"malformed", "unknown_file"}
 
 
+def test_a_later_delivery_neither_repeats_nor_quarantines_earlier_lines(spark, tmp_path, output):
+    # This label file is made up; its second line names a file that arrives only later.
+    lines = b"a.jpg,train,car,1,2,3,4\nb.jpg,test,car,1,2,3,4"
+    objects = [{"bucket": "inbox", "object_name": "d/l.csv", "content": lines}]
+    for name in ("d/a.jpg", "d/b.jpg"):
+        objects.append({"bucket": "inbox", "object_name": name})
+        jobs.import_dataset(spark, write_tables(tmp_path, {"stored_objects": objects}), output=output)
+    catalogue = Catalogue(spark, output)
+    assert bag(catalogue.read(ANNOTATIONS).select("asset_id", "split_name")) == bag([(0, "train"), (1, "test")])
+    assert bag(catalogue.read(QUARANTINED_LINES).select("line_no", "status")) == bag([(2, "unknown_file")])
+
+
 def test_a_resumed_import_keeps_its_ids_and_is_logged_under_the_first_user(spark, awkward, output):
     inputs = InputFolder(spark, awkward)
     stopped = Catalogue(spark, output).create({ASSETS: None, IMPORT_USER: None})

@@ -7,12 +7,13 @@ from collections import defaultdict
 import pytest
 
 from shelfmark import jobs
+from shelfmark.errors import AmbiguousLookup
 from shelfmark.plans import report_sql
 from shelfmark.plans.repairs.duplicates import DISTINCT_ANNOTATIONS
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.exports import Export
-from shelfmark.sources.schemas import IMPORT_USER, TABLES
-from tests.support import bag, input_rows, narrowed, records, run_sql
+from shelfmark.sources.schemas import IMPORT_USER, LICENSES, TABLES
+from tests.support import bag, input_rows, narrowed, records, run_sql, table_rows
 
 
 def changed(rows: list[dict], column: str, change) -> list[dict]:
@@ -160,6 +161,17 @@ def test_stored_tables_after_one_run_and_after_two(spark, awkward, output, by_ha
         assert {name: bag(catalogue[name]) for name in catalogue.tables()} == after
 
 
+def test_any_stored_column_can_be_updated_from_any_table(spark, frame, output):
+    licenses = table_rows(spark, LICENSES, [{"license_id": 1, "name": "open"}, {"license_id": 2, "url": "kept"}])
+    moves = frame("title string, page string", ("open", "moved"), ("other", "unused"))
+    tables = {"licenses": licenses, "moves": moves, "twice": moves.union(moves)}
+    columns = {"table": "licenses", "key": "name", "column": "url", "lookup_key": "title", "lookup_column": "page"}
+    with pytest.raises(AmbiguousLookup):
+        jobs.update_from_lookup(spark, tables, lookup="twice", **columns, output=output)
+    updated = jobs.update_from_lookup(spark, tables, lookup="moves", **columns, output=output)
+    assert bag(updated) == bag([(1, "open", "moved"), (2, None, "kept")])
+
+
 def test_a_trimmed_log_has_nothing_more_to_expire(spark, awkward, output):
     jobs.expire_snapshots(spark, awkward, output=output)
     jobs.expire_row_versions(spark, awkward, output=output)

@@ -7,11 +7,11 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from shelfmark.errors import AmbiguousLookup
-from shelfmark.operators import vocabulary
+from shelfmark.operators import skew, vocabulary
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import Link, dangling_values, reference_closure, semi_extract, unreferenced_rows
 from shelfmark.operators.updating import outdated_rows, update_from_lookup
-from tests.support import bag, final_plan, largest_share, plan
+from tests.support import bag, final_plan, largest_share, plan, settings
 
 
 class TestLookupJoin:
@@ -30,6 +30,37 @@ class TestLookupJoin:
         assert largest_share(joined) < 0.1
 
 
+class TestSkewedJoin:
+    @pytest.fixture
+    def small_parts(self, monkeypatch):
+        """Makes a few dozen rows count as a hot key."""
+        monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        monkeypatch.setattr(skew, "MIN_ROWS_PER_PART", 2)
+
+    @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+    @pytest.mark.parametrize("lookup_type", ["int", "bigint"])
+    def test_salting_changes_no_row(self, frame, small_parts, how, lookup_type):
+        keys = [1] * 40 + [2] * 30 + [None] * 20 + [3, 4]
+        rows = frame("n int, k int, part string", *[(n // 2, key, "a") for n, key in enumerate(keys)], (0, 1, "b"))
+        offers = [(1, "a", "x"), (1, "a", "y"), (3, "a", None), (None, "a", "never"), (9, "a", "unused")]
+        lookup = frame(f"k {lookup_type}, part string, v string", *offers)
+        joined = skew.join_skewed(rows, lookup, ["k", "part"], how)
+        assert ("salt" in plan(joined)) == (lookup_type == "int")
+        assert bag(joined) == bag(rows.join(lookup, ["k", "part"], how).select(joined.columns))
+
+    @pytest.mark.parametrize("hot_key", [7, None])
+    def test_a_hot_key_is_spread_without_adaptive_execution(self, like_a_cluster, hot_key):
+        ids = like_a_cluster.range(0, 600_000, 1, 2)
+        rows = ids.withColumn("k", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
+        with settings(like_a_cluster, {"spark.sql.adaptive.enabled": "false"}):
+            assert largest_share(join_lookup(rows, ids.toDF("k"), "k")) > 0.33
+            assert largest_share(skew.join_skewed(rows, ids.toDF("k"), "k")) < 0.13
+
+    def test_joins_that_keep_the_lookup_are_refused(self, frame):
+        with pytest.raises(ValueError, match="repeated lookup rows"):
+            skew.join_skewed(frame("k int"), frame("k int"), "k", "full")
+
+
 class TestUpdate:
     ON, ASSIGN = {"k": "key"}, {"v": "value"}
 

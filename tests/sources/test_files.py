@@ -17,13 +17,13 @@ from shelfmark.errors import NoSharedFolder
 from shelfmark.plans import report_sql
 from shelfmark.plans.common import file_lookup
 from shelfmark.session import in_parallel
-from shelfmark.sources import objects
+from shelfmark.sources import label_files, objects
 from shelfmark.sources.archives import read_archives, write_archives
 from shelfmark.sources.label_files import read_label_lines
 from shelfmark.sources.locations import arrow_location, locate
 from shelfmark.sources.schemas import STORED_OBJECTS
 from shelfmark.sources.workspace import scratch_folder, shared_folder, short_lived_scratch, stage
-from tests.support import bag, differences, run_sql, settings, table_rows
+from tests.support import bag, differences, largest_share, run_sql, settings, table_rows
 
 FILES = {
     "top.jpg": b"top",
@@ -164,7 +164,9 @@ class TestArchives:
             assert "a/_hidden" in archive.namelist()
 
 
-def test_label_lines_are_numbered_and_checked(spark):
+@pytest.mark.parametrize("lines_per_block", [1, 2, 5, 10_000])
+def test_label_lines_are_numbered_and_checked(spark, monkeypatch, lines_per_block):
+    monkeypatch.setattr(label_files, "LINES_PER_BLOCK", lines_per_block)
     # This label file is made up, and corrupted on purpose.
     content = b"file,split,label,x,y,width,height\r\n\nb/a.jpg,,caf\xff,1,-2.5,007,4\r\na.jpg,val,car,1,2,3,1e3\na,b"
     files = [{"bucket": "inbox", "object_name": name, "content": content} for name in ("set/l.csv", "set/l.txt")]
@@ -172,3 +174,11 @@ def test_label_lines_are_numbered_and_checked(spark):
     assert dict(lines.select("line_no", "is_well_formed").collect()) == {1: False, 3: True, 4: False, 5: False}
     usable = lines.where("is_well_formed").select("uri", "split", "label", "x", "y", "width", "height")
     assert bag(usable) == bag([("s3a://inbox/set/b/a.jpg", "", "caf\ufffd", 1.0, -2.5, 7.0, 4.0)])
+
+
+def test_one_huge_label_file_is_parsed_by_many_tasks(like_a_cluster):
+    content = "".join(f"{number}.jpg,train,car,{number},2,3,4\n" for number in range(400_000)).encode()
+    file = {"bucket": "inbox", "object_name": "set/l.csv", "content": content}
+    lines = read_label_lines(table_rows(like_a_cluster, STORED_OBJECTS, [file]))
+    assert largest_share(lines.select("line_no")) < 0.25
+    assert lines.where("line_no = x + 1").count() == 400_000

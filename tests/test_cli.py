@@ -35,6 +35,23 @@ def test_options_reach_the_job_and_the_report_is_written(spark, sample, output):
     assert bag(spark.read.parquet(output)) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        ("has_duplicates --keys notes.topic notes.topic,n", [("notes", "topic", True), ("notes", "topic,n", False)]),
+        ("has_null --columns notes.topic notes.n", [("notes", "topic", True), ("notes", "n", False)]),
+        ("column_max --columns notes.n", [("notes", "n", 7, 8)]),
+        ("group_collect --table notes --group-by topic --column n", [("a", [2, 7], 2), (None, [2], 1)]),
+        ("keep_one_per_key --table notes --key topic", [("a", 2), (None, 2)]),
+        ("read_page --table notes --order-by n --page 2 --page-size 1", [(2, "a", 2)]),
+    ],
+)
+def test_the_general_jobs_take_any_table(spark, frame, tmp_path, output, command, expected):
+    frame("topic string, n int", ("a", 7), ("a", 2), (None, 2)).write.parquet(f"{tmp_path}/notes.parquet")
+    assert cli.main([*command.split(), "--from-folder", str(tmp_path), "--report", output]) == 0
+    assert bag(spark.read.parquet(output)) == bag(expected)
+
+
 def test_a_real_folder_tree_is_imported_and_then_read_from_the_catalogue(tmp_path, empty, output, capsys):
     delivery = tmp_path / "inbox" / "harbour"
     delivery.mkdir(parents=True)
