@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import jobs
@@ -20,6 +21,7 @@ from shelfmark.operators.combining import union_all
 from shelfmark.session import open_session
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import InputFolder, Tables
+from shelfmark.sources.locations import locate
 from shelfmark.sources.namespaces import Namespace
 from shelfmark.sources.objects import list_folder
 from shelfmark.sources.schemas import ANNOTATIONS, BRANCH_EDITS, STORED_OBJECTS
@@ -54,7 +56,9 @@ _READERS = {
     str | None: {},
     DataFrame | str | None: {"metavar": "TABLE"},
     Names: {"nargs": "+"},
+    bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     datetime: {"type": moment},
 }
@@ -75,8 +79,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = {name: getattr(arguments, name) for name in _options_of(arguments.function)}
     try:
         arguments.run(spark, arguments, options)
-    except (ShelfmarkError, ValueError) as error:
-        print(f"shelfmark: {error.args[0]}", file=sys.stderr)
+    except (ShelfmarkError, AnalysisException, ValueError) as error:
+        print("shelfmark:", str(error).partition("\n")[0], file=sys.stderr)
         return 1
     return 0
 
@@ -135,6 +139,8 @@ def _options_of(function: Callable) -> dict[str, tuple[dict[str, Any], Any]]:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace, options: dict[str, Any]) -> None:
+    if arguments.report and locate(spark, arguments.report).exists():
+        raise ValueError(f"--report must name a new folder, but {arguments.report} exists")
     report = arguments.function(spark, _open_inputs(spark, arguments), **options)
     if arguments.report:
         report.write.parquet(arguments.report)

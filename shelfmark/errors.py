@@ -20,6 +20,9 @@ class AmbiguousLookup(ShelfmarkError):
 class MissingTable(ShelfmarkError, KeyError):
     """A catalogue, a namespace or an export doesn't hold the table that was asked for."""
 
+    def __str__(self) -> str:
+        return self.args[0]
+
 
 class IncompleteExport(ShelfmarkError):
     """An export's files hold other numbers of records than its manifest says."""

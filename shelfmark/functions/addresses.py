@@ -57,12 +57,13 @@ def enclosing_folders(folder: Column | str) -> Column:
     return F.transform(F.sequence(F.lit(0), deepest), lambda depth: F.array_join(F.slice(parts, 1, depth), ""))
 
 
-def can_name_partition(text: Column) -> Column:
+def can_name_partition(text: Column, ascii_only: bool = False) -> Column:
     """Whether the text survives as the name of a partition folder; null for null.
 
     Spark reads empty text back as null, and names that start with two underscores are kept for markers.
     """
-    is_plain = ~text.startswith("__") & ~text.contains("\0") & F.is_valid_utf8(text)
+    is_encodable = text.rlike(r"\A\p{ASCII}*\z") if ascii_only else F.is_valid_utf8(text)
+    is_plain = ~text.startswith("__") & ~text.contains("\0") & is_encodable
     return is_plain & F.octet_length(text).between(1, _MAX_FOLDER_NAME_BYTES)
 
 

@@ -49,13 +49,16 @@ def open_catalogue(spark: SparkSession, output: str | None) -> Catalogue:
 
 def stored_copy(spark: SparkSession, data: Source, output: str | None, *tables: Table) -> Catalogue:
     """The catalogue at `output`, with those of the tables that it lacks loaded from the input."""
-    inputs = open_tables(spark, data)
-    return open_catalogue(spark, output).create({table: inputs[table.name] for table in tables})
+    inputs, catalogue = open_tables(spark, data), open_catalogue(spark, output)
+    return catalogue.create({table: inputs[table.name] for table in catalogue.lacking(tables)})
 
 
 def stored_base(spark: SparkSession, data: Source, output: str | None) -> Catalogue:
     """`stored_copy` of the assets that all branches start from, which hold each asset once."""
-    return open_catalogue(spark, output).create({ASSETS: drop_copies(open_tables(spark, data)["assets"], "asset_id")})
+    catalogue = open_catalogue(spark, output)
+    if catalogue.lacking([ASSETS]):
+        catalogue.create({ASSETS: drop_copies(open_tables(spark, data)["assets"], "asset_id")})
+    return catalogue
 
 
 def current_datasets(dataset_info: DataFrame) -> DataFrame:

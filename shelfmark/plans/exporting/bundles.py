@@ -25,6 +25,9 @@ from shelfmark.sources.workspace import output_folder, stage
 ARCHIVES = "archives"
 MAX_ARCHIVE_BYTES = 1024**3
 
+# Leaves room for an asset id within the 255 bytes that most file systems allow.
+_MAX_NAME_BYTES = 232
+
 
 def find_files(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the listing of the object that each row's `uri` names, and is_stored. The result is staged."""
@@ -120,8 +123,7 @@ def bundle_assets(
     inputs = open_tables(spark, data)
     objects = inputs["stored_objects"]
     files = find_files(asset_lookup(inputs["assets"], "data_name", "filename", "uri"), objects)
-    flat_name = F.regexp_replace(_wanted_name(), r"[/\\\p{Cntrl}]", "_")
-    entries = files.where("is_stored").withColumn("entry_name", F.concat_ws("_", "asset_id", flat_name))
+    entries = files.where("is_stored").withColumn("entry_name", F.concat_ws("_", "asset_id", _portable(_wanted_name())))
     plan = plan_archives(entries, "data_name", "asset_id", max_archive_bytes)
     export = Export.begin(spark, output_folder(spark, output, "bundle"))
     missing = files.where("NOT is_stored").select("asset_id", "uri")
@@ -167,6 +169,12 @@ def _wanted_name() -> Column:
     return F.concat(without_extension(original), extension("object_name"))
 
 
+def _portable(name: Column) -> Column:
+    """The name as one that any system can unpack: no folders or control characters, and not too long."""
+    flat = F.regexp_replace(name, r"[/\\\p{Cntrl}]", "_")
+    return F.when(F.octet_length(flat) > _MAX_NAME_BYTES, F.right(flat, F.lit(_MAX_NAME_BYTES // 4))).otherwise(flat)
+
+
 def _with_unique_names(files: DataFrame) -> DataFrame:
     """Add entry_name: wanted_name if no other asset wants it, else `_ID_` in front of it.
 

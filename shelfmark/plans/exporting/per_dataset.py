@@ -15,7 +15,7 @@ from shelfmark.operators.skew import join_skewed
 from shelfmark.plans.common import EXPORT_LINKS, asset_lookup, current_datasets, labelled
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import Source, Tables, open_tables
-from shelfmark.sources.locations import Location
+from shelfmark.sources.locations import Location, needs_ascii_names
 from shelfmark.sources.schemas import TABLES
 from shelfmark.sources.workspace import output_folder, stage
 
@@ -37,10 +37,10 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
         )
     )
     records = union_all(_records(name, rows, profiles) for name, rows in related.items())
-    dataset = F.col("dataset")
-    folder_name = F.when(can_name_partition(dataset), dataset).otherwise(F.sha2(dataset, 256))
-    records = records.withColumn("dataset", folder_name)
     export = Export.begin(records.sparkSession, folder)
+    dataset = F.col("dataset")
+    can_name_folder = can_name_partition(dataset, needs_ascii_names(export.spark, export.folder))
+    records = records.withColumn("dataset", F.when(can_name_folder, dataset).otherwise(F.sha2(dataset, 256)))
     records.hint("rebalance", "dataset", "table").write.partitionBy("dataset", "table").text(export.folder.url)
     export.publish()
     return profiles.select(

@@ -8,25 +8,45 @@ from pyspark.sql import functions as F
 from shelfmark.operators.combining import union_all
 from shelfmark.plans.common import labelled, open_catalogue
 from shelfmark.session import in_parallel
-from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.inputs import Source, Tables, open_tables
+from shelfmark.sources.namespaces import Namespace
 from shelfmark.sources.schemas import CATALOGUE_TABLES, Table
 
 
-def partition_sizes(catalogue: Catalogue, table: Table) -> DataFrame:
+def checked_inputs(spark: SparkSession, data: Source) -> dict[Table, DataFrame]:
+    """The rows for each of the nine tables. Raises SchemaMismatch if an input's columns or types don't fit."""
+    inputs = open_tables(spark, data, check_schemas=True)
+    conformed = in_parallel(spark, lambda table: table.conform(inputs[table.name]), CATALOGUE_TABLES)
+    return dict(zip(CATALOGUE_TABLES, conformed))
+
+
+def partition_sizes(stored: Tables, table: Table) -> DataFrame:
     """table_name, partition_value as text (null if null, empty or unpartitioned) and row_count."""
     value = F.col(table.partition) if table.partition else F.lit(None)
-    partitions = catalogue.read(table).groupBy(F.nullif(value.cast("string"), F.lit("")).alias("partition_value"))
+    partitions = stored[table.name].groupBy(F.nullif(value.cast("string"), F.lit("")).alias("partition_value"))
     return labelled(partitions.agg(F.count("*").alias("row_count")), table_name=table.name)
 
 
-def create_catalogue(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
+def create_catalogue(
+    spark: SparkSession,
+    data: Source,
+    *,
+    empty: bool = False,
+    namespace: str | None = None,
+    table_format: str = "parquet",
+    output: str | None = None,
+) -> DataFrame:
     """Create and load the nine catalogue tables, and count the rows stored in each partition.
 
-    An input whose columns or types don't fit is refused before anything is written. Tables that already exist
-    are left as they are.
+    An input that doesn't fit is refused before anything is written, and tables that already exist are left as
+    they are. With `empty`, no input is read. With `namespace`, the tables are created in that database of a
+    Spark catalog, in `table_format`, instead of at `output`.
     """
-    inputs = open_tables(spark, data, check_schemas=True)
-    contents = in_parallel(spark, lambda table: table.conform(inputs[table.name]), CATALOGUE_TABLES)
-    catalogue = open_catalogue(spark, output).create(dict(zip(CATALOGUE_TABLES, contents)))
-    return union_all(in_parallel(spark, lambda table: partition_sizes(catalogue, table), CATALOGUE_TABLES))
+    if namespace and output:
+        raise ValueError("the tables go either into a namespace or to an output folder, not both")
+    contents = dict.fromkeys(CATALOGUE_TABLES) if empty else checked_inputs(spark, data)
+    if namespace:
+        stored = Namespace(spark, namespace).create(contents, table_format)
+    else:
+        stored = open_catalogue(spark, output).create(contents)
+    return union_all(in_parallel(spark, lambda table: partition_sizes(stored, table), CATALOGUE_TABLES))

@@ -55,7 +55,7 @@ def retry_quarantined(spark: SparkSession, data: Source, *, output: str | None =
     catalogue = open_catalogue(spark, output)
     references = ChainMap(catalogue, inputs)
     for table in SCREENED_TABLES:
-        if quarantine_of(table).name not in catalogue.tables():
+        if catalogue.lacking([quarantine_of(table)]):
             load_screened(catalogue, table, screen(table, inputs[table.name], references))
     return union_all([release_sound_rows(catalogue, table, references) for table in SCREENED_TABLES])
 

@@ -77,11 +77,11 @@ def screen(table: Table, rows: DataFrame, references: Tables) -> DataFrame:
 def load_screened(catalogue: Catalogue, table: Table, screened: DataFrame) -> None:
     """Append each key once, to the table or its quarantine. Keys that either already holds are skipped."""
     quarantine = quarantine_of(table)
-    catalogue.create({table: None, quarantine: None})
-    loaded = verdicts(catalogue, table).select(table.key)
+    loaded = [catalogue.read(stored).select(table.key) for stored in (table, quarantine) if catalogue.folders(stored)]
 
     def unseen(rows: DataFrame) -> DataFrame:
-        return join_lookup(drop_copies(rows, table.key), loaded, table.key, "left_anti")
+        rows = drop_copies(rows, table.key)
+        return rows.join(union_all(loaded).distinct(), table.key, "left_anti") if loaded else rows
 
     is_sound = F.col("verdict") == SOUND
     catalogue.commit(

@@ -11,7 +11,7 @@ partitions it touches, and a job that dies halfway leaves the catalogue as it wa
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import groupby
 from urllib.parse import quote, unquote
 
@@ -24,9 +24,9 @@ from shelfmark.functions.addresses import NULL_PARTITION, can_name_partition
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.session import in_parallel
 from shelfmark.sources.inputs import small_table
-from shelfmark.sources.locations import Location, locate, unique_name
+from shelfmark.sources.locations import Location, locate, needs_ascii_names, unique_name
 from shelfmark.sources.manifests import latest_version, publish_manifest, read_manifest
-from shelfmark.sources.schemas import Table, declared_table
+from shelfmark.sources.schemas import Table
 
 # Text that can't name a folder shares this partition, and is stored in a column of its own.
 _OTHER_PARTITION = "__OTHER__"
@@ -67,6 +67,9 @@ class Catalogue:
     def tables(self) -> list[str]:
         return sorted(self._manifest["tables"])
 
+    def lacking(self, tables: Iterable[Table]) -> list[Table]:
+        return [table for table in tables if table.name not in self._manifest["tables"]]
+
     def branches(self) -> list[str]:
         return [unquote(name.removeprefix("name=")) for name in (self.location / "_branches").subfolders()]
 
@@ -78,12 +81,13 @@ class Catalogue:
         return self._manifest["marks"].get(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(declared_table(name))
+        """Any stored table by its name, quarantines and the results of streams included."""
+        self._require(name)
+        return self.read(Table(**self._manifest["declarations"][name]))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now. Later commits don't change what the DataFrame returns."""
-        if table.name not in self._manifest["tables"]:
-            raise MissingTable(f"the catalogue at {self.location.url} has no table {table.name}")
+        self._require(table.name)
         return self._scan(table, self.folders(table))
 
     def added_since(self, version: int, table: Table) -> DataFrame:
@@ -136,8 +140,7 @@ class Catalogue:
 
     def create(self, contents: Mapping[Table, DataFrame | None]) -> Catalogue:
         """Create and load those of the tables that are absent; None makes an empty table."""
-        absent = [Change(table, rows) for table, rows in contents.items() if table.name not in self.tables()]
-        self.commit(*absent)
+        self.commit(*(Change(table, contents[table]) for table in self.lacking(contents)))
         return self
 
     def commit(self, *changes: Change, marks: Mapping[str, int] | None = None) -> None:
@@ -155,8 +158,12 @@ class Catalogue:
         publish_manifest(log, version, self._write_all(changes, {}))
         return self.branch(branch)
 
+    def _require(self, name: str) -> None:
+        if name not in self._manifest["tables"]:
+            raise MissingTable(f"the catalogue at {self.location.url} has no table {name}")
+
     def _manifest_at(self, version: int) -> dict:
-        return read_manifest(self._log, version) if version else {"tables": {}, "marks": {}}
+        return read_manifest(self._log, version) if version else {"tables": {}, "declarations": {}, "marks": {}}
 
     def _log_of(self, branch: str | None) -> Location:
         if branch is None:
@@ -164,11 +171,12 @@ class Catalogue:
         return self.location / "_branches" / f"name={quote(branch, safe='')}"
 
     def _write_all(self, changes: Sequence[Change], marks: Mapping[str, int]) -> dict:
-        tables = dict(self._manifest["tables"])
+        tables, declarations = dict(self._manifest["tables"]), dict(self._manifest["declarations"])
         for change, written in zip(changes, in_parallel(self.spark, self._write, changes)):
             kept = set(tables.get(change.table.name, ())) - set(change.retired)
             tables[change.table.name] = sorted(kept.union(written))
-        return {"tables": tables, "marks": {**self._manifest["marks"], **marks}}
+            declarations[change.table.name] = asdict(change.table)
+        return {"tables": tables, "declarations": declarations, "marks": {**self._manifest["marks"], **marks}}
 
     def _write(self, change: Change) -> list[str]:
         if change.rows is None:
@@ -184,9 +192,9 @@ class Catalogue:
             rows.write.parquet(folder.url)
             return [write]
         if _is_partitioned_by_text(table):
-            value = F.col(table.partition)
-            other_value = F.when(~can_name_partition(value), value)
-            rows = rows.withColumns({table.partition: _folder_value(table), _OTHER_VALUE: other_value})
+            name = _folder_value(table, needs_ascii_names(self.spark, folder))
+            other_value = F.when(name == _OTHER_PARTITION, F.col(table.partition))
+            rows = rows.withColumns({table.partition: name, _OTHER_VALUE: other_value})
         table.laid_out(rows).write.partitionBy(table.partition).parquet(folder.url)
         return [f"{write}/{partition}" for partition in folder.subfolders()]
 
@@ -211,6 +219,8 @@ class Catalogue:
             return [] if rows.isEmpty() else self.folders(table)
         value = F.coalesce(_folder_value(table).cast("string"), F.lit(NULL_PARTITION))
         values = {row[0] for row in rows.select(value).distinct().collect()}
+        if not all(map(str.isascii, values)):
+            values.add(_OTHER_PARTITION)
         return [folder for folder in self.folders(table) if unquote(folder.rpartition("=")[2]) in values]
 
 
@@ -222,8 +232,8 @@ def _is_shared(folder: str) -> bool:
     return folder.endswith(f"={_OTHER_PARTITION}")
 
 
-def _folder_value(table: Table) -> Column:
+def _folder_value(table: Table, ascii_only: bool = False) -> Column:
     value = F.col(table.partition)
     if not _is_partitioned_by_text(table):
         return value
-    return F.when(~can_name_partition(value), _OTHER_PARTITION).otherwise(value)
+    return F.when(~can_name_partition(value, ascii_only), _OTHER_PARTITION).otherwise(value)

@@ -13,6 +13,7 @@ import uuid
 from abc import ABC, abstractmethod
 from contextlib import closing
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from typing import Any, Self
 
 import pyarrow as pa
@@ -217,11 +218,21 @@ def arrow_location(spark: SparkSession, url: str) -> ArrowLocation:
     return ArrowLocation(url, {option: value for option, value in settings.items() if value})
 
 
+def needs_ascii_names(spark: SparkSession, folder: Location) -> bool:
+    """Whether Spark can't write other names there. That is so on a mounted folder without a UTF-8 locale."""
+    return folder.url.startswith("file:") and _file_name_encoding(spark) != "UTF-8"
+
+
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other run uses."""
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+@lru_cache(maxsize=8)
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark.sql("SELECT java_method('java.lang.System', 'getProperty', 'sun.jnu.encoding')").first()[0]
+
+
 def _with_scheme(spark: SparkSession, url: str) -> str:
     if _URL.fullmatch(url):
         return url

@@ -45,7 +45,13 @@ class Table:
         problems = _misfits(rows.schema, self.schema, self.name)
         if problems:
             raise SchemaMismatch("; ".join(problems))
-        return rows.to(self.schema)
+        given = dict(rows.dtypes)
+        differing = [field for field in self.schema if given[field.name] != field.dataType.simpleString()]
+        if any(isinstance(field.dataType, T.StructType) for field in differing):
+            # This matches nested fields by name, but rebuilds every struct, so that none can be read in part.
+            return rows.to(self.schema)
+        widened = {field.name: F.col(field.name).cast(field.dataType) for field in differing}
+        return rows.select(*self.columns).withColumns(widened)
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """Make rows of this table from some of its columns: the rest are null, foreign ones are dropped."""

@@ -2,11 +2,13 @@
 
 A copy may come any time after the original, so these jobs remember every annotation_id in Spark's state store
 instead of reading the stored annotations again for each batch. Unless they are given `assets`, each batch sees
-those that the catalogue holds by then.
+those that the catalogue holds by then. The number of `state_partitions`, by default that of the session's
+shuffles, is fixed when a stream first starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, Table
 from shelfmark.sources.workspace import stage
 from shelfmark.streaming.replay import DELIVERIES, replay
 from shelfmark.streaming.sink import into_catalogue
-from shelfmark.streaming.state import first_deliveries, state_on_disk
+from shelfmark.streaming.state import first_deliveries, partitions_for, state_on_disk
 
 QUARANTINE = quarantine_of(ANNOTATIONS)
 SPLIT_COUNTS = Table(
@@ -37,7 +39,12 @@ _COUNTS = ("annotation_count", "asset_count", "unlabelled_count")
 
 
 def follow_annotations(
-    annotations: DataFrame, catalogue: Catalogue, *, assets: DataFrame | None = None, every: str | None = None
+    annotations: DataFrame,
+    catalogue: Catalogue,
+    *,
+    assets: DataFrame | None = None,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each annotation_id once: to annotations if its asset is known, else to the quarantine."""
 
@@ -53,12 +60,17 @@ def follow_annotations(
 
     catalogue.latest().create({ANNOTATIONS: None, QUARANTINE: None})
     unseen = first_deliveries(annotations, "annotation_id")
-    with state_on_disk(annotations.sparkSession):
-        return into_catalogue(unseen, catalogue, ANNOTATIONS.name, changes_for, every)
+    settings = state_on_disk(annotations.sparkSession, state_partitions)
+    return into_catalogue(unseen, catalogue, ANNOTATIONS.name, changes_for, every, settings=settings)
 
 
 def follow_split_counts(
-    annotations: DataFrame, catalogue: Catalogue, *, assets: DataFrame | None = None, every: str | None = None
+    annotations: DataFrame,
+    catalogue: Catalogue,
+    *,
+    assets: DataFrame | None = None,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the table split_counts current: annotations, assets and unlabelled annotations per dataset and split.
 
@@ -83,16 +95,14 @@ def follow_split_counts(
 
     catalogue.latest().create({SPLIT_COUNTS: None})
     unseen = first_deliveries(sightings, ["annotation_id", "asset_id", "split_name"])
-    with state_on_disk(annotations.sparkSession):
-        return into_catalogue(unseen, catalogue, SPLIT_COUNTS.name, changes_for, every)
+    settings = state_on_disk(annotations.sparkSession, state_partitions)
+    return into_catalogue(unseen, catalogue, SPLIT_COUNTS.name, changes_for, every, settings=settings)
 
 
 def stream_load_annotations(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Load arriving annotations exactly once, quarantining those without a known asset; list where each went."""
     inputs = open_tables(spark, data)
-    catalogue = open_catalogue(spark, None)
-    replay(inputs["annotations"], partial(follow_annotations, assets=inputs["assets"]), catalogue, deliveries)
-    loaded = catalogue.latest()
+    loaded = _replayed(follow_annotations, inputs["annotations"], inputs["assets"], deliveries)
     written = union_all(
         loaded.read(table).select("annotation_id", F.lit(destination).alias("destination"), "asset_id")
         for destination, table in (("table", ANNOTATIONS), ("quarantine", QUARANTINE))
@@ -103,10 +113,16 @@ def stream_load_annotations(spark: SparkSession, data: Source, *, deliveries: in
 def stream_split_counts(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:
     """Keep each dataset's split sizes current while annotations arrive, and return the final counts."""
     inputs = open_tables(spark, data)
-    catalogue = open_catalogue(spark, None)
     labels = inputs["annotations"].drop("geometry")
-    replay(labels, partial(follow_split_counts, assets=inputs["assets"]), catalogue, deliveries)
-    return catalogue.latest().read(SPLIT_COUNTS)
+    return _replayed(follow_split_counts, labels, inputs["assets"], deliveries).read(SPLIT_COUNTS)
+
+
+def _replayed(follow: Callable, annotations: DataFrame, assets: DataFrame, deliveries: int) -> Catalogue:
+    """A new catalogue in scratch space, after `follow` has been fed all the annotations."""
+    catalogue = open_catalogue(annotations.sparkSession, None)
+    follower = partial(follow, assets=assets, state_partitions=partitions_for(annotations))
+    replay(annotations, follower, catalogue, deliveries)
+    return catalogue.latest()
 
 
 def _known(assets: DataFrame | None, current: Catalogue) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.session import changed_settings
 from shelfmark.sources.catalogue import Catalogue, Change
 from shelfmark.sources.workspace import short_lived_scratch
 
 BatchChanges = Callable[[Catalogue, DataFrame], Iterable[Change]]
 
+_starting = threading.Lock()
+
 
 def into_catalogue(
     stream: DataFrame,
@@ -20,11 +24,12 @@ def into_catalogue(
     changes_for: BatchChanges,
     every: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that commits each batch's changes together with the batch's number.
 
     After a stop, Spark may offer the last batch again; its number shows whether it is already in. The stream's
-    checkpoint lies inside the catalogue, so the two can't drift apart.
+    checkpoint lies inside the catalogue, so the two can't drift apart. `settings` apply to this query alone.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -39,4 +44,6 @@ def into_catalogue(
 
     writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=(catalogue.location / "_streams" / name).url)
+    # A query copies its session's settings when it starts.
+    with _starting, changed_settings(stream.sparkSession, settings or {}):
+        return writer.start(checkpointLocation=(catalogue.location / "_streams" / name).url)

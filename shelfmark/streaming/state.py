@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.columns import Names, as_list, helper
+from shelfmark.session import parallelism
 
+FEW_PARTITIONS = 8
+
+_MIN_KEYS_PER_PARTITION = 100_000
 _PLACE = helper("place")
 
 _STATE_ON_DISK = {
@@ -43,14 +46,17 @@ def thin_out(rows: DataFrame, keys: Names) -> DataFrame:
     return rows.mapInArrow(first_per_key, rows.schema)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, off the heap, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """Settings that keep a query's state in RocksDB, off the heap, unless the session says otherwise."""
+    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    return unset | state_in(partitions or parallelism(spark))
+
+
+def state_in(partitions: int) -> dict[str, str]:
+    """The setting that divides a query's state. Each partition writes files in every batch, even if it is empty."""
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions it takes to remember a key for each of these rows."""
+    return max(FEW_PARTITIONS, min(rows.count() // _MIN_KEYS_PER_PARTITION, parallelism(rows.sparkSession)))

@@ -16,6 +16,7 @@ from shelfmark.sources.objects import objects_under
 from shelfmark.sources.schemas import ASSETS, Table
 from shelfmark.streaming.replay import DELIVERIES, replay
 from shelfmark.streaming.sink import into_catalogue
+from shelfmark.streaming.state import FEW_PARTITIONS, state_in
 
 UPLOAD_VOLUME = Table(
     "upload_volume",
@@ -54,7 +55,8 @@ def follow_upload_volume(objects: DataFrame, catalogue: Catalogue, *, every: str
         return [current.replacing(UPLOAD_VOLUME, all_totals)]
 
     catalogue.latest().create({UPLOAD_VOLUME: None})
-    return into_catalogue(totals, catalogue, UPLOAD_VOLUME.name, changes_for, every, "complete")
+    settings = state_in(FEW_PARTITIONS)
+    return into_catalogue(totals, catalogue, UPLOAD_VOLUME.name, changes_for, every, "complete", settings)
 
 
 def stream_register_assets(spark: SparkSession, data: Source, *, deliveries: int = DELIVERIES) -> DataFrame:

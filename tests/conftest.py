@@ -11,7 +11,6 @@ from shelfmark.operators import ranges
 from shelfmark.session import open_session
 from shelfmark.sources.inputs import small_table
 from tests.awkward import AwkwardCatalogue, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

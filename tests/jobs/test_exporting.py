@@ -237,6 +237,16 @@ def test_a_table_of_ids_selects_the_files_and_the_archives_may_go_elsewhere(spar
     assert {name for _, name in unzipped(tmp_path / "zips")} == set(names.values()) - {None}
 
 
+def test_bundled_entries_can_be_unpacked_whatever_their_filename(spark, tmp_path, output):
+    names = ["../up.jpg", "航" * 200 + ".png", "tab\t.jpg"]
+    file = {"bucket": "b", "object_name": "a.jpg", "size_bytes": 1, "content": b"x"}
+    assets = [{"asset_id": 2**62 + n, "filename": name, "uri": "s3a://b/a.jpg"} for n, name in enumerate(names)]
+    jobs.bundle_assets(spark, write_tables(tmp_path, {"assets": assets, "stored_objects": [file]}), output=output)
+    with zipfile.ZipFile(next((Path(output) / "archives").iterdir())) as archive:
+        archive.extractall(tmp_path / "unpacked")
+    assert [path.suffix for path in (tmp_path / "unpacked").iterdir()] == [".jpg"] * 3
+
+
 def test_the_entries_read_back_are_never_broadcast(spark, awkward):
     assert "Broadcast" not in final_plan(jobs.bundle_assets(spark, awkward))
 

@@ -37,6 +37,12 @@ def test_every_row_is_loaded_or_quarantined_once_and_unchanged(spark, awkward, o
     assert len(set(verdicts.values())) == 7
 
 
+def test_a_load_that_fails_leaves_no_table_behind(spark, tmp_path, output):
+    with pytest.raises(Exception, match="asset_id must not be null"):
+        jobs.load_assets_checked(spark, write_tables(tmp_path, {"assets": [{"filename": "no id"}]}), output=output)
+    assert Catalogue(spark, output).tables() == []
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"], indirect=True)
 def test_a_retry_ends_where_loading_repaired_rows_would(spark, tmp_path, data, output):
     report = jobs.retry_quarantined(spark, data, output=output)

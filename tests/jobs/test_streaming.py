@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -84,6 +85,13 @@ def test_split_counts_are_published_after_each_batch(deliver, output):
     assert counts(("a", 5, None), ("d", 5, 1), ("e", 4, None)) == [("roads", None, 4, 2, 2)]
 
 
+def test_a_stream_divides_its_state_as_told_and_leaves_the_session_alone(spark, deliver, output):
+    before = spark.conf.getAll
+    deliver(partial(follow_annotations, state_partitions=3), ANNOTATIONS, {"annotation_id": "a"})
+    assert {path.parent.name for path in Path(output).glob("_streams/*/state/0/*/*.changelog")} == {"0", "1", "2"}
+    assert spark.conf.getAll == before
+
+
 def test_a_late_edit_does_not_bring_a_deleted_row_back(deliver):
     def winners(*rows: tuple) -> dict:
         edits = [dict(zip(("edit_id", "branch", "committed_at", "is_delete", "asset_id"), row)) for row in rows]

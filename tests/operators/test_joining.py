@@ -11,7 +11,8 @@ from shelfmark.operators import skew, vocabulary
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import Link, dangling_values, reference_closure, semi_extract, unreferenced_rows
 from shelfmark.operators.updating import outdated_rows, update_from_lookup
-from tests.support import bag, final_plan, largest_share, plan, settings
+from shelfmark.session import changed_settings
+from tests.support import bag, final_plan, largest_share, plan
 
 
 class TestLookupJoin:
@@ -52,7 +53,7 @@ class TestSkewedJoin:
     def test_a_hot_key_is_spread_without_adaptive_execution(self, like_a_cluster, hot_key):
         ids = like_a_cluster.range(0, 600_000, 1, 2)
         rows = ids.withColumn("k", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
-        with settings(like_a_cluster, {"spark.sql.adaptive.enabled": "false"}):
+        with changed_settings(like_a_cluster, {"spark.sql.adaptive.enabled": "false"}):
             assert largest_share(join_lookup(rows, ids.toDF("k"), "k")) > 0.33
             assert largest_share(skew.join_skewed(rows, ids.toDF("k"), "k")) < 0.13
 

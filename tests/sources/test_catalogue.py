@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfmark import jobs
 from shelfmark.errors import ConcurrentCommit, MissingTable, SchemaMismatch
+from shelfmark.plans import report_sql
 from shelfmark.plans.repairs.lookups import deleting, overwriting
+from shelfmark.sources import locations
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import InputFolder
 from shelfmark.sources.namespaces import Namespace
-from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATALOGUE_TABLES, CATEGORIES, LICENSES, SENSORS
+from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATALOGUE_TABLES, CATEGORIES, LICENSES, SENSORS, Table
 from tests.awkward import DATA_NAMES, write_tables
-from tests.support import bag, differences, failing_once, plan, read_input, table_rows
+from tests.support import bag, differences, failing_once, plan, read_input, run_sql, table_rows
 
 
 @pytest.fixture
@@ -57,6 +59,17 @@ def test_types_are_widened_but_never_narrowed(frame):
         ANNOTATIONS.complete(frame("annotation_id string, geometry struct<circle: int>"))
 
 
+def test_nested_fields_are_matched_by_name(frame):
+    table = Table("shapes", "id bigint, size struct<width: bigint, height: bigint>")
+    swapped = frame("size struct<height: int, width: int>, id int", ({"height": 1, "width": 2}, 7))
+    assert bag(table.conform(swapped)) == bag([(7, (2, 1))])
+
+
+def test_checked_inputs_are_still_read_field_by_field(spark, sample):
+    boxes = InputFolder(spark, sample, check_schemas=True)["annotations"].select("geometry.bbox2d.x")
+    assert "ReadSchema: struct<geometry:struct<bbox2d:struct<x:double>>>" in plan(boxes, "formatted")
+
+
 def test_a_failed_write_leaves_every_table_as_it_was(spark, catalogue, categories):
     keyless = table_rows(spark, LICENSES, [{"name": "no id"}])
     with pytest.raises(Exception, match="license_id must not be null"):
@@ -90,8 +103,12 @@ def test_an_update_rewrites_only_partitions_that_change_and_keeps_the_past(spark
     assert stored(Catalogue(spark, output, version=1))[1] == "air"
 
 
-def test_any_partition_value_can_be_dropped_on_its_own(spark, frame, output, categories):
+@pytest.mark.parametrize("encoding", ["UTF-8", "US-ASCII"])
+def test_any_partition_value_can_be_dropped_on_its_own(spark, monkeypatch, frame, output, categories, encoding):
+    monkeypatch.setattr(locations, "_file_name_encoding", lambda session: encoding)
     catalogue = Catalogue(spark, output).create({CATEGORIES: categories(*enumerate(DATA_NAMES))})
+    assert stored(catalogue) == dict(enumerate(DATA_NAMES))
+    assert all(map(str.isascii, catalogue.folders(CATEGORIES))) == (encoding == "US-ASCII")
     for doomed in (DATA_NAMES[::2], DATA_NAMES[1::2]):
         expected = {number: name for number, name in stored(catalogue).items() if name is None or name not in doomed}
         catalogue.commit(deleting(catalogue, CATEGORIES, frame("domain string", *[(name,) for name in doomed])))
@@ -122,3 +139,9 @@ def test_jobs_read_a_namespace_like_a_folder(spark, sample):
     assert bag(jobs.group_collect(spark, namespace)) == bag(jobs.group_collect(spark, sample))
     with pytest.raises(MissingTable):
         namespace["assets"]
+
+
+def test_the_nine_tables_can_be_created_in_a_namespace(spark, sample):
+    report = jobs.create_catalogue(spark, sample, namespace="whole")
+    assert not differences(report.toArrow(), run_sql(report_sql(jobs.create_catalogue), sample))
+    assert [column.name for column in spark.catalog.listColumns("whole.assets") if column.isPartition] == ["data_name"]

@@ -16,14 +16,14 @@ from shelfmark import jobs
 from shelfmark.errors import NoSharedFolder
 from shelfmark.plans import report_sql
 from shelfmark.plans.common import file_lookup
-from shelfmark.session import in_parallel
+from shelfmark.session import changed_settings, in_parallel
 from shelfmark.sources import label_files, objects
 from shelfmark.sources.archives import read_archives, write_archives
 from shelfmark.sources.label_files import read_label_lines
 from shelfmark.sources.locations import arrow_location, locate
 from shelfmark.sources.schemas import STORED_OBJECTS
 from shelfmark.sources.workspace import scratch_folder, shared_folder, short_lived_scratch, stage
-from tests.support import bag, differences, largest_share, run_sql, settings, table_rows
+from tests.support import bag, differences, largest_share, run_sql, table_rows
 
 FILES = {
     "top.jpg": b"top",
@@ -70,15 +70,15 @@ class TestSharedFolder:
     @pytest.mark.parametrize("job", [jobs.unify_categories, jobs.bundle_resume, jobs.stream_upload_volume])
     def test_jobs_run_where_only_hadoop_finds_the_folder(self, spark, awkward, job):
         mounted = "viewfs://cluster/shared/scratch"
-        with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-            with settings(spark, {"spark.checkpoint.dir": mounted}):
+        with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+            with changed_settings(spark, {"spark.checkpoint.dir": mounted}):
                 assert not differences(job(spark, awkward).toArrow(), run_sql(report_sql(job), awkward))
         assert len(locate(spark, mounted).subfolders()) == 1
 
     def test_tasks_get_the_sessions_s3_settings_but_logs_do_not(self, spark):
         # This endpoint and key are made up for the test.
         given = {"spark.hadoop.fs.s3a.endpoint": "http://store.invalid", "spark.hadoop.fs.s3a.secret.key": "made-up"}
-        with settings(spark, given):
+        with changed_settings(spark, given):
             sent = pickle.loads(pickle.dumps(arrow_location(spark, "s3a://bucket") / "a.jpg"))
         assert sent.s3_options == {"endpoint_override": "http://store.invalid", "secret_key": "made-up"}
         assert repr(sent) == "ArrowLocation(url='s3a://bucket/a.jpg')"

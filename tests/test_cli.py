@@ -52,15 +52,28 @@ def test_the_general_jobs_take_any_table(spark, frame, tmp_path, output, command
     assert bag(spark.read.parquet(output)) == bag(expected)
 
 
-def test_a_real_folder_tree_is_imported_and_then_read_from_the_catalogue(tmp_path, empty, output, capsys):
+def test_a_real_folder_tree_is_imported_and_then_read_from_the_catalogue(tmp_path, output, capsys):
     delivery = tmp_path / "inbox" / "harbour"
     delivery.mkdir(parents=True)
     (delivery / "a.jpg").write_bytes(b"picture")
-    (delivery / "labels.csv").write_text("a.jpg,train,boat,1,2,3,4\n")
-    inputs = ["--from-bucket", f"inbox={delivery.parent}", "--from-folder", empty]
-    assert cli.main(["import_dataset", *inputs, "--output", output]) == 0
+    (delivery / "labels.csv").write_text("a.jpg,train,boat,1,2,3,4\nlost.jpg,train,boat,1,2,3,4\n")
+    assert cli.main(["create_catalogue", "--empty", "--output", output]) == 0
+    assert cli.main(["import_dataset", "--from-bucket", f"inbox={delivery.parent}", "--output", output]) == 0
     assert cli.main(["semi_extract", "--from-catalogue", output]) == 0
     assert "s3a://inbox/harbour/a.jpg" in capsys.readouterr().out
+    quarantine = ["--table", "quarantined_label_lines", "--order-by", "line_no", "--page", "1"]
+    assert cli.main(["read_page", *quarantine, "--from-catalogue", output]) == 0
+    assert "lost.jpg" in capsys.readouterr().out
+
+
+def test_a_job_does_not_start_if_its_report_cannot_be_written(spark, tmp_path, output):
+    assert cli.main(["create_catalogue", "--empty", "--output", output, "--report", str(tmp_path)]) == 1
+    assert Catalogue(spark, output).tables() == []
+
+
+def test_a_mistyped_column_is_explained_in_one_line(sample, capsys):
+    assert cli.main(["has_null", "--from-folder", sample, "--columns", "assets.url"]) == 1
+    assert "`uri`" in capsys.readouterr().err.splitlines()[-1]
 
 
 def test_a_stream_works_off_the_files_that_have_arrived(spark, tmp_path, awkward, output):
