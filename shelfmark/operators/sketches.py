@@ -1,34 +1,37 @@
-"""Estimates from a single pass, in which tasks send small fixed-size sketches instead of their rows."""
+"""Estimates from a single pass, in which tasks send small fixed-size sketches instead of their rows.
+
+A very large scan has a million tasks, whose sketches would swamp a single one. So they are merged in two steps.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 HLL_PRECISION = 15
-
+# A KLL sketch of this size misses a rank by less than 0.3% of the values, 99 times in 100.
+KLL_SIZE = 1_000
 # A frequent-items sketch errs by at most 3.5 n / its size, so this many entries per possible heavy value
 # keep the error far below the quarter of `share` that the threshold leaves on either side.
 ENTRIES_PER_HEAVY_VALUE = 40
 
+# The number of sketches that the first step of merging leaves.
+_INTERMEDIATE_SKETCHES = 1_000
+
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: column_name, the exact value_count of non-nulls, and their distinct_estimate."""
 
-    def summary(name: str) -> Column:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_PRECISION))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.least(estimate, F.count(name)).alias("distinct_estimate"),
-        )
+    def sketch(value: Column) -> Column:
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_PRECISION)
 
-    return rows.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("value_count"))
+    per_column = _sketch_columns(rows, columns, sketch).groupBy("column_name")
+    return per_column.agg(F.sum("value_count").alias("value_count"), estimate.alias("distinct_estimate"))
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -39,28 +42,47 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     threshold = 0.75 * share
     # No more values than this can reach the threshold; one more place is for null.
     places = math.ceil(1 / threshold) + 1
-
-    def summary(name: str) -> Column:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(places), F.lit(places * ENTRIES_PER_HEAVY_VALUE))
-        return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
-
+    entries = F.lit(places * ENTRIES_PER_HEAVY_VALUE)
+    sketches = _sketch_columns(rows, columns, lambda value: F.call_function("approx_top_k_accumulate", value, entries))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), entries)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(places))
     return (
-        rows.agg(F.count("*").alias("total"), F.array(*map(summary, columns)).alias("summaries"))
-        .select("total", F.inline("summaries"))
+        sketches.groupBy("column_name")
+        .agg(F.sum("row_count").alias("total"), top.alias("top"))
         .select("total", "column_name", F.inline("top").alias("key_value", "row_estimate"))
         .where(F.col("key_value").isNotNull() & (F.col("row_estimate") >= threshold * F.col("total")))
         .drop("total")
     )
 
 
-def percentile_estimates(
-    rows: DataFrame, group_by: str, column: str, percents: Sequence[int], rank_error: float = 0.001
-) -> DataFrame:
-    """Per group: the exact `count` of values, and a column such as area_p50 for each of the percents.
+def percentile_estimates(rows: DataFrame, group_by: str, column: str, percents: Sequence[int]) -> DataFrame:
+    """Per group with values: their exact `count`, and a column such as area_p50 for each of the percents.
 
-    Each estimate is one of the group's values, at most `rank_error` of the group away from the true rank.
+    Each estimate is one of the group's values, which are doubles. Null and NaN are left out.
     """
-    estimates = F.percentile_approx(column, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    grouped = rows.groupBy(group_by).agg(F.count(column).alias("count"), estimates.alias("estimates"))
+    values = rows.select(group_by, column).dropna(subset=column)
+    sketches = values.groupBy(group_by, _own_share()).agg(
+        F.count("*").alias("count"), F.kll_sketch_agg_double(column, KLL_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_double("sketch", KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([percent / 100 for percent in percents]))
+    grouped = sketches.groupBy(group_by).agg(F.sum("count").alias("count"), estimates.alias("estimates"))
     named = (F.get("estimates", place).alias(f"{column}_p{percent}") for place, percent in enumerate(percents))
     return grouped.select(group_by, "count", *named)
+
+
+def _own_share() -> Column:
+    """The intermediate sketch that the current task's sketch goes into."""
+    return (F.spark_partition_id() % _INTERMEDIATE_SKETCHES).alias("share")
+
+
+def _sketch_columns(rows: DataFrame, columns: Sequence[str], sketch: Callable[[Column], Column]) -> DataFrame:
+    """The intermediate sketches: column_name, row_count, value_count and `sketch`; at least one per column."""
+
+    def summary(name: str) -> Column:
+        counts = (F.count("*").alias("row_count"), F.count(name).alias("value_count"))
+        return F.struct(F.lit(name).alias("column_name"), *counts, sketch(F.col(name)).alias("sketch"))
+
+    summaries = F.array(*map(summary, columns)).alias("summaries")
+    of_no_rows = rows.limit(0).agg(summaries)
+    return rows.groupBy(_own_share()).agg(summaries).select("summaries").union(of_no_rows).select(F.inline("summaries"))

@@ -19,7 +19,7 @@ from shelfmark.sources.schemas import ASSETS, CATALOGUE_TABLES, Table
 from shelfmark.sources.workspace import stage
 
 _OUTCOMES = """target_branch string, table_name string, outcome string, conflicts bigint, changes_taken bigint,
-    growth bigint"""
+    row_count bigint"""
 
 
 def merge_to_all(catalogue: Catalogue, edit_logs: Mapping[Table, DataFrame], source: str) -> DataFrame:
@@ -44,16 +44,14 @@ def merge_to_all(catalogue: Catalogue, edit_logs: Mapping[Table, DataFrame], sou
     mergeable = [target for target in targets if not any(tallies[target, table.name]["conflicts"] for table in changes)]
     in_parallel(spark, lambda target: _merge(catalogue, changes, source, target), mergeable)
 
-    tables = [table for table in CATALOGUE_TABLES if table.name in catalogue.tables()]
+    names = [table.name for table in CATALOGUE_TABLES if table.name in catalogue.tables()]
+    sizes = in_parallel(spark, lambda name: catalogue[name].count(), names)
     outcomes = [
-        (target, table.name, *_outcome(tallies[target, table.name], tallies[source, table.name], target in mergeable))
+        (target, name, *_outcome(tallies[target, name], tallies[source, name], size, target in mergeable))
         for target in targets
-        for table in tables
+        for name, size in zip(names, sizes)
     ]
-    base_sizes = union_all(labelled(catalogue.read(table).groupBy().count(), table_name=table.name) for table in tables)
-    report = small_table(spark, outcomes, _OUTCOMES).join(base_sizes, "table_name")
-    row_count = (F.col("count") + F.col("growth")).alias("row_count")
-    return report.select("target_branch", "table_name", "outcome", "conflicts", "changes_taken", row_count)
+    return small_table(spark, outcomes, _OUTCOMES)
 
 
 def merge_branch_to_all(
@@ -101,8 +99,9 @@ def _merge(catalogue: Catalogue, changes: Mapping[Table, DataFrame], source: str
     catalogue.commit_to_branch(target, *in_parallel(catalogue.spark, change_to, changes))
 
 
-def _outcome(own: Counter, incoming: Counter, is_merged: bool) -> tuple[str, int, int, int]:
+def _outcome(own: Counter, incoming: Counter, base_size: int, is_merged: bool) -> tuple[str, int, int, int]:
+    size = base_size + own["growth"]
     if not is_merged:
-        return "skipped", own["conflicts"], 0, own["growth"]
+        return "skipped", own["conflicts"], 0, size
     taken = incoming["changes"] - own["shared_changes"]
-    return "merged", 0, taken, own["growth"] + incoming["growth"] - own["shared_growth"]
+    return "merged", 0, taken, size + incoming["growth"] - own["shared_growth"]

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import quoted
 from shelfmark.functions.nested import dotted, leaf_paths
 from shelfmark.operators.pruning import profile_groups
 from shelfmark.session import in_parallel
@@ -39,13 +40,21 @@ def write_narrow_tables(rows: DataFrame, column: str, folder: str | Location) ->
     return written
 
 
-def drop_all_null_columns(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
-    """Give each annotation type a table without the columns it never fills, and list the leaves that remain."""
-    annotations = open_tables(spark, data)["annotations"]
-    tables = write_narrow_tables(annotations, "annotation_type", output_folder(spark, output, "narrow"))
+def drop_all_null_columns(
+    spark: SparkSession,
+    data: Source,
+    *,
+    table: str = "annotations",
+    column: str = "annotation_type",
+    output: str | None = None,
+) -> DataFrame:
+    """Give each kind of row, by default each annotation type, a table of just the leaves it fills; list them."""
+    rows = open_tables(spark, data)[table]
+    narrow_tables = write_narrow_tables(rows, column, output_folder(spark, output, "narrow"))
     leaves = [
-        (annotation_type, dotted(path), place)
-        for annotation_type, table in tables.items()
-        for place, path in enumerate(leaf_paths(table.schema), start=1)
+        (value, dotted(path), place)
+        for value, narrow in narrow_tables.items()
+        for place, path in enumerate(leaf_paths(narrow.schema), start=1)
     ]
-    return small_table(spark, leaves, "annotation_type string, column_path string, position int")
+    kind = f"{quoted(column)} {rows.schema[column].dataType.simpleString()}"
+    return small_table(spark, leaves, f"{kind}, column_path string, position int")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.errors import MissingTable
-from shelfmark.functions.columns import quoted
+from shelfmark.functions.columns import all_of, quoted
+from shelfmark.operators.updating import ColumnPairs
 from shelfmark.session import in_parallel
 from shelfmark.sources.inputs import small_table
 from shelfmark.sources.schemas import Table, conform_if_declared
@@ -43,5 +45,14 @@ class Namespace:
         in_parallel(self._spark, create, contents)
         return self
 
+    def update_from_lookup(self, name: str, lookup: DataFrame, on: ColumnPairs, assign: ColumnPairs) -> None:
+        """Update a table in place with MERGE INTO, which its format must support; plain Parquet doesn't.
+
+        `on` and `assign` map the table's key and value columns to the lookup's.
+        """
+        matches = all_of(F.col(quoted(name, key)) == F.col(quoted("lookup", other)) for key, other in on.items())
+        values = {column: F.col(quoted("lookup", other)) for column, other in assign.items()}
+        lookup.alias("lookup").mergeInto(self._identifier(name), matches).whenMatched().update(values).merge()
+
     def _identifier(self, table_name: str) -> str:
         return quoted(*self._parts, table_name)

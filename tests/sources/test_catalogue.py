@@ -145,3 +145,12 @@ def test_the_nine_tables_can_be_created_in_a_namespace(spark, sample):
     report = jobs.create_catalogue(spark, sample, namespace="whole")
     assert not differences(report.toArrow(), run_sql(report_sql(jobs.create_catalogue), sample))
     assert [column.name for column in spark.catalog.listColumns("whole.assets") if column.isPartition] == ["data_name"]
+
+
+def test_an_update_in_place_is_refused_by_a_format_without_merge(spark, frame):
+    namespace = Namespace(spark, "plain").create({LICENSES: None})
+    lookup = frame("license_id bigint, page string", (1, "moved"))
+    with pytest.raises(Exception, match="does not support MERGE INTO"):
+        namespace.update_from_lookup("licenses", lookup, {"license_id": "license_id"}, {"url": "page"})
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        namespace.update_from_lookup("licenses", lookup, {"id": "license_id"}, {"url": "page"})
