@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.functions.columns import any_of, quoted
 from shelfmark.functions.nested import Path, leaf_paths
-from shelfmark.functions.values import clock_text, comma_separated, is_finite, utc_clock
+from shelfmark.functions.values import clock_text, utc_clock
 
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
@@ -27,34 +24,32 @@ def json_record(schema: T.StructType) -> Column:
     return F.to_json(F.struct(*json_columns(schema)), WRITE_OPTIONS)
 
 
-def partial_json_record(schema: T.StructType, is_kept: Callable[[Path], Column], parent: Path = ()) -> Column:
-    """The row as a JSON object of only the leaves for which `is_kept` holds, decided row by row.
+def partial_json_record(schema: T.StructType, filled: Column) -> Column:
+    """The row as a JSON object without the leaves that are null throughout the row's own export.
 
-    This lets a single pass write rows of many exports that each keep other columns.
+    `filled` lists, in schema order, how many of the export's rows hold a value in each leaf. This lets a single
+    pass write rows of many exports that each keep other columns. Structs inside lists lose their null fields.
     """
-    members = []
-    for field in schema:
-        path = (*parent, field.name)
-        value = F.col(quoted(*path))
-        if isinstance(field.dataType, T.StructType):
-            wanted = any_of(is_kept(leaf) for leaf in leaf_paths(field.dataType, path))
-            text = partial_json_record(field.dataType, is_kept, path)
-        else:
-            wanted, text = is_kept(path), _json_value(value, field.dataType)
-        label = F.lit(json.dumps(field.name, ensure_ascii=False) + ":")
-        members.append(F.when(wanted, F.concat(label, F.when(value.isNull(), "null").otherwise(text))))
-    return F.concat(F.lit("{"), comma_separated(members), F.lit("}"))
-
-
-def _json_value(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, (T.IntegralType, T.BooleanType)):
-        return value.cast("string")
-    if isinstance(kind, (T.FloatType, T.DoubleType)):
-        text = value.cast("string")
-        return F.when(is_finite(value), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
-    if isinstance(kind, (T.ArrayType, T.MapType)):
-        return F.to_json(_readable(value, kind), WRITE_OPTIONS)
-    return F.btrim(F.to_json(F.array(_readable(value, kind))), F.lit("[]"))
+    places = {path: place for place, path in enumerate(leaf_paths(schema))}
+    json_null = F.parse_json(F.lit("null"))
+
+    def members(struct: T.StructType, parent: Path) -> Column:
+        """Each member twice, as its value and as a JSON null. At most one of the two isn't null and is written."""
+        offered = []
+        for field in struct:
+            path = (*parent, field.name)
+            value = F.col(quoted(*path))
+            is_kept = any_of(F.get(filled, places[leaf]) > 0 for leaf in places if leaf[: len(path)] == path)
+            if isinstance(field.dataType, T.StructType):
+                shown = F.when(value.isNotNull() & is_kept, members(field.dataType, path))
+            else:
+                shown = _readable(value, field.dataType)
+            offered += [shown.alias(field.name), F.when(value.isNull() & is_kept, json_null).alias(field.name)]
+        return F.struct(*offered)
+
+    record = F.to_json(members(schema, ()), {"ignoreNullFields": "true"})
+    # The lambda also keeps this out of whole-stage code, where it would make one method too large to compile.
+    return F.when(F.exists(filled, lambda count: count > 0), record).otherwise("{}")
 
 
 def _readable(value: Column, kind: T.DataType) -> Column:

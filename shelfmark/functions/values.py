@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,16 +18,6 @@ def folded(name: Column | str) -> Column:
     return F.lower(F.trim(name))
 
 
-def comma_separated(texts: Iterable[Column]) -> Column:
-    """The non-null texts, with commas between them.
-
-    Whole-stage code generation would put many long expressions into one method, too large for the JVM to
-    compile. It passes over a projection that holds array_compact, which is then compiled in small methods.
-    """
-    first, *others = texts
-    return F.concat_ws(",", F.array_compact(F.array(first)), *others)
-
-
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(number) < float("inf")

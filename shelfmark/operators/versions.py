@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import first_that_applies, quoted
-from shelfmark.functions.values import comma_separated
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.dedup import drop_copies, keep_one_per_key
 
@@ -76,7 +75,7 @@ def describe_changes(changes: DataFrame, key: str) -> DataFrame:
     """branch, key, `change` ('added', 'deleted' or 'changed') and the names of the changed_columns."""
     old, new = F.col("old"), F.col("new")
     names = changes.schema["new"].dataType.names
-    differing = comma_separated(F.when(~old[name].eqNullSafe(new[name]), name) for name in names)
+    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in names))
     return changes.select(
         "branch",
         key,
@@ -111,7 +110,7 @@ def merge_by_column(on_both: DataFrame, key: str) -> DataFrame:
     is_resolved = F.col("clashing_columns") == ""
     return (
         on_both.where(F.col("is_conflict") & old.isNotNull() & own.isNotNull() & incoming.isNotNull())
-        .withColumn("clashing_columns", comma_separated(clashes))
+        .withColumn("clashing_columns", F.array_join(F.array_compact(F.array(*clashes)), ","))
         .withColumn("merged", F.when(is_resolved, F.struct(*values)))
         .select("branch", key, is_resolved.alias("is_resolved"), "clashing_columns", "merged.*")
     )

@@ -59,7 +59,6 @@ def export_per_dataset(spark: SparkSession, data: Source, *, output: str | None
 
 
 def _records(name: str, rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    schema = TABLES[name].schema
-    is_kept = {path: F.expr(f"filled[{place}] > 0") for place, path in enumerate(leaf_paths(schema))}
     profiled = join_lookup(rows, profiles.where(F.col("table") == name).select("dataset", "table", "filled"), "dataset")
-    return profiled.select("dataset", "table", partial_json_record(schema, is_kept.get).alias("record"))
+    record = partial_json_record(TABLES[name].schema, F.col("filled"))
+    return profiled.select("dataset", "table", record.alias("record"))

@@ -111,5 +111,5 @@ class TestJsonRecords:
         rows = frame(self.DDL, *self.ROWS)
         kept = leaf_paths(rows.schema)[:-1]
         narrowed = rows.select(*only_leaves(kept))
-        partial = rows.select(json_text.partial_json_record(rows.schema, lambda path: F.lit(path in kept)))
+        partial = rows.select(json_text.partial_json_record(rows.schema, F.lit([1] * len(kept) + [0])))
         assert partial.collect() == narrowed.select(json_text.json_record(narrowed.schema)).collect()
