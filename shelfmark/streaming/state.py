@@ -15,11 +15,11 @@ FEW_PARTITIONS = 8
 _MIN_KEYS_PER_PARTITION = 100_000
 _PLACE = helper("place")
 
+# Changelog checkpointing stays off: in Spark 4.1, a task that is killed midway can leave its store unable to load.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 

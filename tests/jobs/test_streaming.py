@@ -88,7 +88,7 @@ def test_split_counts_are_published_after_each_batch(deliver, output):
 def test_a_stream_divides_its_state_as_told_and_leaves_the_session_alone(spark, deliver, output):
     before = spark.conf.getAll
     deliver(partial(follow_annotations, state_partitions=3), ANNOTATIONS, {"annotation_id": "a"})
-    assert {path.parent.name for path in Path(output).glob("_streams/*/state/0/*/*.changelog")} == {"0", "1", "2"}
+    assert {path.parent.name for path in Path(output).glob("_streams/*/state/0/*/*.zip")} == {"0", "1", "2"}
     assert spark.conf.getAll == before
 
 
