@@ -26,8 +26,8 @@ SCREENED_TABLES = (ASSETS, ANNOTATIONS)
 def release_sound_rows(catalogue: Catalogue, table: Table, references: Tables) -> DataFrame:
     """Screen a table's quarantine again, and move the rows that pass now into the table, in one commit.
 
-    A row whose id has meanwhile been given to another stays, as 'id_taken'. Returns table_name, row_key,
-    old_verdict and verdict for every row that was in the quarantine.
+    Assets first have misspelled dataset names corrected. A row whose id has meanwhile been given to another
+    stays, as 'id_taken'. Returns table_name, row_key, old_verdict and verdict for every row that was held.
     """
     quarantine = quarantine_of(table)
     held = catalogue.read(quarantine).withColumnRenamed("verdict", "old_verdict")
