@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.combining import join_lookup, union_all
-from shelfmark.sources.workspace import stage
+from shelfmark.sources.workspace import restage, stage
 
 # Jumps between two stagings. They all look up the same table, so they share its shuffle.
 JUMPS_PER_STEP = 3
@@ -65,7 +65,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = stage(downward.where(F.col("high") != F.col("low")).distinct())
     while not _forms_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        lifted = restage(_large_star(edges), edges)
+        edges = restage(_small_star(lifted), lifted)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -108,6 +109,6 @@ def transitive_closure(edges: DataFrame, child: str, parent: str) -> DataFrame:
     while size > previous_size:
         onward = reach.select(F.col(child).alias(parent), F.col(parent).alias("beyond"))
         longer = join_lookup(reach, onward, parent, "inner").select(child, F.col("beyond").alias(parent))
-        reach = stage(reach.unionByName(longer).distinct())
+        reach = restage(reach.unionByName(longer).distinct(), reach)
         size, previous_size = reach.count(), size
     return reach

@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import atexit
 import logging
+import re
 import tempfile
 import threading
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.errors import NoSharedFolder
+from shelfmark.session import changed_settings
 from shelfmark.sources.locations import Location, locate, unique_name
 
 logger = logging.getLogger(__name__)
@@ -23,6 +26,7 @@ logger = logging.getLogger(__name__)
 _own_folders: dict[str, Location] = {}
 _own_folders_lock = threading.Lock()
 _short_lived: ContextVar[list[Location]] = ContextVar("short_lived_scratch")
+_staged: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -35,7 +39,29 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder.url)
-    return spark.read.schema(rows.schema).parquet(folder.url)
+    table = spark.read.schema(rows.schema).parquet(folder.url)
+    _staged[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `stage` returned, once nothing is left to read them. Other DataFrames are left alone."""
+    _remove([_staged.pop(table) for table in tables if table in _staged])
+
+
+def restage(rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+    """Stage the next state of an iteration, then release the tables that it was computed from."""
+    table = stage(rows)
+    release(*superseded)
+    return table
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark deletes an action's shuffle files as it ends, and not at some later garbage collection.
+
+    A job that stages each step then needs the executors' disks for its largest step instead of the sum of all.
+    """
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def output_folder(spark: SparkSession, output: str | Location | None, purpose: str) -> Location:
@@ -73,7 +99,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.conf.get("spark.master", "").startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
         return tempfile.gettempdir()
     raise NoSharedFolder("set spark.checkpoint.dir to a folder that every executor can read and write")
 
