@@ -77,7 +77,7 @@ class BytePairCodec:
         return self._bytes[ranges_from(starts, ends - starts)].tobytes()
 
     def are_compatible(self, left: int, right: int) -> bool:
-        """Undo the merges on both sides of the border, latest first, and see if one across it would have come sooner."""
+        """Undo the merges on both sides of the border, latest first, and see if one across it would come sooner."""
         undone = math.inf
         while self._merges.get((left, right), math.inf) >= undone:
             if left in self._halves and (left > right or right not in self._halves):

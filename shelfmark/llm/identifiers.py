@@ -138,7 +138,8 @@ def _spell_ssn(value: Column, fields: Column) -> Column:
 
 def _octet_field(octet: Column) -> Column:
     """An octet keeps its number of digits."""
-    return F.when(octet < 10, field(octet, 0, 9)).when(octet < 100, field(octet, 10, 99)).otherwise(field(octet, 100, 255))
+    below_100 = F.when(octet < 10, field(octet, 0, 9)).when(octet < 100, field(octet, 10, 99))
+    return below_100.otherwise(field(octet, 100, 255))
 
 
 def date_format(pattern: str, layout: str) -> Format:
@@ -153,7 +154,10 @@ def date_format(pattern: str, layout: str) -> Format:
         day = parts[0]["value"] * DAYS_PER_BLOCK + parts[1]["value"]
         return F.date_format(F.date_add(F.lit(FIRST_DAY), day.cast("int")), layout)
 
-    return Format("date", pattern, fields, spell, lambda value: F.try_to_date(value, layout).between(FIRST_DAY, LAST_DAY))
+    def is_valid(value: Column) -> Column:
+        return F.try_to_date(value, layout).between(FIRST_DAY, LAST_DAY)
+
+    return Format("date", pattern, fields, spell, is_valid)
 
 
 # Where two formats match from the same place, the earlier one is taken.

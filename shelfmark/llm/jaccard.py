@@ -32,7 +32,7 @@ from shelfmark.llm.batches import map_batches, slices, utf8
 from shelfmark.llm.overlaps import lowest_connected, similar_pairs
 from shelfmark.llm.shingles import count_private_shingles, shingle_sets
 from shelfmark.llm.verdicts import keep_documents, text_hash
-from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.dedup import drop_copies
 from shelfmark.operators.graphs import connected_components
 from shelfmark.operators.skew import join_skewed
@@ -72,10 +72,9 @@ def jaccard_join(
         blocked = restage(_with_blocks(prefixes, block_rows), prefixes)
         found = restage(_multiply(_tile_members(blocked, exact).join(matrix, "row"), exact), blocked)
         verdicts = restage(_verdicts(matrix, found), matrix, found)
-    own = _claim()
-    return join_skewed(sets.where("digest IS NOT NULL").drop("shingles"), verdicts, "digest").unionByName(
-        sets.where("digest IS NULL").drop("shingles"), allowMissingColumns=True
-    ).select(
+    own, sets = _claim(), sets.drop("shingles")
+    linkable = join_skewed(sets.where("digest IS NOT NULL"), verdicts, "digest")
+    return union_all([linkable, sets.where("digest IS NULL")]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("keeper", own)["doc_id"].alias("component_id"),
@@ -157,7 +156,8 @@ def _tile_members(blocked: DataFrame, threshold: Fraction) -> DataFrame:
         .where("partner != block OR rows > 1")
         .where(overlap * below >= F.col("size") * above)
         .where(overlap * (above + below) >= (F.col("size") + F.col("least_size")) * above)
-        .selectExpr("least(block, partner) AS low", "greatest(block, partner) AS high", "block > partner AS is_right", "row")
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .selectExpr("low", "high", "block > partner AS is_right", "row")
         .distinct()
     )
 
@@ -212,7 +212,8 @@ def _verdicts(matrix: DataFrame, found: DataFrame) -> DataFrame:
         matrix.drop("shingles")
         .join(components.withColumnRenamed("node", "row"), "row", "left")
         .join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-        .selectExpr("digest", "claim", "coalesce(component, row) AS component", "ifnull(links, 0) + copies - 1 AS n_links")
+        .withColumn("component", F.coalesce("component", "row"))
+        .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
     )
     keepers = rows.groupBy("component").agg(F.min("claim").alias("keeper"))
     return join_lookup(rows, keepers, "component").select("digest", "n_links", "keeper")

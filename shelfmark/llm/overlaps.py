@@ -16,6 +16,9 @@ DENSE_FROM = 200
 PANEL_CELLS = 1 << 21
 PAIRS_AT_ONCE = 1 << 20
 
+# The rows and the columns of a matrix's ones.
+Entries = tuple[np.ndarray, np.ndarray]
+
 
 def overlap_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The size of the intersection of each set on the left with each on the right.
@@ -30,7 +33,7 @@ def overlap_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> n
     overlaps = np.zeros((len(left), len(right)), np.int64)
     is_dense = pairs * DENSE_FROM >= overlaps.size
 
-    def entries(rows: np.ndarray, columns: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def entries(rows: np.ndarray, columns: np.ndarray, is_wanted: np.ndarray) -> Entries:
         """The entries in the wanted columns, renumbered from 0, in the order of the columns."""
         chosen = np.flatnonzero(is_wanted[columns])
         chosen = chosen[np.argsort(columns[chosen])]
@@ -38,11 +41,12 @@ def overlap_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> n
 
     for accumulate, is_wanted in ((_add_dense, is_dense), (_add_sparse, ~is_dense & (pairs > 0))):
         if is_wanted.any():
-            accumulate(overlaps, entries(left_rows, left_columns, is_wanted), entries(right_rows, right_columns, is_wanted))
+            sides = entries(left_rows, left_columns, is_wanted), entries(right_rows, right_columns, is_wanted)
+            accumulate(overlaps, *sides)
     return overlaps
 
 
-def _add_dense(overlaps: np.ndarray, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> None:
+def _add_dense(overlaps: np.ndarray, left: Entries, right: Entries) -> None:
     column_count = left[1][-1] + 1
     width = min(column_count, PANEL_CELLS // max(overlaps.shape) + 1)
 
@@ -57,7 +61,7 @@ def _add_dense(overlaps: np.ndarray, left: tuple[np.ndarray, np.ndarray], right:
         overlaps += product.astype(np.int64)
 
 
-def _add_sparse(overlaps: np.ndarray, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> None:
+def _add_sparse(overlaps: np.ndarray, left: Entries, right: Entries) -> None:
     (left_rows, left_columns), (right_rows, right_columns) = left, right
     holders = np.bincount(right_columns)
     partners, first_partner = holders[left_columns], bounds_of(holders)[left_columns]

@@ -22,10 +22,12 @@ from shelfmark.operators.skew import join_skewed
 from shelfmark.sources.inputs import small_table
 from shelfmark.sources.workspace import release, restage, stage
 
-# The driver sees at most MAX_LOTS sums per round, or one for each pair of shards if that is more.
+# A round collects at most MAX_LOTS sums, or one for each pair of shards if that is more.
 MAX_SHARDS = 1_024
 MAX_LOTS = 65_536
 GAIN_CLASSES = 4
+# Once the quotas grant less of what wishes to move, the wanted shards are full and further rounds are in vain.
+MIN_GRANTED_SHARE = 0.01
 
 # The order in which documents are poured into shards. Small ones come last because they level most finely.
 _LINKED, _LARGE, _SMALL = range(3)
@@ -70,6 +72,9 @@ def assign_shards(
             release(movers)
             break
         placed = restage(_move(placed, movers, quotas), placed, movers)
+        moved = sum(lot.size for lot in lots if lot.rank <= quotas.get((lot.source, lot.target), -1))
+        if moved < MIN_GRANTED_SHARE * sum(lot.size for lot in lots):
+            break
 
     large = _pour(nodes, totals, _LARGE, loads)
     small = _pour(nodes, totals, _SMALL, [a + b for a, b in zip(loads, _loads(large, shards))])

@@ -79,7 +79,9 @@ def drafts_in(folder: Location) -> Iterator[ArrowLocation]:
         drafts.remove_folder()
 
 
-def write_records(records: Iterable[bytes], drafts: ArrowLocation, target: ArrowLocation, level: int = GZIP_LEVEL) -> int:
+def write_records(
+    records: Iterable[bytes], drafts: ArrowLocation, target: ArrowLocation, level: int = GZIP_LEVEL
+) -> int:
     """Write each record as a gzip member of its own, and return their number. The file appears whole or not at all."""
     draft, count = drafts / unique_name("draft"), 0
     with draft.create() as sink:

@@ -37,7 +37,8 @@ def insulting(rng: random.Random, word_count: int, endings=ENDINGS) -> str:
 def quality_model(spark, frame):
     rng = random.Random(1)
     docs = documents(spark, [(n, (prose if n % 5 else junk)(rng, rng.randint(20, 300))) for n in range(300)])
-    labels = frame("doc_id long, label boolean", *((n, n % 5 > 0) for n in range(300)), (3, None), (None, True), (999, False))
+    unusable = [(3, None), (None, True), (999, False)]
+    labels = frame("doc_id long, label boolean", *((n, n % 5 > 0) for n in range(300)), *unusable)
     return quality.train_quality_model(docs, labels)
 
 
@@ -59,7 +60,8 @@ def test_quality_is_judged_alike_at_any_length(spark, quality_model):
 
 def test_the_quality_filter_leaves_columns_alone_and_scores_once(spark, quality_model):
     rng = random.Random(4)
-    docs = documents(spark, [(1, prose(rng, 80)), (2, junk(rng, 80)), (3, None), (4, " ")]).withColumn("score", F.lit("mine"))
+    rows = [(1, prose(rng, 80)), (2, junk(rng, 80)), (3, None), (4, " ")]
+    docs = documents(spark, rows).withColumn("score", F.lit("mine"))
     kept = quality.keep_good(docs, quality_model, 0.3)
     assert [(row["doc_id"], row["score"]) for row in records(kept)] == [(1, "mine")]
     assert plan(quality.score_quality(docs, quality_model).where("score > 0.3")).count("ArrowEvalPython") == 1

@@ -77,7 +77,8 @@ def test_remembering_words_changes_no_id(vocabularies, monkeypatch, name):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
     rng, tokenizer = random.Random(2), tokens.CachingTokenizer((vocabularies / name).read_bytes())
     for texts in (ODD_TEXTS, [""], [prose(rng, 300), prose(rng, 5)], [prose(rng, 300)], ODD_TEXTS):
-        assert tokenizer.encode([(text or "").encode() for text in texts]) == library_ids(vocabularies / name, texts, [])
+        encoded = tokenizer.encode([(text or "").encode() for text in texts])
+        assert encoded == library_ids(vocabularies / name, texts, [])
 
 
 def test_pieces_rebuild_odd_documents_and_padded_sequences(spark, tokenizer_path):

@@ -18,7 +18,8 @@ CARD = "4111111111111111"
 
 def test_planted_cases_meet_their_stage(spark, frame, sample):
     good = {row["doc_id"] for row in input_rows(sample, "labels") if row["quality"] == 1}
-    texts = {row["lang"]: row["text"] for row in input_rows(sample, "documents") if row["doc_id"] in good and row["n_chars"] > 3_000}
+    long = [row for row in input_rows(sample, "documents") if row["n_chars"] > 3_000]
+    texts = {row["lang"]: row["text"] for row in long if row["doc_id"] in good}
     a, b, c, d = texts.values()
     planted = [
         *[(1, a), (2, b), (3, f"{c} {CARD} on 1 May 1990."), (None, "\n".join([d] * 8))],

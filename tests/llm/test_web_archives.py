@@ -19,6 +19,7 @@ from shelfmark.llm.web.warc import format_record, parse_warc, read_warc
 from tests.support import records
 
 OK = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
+MOVED = b"HTTP/1.0 302\n\n"
 PAGE = "<p>é</p>\r\n\r\nWARC/1.1\r\nhttp://example.org/ 0 19990101000000 text/html 5\n".encode() * 3
 LARGE = bytes(range(256)) * 12_000
 
@@ -38,7 +39,7 @@ VERSION_1 = [
 ]
 VERSION_2 = [
     record("filedesc://new.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 new.arc", b"2 0 Example Crawl\nURL\n"),
-    record("http://example.org/later 192.0.2.2 20010203040506 text/html 302 abc /moved 90 new.arc", b"HTTP/1.0 302\n\n" + PAGE),
+    record("http://example.org/later 192.0.2.2 20010203040506 text/html 302 abc /moved 90 new.arc", MOVED + PAGE),
     record("http://example.org/99b 192.0.2.2 20010203040506 text/html 200 - - 1 new.arc", OK + PAGE[:99]),
     record("http://example.org/100b 192.0.2.2 20010203040506 text/html 200 - - 2 new.arc", OK + PAGE[:100]),
     record("http://example.org/large 192.0.2.2 20010203040506 image/png 200 - - 3 new.arc", OK + LARGE),
@@ -59,9 +60,9 @@ def test_header_lines_are_read_by_the_version_in_force():
     parsed = list(parse_arc(io.BytesIO(joined)))
     assert [found.version for found in parsed] == [1] * 7 + [2] * 5
     assert [found.offset for found in parsed] == [joined.index(written) for written in VERSION_1 + VERSION_2]
-    assert parsed[1][2:7] == (
-        OK + PAGE, datetime(1996, 11, 4, 14, 21, 3, tzinfo=UTC), "http://example.org/a page é", "192.0.2.1", "text/html; charset=utf-8"
-    )
+    assert (parsed[1].content, parsed[1].date) == (OK + PAGE, datetime(1996, 11, 4, 14, 21, 3, tzinfo=UTC))
+    assert (parsed[1].url, parsed[1].content_type) == ("http://example.org/a page é", "text/html; charset=utf-8")
+    assert parsed[1].ip == "192.0.2.1"
     assert (parsed[3].date, parsed[3].ip, parsed[5].content_type) == (datetime(1996, 11, 4, tzinfo=UTC), None, None)
     assert (parsed[8].status, parsed[8].checksum, parsed[8].location) == ("302", "abc", "/moved")
     assert list(parse_arc(io.BytesIO())) == []
@@ -99,7 +100,7 @@ def test_conversion_keeps_every_capture_and_stores_a_payload_once(spark, legacy,
     assert len({row["record_id"] for row in found}) == 12
     for row in found:
         block = row["http_headers"] + row["payload"]
-        assert row["fields"] and dict(row["fields"])["warc-block-digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
+        assert dict(row["fields"])["warc-block-digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
 
     captures = {row["url"].rpartition("/")[2]: row for row in found if row["record_type"] != "warcinfo"}
     assert {name: (row["record_type"], row["payload"]) for name, row in captures.items()} == {
@@ -115,7 +116,7 @@ def test_conversion_keeps_every_capture_and_stores_a_payload_once(spark, legacy,
         "empty": ("resource", b""),
     }
     original, revisit = captures["a%20page%20%E9"], captures["later"]
-    assert (revisit["refers_to"], revisit["http_headers"]) == (original["record_id"], b"HTTP/1.0 302\n\n")
+    assert (revisit["refers_to"], revisit["http_headers"]) == (original["record_id"], MOVED)
     assert revisit["payload_digest"] == original["payload_digest"] == f"sha256:{hashlib.sha256(PAGE).hexdigest()}"
     assert revisit["date"] == datetime(2001, 2, 3, 4, 5, 6, tzinfo=UTC)
     assert {*revisit["fields"]} >= {("warc-refers-to-date", "1996-11-04T14:21:03Z"), ("arc-location", "/moved")}
