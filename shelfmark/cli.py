@@ -18,6 +18,7 @@ from shelfmark import jobs
 from shelfmark.errors import MissingTable, ShelfmarkError
 from shelfmark.functions.columns import Names
 from shelfmark.operators.combining import union_all
+from shelfmark.plans.branching.logs import open_branch
 from shelfmark.session import open_session
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import InputFolder, Tables
@@ -56,14 +57,17 @@ _READERS = {
     str | None: {},
     DataFrame | str | None: {"metavar": "TABLE"},
     Names: {"nargs": "+"},
+    Names | None: {"nargs": "+"},
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
-    datetime: {"type": moment},
+    datetime | None: {"type": moment},
+}
+_HELP = {
+    "output": "where to write; without it the job is a trial run in scratch space",
+    "now": "the time from which ages count; default: the clock",
 }
-_DEFAULTS = {"now": "now"}
-_HELP = {"output": "where to write; without it the job is a trial run in scratch space"}
 
 
 class _Inputs(ChainMap):
@@ -94,7 +98,6 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(function.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function, run=run)
         for name, (reader, default) in _options_of(function).items():
-            default = _DEFAULTS.get(name, default)
             explanation = _HELP.get(name, f"default: {default}")
             command.add_argument(f"--{name.replace('_', '-')}", **reader, default=default, help=explanation)
         command.add_argument("--conf", **_repeatable("KEY=VALUE"), help="a Spark setting")
@@ -113,9 +116,9 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     inputs = command.add_argument_group("inputs", "Each table comes from the first of these that holds it.")
     inputs.add_argument("--from-bucket", **_repeatable("NAME=URL"), help="list a folder tree as stored objects")
     inputs.add_argument("--from-catalogue", metavar="URL", help="a catalogue that earlier jobs wrote")
-    inputs.add_argument("--from-branch", metavar="NAME", help="the branch of that catalogue")
     inputs.add_argument("--from-namespace", metavar="NAME", help="a database of a Spark catalog")
     inputs.add_argument("--from-folder", metavar="URL", help="a folder with one NAME.parquet per table")
+    command.add_argument("--from-branch", metavar="NAME", help="read the inputs as this branch of their edit logs does")
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
@@ -160,14 +163,12 @@ def _open_inputs(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
         listings = (list_folder(spark, url, bucket) for bucket, url in arguments.from_bucket)
         layers.append({STORED_OBJECTS.name: union_all(listings)})
     if arguments.from_catalogue:
-        catalogue = Catalogue(spark, arguments.from_catalogue, arguments.from_branch)
+        catalogue = Catalogue(spark, arguments.from_catalogue)
         if not catalogue.version:
-            raise MissingTable(f"nothing is stored there; {catalogue.location.url} has branches {catalogue.branches()}")
+            raise MissingTable(f"{catalogue.location.url} is no catalogue: nothing is stored there")
         layers.append(catalogue)
-    elif arguments.from_branch is not None:
-        raise ValueError("--from-branch needs --from-catalogue")
     if arguments.from_namespace:
         layers.append(Namespace(spark, arguments.from_namespace))
     if arguments.from_folder:
         layers.append(InputFolder(spark, arguments.from_folder, check_schemas=True))
-    return _Inputs(*layers)
+    return _Inputs(*layers) if arguments.from_branch is None else open_branch(_Inputs(*layers), arguments.from_branch)

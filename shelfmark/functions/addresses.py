@@ -13,8 +13,12 @@ MEDIA_TYPES = {".jpg": "image", ".png": "image", ".mp4": "video", ".pcd": "point
 # What Spark calls the partition folder of null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Escaping can triple a name's length, and most file systems allow 255 bytes.
-_MAX_FOLDER_NAME_BYTES = 75
+# What a partition folder is called, followed by a SHA-256, if its value can't be its name.
+DIGEST_PARTITION = "__SHA256_"
+
+# The longest name that most file systems allow, and the characters that Spark writes as three in a folder's name.
+_MAX_FOLDER_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 _ADDRESS = rf"(?s)\A{SCHEME}([^/]+)/(.+)"
 
 
@@ -57,14 +61,17 @@ def enclosing_folders(folder: Column | str) -> Column:
     return F.transform(F.sequence(F.lit(0), deepest), lambda depth: F.array_join(F.slice(parts, 1, depth), ""))
 
 
-def can_name_partition(text: Column, ascii_only: bool = False) -> Column:
-    """Whether the text survives as the name of a partition folder; null for null.
+def partition_name(column: str, ascii_only: bool = False) -> Column:
+    """What a text column's partition folders are called: by their value if it survives that, else by its digest.
 
     Spark reads empty text back as null, and names that start with two underscores are kept for markers.
     """
+    text = F.col(column)
     is_encodable = text.rlike(r"\A\p{ASCII}*\z") if ascii_only else F.is_valid_utf8(text)
     is_plain = ~text.startswith("__") & ~text.contains("\0") & is_encodable
-    return is_plain & F.octet_length(text).between(1, _MAX_FOLDER_NAME_BYTES)
+    escaped_bytes = F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+    fits = escaped_bytes.between(1, _MAX_FOLDER_NAME_BYTES - len(f"{column}=".encode()))
+    return F.when(is_plain & fits, text).otherwise(F.concat(F.lit(DIGEST_PARTITION), F.sha2(text, 256)))
 
 
 def extension(name: Column | str) -> Column:

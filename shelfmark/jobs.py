@@ -20,7 +20,7 @@ from shelfmark.plans.branching.conflicts import (
 )
 from shelfmark.plans.branching.edits import apply_branch_edits, branch_broken_references, branch_diff
 from shelfmark.plans.branching.listing import branch_tables, list_branches
-from shelfmark.plans.branching.merging import merge_branch_to_all
+from shelfmark.plans.branching.merging import integrate_branches, merge_branch_to_all, merge_whole_catalogue
 from shelfmark.plans.browsing.extracts import reference_closure, semi_extract, semi_extract_list_key
 from shelfmark.plans.browsing.lists import group_collect, group_collect_chunked
 from shelfmark.plans.browsing.narrowing import drop_all_null_columns
@@ -28,6 +28,7 @@ from shelfmark.plans.browsing.pages import assign_dense_ids, page_index, read_de
 from shelfmark.plans.drills.recovery import bundle_resume, import_restart
 from shelfmark.plans.exporting.bundles import bundle_assets, bundle_masks, export_with_files
 from shelfmark.plans.exporting.changes import export_branch_changes
+from shelfmark.plans.exporting.deliveries import deliver_selection
 from shelfmark.plans.exporting.per_dataset import export_per_dataset
 from shelfmark.plans.exporting.selections import (
     export_json_document,
@@ -48,6 +49,7 @@ from shelfmark.plans.models.categories import suggest_missing_category
 from shelfmark.plans.models.durations import estimate_missing_duration
 from shelfmark.plans.repairs.annotations import boxes_to_pixels, unify_categories
 from shelfmark.plans.repairs.assets import relink_moved_files, renumber_assets
+from shelfmark.plans.repairs.curation import curate_catalogue
 from shelfmark.plans.repairs.datasets import fix_dataset_names, refresh_import_log, withdraw_datasets
 from shelfmark.plans.repairs.duplicates import (
     keep_one_per_key,
@@ -86,8 +88,10 @@ __all__ = [
     "clean_split_lists",
     "column_max",
     "create_catalogue",
+    "curate_catalogue",
     "dangling_references",
     "dataset_summary",
+    "deliver_selection",
     "drop_all_null_columns",
     "duplicate_keys",
     "estimate_missing_duration",
@@ -115,6 +119,7 @@ __all__ = [
     "import_dataset",
     "import_restart",
     "import_uploads",
+    "integrate_branches",
     "keep_one_per_key",
     "keep_one_per_shape",
     "list_branches",
@@ -126,6 +131,7 @@ __all__ = [
     "merge_dry_run",
     "merge_duplicate_assets",
     "merge_versions",
+    "merge_whole_catalogue",
     "null_counts",
     "page_index",
     "read_deep_page",

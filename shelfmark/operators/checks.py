@@ -19,17 +19,19 @@ def duplicate_keys(rows: DataFrame, keys: Names) -> DataFrame:
 
 def has_duplicates(rows: DataFrame, keys: Names) -> DataFrame:
     """One row with has_duplicates: whether two rows agree in all the keys."""
-    return duplicate_keys(rows, keys).agg((F.count("*") > 0).alias("has_duplicates"))
+    return duplicate_keys(rows, keys).limit(1).agg((F.count("*") > 0).alias("has_duplicates"))
 
 
 def has_null(rows: DataFrame, columns: Names) -> DataFrame:
     """One row per column or nested field: column_path and has_null.
 
-    Each column is filtered on its own, so Parquet's null counts spare reading the columns that hold no null.
+    Each column is filtered on its own, so Parquet's null counts spare reading the columns that hold no null,
+    and a task stops at the first null that it finds.
     """
     names = as_list(columns)
     asked = small_table(rows.sparkSession, [(name, False) for name in names], "column_path string, has_null boolean")
-    found = (rows.where(F.col(name).isNull()).select(F.lit(name), F.lit(True)).toDF(*asked.columns) for name in names)
+    first_nulls = {name: rows.where(F.col(name).isNull()).limit(1) for name in names}
+    found = (first.select(F.lit(name), F.lit(True)).toDF(*asked.columns) for name, first in first_nulls.items())
     return union_all([asked, *found]).groupBy("column_path").agg(F.bool_or("has_null").alias("has_null"))
 
 

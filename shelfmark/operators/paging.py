@@ -40,13 +40,20 @@ def read_page(rows: DataFrame, page: int, page_size: int, order_by: Names) -> Da
     return _position_first(numbered.where(F.col(_POSITION).between(skipped + 1, end)), rows)
 
 
-def read_page_after(rows: DataFrame, last_seen: Mapping[str, Any], page_size: int) -> DataFrame:
+def read_page_after(rows: DataFrame, last_seen: Mapping[str, Any], page_size: int, distinct: bool = False) -> DataFrame:
     """The page that follows a row, given as its order columns and their values; `position` is within the page.
 
-    The cost doesn't grow with the depth, and the comparison reaches the Parquet reader.
+    The cost doesn't grow with the depth, and the comparison reaches the Parquet reader. With `distinct`, repeated
+    rows count once.
     """
     _require_positive(page_size=page_size)
     later = rows.where(_comes_after(last_seen))
+    if distinct and page_size <= SHALLOW_ROWS:
+        # Spark applies a limit on a rank within each task, so only the rows that may be on the page are shuffled.
+        rank = F.dense_rank().over(Window.orderBy(*last_seen))
+        later = later.withColumn(_POSITION, rank).where(F.col(_POSITION) <= page_size).drop(_POSITION)
+    if distinct:
+        later = later.distinct()
     return _position_first(_first_rows(later, page_size, list(last_seen)), rows)
 
 

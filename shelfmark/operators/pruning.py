@@ -13,6 +13,8 @@ from shelfmark.functions.columns import helper
 from shelfmark.functions.nested import Path, dotted, filled_counts, leaf_paths, only_leaves
 from shelfmark.operators.combining import union_all
 
+MAX_GROUPS = 1_000
+
 _GROUP = helper("group")
 
 
@@ -51,11 +53,13 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> dict[str, Profile]:
     return {name: _profile(paths[name], counts[name]) for name in tables}
 
 
-def profile_groups(rows: DataFrame, column: str) -> dict[Any, Profile]:
-    """Profile the rows of each value of `column` in one pass. Meant for values that each become a table."""
+def profile_groups(rows: DataFrame, column: str, max_groups: int = MAX_GROUPS) -> dict[Any, Profile]:
+    """Profile the rows of each value of `column` in one pass. A column with over `max_groups` values is refused."""
     paths = leaf_paths(rows.schema)
-    counted = count_filled(rows.withColumn(_GROUP, F.col(column)), _GROUP, paths)
-    return {row[_GROUP]: _profile(paths, row) for row in counted.collect()}
+    counted = count_filled(rows.withColumn(_GROUP, F.col(column)), _GROUP, paths).take(max_groups + 1)
+    if len(counted) > max_groups:
+        raise ValueError(f"{column} has more than {max_groups} values, too many to give each a table")
+    return {row[_GROUP]: _profile(paths, row) for row in counted}
 
 
 def count_filled(rows: DataFrame, group_by: str, paths: list[Path]) -> DataFrame:

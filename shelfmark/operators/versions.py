@@ -54,21 +54,21 @@ def apply_edits(base: DataFrame, edits: DataFrame, key: str) -> DataFrame:
 def net_changes(base: DataFrame, edit_log: DataFrame, key: str) -> DataFrame:
     """What each branch really changed: branch, key, the states `old` and `new`, which differ, and `growth`.
 
-    The log holds edit_id, branch, committed_at, is_delete and the table's columns. Repeated edits count once.
-    An edit replaces all copies of its row in the base; `growth` is the number of rows that it adds in all.
+    The log holds edit_id, branch, committed_at, is_delete and the table's columns. Repeated edits and repeated rows
+    of the base count once. `growth` is 1 for an insert, -1 for a delete, and 0 for an update.
     """
     state = _state(base, key)
-    stored = base.groupBy(key).agg(F.first(state).alias("old"), F.count("*").alias("copies"))
-    touched = join_lookup(stored, edit_log.select(key).distinct(), key, "left_semi")
+    touched = drop_copies(base.join(edit_log.select(key).distinct(), key, "left_semi"), key)
     edited = latest_edits(edit_log, key).select("branch", key, F.when(~F.col("is_delete"), state).alias("new"))
-    changed = edited.join(touched, key, "left").where(~F.equal_null("old", "new"))
-    growth = F.col("new").isNotNull().cast("int") - F.coalesce("copies", F.lit(0))
+    changed = edited.join(touched.select(key, state.alias("old")), key, "left").where(~F.equal_null("old", "new"))
+    growth = F.col("new").isNotNull().cast("int") - F.col("old").isNotNull().cast("int")
     return changed.select("branch", key, "old", "new", growth.alias("growth"))
 
 
 def as_edits(changes: DataFrame, key: str) -> DataFrame:
-    """Net changes in the form that `apply_edits` takes."""
-    return changes.select("branch", F.col("new").isNull().alias("is_delete"), key, "new.*")
+    """Net changes in the form that `apply_edits` takes. A delete holds the row that it removes."""
+    stated = changes.withColumn("state", F.coalesce("new", "old"))
+    return stated.select("branch", F.col("new").isNull().alias("is_delete"), key, "state.*")
 
 
 def describe_changes(changes: DataFrame, key: str) -> DataFrame:
@@ -116,11 +116,6 @@ def merge_by_column(on_both: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merged_changes(changes: DataFrame, key: str, source: str, target: str) -> DataFrame:
-    """The changes against the base that `target` has once `source` is merged into it without a conflict."""
-    return drop_copies(changes.where(F.col("branch").isin(source, target)), key)
-
-
 def _state(rows: DataFrame, *keys: str) -> Column:
     return F.struct(*(quoted(name) for name in rows.columns if name not in keys))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import helper
-from shelfmark.operators.combining import join_lookup
+from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.skew import join_skewed
 from shelfmark.sources.workspace import stage
 
@@ -94,4 +94,7 @@ def _elements(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _join_by_list(rows: DataFrame, column: str, per_list: DataFrame) -> DataFrame:
-    return join_lookup(rows.withColumn(_LIST, _list_digest(column)), stage(per_list), _LIST).drop(_LIST)
+    """Null and empty lists, often most of all, would meet in one task. They go around the join."""
+    has_elements = F.coalesce(F.size(column) > 0, F.lit(False))
+    joined = join_lookup(rows.where(has_elements).withColumn(_LIST, _list_digest(column)), stage(per_list), _LIST)
+    return union_all([joined.drop(_LIST), rows.where(~has_elements)])

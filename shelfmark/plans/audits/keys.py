@@ -69,8 +69,14 @@ def has_duplicates(spark: SparkSession, data: Source, *, keys: Names = INTENDED_
     )
 
 
-def duplicate_keys(spark: SparkSession, data: Source) -> DataFrame:
-    """List the filenames that a dataset holds more than once, telling repeated rows from different assets."""
+def duplicate_keys(spark: SparkSession, data: Source, *, key: str | None = None) -> DataFrame:
+    """List the values of a key, written table.column or table.column,column, that several rows have.
+
+    By default these are the filenames within a dataset, with counts that tell repeated rows from different assets.
+    """
+    if key is not None:
+        [(table, [columns])] = by_table(key).items()
+        return checks.duplicate_keys(open_tables(spark, data)[table], columns.split(","))
     per_asset = open_tables(spark, data)["assets"].groupBy("data_name", "filename", "uri", "asset_id").count()
     per_name = per_asset.groupBy("data_name", "filename").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("asset_count"), F.count_distinct("uri").alias("uri_count")

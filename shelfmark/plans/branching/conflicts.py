@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import first_that_applies
 from shelfmark.operators import versions
 from shelfmark.operators.checks import highest_id
+from shelfmark.operators.combining import union_all
 from shelfmark.operators.numbering import assign_dense_ids
-from shelfmark.operators.updating import update_from_lookup
-from shelfmark.plans.branching.edits import branch_version, on_branches
-from shelfmark.plans.common import MAIN, open_catalogue
+from shelfmark.plans.branching.logs import logging_edits, on_branches
+from shelfmark.plans.common import MAIN, stored_copy
 from shelfmark.sources.inputs import Source, open_tables
-from shelfmark.sources.schemas import ASSETS
+from shelfmark.sources.schemas import ASSETS, BRANCH_EDITS
 from shelfmark.sources.workspace import stage
 
 
@@ -67,11 +67,10 @@ def renumber_clashing_inserts(
     spark: SparkSession, data: Source, *, keeping: str = MAIN, moving: str = "review", output: str | None = None
 ) -> DataFrame:
     """Where two branches gave one id to different new assets, move one branch's rows to fresh ids; list them."""
-    inputs = open_tables(spark, data)
-    assets, edits = inputs["assets"], inputs["branch_edits"]
-    moved = fresh_ids_for_clashes(assets, edits, keeping, moving)
-    on, assign = {"asset_id": "old_asset_id"}, {"asset_id": "asset_id"}
-    renumbered = update_from_lookup(branch_version(assets, edits, moving), moved, on, assign, check=False)
-    catalogue = open_catalogue(spark, output)
-    catalogue.commit_to_branch(moving, catalogue.replacing(ASSETS, renumbered))
+    catalogue = stored_copy(spark, data, output, ASSETS, BRANCH_EDITS)
+    moved = stage(fresh_ids_for_clashes(catalogue.read(ASSETS), catalogue.read(BRANCH_EDITS), keeping, moving))
+    if not moved.isEmpty():
+        deletes = moved.selectExpr("old_asset_id AS asset_id", "true AS is_delete")
+        edits = union_all([deletes, moved.withColumn("is_delete", F.lit(False))]).withColumn("branch", F.lit(moving))
+        catalogue.commit(*logging_edits(catalogue, {ASSETS: edits}))
     return moved.select("old_asset_id", "asset_id", "data_name", "uri")

@@ -1,58 +1,34 @@
-"""A branch's version of a table is the base table after the branch's latest edit of each row."""
+"""Applying and inspecting the edits that branches have made to assets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.combining import join_lookup, union_all
+from shelfmark.operators.checks import duplicate_keys
+from shelfmark.operators.combining import union_all
 from shelfmark.operators.dedup import drop_copies
 from shelfmark.operators.links import linked_values
 from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.versions import apply_edits, describe_changes, latest_edits, net_changes
-from shelfmark.plans.common import MAIN, annotation_counts, asset_lookup, stored_base
+from shelfmark.plans.branching.logs import on_branches
+from shelfmark.plans.common import MAIN, annotation_counts, asset_lookup, current_tables, open_catalogue, stored_copy
 from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue, Change
 from shelfmark.sources.inputs import Source, Tables, open_tables
-from shelfmark.sources.schemas import ASSETS, Table
+from shelfmark.sources.schemas import ASSETS
 from shelfmark.sources.workspace import stage
 
-_WHOLE_ROW = "whole_row"
 
+def editing_assets(catalogue: Catalogue, edits: DataFrame) -> Change:
+    """Apply edits, at most one per asset, and drop repeated rows. Partitions that need neither are left alone."""
+    stored = catalogue.read(ASSETS).select("asset_id", "data_name")
+    affected = union_all([stored.join(edits, "asset_id", "left_semi"), duplicate_keys(stored, stored.columns)])
 
-def on_branches(edits: DataFrame, *branches: str) -> DataFrame:
-    return edits.where(F.col("branch").isin(*branches))
+    def edited(rows: DataFrame) -> DataFrame:
+        return apply_edits(drop_copies(rows, "asset_id"), edits, "asset_id")
 
-
-def branch_version(assets: DataFrame, edits: DataFrame, branch: str) -> DataFrame:
-    """The assets as the branch sees them, one row each."""
-    latest = latest_edits(on_branches(edits, branch), "asset_id")
-    return apply_edits(drop_copies(assets, "asset_id"), latest, "asset_id")
-
-
-def identity_of(table: Table) -> str:
-    """The column by which an edit names its row: the table's key, or the whole row in a table without one."""
-    return table.key or _WHOLE_ROW
-
-
-def with_identity(table: Table, rows: DataFrame) -> DataFrame:
-    return rows if table.key else rows.withColumn(_WHOLE_ROW, F.struct(*table.columns))
-
-
-def editing(catalogue: Catalogue, table: Table, edits: DataFrame, superseded: DataFrame | None = None) -> Change:
-    """Apply edits, at most one per row, rewriting only the partitions that lose or change a row.
-
-    The edits name their rows in the column `identity_of(table)`. A caller who already has the stored rows
-    that they supersede spares the search for those.
-    """
-    key = identity_of(table)
-
-    def rewrite(rows: DataFrame) -> DataFrame:
-        return apply_edits(with_identity(table, rows), edits, key).select(*table.columns)
-
-    if superseded is None:
-        superseded = join_lookup(with_identity(table, catalogue.read(table)), edits.select(key), key, "left_semi")
-    return catalogue.rewriting(table, superseded, rewrite)
+    return catalogue.rewriting(ASSETS, affected, edited)
 
 
 def references_to_deleted(tables: Tables, edits: DataFrame) -> DataFrame:
@@ -71,13 +47,13 @@ def apply_branch_edits(
     spark: SparkSession, data: Source, *, branch: str = MAIN, output: str | None = None
 ) -> DataFrame:
     """Apply a branch's inserts, updates and deletes to the stored assets, and return them as read back."""
-    inputs = open_tables(spark, data)
+    log = current_tables(open_catalogue(spark, output), data)["branch_edits"]
     catalogue, latest = all_at_once(
         spark,
-        lambda: stored_base(spark, inputs, output),
-        lambda: stage(latest_edits(on_branches(inputs["branch_edits"], branch), "asset_id")),
+        lambda: stored_copy(spark, data, output, ASSETS),
+        lambda: stage(latest_edits(on_branches(log, branch), "asset_id")),
     )
-    catalogue.commit(editing(catalogue, ASSETS, latest))
+    catalogue.commit(editing_assets(catalogue, latest))
     return catalogue.read(ASSETS)
 
 

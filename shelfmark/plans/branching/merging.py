@@ -1,88 +1,196 @@
-"""Merging one branch into all others, across any number of tables: a target takes every change or none."""
+"""Merging branches, across any number of tables: a target takes every change of the source or none.
+
+A row conflicts if the source, the target and the base all differ. A merge appends the changes that the target
+lacks to the stored edit logs. So it costs as much as those changes, merges add up, and a repeated one takes nothing.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.errors import KeyViolation
+from shelfmark.functions.columns import Names, as_list
 from shelfmark.operators.combining import union_all
-from shelfmark.operators.versions import as_edits, changed_on_both, merged_changes, net_changes
-from shelfmark.plans.branching.edits import editing, identity_of, with_identity
-from shelfmark.plans.common import MAIN, labelled, stored_base
-from shelfmark.session import in_parallel
-from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import Source, open_tables, small_table
-from shelfmark.sources.schemas import ASSETS, CATALOGUE_TABLES, Table
-from shelfmark.sources.workspace import stage
+from shelfmark.operators.dedup import keep_one_per_key
+from shelfmark.operators.links import semi_extract
+from shelfmark.operators.versions import as_edits, changed_on_both, net_changes
+from shelfmark.plans.branching.logs import (
+    Branch,
+    branches_in,
+    identity_of,
+    logging_edits,
+    logs_of,
+    on_branches,
+    read_log,
+    with_identity,
+)
+from shelfmark.plans.common import MAIN, asset_lookup, labelled, stored_copy
+from shelfmark.session import all_at_once, in_parallel
+from shelfmark.sources.catalogue import Catalogue
+from shelfmark.sources.inputs import Source, small_table
+from shelfmark.sources.schemas import ASSETS, BRANCH_EDITS, CATALOGUE_TABLES, Table
+from shelfmark.sources.workspace import short_lived_scratch, stage
+
+logger = logging.getLogger(__name__)
+
+# Which source each change to an asset was taken from, and in which version of the catalogue.
+TAKEN_ASSETS = Table("taken_assets", "branch string, asset_id bigint, taken_from string, version bigint")
 
 _OUTCOMES = """target_branch string, table_name string, outcome string, conflicts bigint, changes_taken bigint,
     row_count bigint"""
 
 
-def merge_to_all(catalogue: Catalogue, edit_logs: Mapping[Table, DataFrame], source: str) -> DataFrame:
-    """Merge `source` into every other branch in the edit logs; all branches start from the catalogue's tables.
+class Outcome(NamedTuple):
+    """What a merge meant for one table of a target. `growth` is the rows that it has afterwards beyond the base's."""
 
-    Every merge is tried first. A target with a conflict in any table is skipped and nothing is written to it.
-    Each other target gets its merged version in one commit, as a branch of the catalogue that shares the
-    untouched partitions with it. Any other error stops the job.
+    outcome: str
+    conflicts: int
+    changes_taken: int
+    growth: int
 
-    Returns one row per target_branch and table_name: outcome ('merged' or 'skipped'), conflicts, changes_taken
-    from the source, and the row_count of the target's table afterwards.
+
+def merge_into(
+    catalogue: Catalogue, bases: Mapping[Table, DataFrame], source: str, targets: Sequence[str]
+) -> dict[tuple[str, Table], Outcome]:
+    """Merge `source` into each target, in one commit. `bases` must hold at least the rows that these branches edit.
+
+    Every merge is tried first. A target with a conflict in any table is skipped and nothing is written to it. Any
+    other error stops the job.
     """
-    spark = catalogue.spark
 
     def changes_of(table: Table) -> DataFrame:
-        base, log = with_identity(table, catalogue.read(table)), with_identity(table, edit_logs[table])
-        return stage(net_changes(base, log, identity_of(table)))
-
-    changes = dict(zip(edit_logs, in_parallel(spark, changes_of, edit_logs)))
-    tallies = _try_merges(changes, edit_logs, source)
-    targets = sorted({branch for branch, _ in tallies} - {source})
-    mergeable = [target for target in targets if not any(tallies[target, table.name]["conflicts"] for table in changes)]
-    in_parallel(spark, lambda target: _merge(catalogue, changes, source, target), mergeable)
-
-    names = [table.name for table in CATALOGUE_TABLES if table.name in catalogue.tables()]
-    sizes = in_parallel(spark, lambda name: catalogue[name].count(), names)
-    outcomes = [
-        (target, name, *_outcome(tallies[target, name], tallies[source, name], size, target in mergeable))
-        for target in targets
-        for name, size in zip(names, sizes)
+        log = on_branches(read_log(catalogue, table), source, *targets)
+        return stage(net_changes(with_identity(table, bases[table]), with_identity(table, log), identity_of(table)))
+
+    with short_lived_scratch():
+        changes = dict(zip(bases, in_parallel(catalogue.spark, changes_of, bases)))
+        outcomes = _try_merges(changes, source, targets)
+        taken = {
+            table: _lacking(changed, identity_of(table), source, takers)
+            for table, changed in changes.items()
+            if (takers := [target for target in targets if outcomes[target, table].changes_taken])
+        }
+        writes = logging_edits(catalogue, taken)
+        if ASSETS in taken:
+            origins = taken[ASSETS].withColumns({"taken_from": F.lit(source), "version": F.lit(catalogue.version + 1)})
+            writes.append(catalogue.appending(TAKEN_ASSETS, TAKEN_ASSETS.complete(origins)))
+        catalogue.commit(*writes)
+    return outcomes
+
+
+def merge_to_all(catalogue: Catalogue, tables: Sequence[Table], source: str) -> DataFrame:
+    """Merge `source` into every other branch that has edited one of the tables.
+
+    Returns one row per target_branch and table_name: outcome ('merged' or 'skipped'), conflicts, changes_taken
+    from the source, and the row_count of the target's table afterwards.
+    """
+    spark, bases = catalogue.spark, {table: catalogue.read(table) for table in tables}
+    targets = [branch for branch in branches_in(catalogue, tables) if branch != source]
+
+    def size_of(table: Table) -> int:
+        return bases[table].select(table.key or "*").distinct().count()
+
+    outcomes, sizes = all_at_once(
+        spark,
+        lambda: merge_into(catalogue, bases, source, targets),
+        lambda: dict(zip(tables, in_parallel(spark, size_of, tables))),
+    )
+    rows = [
+        (target, table.name, found.outcome, found.conflicts, found.changes_taken, sizes[table] + found.growth)
+        for (target, table), found in outcomes.items()
     ]
-    return small_table(spark, outcomes, _OUTCOMES)
+    return small_table(spark, rows, _OUTCOMES)
+
+
+def merge_in_turn(catalogue: Catalogue, sources: Sequence[str], target: str) -> dict[str, Outcome]:
+    """Merge the assets of one source after another into `target`, storing each merge before the next is tried."""
+    outcomes = {}
+    with short_lived_scratch():
+        edited = stage(semi_extract(catalogue.read(ASSETS), catalogue.read(BRANCH_EDITS), "asset_id"))
+        for source in sources:
+            outcomes[source] = merge_into(catalogue, {ASSETS: edited}, source, [target])[target, ASSETS]
+            level = logging.WARNING if outcomes[source].conflicts else logging.INFO
+            logger.log(level, "%r into %r: %s, %d conflicts, %d changes taken", source, target, *outcomes[source][:3])
+    return outcomes
 
 
 def merge_branch_to_all(
     spark: SparkSession, data: Source, *, source: str = MAIN, output: str | None = None
 ) -> DataFrame:
     """Merge one branch's assets into every other branch, skipping whole any that conflicts; report per target."""
-    inputs = open_tables(spark, data)
-    report = merge_to_all(stored_base(spark, inputs, output), {ASSETS: inputs["branch_edits"]}, source)
-    return report.where(F.col("table_name") == ASSETS.name).drop("table_name")
+    return merge_to_all(stored_copy(spark, data, output, ASSETS, BRANCH_EDITS), [ASSETS], source).drop("table_name")
+
+
+def merge_whole_catalogue(
+    spark: SparkSession, data: Source, *, source: str = MAIN, output: str | None = None
+) -> DataFrame:
+    """Merge one branch into every other across all nine tables, all or nothing; report per target and table."""
+    catalogue = stored_copy(spark, data, output, *CATALOGUE_TABLES, *logs_of(CATALOGUE_TABLES))
+    return merge_to_all(catalogue, CATALOGUE_TABLES, source)
+
+
+def integrate_branches(
+    spark: SparkSession,
+    data: Source,
+    *,
+    target: str = "integrated-assets",
+    sources: Names | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Gather branches' work on assets in one branch, skipping any that conflicts with what is gathered so far.
+
+    The `sources` are merged in their order: by default main, then all other branches by name. Each outcome is
+    logged. Returns every asset of the base or the target: is_present there, the source that it was taken_from, and
+    the target's row.
+    """
+    catalogue = stored_copy(spark, data, output, ASSETS, BRANCH_EDITS).create({TAKEN_ASSETS: None})
+    if sources is None:
+        sources = sorted(branches_in(catalogue, [ASSETS]), key=lambda branch: branch != MAIN)
+    merge_in_turn(catalogue, [source for source in as_list(sources) if source != target], target)
+
+    gathered = Branch(catalogue, target)[ASSETS.name].withColumn("is_present", F.lit(True))
+    origins = keep_one_per_key(on_branches(catalogue.read(TAKEN_ASSETS), target), "asset_id", [F.desc("version")])
+    return (
+        gathered.join(asset_lookup(catalogue.read(ASSETS)), "asset_id", "full")
+        .join(origins.select("asset_id", "taken_from"), "asset_id", "left")
+        .select("asset_id", F.col("is_present").isNotNull().alias("is_present"), "taken_from", *ASSETS.columns[1:])
+    )
 
 
 def _try_merges(
-    changes: Mapping[Table, DataFrame], edit_logs: Mapping[Table, DataFrame], source: str
-) -> dict[tuple[str, str], Counter]:
-    """Per branch and table: its changes, the rows they add (growth), how much of both it shares with the
-    source, and its conflicts with the source."""
+    changes: Mapping[Table, DataFrame], source: str, targets: Sequence[str]
+) -> dict[tuple[str, Table], Outcome]:
+    tallies = _tally(changes, source)
+    if keyless := [name for (_, name), tally in tallies.items() if tally["keyless"]]:
+        raise KeyViolation(f"the key of an edit to {keyless[0]} must not be null")
+    outcomes = {}
+    for target in targets:
+        is_skipped = any(tallies[target, table.name]["conflicts"] for table in changes)
+        for table in changes:
+            own, incoming = tallies[target, table.name], tallies[source, table.name]
+            taken, growth = (incoming[name] - own[f"shared_{name}"] for name in ("changes", "growth"))
+            merged = Outcome("merged", 0, taken, own["growth"] + growth)
+            outcomes[target, table] = Outcome("skipped", own["conflicts"], 0, own["growth"]) if is_skipped else merged
+    return outcomes
+
+
+def _tally(changes: Mapping[Table, DataFrame], source: str) -> dict[tuple[str, str], Counter]:
+    """Per branch and table: its changes, the rows they add, how much of both the source shares, and conflicts."""
     parts = []
     for table, changed in changes.items():
-        on_both = changed_on_both(changed, identity_of(table), source)
-        counted = [
-            edit_logs[table].select("branch"),
-            changed.select("branch", F.lit(1).alias("changes"), "growth"),
-            on_both.select(
-                "branch",
-                F.lit(1).alias("shared_changes"),
-                F.col("growth").alias("shared_growth"),
-                F.col("is_conflict").cast("int").alias("conflicts"),
-            ),
-        ]
-        parts.append(labelled(union_all(counted), table_name=table.name))
-    measures = ("changes", "growth", "shared_changes", "shared_growth", "conflicts")
+        key = identity_of(table)
+        own = changed.selectExpr("branch", "1 AS changes", "growth", f"int({key} IS NULL) AS keyless")
+        shared = changed_on_both(changed, key, source).selectExpr(
+            "branch", "1 AS shared_changes", "growth AS shared_growth", "int(is_conflict) AS conflicts"
+        )
+        parts.append(labelled(union_all([own, shared]), table_name=table.name))
+    measures = parts[0].drop("branch", "table_name").columns
     totals = union_all(parts).groupBy("branch", "table_name").agg(*(F.sum(name).alias(name) for name in measures))
     tallies = defaultdict(Counter)
     for row in totals.fillna(0).collect():
@@ -90,18 +198,7 @@ def _try_merges(
     return tallies
 
 
-def _merge(catalogue: Catalogue, changes: Mapping[Table, DataFrame], source: str, target: str) -> None:
-    def change_to(table: Table) -> Change:
-        key = identity_of(table)
-        merged = merged_changes(changes[table], key, source, target)
-        return editing(catalogue, table, as_edits(merged, key), merged.where("old IS NOT NULL").select("old.*"))
-
-    catalogue.commit_to_branch(target, *in_parallel(catalogue.spark, change_to, changes))
-
-
-def _outcome(own: Counter, incoming: Counter, base_size: int, is_merged: bool) -> tuple[str, int, int, int]:
-    size = base_size + own["growth"]
-    if not is_merged:
-        return "skipped", own["conflicts"], 0, size
-    taken = incoming["changes"] - own["shared_changes"]
-    return "merged", 0, taken, size + incoming["growth"] - own["shared_growth"]
+def _lacking(changes: DataFrame, key: str, source: str, targets: Sequence[str]) -> DataFrame:
+    """For each target, the source's changes to rows that it hasn't changed itself, as edits of that target."""
+    offered = on_branches(changes, source).withColumn("branch", F.explode(F.lit(list(targets))))
+    return as_edits(offered.join(changes.select("branch", key), ["branch", key], "left_anti"), key)

@@ -21,8 +21,15 @@ def group_collect(
     return collecting.group_collect(open_tables(spark, data)[table], group_by, column)
 
 
-def group_collect_chunked(spark: SparkSession, data: Source, *, chunk_size: int = 1_000) -> DataFrame:
-    """Collect each split's annotation ids into ordered lists of bounded length."""
-    annotations = open_tables(spark, data)["annotations"]
-    chunks = collecting.group_collect_chunked(annotations, "split_name", "annotation_id", chunk_size)
-    return chunks.withColumnRenamed("annotation_id", "annotation_ids")
+def group_collect_chunked(
+    spark: SparkSession,
+    data: Source,
+    *,
+    table: str = "annotations",
+    group_by: Names = "split_name",
+    column: str = "annotation_id",
+    chunk_size: int = 1_000,
+) -> DataFrame:
+    """Collect each group's distinct values into ordered, bounded lists: by default, each split's annotation ids."""
+    chunks = collecting.group_collect_chunked(open_tables(spark, data)[table], group_by, column, chunk_size)
+    return chunks.withColumnRenamed(column, f"{column}s")

@@ -7,33 +7,38 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import quoted
+from shelfmark.functions.columns import helper, quoted
 from shelfmark.functions.nested import dotted, leaf_paths
 from shelfmark.operators.pruning import profile_groups
 from shelfmark.session import in_parallel
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import Source, open_tables, small_table
 from shelfmark.sources.locations import Location
-from shelfmark.sources.workspace import output_folder
+from shelfmark.sources.workspace import output_folder, release, stage
+
+_TABLE = helper("table")
 
 
 def write_narrow_tables(rows: DataFrame, column: str, folder: str | Location) -> dict[Any, DataFrame]:
     """Write one Parquet table per value of `column`, without the leaves that are null in all its rows.
 
-    Returns the tables as read back, by value; the folder's manifest says which subfolder holds which. Each
-    write reads only its own leaves, and only its own partition if the rows are partitioned by `column`.
+    Returns the tables as read back, by value; the folder's manifest says which subfolder holds which. The
+    rows are read twice however many values there are: once to profile them, and once to sort them into folders.
     """
     spark = rows.sparkSession
     export = Export.begin(spark, folder)
     profiles = {value: profile for value, profile in profile_groups(rows, column).items() if profile.filled}
     names = {value: f"table_{number}" for number, value in enumerate(sorted(profiles, key=repr), start=1)}
+    choices = (F.when(F.col(column).eqNullSafe(value), name) for value, name in names.items())
+    by_table = stage(rows.withColumn(_TABLE, F.coalesce(*choices, F.lit("none"))), partition_by=_TABLE)
 
     def write(value: Any) -> DataFrame:
         url = (export.folder / names[value]).url
-        profiles[value].narrow(rows.where(F.col(column).eqNullSafe(value))).write.parquet(url)
+        profiles[value].narrow(by_table.where(F.col(_TABLE) == names[value])).write.parquet(url)
         return spark.read.parquet(url)
 
     written = dict(zip(names, in_parallel(spark, write, names)))
+    release(by_table)
     for value, name in names.items():
         export.tables[name] = {"value": None if value is None else str(value), **profiles[value].describe()}
     export.publish()

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import Names, as_list
 from shelfmark.operators import numbering, paging
-from shelfmark.plans.common import asset_lookup, tie_breakers
+from shelfmark.plans.common import tie_breakers
 from shelfmark.sources.inputs import Source, open_tables
 
 _BY_ASSET = ("asset_id", "annotation_id")
 
 
-def assign_dense_ids(spark: SparkSession, data: Source, *, start: int = 3_000_000_000) -> DataFrame:
-    """Number all annotations without gaps after `start`, in the order of their asset and id."""
-    annotations = open_tables(spark, data)["annotations"].select(*_BY_ASSET)
-    numbered = numbering.assign_dense_ids(annotations, start, _BY_ASSET, "row_id")
-    return numbered.select("row_id", "annotation_id", "asset_id")
+def assign_dense_ids(
+    spark: SparkSession,
+    data: Source,
+    *,
+    table: str = "annotations",
+    order_by: Names = (),
+    columns: Names = "*",
+    start: int = 0,
+) -> DataFrame:
+    """Give all rows of a table a row_id without gaps after `start`, in an order in which its key breaks ties."""
+    rows, order = _in_order(spark, data, table, order_by, columns)
+    return numbering.assign_dense_ids(rows, start, order, "row_id").select("row_id", *rows.drop("row_id").columns)
 
 
 def read_page(
@@ -26,7 +32,7 @@ def read_page(
     data: Source,
     *,
     table: str = "assets",
-    page: int = 3,
+    page: int = 1,
     page_size: int = 50,
     order_by: str = "filename",
 ) -> DataFrame:
@@ -46,16 +52,39 @@ def read_page_after(
     spark: SparkSession,
     data: Source,
     *,
-    last_timestamp: datetime = datetime(2024, 6, 1, tzinfo=UTC),
-    last_asset_id: int = 0,
+    table: str = "assets",
+    order_by: Names = (),
+    after: Names | None = None,
+    columns: Names = "*",
     page_size: int = 100,
 ) -> DataFrame:
-    """Continue paging through the assets by capture time, from the last row seen."""
-    assets = asset_lookup(open_tables(spark, data)["assets"], "timestamp", "data_name", "uri")
-    page = paging.read_page_after(assets, {"timestamp": last_timestamp, "asset_id": last_asset_id}, page_size)
+    """Continue paging through a table's distinct rows from the last one seen, at the same cost at any depth.
+
+    `after` is that row's values, as text: those of `order_by`, then its key. Without it, this is the first page.
+    """
+    rows, order = _in_order(spark, data, table, order_by, columns)
+    if after is None:
+        page = paging.read_page(rows.distinct(), 1, page_size, order)
+    elif len(as_list(after)) == len(order):
+        typed = zip(order, as_list(after), rows.select(order).schema)
+        last_seen = {name: None if text is None else F.lit(text).cast(field.dataType) for name, text, field in typed}
+        page = paging.read_page_after(rows, last_seen, page_size, distinct=True)
+    else:
+        raise ValueError(f"`after` must have a value for each of {', '.join(order)}")
     return page.withColumn("position", F.col("position").cast("int"))
 
 
-def page_index(spark: SparkSession, data: Source, *, page_size: int = 500) -> DataFrame:
-    """List the first and last annotation id of every page, so that a reader can fetch any page directly."""
-    return paging.page_index(open_tables(spark, data)["annotations"], "annotation_id", page_size)
+def page_index(
+    spark: SparkSession, data: Source, *, table: str = "annotations", key: str | None = None, page_size: int = 500
+) -> DataFrame:
+    """List the first and last key of every page of a table, so that a reader can fetch any page directly."""
+    rows = open_tables(spark, data)[table]
+    return paging.page_index(rows, key or tie_breakers(table, rows)[0], page_size)
+
+
+def _in_order(
+    spark: SparkSession, data: Source, table: str, order_by: Names, columns: Names
+) -> tuple[DataFrame, list[str]]:
+    """The chosen columns of a table, which must include its key and `order_by`, and an order that leaves no ties."""
+    rows, order_by = open_tables(spark, data)[table].select(as_list(columns)), as_list(order_by)
+    return rows, [*order_by, *(name for name in tie_breakers(table, rows) if name.strip("`") not in order_by)]

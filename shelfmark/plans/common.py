@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from shelfmark.functions.addresses import address
 from shelfmark.functions.columns import Names, as_list, quoted
 from shelfmark.operators.combining import union_all
-from shelfmark.operators.dedup import drop_copies, keep_one_per_key
+from shelfmark.operators.dedup import keep_one_per_key
 from shelfmark.operators.links import Link
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import Source, open_tables
-from shelfmark.sources.schemas import ASSETS, TABLES, Table
+from shelfmark.sources.inputs import Source, Tables, open_tables
+from shelfmark.sources.schemas import TABLES, Table
 from shelfmark.sources.workspace import output_folder
 
 MAIN = "main"
+# By default, a split with more members than this is declared in several rows.
+MEMBERS_PER_LIST = 100_000
 
 ANNOTATION_CATEGORY = Link("annotations", "category_id", "categories", "category_id")
 ANNOTATION_CATEGORIES = Link("annotations", "category_ids", "categories", "category_id")
@@ -53,12 +55,9 @@ def stored_copy(spark: SparkSession, data: Source, output: str | None, *tables:
     return catalogue.create({table: inputs[table.name] for table in catalogue.lacking(tables)})
 
 
-def stored_base(spark: SparkSession, data: Source, output: str | None) -> Catalogue:
-    """`stored_copy` of the assets that all branches start from, which hold each asset once."""
-    catalogue = open_catalogue(spark, output)
-    if catalogue.lacking([ASSETS]):
-        catalogue.create({ASSETS: drop_copies(open_tables(spark, data)["assets"], "asset_id")})
-    return catalogue
+def current_tables(catalogue: Catalogue, data: Source) -> Tables:
+    """What a job that changes the catalogue looks things up in: its tables, and the input for those it lacks."""
+    return ChainMap(catalogue, open_tables(catalogue.spark, data))
 
 
 def current_datasets(dataset_info: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.paging import read_page
 from shelfmark.plans.common import stored_copy
-from shelfmark.plans.exporting.bundles import ARCHIVES, bundle_masks, plan_masks
+from shelfmark.plans.exporting.bundles import bundle_masks, plan_masks
 from shelfmark.plans.importing.uploads import DEFAULT_USER, count_imported, import_and_log, register_uploads
-from shelfmark.sources.archives import write_archives
+from shelfmark.sources.archives import archive_folder, write_archives
 from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.locations import Location
 from shelfmark.sources.objects import CHUNK_BYTES
@@ -35,7 +35,7 @@ def bundle_resume(spark: SparkSession, data: Source) -> DataFrame:
     inputs = open_tables(spark, data)
     folder = scratch_folder(spark, "bundle")
     plan, _ = plan_masks(inputs["annotations"], inputs["stored_objects"])
-    _stop_midway(plan, inputs["stored_objects"], folder / ARCHIVES)
+    _stop_midway(plan, inputs["stored_objects"], archive_folder(plan, folder))
     return bundle_masks(spark, inputs, output=folder.url)
 
 

@@ -13,30 +13,27 @@ from shelfmark.operators.checks import duplicate_keys
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import linked_values
 from shelfmark.operators.packing import pack
+from shelfmark.operators.skew import join_skewed
 from shelfmark.plans.common import EXPORT_LINKS, asset_lookup, file_lookup
 from shelfmark.plans.exporting.selections import choose_columns, chosen_ids, related_rows
 from shelfmark.session import all_at_once
-from shelfmark.sources.archives import read_archives, write_archives
+from shelfmark.sources.archives import archive_folder, read_archives, write_archives
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.locations import Location, locate
 from shelfmark.sources.workspace import output_folder, stage
 
-ARCHIVES = "archives"
 MAX_ARCHIVE_BYTES = 1024**3
 
-# Leaves room for an asset id within the 255 bytes that most file systems allow.
-_MAX_NAME_BYTES = 232
-
 
 def find_files(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the listing of the object that each row's `uri` names, and is_stored. The result is staged."""
     listing = file_lookup(objects, "bucket", "object_name", "size_bytes", "last_modified")
-    return stage(join_lookup(rows, listing, "uri").withColumn("is_stored", F.col("bucket").isNotNull()))
+    return stage(join_skewed(rows, listing, "uri").withColumn("is_stored", F.col("bucket").isNotNull()))
 
 
 def plan_archives(
-    entries: DataFrame, group_by: str, order_by: str, max_archive_bytes: int = MAX_ARCHIVE_BYTES
+    entries: DataFrame, group_by: str, order_by: str, max_archive_bytes: int = MAX_ARCHIVE_BYTES, prefix: str = "files"
 ) -> DataFrame:
     """Add archive_name to stored files, which fill the archives in the order of a unique column.
 
@@ -45,14 +42,19 @@ def plan_archives(
     group = F.col(group_by)
     readable = F.left(F.regexp_replace(group, "[^A-Za-z0-9]+", "_"), F.lit(40))
     label = F.coalesce(F.concat(readable, F.lit("-"), F.left(F.sha2(group, 256), F.lit(20))), F.lit("unnamed"))
-    name = F.concat(F.lit("files-"), label, F.lit("-"), F.col("archive_no").cast("string"), F.lit(".zip"))
+    name = F.concat(F.lit(f"{prefix}-"), label, F.lit("-"), F.col("archive_no").cast("string"), F.lit(".zip"))
     packed = pack(entries, group_by, order_by, "size_bytes", max_archive_bytes, "archive_no")
-    return stage(packed.withColumn("archive_name", name).drop("bucket", "object_name", "filename", "archive_no"))
+    return stage(packed.withColumn("archive_name", name).drop("bucket", "object_name", "archive_no"))
+
 
+def bundle(plan: DataFrame, missing: DataFrame, objects: DataFrame, parent: Location, export: Export) -> DataFrame:
+    """Write the planned archives to a folder in `parent`, and read them back.
 
-def bundle(plan: DataFrame, missing: DataFrame, objects: DataFrame, archives: Location, export: Export) -> DataFrame:
-    """Write the planned archives, and the lists archive_entries and missing_files; read the archives back."""
-    index = plan.select(*missing.columns, "archive_name", "entry_name")
+    The export gets the lists missing_files and archive_entries, which also has each asset's whole filename.
+    """
+    archives = archive_folder(plan, parent)
+    export.put_archives_in(archives)
+    index = plan.select(*missing.columns, *{"filename"}.intersection(plan.columns), "archive_name", "entry_name")
     written, _ = all_at_once(
         export.spark,
         lambda: write_archives(plan, objects, archives),
@@ -61,11 +63,20 @@ def bundle(plan: DataFrame, missing: DataFrame, objects: DataFrame, archives: Lo
     return read_archives(written, archives)
 
 
-def plan_originals(assets: DataFrame, objects: DataFrame, max_archive_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The archives for the assets' files under their original names, and the assets without a file."""
+def plan_originals(
+    assets: DataFrame,
+    objects: DataFrame,
+    max_archive_bytes: int = MAX_ARCHIVE_BYTES,
+    prefix: str = "files",
+    flat: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The archives for the assets' files under their original names, and the assets without a file.
+
+    With `flat`, no entry's name holds a slash, so none can be unpacked outside its folder.
+    """
     files = find_files(asset_lookup(assets, "data_name", "filename", "uri"), objects)
     stored = files.where("is_stored").withColumn("wanted_name", _wanted_name())
-    plan = plan_archives(_with_unique_names(stored), "data_name", "asset_id", max_archive_bytes)
+    plan = plan_archives(_with_unique_names(stored, flat), "data_name", "asset_id", max_archive_bytes, prefix)
     return plan, files.where("NOT is_stored").select("asset_id", "uri")
 
 
@@ -88,9 +99,9 @@ def export_annotations_with_files(
         lambda: export.write_lines(choose_columns(export, related, EXPORT_LINKS)),
         lambda: plan_originals(related["assets"], objects, max_archive_bytes),
     )
-    unpacked = bundle(plan, missing, objects, locate(export.spark, archives or export.folder / ARCHIVES), export)
+    unpacked = bundle(plan, missing, objects, locate(export.spark, archives or export.root), export)
     export.publish()
-    packed = _as_read_back(plan, unpacked).select(
+    packed = as_read_back(plan, unpacked).select(
         "asset_id", F.lit("ok").alias("status"), "wanted_name", "entry_name", "content_sha256"
     )
     return packed.unionByName(missing.select("asset_id", F.lit("missing").alias("status")), allowMissingColumns=True)
@@ -119,17 +130,21 @@ def export_with_files(
 def bundle_assets(
     spark: SparkSession, data: Source, *, max_archive_bytes: int = MAX_ARCHIVE_BYTES, output: str | None = None
 ) -> DataFrame:
-    """Zip the files of all assets, dataset by dataset, and list each entry with the checksum read back."""
+    """Zip the files of all assets, dataset by dataset, and list each entry with the checksum read back.
+
+    An entry is named by its asset's id and its file's type, so any system can unpack it whatever its filename was.
+    """
     inputs = open_tables(spark, data)
     objects = inputs["stored_objects"]
     files = find_files(asset_lookup(inputs["assets"], "data_name", "filename", "uri"), objects)
-    entries = files.where("is_stored").withColumn("entry_name", F.concat_ws("_", "asset_id", _portable(_wanted_name())))
+    file_type = F.regexp_extract("object_name", r"\.[0-9A-Za-z]{1,16}\z", 0)
+    entries = files.where("is_stored").withColumn("entry_name", F.concat("asset_id", file_type))
     plan = plan_archives(entries, "data_name", "asset_id", max_archive_bytes)
     export = Export.begin(spark, output_folder(spark, output, "bundle"))
     missing = files.where("NOT is_stored").select("asset_id", "uri")
-    unpacked = bundle(plan, missing, objects, export.root / ARCHIVES, export)
+    unpacked = bundle(plan, missing, objects, export.root, export)
     export.publish()
-    return _as_read_back(plan, unpacked).select(
+    return as_read_back(plan, unpacked).select(
         "asset_id", "data_name", "size_bytes", "archive_name", "entry_name", "content_sha256"
     )
 
@@ -151,14 +166,14 @@ def bundle_masks(spark: SparkSession, data: Source, *, output: str | None = None
     objects = inputs["stored_objects"]
     plan, missing = plan_masks(inputs["annotations"], objects)
     export = Export.begin(spark, output_folder(spark, output, "bundle"))
-    unpacked = bundle(plan, missing, objects, export.root / ARCHIVES, export)
+    unpacked = bundle(plan, missing, objects, export.root, export)
     export.publish()
     return unpacked.groupBy(F.split_part("entry_name", F.lit("/"), F.lit(2)).alias("folder")).agg(
         F.count("*").alias("file_count"), F.sum("content_bytes").alias("content_bytes")
     )
 
 
-def _as_read_back(plan: DataFrame, unpacked: DataFrame) -> DataFrame:
+def as_read_back(plan: DataFrame, unpacked: DataFrame) -> DataFrame:
     """Spark takes the unpacked entries to be as few as their archives, so it must be kept from broadcasting them."""
     return plan.join(unpacked.hint("merge"), ["archive_name", "entry_name"], "left")
 
@@ -169,21 +184,17 @@ def _wanted_name() -> Column:
     return F.concat(without_extension(original), extension("object_name"))
 
 
-def _portable(name: Column) -> Column:
-    """The name as one that any system can unpack: no folders or control characters, and not too long."""
-    flat = F.regexp_replace(name, r"[/\\\p{Cntrl}]", "_")
-    return F.when(F.octet_length(flat) > _MAX_NAME_BYTES, F.right(flat, F.lit(_MAX_NAME_BYTES // 4))).otherwise(flat)
-
-
-def _with_unique_names(files: DataFrame) -> DataFrame:
+def _with_unique_names(files: DataFrame, flat: bool) -> DataFrame:
     """Add entry_name: wanted_name if no other asset wants it, else `_ID_` in front of it.
 
     The first underscore is repeated until no wanted name starts that way, so the two kinds can't collide.
     """
     wanted = F.col("wanted_name")
     underscores = files.agg(F.max(F.length(F.regexp_extract(wanted, "^_*", 0)))).first()[0] or 0
-    contested = duplicate_keys(files, "wanted_name")
-    is_free = F.col("row_count").isNull() & (wanted != "")
-    substitute = F.concat(F.lit("_" * (underscores + 1)), F.col("asset_id").cast("string"), F.lit("_"), wanted)
+    is_usable = (wanted != "") & ~(F.lit(flat) & (wanted.contains("/") | F.col("filename").isNull()))
+    contested = duplicate_keys(files.where(is_usable), "wanted_name")
+    is_free = F.col("row_count").isNull() & is_usable
+    harmless = F.translate(wanted, "/", "_")
+    substitute = F.concat(F.lit("_" * (underscores + 1)), F.col("asset_id").cast("string"), F.lit("_"), harmless)
     entry_name = F.when(is_free, wanted).otherwise(substitute)
     return stage(join_lookup(files, contested, "wanted_name").withColumn("entry_name", entry_name).drop("row_count"))

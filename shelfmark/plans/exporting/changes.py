@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.links import Link, reference_closure
 from shelfmark.operators.versions import as_edits, net_changes
-from shelfmark.plans.branching.edits import on_branches
+from shelfmark.plans.branching.logs import on_branches
 from shelfmark.plans.common import ANNOTATION_CATEGORY, ASSET_LINKS, MAIN, row_keys
 from shelfmark.plans.exporting.selections import choose_columns
 from shelfmark.sources.exports import Export

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.addresses import can_name_partition
+from shelfmark.functions.addresses import partition_name
 from shelfmark.functions.json_text import partial_json_record
-from shelfmark.functions.nested import leaf_paths
+from shelfmark.functions.nested import dotted, leaf_paths
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.links import reference_closure, semi_extract
 from shelfmark.operators.pruning import count_filled
 from shelfmark.operators.skew import join_skewed
 from shelfmark.plans.common import EXPORT_LINKS, asset_lookup, current_datasets, labelled
-from shelfmark.sources.exports import Export
+from shelfmark.sources.exports import CONTENTS, Export
 from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.locations import Location, needs_ascii_names
 from shelfmark.sources.schemas import TABLES
@@ -24,8 +24,10 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
     """Write `dataset=NAME/table=NAME/` folders of JSON lines for each data_name in `datasets`.
 
     Each dataset's tables keep only the columns that hold a value in that dataset. Rows carry their dataset's
-    name through the joins, so the number of Spark jobs doesn't depend on the number of datasets. A name that
-    can't be a folder's is replaced there by its SHA-256. Returns data_name, table_name, row_count and leaf_count.
+    name through the joins, so the number of Spark jobs doesn't depend on the number of datasets. A dataset's folder
+    describes itself in the table `contents`, so it can be shipped and restored alone. A name that can't be a
+    folder's is replaced by its digest, and the list `datasets` says which name became which. Returns data_name,
+    table_name, row_count and leaf_count.
     """
     owners = semi_extract(asset_lookup(tables["assets"], "data_name"), datasets, "data_name")
     selected = join_skewed(tables["annotations"], owners.withColumnRenamed("data_name", "dataset"), "asset_id", "inner")
@@ -36,12 +38,13 @@ def export_datasets(tables: Tables, datasets: DataFrame, folder: str | Location)
             for name, rows in related.items()
         )
     )
-    records = union_all(_records(name, rows, profiles) for name, rows in related.items())
+    records = union_all(_records(name, related[name], profiles).union(_contents(name, profiles)) for name in related)
     export = Export.begin(records.sparkSession, folder)
-    dataset = F.col("dataset")
-    can_name_folder = can_name_partition(dataset, needs_ascii_names(export.spark, export.folder))
-    records = records.withColumn("dataset", F.when(can_name_folder, dataset).otherwise(F.sha2(dataset, 256)))
+    folder_name = partition_name("dataset", needs_ascii_names(export.spark, export.folder))
+    records = records.withColumn("dataset", folder_name)
     records.hint("rebalance", "dataset", "table").write.partitionBy("dataset", "table").text(export.folder.url)
+    names = profiles.select(F.col("dataset").alias("data_name"), folder_name.alias("dataset")).distinct()
+    export.write_lines({"datasets": names})
     export.publish()
     return profiles.select(
         F.col("dataset").alias("data_name"),
@@ -62,3 +65,12 @@ def _records(name: str, rows: DataFrame, profiles: DataFrame) -> DataFrame:
     profiled = join_lookup(rows, profiles.where(F.col("table") == name).select("dataset", "table", "filled"), "dataset")
     record = partial_json_record(TABLES[name].schema, F.col("filled"))
     return profiled.select("dataset", "table", record.alias("record"))
+
+
+def _contents(name: str, profiles: DataFrame) -> DataFrame:
+    """For each dataset, the record that describes one of its tables."""
+    leaves = F.lit([dotted(path) for path in leaf_paths(TABLES[name].schema)])
+    kept = F.filter(leaves, lambda _, place: F.get("filled", place) > 0).alias("kept_columns")
+    folder = F.lit(f"table={name}").alias("folder")
+    facts = F.struct(F.col("dataset").alias("data_name"), "table", folder, "row_count", kept)
+    return profiles.where(F.col("table") == name).select("dataset", F.lit(CONTENTS), F.to_json(facts))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.errors import MissingTable
 from shelfmark.functions.nested import dotted
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.links import Link, reference_closure, semi_extract
@@ -22,7 +23,9 @@ from shelfmark.sources.workspace import output_folder, stage
 EXPORTED_TABLES = (ANNOTATIONS, *(TABLES[link.target] for link in EXPORT_LINKS))
 
 
-def chosen_ids(tables: Tables, annotation_ids: DataFrame | str | None, otherwise: Column) -> DataFrame | Column:
+def chosen_ids(
+    tables: Tables, annotation_ids: DataFrame | str | None, otherwise: Column | None = None
+) -> DataFrame | Column:
     """A job's selection: the given ids, those in the input table of that name, or else a condition."""
     if annotation_ids is None:
         return otherwise
@@ -71,6 +74,8 @@ def restore(catalogue: Catalogue, folder: str | Location) -> None:
     if occupied:
         raise ValueError(f"an export is restored into empty tables, but these hold data: {', '.join(occupied)}")
     export = Export.open(catalogue.spark, folder)
+    if ANNOTATIONS.name not in export.tables:
+        raise MissingTable(f"{export.root.url} has no annotations; of a per-dataset export, name a dataset's folder")
     export.require_complete()
     catalogue.commit(*(catalogue.appending(table, export.read(table)) for table in EXPORTED_TABLES))
 
@@ -112,11 +117,17 @@ def export_json_rows(
 
 
 def export_json_document(
-    spark: SparkSession, data: Source, *, annotation_type: str = "multi_label", output: str | None = None
+    spark: SparkSession,
+    data: Source,
+    *,
+    annotation_ids: DataFrame | str | None = None,
+    annotation_type: str = "multi_label",
+    output: str | None = None,
 ) -> DataFrame:
     """Export as a single JSON document that maps table names to lists of rows; report its members in order."""
     export = Export.begin(spark, output_folder(spark, output, "export"))
-    related = related_rows(open_tables(spark, data), _has_type(annotation_type))
+    inputs = open_tables(spark, data)
+    related = related_rows(inputs, chosen_ids(inputs, annotation_ids, otherwise=_has_type(annotation_type)))
     lengths = export.write_document(choose_columns(export, related, EXPORT_LINKS))
     export.publish()
     members = [(name, place, length) for place, (name, length) in enumerate(lengths.items(), start=1)]
@@ -133,6 +144,7 @@ def restore_export(
 ) -> DataFrame:
     """Load a new catalogue from the files of the export in the folder `export`, and return its assets.
 
+    That may be one dataset's folder from export_per_dataset.
     Without a folder, one type's annotations are exported first, which shows that the round trip loses nothing.
     """
     folder = output_folder(spark, export, "export")

@@ -1,4 +1,7 @@
-"""Retention for the snapshot log and the edit log. These jobs trim logs and name files; they delete no file."""
+"""Retention for the snapshot log and the edit log. These jobs trim logs and name files; they delete no file.
+
+Ages count from the clock, unless a job is given `now` so that a rerun decides the same.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +10,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import Names, as_list
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.links import linked_values
 from shelfmark.operators.retention import RETAIN_DAYS, RETAIN_LAST, Retention, mark_expired
-from shelfmark.plans.common import MAIN, open_catalogue
+from shelfmark.plans.common import MAIN, current_tables, open_catalogue
 from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.schemas import BRANCH_EDITS, TABLE_SNAPSHOTS
 from shelfmark.sources.workspace import stage
 
-# Jobs never read the clock, so that a rerun decides the same. A scheduled run passes its own time as `now`.
-DEFAULT_NOW = datetime(2025, 7, 1, 9, 30, tzinfo=UTC)
-
 
 def mark_snapshots(snapshots: DataFrame, rule: Retention) -> DataFrame:
     """Add `expired`; each table has a history of its own on each branch."""
@@ -70,17 +71,23 @@ def expire_snapshots(
     data: Source,
     *,
     branch: str = MAIN,
-    now: datetime = DEFAULT_NOW,
+    tables: Names | None = None,
+    now: datetime | None = None,
     retain_days: int = RETAIN_DAYS,
     retain_last: int = RETAIN_LAST,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the snapshot log without a branch's expired snapshots; say of each one on it whether it expired."""
-    log = open_tables(spark, data)["table_snapshots"]
-    on_branch = F.col("branch") == branch
-    marked = stage(mark_snapshots(log.where(on_branch), Retention(now, retain_days, retain_last)))
-    retained = marked.where("NOT expired").drop("expired").unionByName(log.where(~on_branch))
+    """Take a branch's expired snapshots out of the stored log; say of each one on it whether it expired.
+
+    With `tables`, each written namespace.table, only their snapshots are looked at.
+    """
     catalogue = open_catalogue(spark, output)
+    log = current_tables(catalogue, data)["table_snapshots"]
+    is_covered = F.col("branch") == branch
+    if tables is not None:
+        is_covered &= F.col("table_name").isin(as_list(tables))
+    marked = stage(mark_snapshots(log.where(is_covered), _retention(now, retain_days, retain_last)))
+    retained = marked.where("NOT expired").drop("expired").unionByName(log.where(~is_covered))
     catalogue.commit(catalogue.replacing(TABLE_SNAPSHOTS, retained))
     return marked.select("snapshot_id", "table_name", "committed_at", "expired")
 
@@ -90,40 +97,44 @@ def retention_summary(
     data: Source,
     *,
     branch: str = MAIN,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     retain_days: int = RETAIN_DAYS,
     retain_last: int = RETAIN_LAST,
 ) -> DataFrame:
     """Show per table what expire_snapshots would remove and free, and how far back it could still be read."""
     log = open_tables(spark, data)["table_snapshots"]
-    return summarize_expiry(log, branch, Retention(now, retain_days, retain_last))
+    return summarize_expiry(log, branch, _retention(now, retain_days, retain_last))
 
 
 def expired_data_files(
     spark: SparkSession,
     data: Source,
     *,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     retain_days: int = RETAIN_DAYS,
     retain_last: int = RETAIN_LAST,
 ) -> DataFrame:
     """List the data files that retention frees: no retained snapshot on any branch reads them."""
-    return freed_files(open_tables(spark, data)["table_snapshots"], Retention(now, retain_days, retain_last))
+    return freed_files(open_tables(spark, data)["table_snapshots"], _retention(now, retain_days, retain_last))
 
 
 def expire_row_versions(
     spark: SparkSession,
     data: Source,
     *,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     retain_days: int = RETAIN_DAYS,
     retain_last: int = RETAIN_LAST,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the edit log without its expired and repeated edits, and list those that expired."""
-    log = open_tables(spark, data)["branch_edits"]
-    expired = stage(expired_edits(log, Retention(now, retain_days, retain_last)))
-    retained = join_lookup(log.dropDuplicates(["edit_id"]), expired.select("edit_id"), "edit_id", "left_anti")
+    """Take expired and repeated edits out of the stored edit log, and list those that expired."""
     catalogue = open_catalogue(spark, output)
+    log = current_tables(catalogue, data)["branch_edits"]
+    expired = stage(expired_edits(log, _retention(now, retain_days, retain_last)))
+    retained = join_lookup(log.dropDuplicates(["edit_id"]), expired.select("edit_id"), "edit_id", "left_anti")
     catalogue.commit(catalogue.replacing(BRANCH_EDITS, retained))
     return expired
+
+
+def _retention(now: datetime | None, days: int, last: int) -> Retention:
+    return Retention(now or datetime.now(UTC), days, last)

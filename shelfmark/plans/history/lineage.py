@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from shelfmark.operators.dedup import keep_one_per_key
 from shelfmark.operators.graphs import trace_roots
 from shelfmark.operators.numbering import next_value
 from shelfmark.operators.skew import join_skewed
-from shelfmark.plans.branching.edits import branch_version, on_branches
+from shelfmark.plans.branching.logs import branch_version, on_branches
 from shelfmark.plans.common import MAIN, asset_lookup
 from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.schemas import ASSETS
 
 
 def validity_periods(assets: DataFrame, edits: DataFrame, *columns: str) -> DataFrame:
@@ -55,13 +56,12 @@ def asset_history(spark: SparkSession, data: Source, *, branch: str = MAIN) -> D
     return validity_periods(inputs["assets"], edits, "data_name", "uri", "location")
 
 
-def assets_as_of(
-    spark: SparkSession, data: Source, *, branch: str = MAIN, moment: datetime = datetime(2025, 6, 16, tzinfo=UTC)
-) -> DataFrame:
-    """Return the assets as a branch saw them at a past moment, to repeat an export or undo a bad edit."""
+def assets_as_of(spark: SparkSession, data: Source, *, branch: str = MAIN, moment: datetime | None = None) -> DataFrame:
+    """Return the assets as a branch sees them, or saw them at a past moment, to repeat an export or undo an edit."""
     inputs = open_tables(spark, data)
-    committed = inputs["branch_edits"].where(F.col("committed_at") <= F.lit(moment))
-    return branch_version(inputs["assets"], committed, branch)
+    edits = inputs["branch_edits"]
+    committed = edits if moment is None else edits.where(F.col("committed_at") <= F.lit(moment))
+    return branch_version(ASSETS, inputs["assets"], committed, branch)
 
 
 def snapshot_lineage(spark: SparkSession, data: Source) -> DataFrame:

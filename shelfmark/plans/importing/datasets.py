@@ -12,7 +12,7 @@ from shelfmark.operators.checks import highest_id, require_key
 from shelfmark.operators.collecting import group_collect_chunked
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.numbering import assign_dense_ids
-from shelfmark.plans.common import current_datasets, stored_copy
+from shelfmark.plans.common import MEMBERS_PER_LIST, current_datasets, stored_copy
 from shelfmark.plans.importing.labels import annotations_from, link_lines, recording, unrecorded
 from shelfmark.plans.importing.uploads import DEFAULT_USER, INBOX, log_rows, new_assets
 from shelfmark.session import all_at_once
@@ -23,14 +23,20 @@ from shelfmark.sources.objects import objects_under
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, CATEGORIES, DATASET_INFO, IMPORT_USER, SPLITS
 from shelfmark.sources.workspace import stage
 
-# A split with more members than this is declared in several rows.
-MEMBERS_PER_LIST = 100_000
+IMPORTED_TABLES = (ASSETS, ANNOTATIONS, CATEGORIES, DATASET_INFO, SPLITS, IMPORT_USER)
 
 _REPORT = """data_name string, dataset_id bigint, is_new boolean, assets_added bigint, annotations_added bigint,
     train_assets bigint, valid_assets bigint, test_assets bigint"""
 
 
-def import_delivery(catalogue: Catalogue, objects: DataFrame, bucket: str, prefix: str, user: str) -> DataFrame:
+def import_delivery(
+    catalogue: Catalogue,
+    objects: DataFrame,
+    bucket: str,
+    prefix: str,
+    user: str,
+    members_per_list: int = MEMBERS_PER_LIST,
+) -> DataFrame:
     """Import the unregistered media under a prefix, with the label lines that name them; report per dataset.
 
     All tables change in one commit, so a stopped import leaves nothing behind and can simply be run again.
@@ -54,7 +60,7 @@ def import_delivery(catalogue: Catalogue, objects: DataFrame, bucket: str, prefi
         catalogue.appending(DATASET_INFO, _draft_rows(datasets, user)),
         catalogue.appending(ASSETS, assets),
         catalogue.appending(ANNOTATIONS, annotations),
-        catalogue.appending(SPLITS, _split_lists(members)),
+        catalogue.appending(SPLITS, _split_lists(members, members_per_list)),
         catalogue.appending(IMPORT_USER, log_rows(assets, user)),
         *recording(catalogue, unrecorded(catalogue, linked)),
     )
@@ -72,12 +78,16 @@ def import_dataset(
     bucket: str = INBOX,
     prefix: str = "",
     user: str = DEFAULT_USER,
+    members_per_list: int = MEMBERS_PER_LIST,
     output: str | None = None,
 ) -> DataFrame:
-    """Import a bucket's uploaded datasets into the catalogue at `output`, and count what each one gained."""
-    tables = (ASSETS, ANNOTATIONS, CATEGORIES, DATASET_INFO, SPLITS, IMPORT_USER)
-    catalogue = stored_copy(spark, data, output, *tables)
-    return import_delivery(catalogue, open_tables(spark, data)["stored_objects"], bucket, prefix, user)
+    """Import a bucket's uploaded datasets into the catalogue at `output`, and count what each one gained.
+
+    A split is declared in as many rows of at most `members_per_list` assets as it takes.
+    """
+    catalogue = stored_copy(spark, data, output, *IMPORTED_TABLES)
+    objects = open_tables(spark, data)["stored_objects"]
+    return import_delivery(catalogue, objects, bucket, prefix, user, members_per_list)
 
 
 def _datasets_of(assets: DataFrame, dataset_info: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def _members(annotations: DataFrame, assets: DataFrame, datasets: DataFrame) ->
     return stage(join_lookup(located, datasets.select("data_name", "dataset_id"), "data_name").drop("data_name"))
 
 
-def _split_lists(members: DataFrame) -> DataFrame:
+def _split_lists(members: DataFrame, members_per_list: int) -> DataFrame:
     listed = members.where(F.col("split_name").isNotNull()).withColumnRenamed("asset_id", "asset_ids")
-    lists = group_collect_chunked(listed, ["dataset_id", "split_name"], "asset_ids", MEMBERS_PER_LIST, distinct=False)
+    lists = group_collect_chunked(listed, ["dataset_id", "split_name"], "asset_ids", members_per_list, distinct=False)
     return SPLITS.complete(lists)

@@ -13,7 +13,7 @@ from shelfmark.functions.values import name_based_uuid, normal_form
 from shelfmark.operators.checks import highest_id
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.numbering import assign_dense_ids
-from shelfmark.plans.common import stored_copy
+from shelfmark.plans.common import current_tables, open_catalogue, stored_copy
 from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue, Change
 from shelfmark.sources.inputs import Source, open_tables
@@ -51,7 +51,10 @@ def link_lines(lines: DataFrame, assets: DataFrame, categories: DataFrame, *, re
     Without `require_label`, a line whose label is unknown is usable and has no category.
     """
     files = assets.where(F.col("uri").isNotNull()).groupBy("uri").agg(F.min("asset_id").alias("asset_id"))
-    linked = join_lookup(lines.withColumn("name", normal_form("label")), category_by_name(categories), "name")
+    # Malformed lines have neither key. Stand-ins spread them over the tasks, and their status discards any match.
+    stand_in = F.when(~F.col("is_well_formed"), F.concat_ws(":", "file_path", "line_no"))
+    keyed = lines.withColumns({"name": F.coalesce(stand_in, normal_form("label")), "uri": F.coalesce(stand_in, "uri")})
+    linked = join_lookup(keyed, category_by_name(categories), "name")
     rules = {"malformed": ~F.col("is_well_formed"), "unknown_file": F.col("asset_id").isNull()}
     if require_label:
         rules["unknown_label"] = F.col("category_id").isNull()
@@ -103,11 +106,12 @@ def import_annotations(spark: SparkSession, data: Source, *, output: str | None
 
     A later run on the same catalogue appends only the lines that are new, or whose file or label is known by then.
     """
-    inputs = open_tables(spark, data)
+    lines = read_label_lines(open_tables(spark, data)["stored_objects"])
+    tables = current_tables(open_catalogue(spark, output), data)
     catalogue, linked = all_at_once(
         spark,
-        lambda: stored_copy(spark, inputs, output, ANNOTATIONS),
-        lambda: link_lines(read_label_lines(inputs["stored_objects"]), inputs["assets"], inputs["categories"]),
+        lambda: stored_copy(spark, data, output, ANNOTATIONS),
+        lambda: link_lines(lines, tables["assets"], tables["categories"]),
     )
     new_lines = unrecorded(catalogue, linked)
     catalogue.commit(catalogue.appending(ANNOTATIONS, annotations_from(new_lines)), *recording(catalogue, new_lines))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.updating import update_from_lookup
-from shelfmark.plans.common import open_catalogue
+from shelfmark.plans.common import current_tables, open_catalogue
 from shelfmark.plans.loading.screening import SOUND, load_screened, quarantine_of, screen
 from shelfmark.plans.repairs.datasets import resolve_names
 from shelfmark.sources.catalogue import Catalogue
@@ -53,7 +51,7 @@ def retry_quarantined(spark: SparkSession, data: Source, *, output: str | None =
     """
     inputs = open_tables(spark, data)
     catalogue = open_catalogue(spark, output)
-    references = ChainMap(catalogue, inputs)
+    references = current_tables(catalogue, inputs)
     for table in SCREENED_TABLES:
         if catalogue.lacking([quarantine_of(table)]):
             load_screened(catalogue, table, screen(table, inputs[table.name], references))

@@ -11,7 +11,7 @@ from shelfmark.functions.columns import any_of, first_that_applies
 from shelfmark.operators.combining import union_all
 from shelfmark.operators.dedup import drop_copies
 from shelfmark.operators.vocabulary import flag_unknown, flag_unknown_elements
-from shelfmark.plans.common import open_catalogue
+from shelfmark.plans.common import current_tables, open_catalogue
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import Source, Tables, open_tables
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, Table
@@ -107,7 +107,7 @@ def load_assets_checked(spark: SparkSession, data: Source, *, output: str | None
 
 
 def _load_checked(catalogue: Catalogue, table: Table, inputs: Tables) -> DataFrame:
-    load_screened(catalogue, table, screen(table, inputs[table.name], inputs))
+    load_screened(catalogue, table, screen(table, inputs[table.name], current_tables(catalogue, inputs)))
     return verdicts(catalogue, table)
 
 

@@ -2,6 +2,7 @@
 
 A file's size is about its duration times its pixels per second times a rate, the bytes per pixel that the
 encoder spends. The model is the median rate of each frame size, which a few broken files can't pull aside.
+It is blended with the median of all videos, which counts the more the rarer the frame size is.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.workspace import stage
 
 HELD_OUT_ONE_IN = 5
-# A frame size with fewer videos than this uses the median of all.
-MIN_VIDEOS_PER_FRAME_SIZE = 30
+# The median of all videos weighs as much in each frame size's rate as this many of its own.
+PRIOR_VIDEOS = 10
 
 _FORMAT = ("width", "height", "frame_rate")
 # Log rates are rounded to thousandths, so an exact median needs only a small histogram per task.
@@ -46,9 +47,9 @@ def estimate_durations(videos: DataFrame, examples: DataFrame) -> DataFrame:
     log_rate = _log_bytes_per_pixel_rate() - F.log("duration")
     rates = examples.withColumn("rate", F.rint(_UNITS * log_rate).cast("bigint"))
     per_frame_size = rates.groupBy("width", "height").agg(F.median("rate").alias("rate"), F.count("*").alias("videos"))
-    well_known = per_frame_size.where(F.col("videos") >= MIN_VIDEOS_PER_FRAME_SIZE).drop("videos")
-    rated = join_lookup(videos, well_known, ["width", "height"])
-    rated = rated.withColumn("rate", F.coalesce("rate", rates.agg(F.median("rate")).scalar()))
+    rated = join_lookup(videos, per_frame_size, ["width", "height"]).fillna(0, ["rate", "videos"])
+    weighted = F.col("videos") * F.col("rate") + PRIOR_VIDEOS * rates.agg(F.median("rate")).scalar()
+    rated = rated.withColumn("rate", weighted / (F.col("videos") + PRIOR_VIDEOS)).drop("videos")
     log_duration = _log_bytes_per_pixel_rate() - F.col("rate") / _UNITS
     estimate = F.exp(F.least(F.greatest(log_duration, F.lit(-_MAX_LOG)), F.lit(_MAX_LOG)))
     return rated.withColumn("estimated_duration", F.when(F.col("rate").isNotNull(), estimate)).drop("rate")

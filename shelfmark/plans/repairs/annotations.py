@@ -12,10 +12,10 @@ from shelfmark.operators.graphs import links_through
 from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.updating import update_from_lookup
 from shelfmark.operators.vocabulary import update_list_elements
-from shelfmark.plans.common import asset_lookup, stored_copy
+from shelfmark.plans.common import asset_lookup, current_tables, stored_copy
 from shelfmark.plans.repairs.lookups import deleting
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.inputs import Source
 from shelfmark.sources.schemas import ANNOTATIONS, CATEGORIES
 from shelfmark.sources.workspace import stage
 
@@ -70,8 +70,8 @@ def unify_categories(spark: SparkSession, data: Source, *, output: str | None =
 
 def boxes_to_pixels(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Convert the stored relative boxes to pixels by their asset's frame size, and return every box."""
-    assets = open_tables(spark, data)["assets"]
     catalogue = stored_copy(spark, data, output, ANNOTATIONS)
+    assets = current_tables(catalogue, data)["assets"]
     relative = catalogue.read(ANNOTATIONS).where(box("coord_sys") == "relative")
     catalogue.commit(catalogue.rewriting(ANNOTATIONS, relative, lambda rows: with_pixel_boxes(rows, assets)))
 

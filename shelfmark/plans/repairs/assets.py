@@ -78,5 +78,5 @@ def relink_moved_files(spark: SparkSession, data: Source, *, output: str | None
     before = catalogue.read(ASSETS).select("asset_id", "uri")
     traced = relink(catalogue, open_tables(spark, data)["stored_objects"])
     status = F.coalesce("status", F.when(is_address("uri"), "ok").otherwise("bad_uri"))
-    statuses = join_lookup(before, traced, "uri").select("asset_id", status.alias("status")).distinct()
+    statuses = join_skewed(before, traced, "uri").select("asset_id", status.alias("status")).distinct()
     return statuses.join(asset_lookup(catalogue.read(ASSETS), "uri"), "asset_id")

@@ -9,11 +9,11 @@ from shelfmark.functions.columns import first_that_applies
 from shelfmark.functions.values import folded
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.links import linked_values, semi_extract
-from shelfmark.plans.common import MAIN, asset_lookup, current_datasets, stored_copy
+from shelfmark.plans.common import MAIN, asset_lookup, current_datasets, current_tables, stored_copy
 from shelfmark.plans.repairs.lookups import deleting, overwriting
 from shelfmark.session import in_parallel
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.inputs import Source, open_tables
+from shelfmark.sources.inputs import Source
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, DATASET_INFO, IMPORT_USER, SPLITS, Table
 from shelfmark.sources.workspace import stage
 
@@ -89,7 +89,7 @@ def fix_dataset_names(spark: SparkSession, data: Source, *, output: str | None =
     """Replace misspelled dataset names by the listed ones, and show each asset's name before and after."""
     catalogue = stored_copy(spark, data, output, ASSETS, IMPORT_USER)
     before = asset_lookup(catalogue.read(ASSETS), "data_name").toDF("asset_id", "old_data_name")
-    resolved = correct_names(catalogue, open_tables(spark, data)["dataset_info"])
+    resolved = correct_names(catalogue, current_tables(catalogue, data)["dataset_info"])
     both = before.join(asset_lookup(catalogue.read(ASSETS), "data_name"), "asset_id")
     statuses = resolved.select(F.col("name").alias("old_data_name"), "status")
     return join_lookup(both, statuses, "old_data_name").fillna({"status": "unresolved"})
@@ -119,7 +119,7 @@ def refresh_import_log(
     spark: SparkSession, data: Source, *, branch: str = MAIN, output: str | None = None
 ) -> DataFrame:
     """Reduce the stored import log to one row per dataset, and bring it up to date with a branch's edits."""
-    edits = open_tables(spark, data)["branch_edits"].where(F.col("branch") == branch)
     catalogue = stored_copy(spark, data, output, IMPORT_USER)
+    edits = current_tables(catalogue, data)["branch_edits"].where(F.col("branch") == branch)
     catalogue.commit(catalogue.replacing(IMPORT_USER, condensed_log(catalogue.read(IMPORT_USER), edits)))
     return catalogue.read(IMPORT_USER).select("dataset_name", "username", "import_time", "last_updated_time")

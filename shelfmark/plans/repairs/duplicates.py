@@ -12,8 +12,9 @@ from shelfmark.functions.columns import Names
 from shelfmark.operators import dedup
 from shelfmark.operators.combining import join_lookup, union_all
 from shelfmark.operators.graphs import connected_components, links_through
+from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.vocabulary import update_list_elements
-from shelfmark.plans.common import asset_lookup, file_lookup, open_catalogue, stored_copy, tie_breakers
+from shelfmark.plans.common import asset_lookup, current_tables, file_lookup, open_catalogue, stored_copy, tie_breakers
 from shelfmark.plans.repairs.lookups import deleting, overwriting
 from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue
@@ -53,7 +54,7 @@ def group_same_assets(assets: DataFrame, objects: DataFrame) -> DataFrame:
     digests = file_lookup(content_digests(objects), "digest")
     # Equal uris have equal digests, and a digest never looks like a uri, so one column covers both links.
     file = F.coalesce("digest", F.when(is_address("uri"), F.col("uri")))
-    files = join_lookup(assets, digests, "uri").withColumn("file", file)
+    files = join_skewed(assets.select("asset_id", "uri"), digests, "uri").withColumn("file", file)
     details = ["data_name", "filename", "timestamp"]
     captures = assets.dropna(subset=details).withColumn("capture", F.struct(*details))
     links = union_all([links_through(files, "asset_id", "file"), links_through(captures, "asset_id", "capture")])
@@ -73,8 +74,8 @@ def keep_one_per_key(spark: SparkSession, data: Source, *, table: str = "assets"
 
 def keep_one_per_shape(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Of annotations imported twice under different ids, store the one with the lowest id; list what was kept."""
-    kept = dedup.collapse_equal_rows(open_tables(spark, data)["annotations"], SHAPE_COLUMNS, "annotation_id")
     catalogue = open_catalogue(spark, output)
+    kept = dedup.collapse_equal_rows(current_tables(catalogue, data)["annotations"], SHAPE_COLUMNS, "annotation_id")
     catalogue.commit(catalogue.replacing(DISTINCT_ANNOTATIONS, kept))
     stored = catalogue.read(DISTINCT_ANNOTATIONS)
     return stored.select("annotation_id", "asset_id", "split_name", "id_count", "row_count")

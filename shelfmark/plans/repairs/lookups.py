@@ -13,11 +13,11 @@ from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.links import linked_values
 from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.updating import ColumnPairs
-from shelfmark.plans.common import stored_copy
+from shelfmark.plans.common import current_tables, open_catalogue
 from shelfmark.session import all_at_once
 from shelfmark.sources.catalogue import Catalogue, Change
-from shelfmark.sources.inputs import Source, open_tables
-from shelfmark.sources.schemas import Table, declared_table
+from shelfmark.sources.inputs import Source
+from shelfmark.sources.schemas import TABLES, Table
 from shelfmark.sources.workspace import stage
 
 
@@ -62,16 +62,22 @@ def update_from_lookup(
     lookup_column: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Overwrite one column of a stored table from a lookup by key, and return the rows as read back.
+    """Overwrite one column of any stored table from a lookup by key, and return the rows as read back.
 
-    `lookup` names an input table, whose columns are called like the table's unless `lookup_key` and
+    `lookup` names any other table, whose columns are called like the table's unless `lookup_key` and
     `lookup_column` say otherwise. By default, each annotation gets the split that is declared for its asset.
     """
-    inputs, target = open_tables(spark, data), declared_table(table)
-    catalogue, values = all_at_once(
+    catalogue = open_catalogue(spark, output)
+    tables = current_tables(catalogue, data)
+    if table in catalogue.tables():
+        target = catalogue.declaration(table)
+    else:
+        target = TABLES.get(table) or Table(table, tables[table].schema.toDDL())
+    offered = tables[lookup or "splits"]
+    _, values = all_at_once(
         spark,
-        lambda: stored_copy(spark, inputs, output, target),
-        lambda: inputs[lookup] if lookup else stage(declared_splits(inputs["splits"])),
+        lambda: catalogue.create({target: tables[table]}),
+        lambda: offered if lookup else stage(declared_splits(offered)),
     )
     on, assign = {key: lookup_key or key}, {column: lookup_column or column}
     catalogue.commit(overwriting(catalogue, target, values, on, assign))

@@ -9,8 +9,9 @@ from shelfmark.functions.annotations import listed_split
 from shelfmark.operators.collecting import group_collect_chunked, group_collect_ids
 from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.vocabulary import update_list_elements
-from shelfmark.plans.common import asset_lookup, current_datasets, open_catalogue, stored_copy
-from shelfmark.sources.inputs import Source, Tables, open_tables
+from shelfmark.plans.common import asset_lookup, current_datasets, current_tables, open_catalogue
+from shelfmark.sources.catalogue import Catalogue
+from shelfmark.sources.inputs import Source, Tables
 from shelfmark.sources.schemas import SPLITS
 from shelfmark.sources.workspace import stage
 
@@ -26,6 +27,12 @@ def split_members(tables: Tables) -> DataFrame:
     return placed.join(homes, "asset_id").select(*_SPLIT, F.col("asset_id").alias("asset_ids"))
 
 
+def bounded_lists(tables: Tables, members_per_list: int) -> DataFrame:
+    """Rows of splits for all `split_members`, with as many lists per split as it takes."""
+    members = stage(split_members(tables))
+    return group_collect_chunked(members, _SPLIT, "asset_ids", members_per_list, distinct=False).drop("chunk_no")
+
+
 def cleaned_lists(splits: DataFrame, assets: DataFrame) -> DataFrame:
     """The lists without null, repeated and unknown members, and with true counts. Empty and repeated lists go."""
     existing = asset_lookup(assets)
@@ -36,24 +43,24 @@ def cleaned_lists(splits: DataFrame, assets: DataFrame) -> DataFrame:
 
 def clean_split_lists(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Take null, repeated and deleted members out of the stored split lists, correct their counts, and return them."""
-    catalogue = stored_copy(spark, data, output, SPLITS)
-    lists = cleaned_lists(catalogue.read(SPLITS), open_tables(spark, data)["assets"])
-    return _replace_splits(catalogue, lists)
+    catalogue = open_catalogue(spark, output)
+    tables = current_tables(catalogue, data)
+    return _replace_splits(catalogue, cleaned_lists(tables["splits"], tables["assets"]))
 
 
 def rebuild_splits(spark: SparkSession, data: Source, *, output: str | None = None) -> DataFrame:
     """Replace the splits table by one member list per dataset and split, and return it as read back."""
-    lists = group_collect_ids(split_members(open_tables(spark, data)), _SPLIT, "asset_ids")
-    return _replace_splits(open_catalogue(spark, output), lists)
+    catalogue = open_catalogue(spark, output)
+    members = split_members(current_tables(catalogue, data))
+    return _replace_splits(catalogue, group_collect_ids(members, _SPLIT, "asset_ids"))
 
 
 def rebuild_splits_chunked(
     spark: SparkSession, data: Source, *, members_per_list: int = 1_000, output: str | None = None
 ) -> DataFrame:
     """Like rebuild_splits, but with as many bounded lists per split as it takes, so splits may be of any size."""
-    members = stage(split_members(open_tables(spark, data)))
-    lists = group_collect_chunked(members, _SPLIT, "asset_ids", members_per_list, distinct=False)
-    return _replace_splits(open_catalogue(spark, output), lists.drop("chunk_no"))
+    catalogue = open_catalogue(spark, output)
+    return _replace_splits(catalogue, bounded_lists(current_tables(catalogue, data), members_per_list))
 
 
 def _replace_splits(catalogue: Catalogue, lists: DataFrame) -> DataFrame:

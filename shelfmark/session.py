@@ -26,6 +26,8 @@ def open_session(app_name: str = "shelfmark", settings: dict[str, str] | None =
         "spark.shuffle.accurateBlockSkewedFactor": "5",
         # Recording the Python call site of every column expression costs more than planning a small job.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Iterative jobs generate the same code in every step, and more of it than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 

@@ -19,7 +19,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.addresses import address
+from shelfmark.functions.addresses import SCHEME, address
+from shelfmark.functions.columns import any_of
 from shelfmark.operators.combining import join_lookup
 from shelfmark.session import parallelism
 from shelfmark.sources.locations import ArrowLocation, Location, unique_name
@@ -31,11 +32,18 @@ _ARCHIVES = "archive_name string, archive_bytes bigint"
 _ENTRIES = "archive_name string, entry_name string, content_bytes bigint, content_sha256 string"
 
 _ARCHIVES_PER_TASK = 1_000
-_BYTES_PER_TASK = 512 * 1024 * 1024
+_BYTES_PER_TASK = 4 * 1024**3
+_MAX_FILTERED_BUCKETS = 50
 _READ_BUFFER_BYTES = 256 * 1024
 _FILE_MODE = 0o100644
 
 
+def archive_folder(plan: DataFrame, parent: Location) -> Location:
+    """The folder for just this plan's archives. A run that resumes finds it again, and no other plan's lie in it."""
+    fingerprint = plan.agg(F.hex(F.bit_xor(F.xxhash64("archive_name", _entry_hash())))).first()[0]
+    return parent / f"archives-{(fingerprint or '0').lower()}"
+
+
 def write_archives(plan: DataFrame, objects: DataFrame, folder: Location) -> DataFrame:
     """Make the folder hold the planned archives, and return their archive_name and archive_bytes.
 
@@ -56,20 +64,30 @@ def read_archives(archives: DataFrame, folder: Location) -> DataFrame:
     return map_records(_spread(archives), partial(_unpack, folder.for_tasks()), _ENTRIES)
 
 
-def _write(plan: DataFrame, objects: DataFrame, folder: ArrowLocation) -> DataFrame:
+def entries_by_archive(plan: DataFrame, objects: DataFrame) -> DataFrame:
+    """The planned entries with their `content` or file_url, in order, in as many tasks as their bytes call for."""
     source = "content" if "content" in objects.columns else "file_url"
     entries = join_lookup(
         plan.select("archive_name", "entry_name", "uri", _entry_hash().alias("entry_hash")),
-        objects.select(address().alias("uri"), source),
+        objects.where(_may_be_planned(plan)).select(address().alias("uri"), source),
         "uri",
         "inner",
-    ).drop("uri")
-    if source == "content":
-        by_archive = entries.repartition("archive_name")
-    else:
-        # Only names are shuffled, so Spark can't tell from their size how much work a task would get.
-        by_archive = entries.repartition(_task_count(_planned_archives(plan)), "archive_name")
-    in_order = by_archive.sortWithinPartitions("archive_name", "entry_name")
+    )
+    by_archive = entries.drop("uri").repartition(_task_count(_planned_archives(plan)), "archive_name")
+    return by_archive.sortWithinPartitions("archive_name", "entry_name")
+
+
+def _may_be_planned(plan: DataFrame) -> Column:
+    """A filter that the scan of the objects can apply: the planned buckets, and in each the range of planned names."""
+    parts = F.split(F.substr("uri", F.lit(len(SCHEME) + 1)), "/", 2)
+    ranges = plan.groupBy(parts[0]).agg(F.min(parts[1]), F.max(parts[1])).take(_MAX_FILTERED_BUCKETS + 1)
+    if len(ranges) > _MAX_FILTERED_BUCKETS:
+        return F.lit(True)
+    return any_of((F.col("bucket") == bucket) & F.col("object_name").between(*ends) for bucket, *ends in ranges)
+
+
+def _write(plan: DataFrame, objects: DataFrame, folder: ArrowLocation) -> DataFrame:
+    in_order = entries_by_archive(plan, objects)
     drafts = (folder / unique_name("_drafts")).make_folder()
     try:
         return stage(map_records(in_order, partial(_pack, drafts, folder), _ARCHIVES))

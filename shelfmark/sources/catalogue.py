@@ -13,24 +13,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfmark.errors import MissingTable
-from shelfmark.functions.addresses import NULL_PARTITION, can_name_partition
-from shelfmark.operators.combining import join_lookup, union_all
+from shelfmark.functions.addresses import DIGEST_PARTITION, NULL_PARTITION, partition_name
+from shelfmark.operators.combining import union_all
 from shelfmark.session import in_parallel
 from shelfmark.sources.inputs import small_table
 from shelfmark.sources.locations import Location, locate, needs_ascii_names, unique_name
 from shelfmark.sources.manifests import latest_version, publish_manifest, read_manifest
 from shelfmark.sources.schemas import Table
 
-# Text that can't name a folder shares this partition, and is stored in a column of its own.
-_OTHER_PARTITION = "__OTHER__"
-_OTHER_VALUE = "_partition_value"
+# Text that can't name its partition's folder is stored in this column.
+_STORED_VALUE = "_partition_value"
 
 
 @dataclass(frozen=True)
@@ -43,26 +42,19 @@ class Change:
 
 
 class Catalogue:
-    """The tables at `location`, as of the newest version or the given one, on the trunk or on a branch."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str | Location,
-        branch: str | None = None,
-        version: int | None = None,
-    ):
+    """The tables at `location`, as of the newest version or the given one."""
+
+    def __init__(self, spark: SparkSession, location: str | Location, version: int | None = None):
         self.spark = spark
         self.location = locate(spark, location)
-        self._branch = branch
-        self._log = self._log_of(branch)
+        self._log = self.location / "_manifests"
         self.version = latest_version(self._log) if version is None else version
         self._manifest = self._manifest_at(self.version)
         self._scans: dict[tuple, DataFrame] = {}
 
     def latest(self) -> Catalogue:
         """This catalogue with everything that others have committed since."""
-        return Catalogue(self.spark, self.location, self._branch)
+        return Catalogue(self.spark, self.location)
 
     def tables(self) -> list[str]:
         return sorted(self._manifest["tables"])
@@ -70,11 +62,9 @@ class Catalogue:
     def lacking(self, tables: Iterable[Table]) -> list[Table]:
         return [table for table in tables if table.name not in self._manifest["tables"]]
 
-    def branches(self) -> list[str]:
-        return [unquote(name.removeprefix("name=")) for name in (self.location / "_branches").subfolders()]
-
-    def branch(self, name: str) -> Catalogue:
-        return Catalogue(self.spark, self.location, branch=name)
+    def declaration(self, name: str) -> Table:
+        self._require(name)
+        return Table(**self._manifest["declarations"][name])
 
     def mark(self, name: str) -> int | None:
         """The progress that a commit last recorded under this name, such as a stream's batch number."""
@@ -82,8 +72,7 @@ class Catalogue:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Any stored table by its name, quarantines and the results of streams included."""
-        self._require(name)
-        return self.read(Table(**self._manifest["declarations"][name]))
+        return self.read(self.declaration(name))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now. Later commits don't change what the DataFrame returns."""
@@ -100,19 +89,17 @@ class Catalogue:
         return self._manifest["tables"].get(table.name, [])
 
     def unused_folders(self, retain_last: int = 1) -> list[Location]:
-        """The folders that only older versions read, if the trunk and each branch keep their last versions.
+        """The folders that only older versions read, if the last `retain_last` versions are kept.
 
         The library never deletes stored data. This tells the owner of the storage what may go.
         """
         if retain_last < 1:
             raise ValueError(f"retain_last must be 1 or more, not {retain_last}")
         earlier, retained = set(), set()
-        for log in map(self._log_of, [None, *self.branches()]):
-            newest = latest_version(log)
-            for version in range(1, newest + 1):
-                readers = retained if version > newest - retain_last else earlier
-                for name, folders in read_manifest(log, version)["tables"].items():
-                    readers.update(f"{name}/{folder}" for folder in folders)
+        for version in range(1, self.version + 1):
+            readers = retained if version > self.version - retain_last else earlier
+            for name, folders in self._manifest_at(version)["tables"].items():
+                readers.update(f"{name}/{folder}" for folder in folders)
         return [self.location / folder for folder in sorted(earlier - retained)]
 
     def appending(self, table: Table, rows: DataFrame) -> Change:
@@ -123,12 +110,7 @@ class Catalogue:
 
     def dropping(self, table: Table, partitions: DataFrame) -> Change:
         """Drop, without reading them, the partitions whose value occurs in `partitions`."""
-        touched = self._folders_of(table, partitions)
-        shared = [folder for folder in touched if _is_shared(folder)]
-        if not shared:
-            return Change(table, None, touched)
-        others = join_lookup(self._scan(table, shared), partitions, table.partition, "left_anti", nulls_match=True)
-        return Change(table, others, touched)
+        return Change(table, None, self._folders_of(table, partitions))
 
     def rewriting(self, table: Table, affected: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Change:
         """Pass the partitions that hold an `affected` row through `rewrite`, and leave the others alone.
@@ -151,13 +133,6 @@ class Catalogue:
             self.version, self._manifest = self.version + 1, manifest
             self._scans.clear()
 
-    def commit_to_branch(self, branch: str, *changes: Change) -> Catalogue:
-        """Publish these tables plus the changes as a branch's next version; unchanged folders are shared."""
-        log = self._log_of(branch)
-        version = latest_version(log) + 1
-        publish_manifest(log, version, self._write_all(changes, {}))
-        return self.branch(branch)
-
     def _require(self, name: str) -> None:
         if name not in self._manifest["tables"]:
             raise MissingTable(f"the catalogue at {self.location.url} has no table {name}")
@@ -165,11 +140,6 @@ class Catalogue:
     def _manifest_at(self, version: int) -> dict:
         return read_manifest(self._log, version) if version else {"tables": {}, "declarations": {}, "marks": {}}
 
-    def _log_of(self, branch: str | None) -> Location:
-        if branch is None:
-            return self.location / "_manifests"
-        return self.location / "_branches" / f"name={quote(branch, safe='')}"
-
     def _write_all(self, changes: Sequence[Change], marks: Mapping[str, int]) -> dict:
         tables, declarations = dict(self._manifest["tables"]), dict(self._manifest["declarations"])
         for change, written in zip(changes, in_parallel(self.spark, self._write, changes)):
@@ -192,9 +162,9 @@ class Catalogue:
             rows.write.parquet(folder.url)
             return [write]
         if _is_partitioned_by_text(table):
-            name = _folder_value(table, needs_ascii_names(self.spark, folder))
-            other_value = F.when(name == _OTHER_PARTITION, F.col(table.partition))
-            rows = rows.withColumns({table.partition: name, _OTHER_VALUE: other_value})
+            name = partition_name(table.partition, needs_ascii_names(self.spark, folder))
+            value = F.when(name.startswith(DIGEST_PARTITION), F.col(table.partition))
+            rows = rows.withColumns({table.partition: name, _STORED_VALUE: value})
         table.laid_out(rows).write.partitionBy(table.partition).parquet(folder.url)
         return [f"{write}/{partition}" for partition in folder.subfolders()]
 
@@ -203,37 +173,32 @@ class Catalogue:
             return small_table(self.spark, [], table.ddl)
         scan = (table, *folders)
         if scan not in self._scans:
-            kinds = groupby(sorted(folders, key=_is_shared), _is_shared)
-            self._scans[scan] = union_all(self._load(table, alike, is_shared) for is_shared, alike in kinds)
+            kinds = groupby(sorted(folders, key=_is_digest), _is_digest)
+            self._scans[scan] = union_all(self._load(table, alike, is_digest) for is_digest, alike in kinds)
         return self._scans[scan]
 
-    def _load(self, table: Table, folders: Iterable[str], is_shared: bool) -> DataFrame:
+    def _load(self, table: Table, folders: Iterable[str], is_digest: bool) -> DataFrame:
         root = self.location / table.name
-        reader = self.spark.read.schema(f"{table.ddl}, {_OTHER_VALUE} string").option("basePath", root.url)
+        reader = self.spark.read.schema(f"{table.ddl}, {_STORED_VALUE} string").option("basePath", root.url)
         rows = reader.parquet(*((root / folder).url for folder in folders))
-        return (rows.withColumn(table.partition, F.col(_OTHER_VALUE)) if is_shared else rows).select(*table.columns)
+        return (rows.withColumn(table.partition, F.col(_STORED_VALUE)) if is_digest else rows).select(*table.columns)
 
     def _folders_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The folders of the partitions that the rows fall in. This collects one value per partition."""
         if table.partition is None:
             return [] if rows.isEmpty() else self.folders(table)
-        value = F.coalesce(_folder_value(table).cast("string"), F.lit(NULL_PARTITION))
-        values = {row[0] for row in rows.select(value).distinct().collect()}
-        if not all(map(str.isascii, values)):
-            values.add(_OTHER_PARTITION)
-        return [folder for folder in self.folders(table) if unquote(folder.rpartition("=")[2]) in values]
+        values = rows.select(table.partition).distinct()
+        names = [F.col(table.partition).cast("string")]
+        if _is_partitioned_by_text(table):
+            # Folders may have been written with and without a UTF-8 locale.
+            names = [partition_name(table.partition, ascii_only) for ascii_only in (False, True)]
+        wanted = {NULL_PARTITION if name is None else name for row in values.select(names).collect() for name in row}
+        return [folder for folder in self.folders(table) if unquote(folder.rpartition("=")[2]) in wanted]
 
 
 def _is_partitioned_by_text(table: Table) -> bool:
     return table.schema[table.partition].dataType == StringType()
 
 
-def _is_shared(folder: str) -> bool:
-    return folder.endswith(f"={_OTHER_PARTITION}")
-
-
-def _folder_value(table: Table, ascii_only: bool = False) -> Column:
-    value = F.col(table.partition)
-    if not _is_partitioned_by_text(table):
-        return value
-    return F.when(~can_name_partition(value, ascii_only), _OTHER_PARTITION).otherwise(value)
+def _is_digest(folder: str) -> bool:
+    return f"={DIGEST_PARTITION}" in folder

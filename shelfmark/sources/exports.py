@@ -4,11 +4,14 @@
     FOLDER/v2-ID/assets/part-*.json       one JSON object per line
 
 Exporting to the same folder again replaces the export by a new edition, in one step and only once it is whole.
+The earlier edition and its archives are then removed if this very process wrote them. What another run wrote is
+never removed: it is named in a warning, and `Export.superseded` lists it for the owner of the storage.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -25,31 +28,48 @@ from shelfmark.sources.manifests import latest_version, publish_manifest, read_m
 from shelfmark.sources.schemas import Table
 from shelfmark.sources.workspace import stage
 
+logger = logging.getLogger(__name__)
+
+# The table in which a dataset's folder of a per-dataset export describes its other tables.
+CONTENTS = "contents"
+
 # A member of the document takes three pieces: its name, its first row and its other rows.
 _PIECES_PER_TABLE = 3
 
+# For each export's root, the folders that this process has made and published there.
+_own_folders: dict[str, list[Location]] = {}
+
 
 @dataclass
 class Export:
-    """One edition of an export. `tables` maps each table's name to its row_count and kept_columns."""
+    """One edition of an export. `tables` maps each table's name to its row_count and kept_columns.
+
+    `archives` is the URL of the folder with its zip archives, if it has any.
+    """
 
     spark: SparkSession
     root: Location
     version: int
     edition: str
     tables: dict[str, dict] = field(default_factory=dict)
+    archives: str | None = None
+    _made: list[Location] = field(default_factory=list)
 
     @classmethod
     def begin(cls, spark: SparkSession, folder: str | Location) -> Export:
         """Start a new edition, which readers won't see until it is published."""
         root = locate(spark, folder)
         version = latest_version(root / "_manifests") + 1
-        return cls(spark, root, version, unique_name(f"v{version}"))
+        edition = unique_name(f"v{version}")
+        return cls(spark, root, version, edition, _made=[root / edition])
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str | Location) -> Export:
-        """The current edition."""
+        """The current edition, or one dataset's folder of a per-dataset export."""
         root = locate(spark, folder)
+        if (contents := root / f"table={CONTENTS}").exists():
+            described = (json.loads(line.value) for line in spark.read.text(contents.url).collect())
+            return cls(spark, root, 0, "", {table["table"]: table for table in described})
         version = latest_version(root / "_manifests")
         if not version:
             raise MissingTable(f"there is no finished export at {root.url}")
@@ -57,10 +77,32 @@ class Export:
 
     @property
     def folder(self) -> Location:
-        return self.root / self.edition
+        return self.root / self.edition if self.edition else self.root
+
+    def put_archives_in(self, folder: Location) -> None:
+        """Name the folder for this edition's archives, before anything is written to it."""
+        self.archives = folder.url
+        if not folder.exists():
+            self._made.append(folder)
 
     def publish(self) -> None:
-        publish_manifest(self.root / "_manifests", self.version, {"edition": self.edition, "tables": self.tables})
+        manifest = {"edition": self.edition, "tables": self.tables, "archives": self.archives}
+        publish_manifest(self.root / "_manifests", self.version, manifest)
+        for folder in _own_folders.get(self.root.url, ()):
+            if folder.url == self.archives:
+                self._made.append(folder)
+            elif folder.exists():
+                folder.remove_folder()
+        _own_folders[self.root.url] = self._made
+        if left := [folder.url for folder in self.superseded()]:
+            logger.warning("earlier runs left folders that are no part of this export; remove them: %s", left)
+
+    def superseded(self) -> list[Location]:
+        """The folders of earlier editions and their archives that are still there."""
+        earlier = [read_manifest(self.root / "_manifests", version) for version in range(1, self.version)]
+        urls = {url for old in earlier for url in ((self.root / old["edition"]).url, old.get("archives"))}
+        folders = (locate(self.spark, url) for url in sorted(urls - {None, self.archives}))
+        return [folder for folder in folders if folder.exists()]
 
     def write_lines(self, tables: Mapping[str, DataFrame]) -> None:
         """Write each table to a folder of its name, as UTF-8 JSON lines."""
@@ -77,13 +119,13 @@ class Export:
         """A table's records as they stand in the files, in the column `value`."""
         if not self._has_files(name):
             return small_table(self.spark, [], "value string")
-        return self.spark.read.text((self.folder / name).url)
+        return self.spark.read.text(self._folder_of(name).url)
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows with its full schema. A record that doesn't parse fails the job that reads it."""
         if not self._has_files(table.name):
             return small_table(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).options(**READ_OPTIONS).json((self.folder / table.name).url)
+        return self.spark.read.schema(table.ddl).options(**READ_OPTIONS).json(self._folder_of(table.name).url)
 
     def require_complete(self) -> None:
         """Raise IncompleteExport unless the files hold as many records as were written."""
@@ -127,5 +169,16 @@ class Export:
         pieces = [self.folder / "document" / name for name in (self.folder / "document").subfolders()]
         return [piece / name for piece in pieces for name in piece.data_files()]
 
+    def document_records(self, name: str) -> DataFrame:
+        """The records in one of the document's lists as they stand in its pieces, in the column `value`."""
+        opening = list(self.tables).index(name) * _PIECES_PER_TABLE
+        pieces = [self.folder / "document" / f"piece={opening + offset:04d}" for offset in range(1, _PIECES_PER_TABLE)]
+        if not (urls := [piece.url for piece in pieces if piece.exists()]):
+            return small_table(self.spark, [], "value string")
+        return self.spark.read.text(urls).select(F.ltrim("value", F.lit(",")).alias("value"))
+
+    def _folder_of(self, name: str) -> Location:
+        return self.folder / self.tables[name].get("folder", name)
+
     def _has_files(self, name: str) -> bool:
         return name in self.tables and bool(self.tables[name]["kept_columns"])

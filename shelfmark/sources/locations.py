@@ -59,7 +59,7 @@ class Location(ABC):
 
     @abstractmethod
     def remove_folder(self) -> None:
-        """Remove the folder with all it holds. Only for folders that this process named with `unique_name`."""
+        """Remove the folder with all it holds. Only for folders that this process has named and made itself."""
 
     @abstractmethod
     def move_to(self, target: Location) -> None: ...

@@ -48,7 +48,7 @@ def list_folder(spark: SparkSession, root: str | Location, bucket: str, prefix:
     folders, folder_count = small_table(spark, [(prefix[: prefix.rfind("/") + 1],)], "object_name string"), 1
     levels = []
     while folder_count:
-        tasks = min(1 + folder_count // _FOLDERS_PER_TASK, _MAX_LISTING_TASKS)
+        tasks = min(folder_count, max(parallelism(spark), min(folder_count // _FOLDERS_PER_TASK, _MAX_LISTING_TASKS)))
         level = stage(map_records(folders.repartition(tasks), partial(_list_entries, root), _LISTED))
         levels.append(level.where("NOT is_subfolder"))
         folders = level.where("is_subfolder").select("object_name")

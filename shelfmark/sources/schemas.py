@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.errors import MissingTable, SchemaMismatch
+from shelfmark.errors import SchemaMismatch
 
 # Types that hold every value of the types before them.
 _WIDENINGS = (
@@ -147,7 +147,7 @@ CATALOGUE_TABLES = (
     IMPORT_USER,
 )
 
-# One row per file of the object store, one per commit to a table, and one per change to an asset on a branch.
+# One row per file of the object store, and one per commit to a table.
 STORED_OBJECTS = Table(
     "stored_objects",
     "bucket string, object_name string, size_bytes bigint, last_modified timestamp, content binary",
@@ -160,21 +160,28 @@ TABLE_SNAPSHOTS = Table(
     partition="branch",
     few_partitions=True,
 )
-BRANCH_EDITS = Table(
-    "branch_edits",
-    f"edit_id bigint, branch string, committed_at timestamp, is_delete boolean, {ASSETS.ddl}",
-    key="edit_id",
-    partition="branch",
-    few_partitions=True,
-)
 
-TABLES = {table.name: table for table in (*CATALOGUE_TABLES, STORED_OBJECTS, TABLE_SNAPSHOTS, BRANCH_EDITS)}
 
+def _edit_log(name: str, edited_columns: str) -> Table:
+    """One row per change on a branch: the whole new row, or what identifies a deleted one."""
+    ddl = f"edit_id bigint, branch string, committed_at timestamp, is_delete boolean, {edited_columns}"
+    return Table(name, ddl, key="edit_id", partition="branch", few_partitions=True)
+
+
+BRANCH_EDITS = _edit_log("branch_edits", ASSETS.ddl)
+# The five small tables share a log, which has each of their columns once.
+METADATA_EDITS = _edit_log(
+    "metadata_edits",
+    f"""table_name string, {DATASET_INFO.ddl}, {CATEGORIES.ddl}, sensor_id bigint, type string,
+    intrinsics array<double>, extrinsics array<double>, url string, notes string, {ANNOTATE_USER.ddl}""",
+)
+EDIT_LOGS = (
+    dict.fromkeys(CATALOGUE_TABLES, METADATA_EDITS)
+    | {table: _edit_log(f"{table.name}_edits", table.ddl) for table in (ANNOTATIONS, SPLITS, IMPORT_USER)}
+    | {ASSETS: BRANCH_EDITS}
+)
 
-def declared_table(name: str) -> Table:
-    if name not in TABLES:
-        raise MissingTable(f"{name} is none of the tables {', '.join(TABLES)}")
-    return TABLES[name]
+TABLES = {table.name: table for table in (*CATALOGUE_TABLES, STORED_OBJECTS, TABLE_SNAPSHOTS, *EDIT_LOGS.values())}
 
 
 def conform_if_declared(name: str, rows: DataFrame) -> DataFrame:

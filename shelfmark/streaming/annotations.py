@@ -59,7 +59,7 @@ def follow_annotations(
         ]
 
     catalogue.latest().create({ANNOTATIONS: None, QUARANTINE: None})
-    unseen = first_deliveries(annotations, "annotation_id")
+    unseen = annotations.dropDuplicates(["annotation_id"])
     settings = state_on_disk(annotations.sparkSession, state_partitions)
     return into_catalogue(unseen, catalogue, ANNOTATIONS.name, changes_for, every, settings=settings)
 

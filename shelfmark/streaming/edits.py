@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.combining import join_lookup
@@ -17,7 +18,11 @@ from shelfmark.sources.workspace import stage
 from shelfmark.streaming.replay import DELIVERIES, replay
 from shelfmark.streaming.sink import into_catalogue
 
-WINNING_EDITS = replace(BRANCH_EDITS, name="winning_edits")
+# One partition, its `block`, holds a branch's edits of this many neighbouring asset ids.
+IDS_PER_BLOCK = 10_000_000
+WINNING_EDITS = replace(
+    BRANCH_EDITS, name="winning_edits", ddl=f"{BRANCH_EDITS.ddl}, block string", partition="block", few_partitions=False
+)
 
 _EDITED_ROW = ["asset_id", "branch"]
 
@@ -25,12 +30,13 @@ _EDITED_ROW = ["asset_id", "branch"]
 def follow_edits(edits: DataFrame, catalogue: Catalogue, *, every: str | None = None) -> StreamingQuery:
     """Keep the table winning_edits current: the latest edit of each asset on each branch.
 
-    Deletes stay in the table, so that a late edit can't bring a row back. A batch rewrites only the branches
+    Deletes stay in the table, so that a late edit can't bring a row back. A batch rewrites only the blocks
     that it edits, and only the stored edits that it challenges are ranked again.
     """
 
     def changes_for(current: Catalogue, batch: DataFrame) -> list[Change]:
-        challengers = stage(latest_edits(batch, "asset_id"), current.spark)
+        block = F.concat_ws("-", F.expr(f"asset_id div {IDS_PER_BLOCK}"), "branch")
+        challengers = stage(latest_edits(batch, "asset_id").withColumn("block", block), current.spark)
         keys = challengers.select(*_EDITED_ROW)
 
         def upsert(stored: DataFrame) -> DataFrame:

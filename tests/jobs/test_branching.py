@@ -1,96 +1,160 @@
-"""What merges write to their targets."""
+"""What merges write to their targets, against merges of whole copies of the tables in plain Python."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pytest
 
 from shelfmark import jobs
-from shelfmark.plans.branching.merging import merge_to_all
+from shelfmark.errors import KeyViolation
+from shelfmark.plans.branching.logs import Branch, identity_of
 from shelfmark.sources.catalogue import Catalogue
-from shelfmark.sources.schemas import ASSETS, CATEGORIES, LICENSES, SPLITS, Table
-from tests.support import bag, frozen, input_rows, table_rows
+from shelfmark.sources.schemas import ASSETS, BRANCH_EDITS, CATALOGUE_TABLES, EDIT_LOGS, LICENSES, Table
+from tests.awkward import write_tables
+from tests.support import bag, frozen, input_rows
 
 
-def branch_version(data: str, branch: str | None) -> dict[int, tuple]:
-    assets = {row["asset_id"]: frozen(row) for row in input_rows(data, "assets")}
-    edits = [edit for edit in input_rows(data, "branch_edits") if edit["branch"] == branch]
-    for edit in sorted(edits, key=lambda edit: (edit["committed_at"], edit["edit_id"])):
-        assets[edit["asset_id"]] = None if edit["is_delete"] else frozen([edit[name] for name in ASSETS.columns])
-    return {asset_id: row for asset_id, row in assets.items() if row}
+def version(data: str, branch: str | None, table: Table = ASSETS) -> dict[object, tuple]:
+    """A branch's rows by what identifies them; those of the base for None."""
 
+    def identified(row: dict) -> tuple:
+        whole = frozen([row[name] for name in table.columns])
+        return row.get(identity_of(table), whole), None if row.get("is_delete") else whole
 
-def edit_log(spark, table: Table, *edits: dict):
-    log = Table("log", f"edit_id bigint, branch string, committed_at timestamp, is_delete boolean, {table.ddl}")
-    defaults = {"committed_at": datetime(2025, 6, 1, tzinfo=UTC), "is_delete": False}
-    return table_rows(spark, log, [defaults | {"edit_id": number} | edit for number, edit in enumerate(edits)])
+    log = input_rows(data, EDIT_LOGS[table].name)
+    edits = [edit for edit in log if (edit["branch"], edit.get("table_name", table.name)) == (branch, table.name)]
+    edits.sort(key=lambda edit: (edit["committed_at"], edit["edit_id"]))
+    rows = dict(map(identified, input_rows(data, table.name) + edits))
+    return {key: row for key, row in rows.items() if row and key is not None}
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"], indirect=True)
-def test_merged_targets_get_their_new_version_and_skipped_ones_nothing(spark, data, output):
-    outcomes = dict(jobs.merge_branch_to_all(spark, data, output=output).select("target_branch", "outcome").collect())
-    catalogue = Catalogue(spark, output)
-    assert set(outcomes.values()) == {"merged", "skipped"}
-    assert set(catalogue.branches()) == {target for target, outcome in outcomes.items() if outcome == "merged"}
-
-    base, main = branch_version(data, None), branch_version(data, "main")
-    assert bag(catalogue.read(ASSETS)) == bag(list(base.values()))
-    for target in catalogue.branches():
-        own = branch_version(data, target)
-        merged = [(main if own.get(key) == base.get(key) else own).get(key) for key in own.keys() | main.keys()]
-        assert bag(catalogue.branch(target).read(ASSETS)) == bag(list(filter(None, merged)))
-
-
-def test_a_conflict_in_one_table_holds_back_the_changes_to_all(spark, output):
-    train, test = ({"dataset_id": 1, "split_name": name} for name in ("train", "test"))
-    base = {
-        CATEGORIES: [{"category_id": 1, "name": "car", "domain": "road"}, {"category_id": 2, "domain": "sea"}],
-        SPLITS: [train, train],
-        LICENSES: [{"license_id": 1}],
-    }
-    catalogue = Catalogue(spark, output).create({table: table_rows(spark, table, base[table]) for table in base})
-    logs = {
-        CATEGORIES: edit_log(
-            spark,
-            CATEGORIES,
-            {"branch": "main", "category_id": 1, "name": "auto", "domain": "road"},
-            {"branch": "clashing", "category_id": 1, "is_delete": True},
-            {"branch": "clean", "category_id": 3, "domain": "air"},
-        ),
-        SPLITS: edit_log(spark, SPLITS, {"branch": "main", "is_delete": True, **train}, {"branch": "main", **test}),
-    }
-    assert bag(merge_to_all(catalogue, logs, "main")) == bag(
-        [
-            ("clashing", "categories", "skipped", 1, 0, 1),
-            ("clashing", "splits", "skipped", 0, 0, 2),
-            ("clashing", "licenses", "skipped", 0, 0, 1),
-            ("clean", "categories", "merged", 0, 1, 3),
-            ("clean", "splits", "merged", 0, 2, 1),
-            ("clean", "licenses", "merged", 0, 0, 1),
-        ]
-    )
-    assert catalogue.branches() == ["clean"]
-    clean = catalogue.branch("clean")
-    assert clean.version == 1
-    assert dict(clean.read(CATEGORIES).select("category_id", "name").collect()) == {1: "auto", 2: None, 3: None}
-    assert bag(clean.read(SPLITS)) == bag([(1, "test", None, None)])
-    assert clean.folders(LICENSES) == catalogue.folders(LICENSES)
+def merged(base: dict, source: dict, target: dict) -> tuple[dict, set, int]:
+    """The target with the source's changes, the keys taken, and the number of conflicts."""
+    changed = [key for key in base.keys() | source.keys() if source.get(key) != base.get(key)]
+    taken = {key for key in changed if target.get(key) == base.get(key)}
+    conflicts = sum(target.get(key) not in (base.get(key), source.get(key)) for key in changed)
+    rows = target | {key: source.get(key) for key in taken}
+    return {key: row for key, row in rows.items() if row}, taken, conflicts
+
+
+def with_edits(folder, tables: dict[str, list[dict]], *edits: tuple[str, Table, dict]) -> str:
+    logs = defaultdict(list)
+    for number, (branch, table, row) in enumerate(edits):
+        header = {"edit_id": number, "committed_at": datetime(2025, 6, 1, tzinfo=UTC), "is_delete": False}
+        logs[EDIT_LOGS[table].name].append(header | {"branch": branch, "table_name": table.name} | row)
+    return write_tables(folder, tables | logs)
+
 
+def located(asset_id: int, branch: str) -> tuple[str, Table, dict]:
+    """An edit that leaves its branch's name as the asset's location."""
+    return branch, ASSETS, {"asset_id": asset_id, "location": branch}
 
-def test_an_error_that_is_not_a_conflict_stops_the_merge(spark, output):
-    catalogue = Catalogue(spark, output).create({LICENSES: None})
-    log = edit_log(spark, LICENSES, {"branch": "main", "name": "no id"}, {"branch": "other", "license_id": 1})
-    with pytest.raises(Exception, match="must not be null"):
-        merge_to_all(catalogue, {LICENSES: log}, "main")
-    assert catalogue.branches() == []
 
+def locations(spark, output: str, branch: str) -> dict[int, str]:
+    return dict(Branch(Catalogue(spark, output), branch)["assets"].select("asset_id", "location").collect())
 
-def test_renumbered_inserts_are_stored_under_their_new_ids(spark, awkward, output):
+
+@pytest.mark.parametrize("data", ["sample", "awkward"], indirect=True)
+def test_merged_targets_get_their_new_version_and_skipped_ones_nothing(spark, data, output):
+    report = jobs.merge_branch_to_all(spark, data, output=output).collect()
+    catalogue = Catalogue(spark, output)
+    assert {row.outcome for row in report} == {"merged", "skipped"}
+    appended = dict(catalogue.added_since(1, BRANCH_EDITS).groupBy("branch").count().collect())
+    assert appended == {row.target_branch: row.changes_taken for row in report if row.changes_taken}
+
+    base, main = version(data, None), version(data, "main")
+    assert bag(catalogue.read(ASSETS)) == bag(input_rows(data, "assets"))
+    for target in (row.target_branch for row in report if row.outcome == "merged"):
+        rows, _, _ = merged(base, main, version(data, target))
+        assert bag(Branch(catalogue, target)["assets"]) == bag(list(rows.values()))
+
+
+def test_merges_add_up_and_a_repeated_one_takes_nothing(spark, tmp_path, output):
+    edits = [located(1, "main"), located(2, "fix"), located(3, "dev")]
+    data = with_edits(tmp_path, {"assets": [{"asset_id": n} for n in (1, 1, 2, 3, 4, 4)]}, *edits)
+    jobs.merge_branch_to_all(spark, data, output=output)
+    jobs.merge_branch_to_all(spark, data, source="fix", output=output)
+    assert locations(spark, output, "dev") == {1: "main", 2: "fix", 3: "dev", 4: None}
+    before = Catalogue(spark, output).version
+    again = jobs.merge_branch_to_all(spark, data, source="fix", output=output)
+    assert bag(again) == bag([("dev", "merged", 0, 0, 4), ("main", "merged", 0, 0, 4)])
+    assert Catalogue(spark, output).version == before
+
+
+def test_a_conflict_in_licenses_holds_back_the_changes_to_all_nine_tables(spark, tmp_path, output):
+    def row(table: Table, number: int) -> dict:
+        return {table.columns[0]: str(number) if table.ddl.split()[1].startswith("string") else number}
+
+    edits = [("clashing", LICENSES, row(LICENSES, 1) | {"name": "mine"}), ("clean", LICENSES, row(LICENSES, 3))]
+    edits += [("no branch at all", LICENSES, {"name": "without a key"})]
+    for table in CATALOGUE_TABLES:
+        edits += [("main", table, row(table, 1) | {"is_delete": True}), ("main", table, row(table, 2))]
+    data = with_edits(tmp_path, {table.name: [row(table, 1)] * 2 for table in CATALOGUE_TABLES}, *edits)
+
+    assert bag(jobs.merge_whole_catalogue(spark, data, output=output)) == bag(
+        [("clashing", table.name, "skipped", int(table == LICENSES), 0, 1) for table in CATALOGUE_TABLES]
+        + [("clean", table.name, "merged", 0, 2, 1 + (table == LICENSES)) for table in CATALOGUE_TABLES]
+    )
+    catalogue = Catalogue(spark, output)
+    assert catalogue.version == 2
+    for table in CATALOGUE_TABLES:
+        for branch, keys in (("clashing", [1]), ("clean", [2, 3] if table == LICENSES else [2])):
+            assert sorted(int(stored[0]) for stored in Branch(catalogue, branch)[table.name].collect()) == keys
+
+
+def test_the_whole_sample_catalogue_is_merged_like_whole_copies(spark, sample):
+    report = jobs.merge_whole_catalogue(spark, sample).collect()
+    sides = {table: (version(sample, None, table), version(sample, "main", table)) for table in CATALOGUE_TABLES}
+    expected = []
+    for target in {row.target_branch for row in report}:
+        own = {table: version(sample, target, table) for table in sides}
+        tried = {table: merged(*sides[table], own[table]) for table in sides}
+        is_skipped = any(conflicts for _, _, conflicts in tried.values())
+        for table, (rows, taken, conflicts) in tried.items():
+            outcome = ("skipped", conflicts, 0, len(own[table])) if is_skipped else ("merged", 0, len(taken), len(rows))
+            expected.append((target, table.name, *outcome))
+    assert {row.outcome for row in report} == {"merged", "skipped"}
+    assert bag(report) == bag(expected)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"], indirect=True)
+def test_branches_are_gathered_one_after_another(spark, data, output):
+    base = gathered = version(data, None)
+    origins = {}
+    for source in sorted({edit["branch"] for edit in input_rows(data, "branch_edits")}, key=lambda b: (b != "main", b)):
+        rows, taken, conflicts = merged(base, version(data, source), gathered)
+        if not conflicts:
+            gathered, origins = rows, origins | dict.fromkeys(taken, source)
+    absent = (None,) * len(ASSETS.columns)
+    expected = [(key, key in gathered, origins.get(key), *gathered.get(key, absent)[1:]) for key in base | gathered]
+    assert bag(jobs.integrate_branches(spark, data, output=output)) == bag(expected)
+
+
+def test_the_order_of_the_sources_decides_and_repeating_changes_nothing(spark, tmp_path, output, caplog):
+    edits = [located(1, "a"), located(2, "a"), located(1, "b"), located(3, "c")]
+    data, options = with_edits(tmp_path, {}, *edits), {"target": "all", "sources": ["b", "a", "c"], "output": output}
+    first, stored = bag(jobs.integrate_branches(spark, data, **options)), Catalogue(spark, output).version
+    assert locations(spark, output, "all") == {1: "b", 3: "c"}
+    assert "'a' into 'all': skipped, 1 conflicts" in caplog.text
+    assert (bag(jobs.integrate_branches(spark, data, **options)), Catalogue(spark, output).version) == (first, stored)
+
+
+def test_an_error_that_is_not_a_conflict_stops_the_merge(spark, tmp_path, output):
+    data = with_edits(tmp_path, {}, ("main", ASSETS, {"location": "no id"}), ("other", ASSETS, {"asset_id": 1}))
+    with pytest.raises(KeyViolation, match="must not be null"):
+        jobs.merge_branch_to_all(spark, data, output=output)
+    assert Catalogue(spark, output).read(BRANCH_EDITS).count() == 2
+
+
+def test_renumbered_inserts_are_stored_under_their_new_ids_and_clash_no_more(spark, awkward, output):
     moved = dict(jobs.renumber_clashing_inserts(spark, awkward, output=output).drop("data_name", "uri").collect())
-    expected = [(moved.get(key, key), *row[1:]) for key, row in branch_version(awkward, "review").items()]
+    expected = [(moved.get(key, key), *row[1:]) for key, row in version(awkward, "review").items()]
+    catalogue = Catalogue(spark, output)
     assert moved
-    assert bag(Catalogue(spark, output, "review").read(ASSETS)) == bag(expected)
+    assert bag(Branch(catalogue, "review")["assets"]) == bag(expected)
+    assert jobs.merge_dry_run(spark, catalogue).where("target_branch = 'review' AND kind = 'both_added'").isEmpty()
 
 
 def test_the_assets_at_a_moment_are_those_whose_period_holds_it(spark, sample):

@@ -13,10 +13,12 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark import jobs
-from shelfmark.errors import IncompleteExport
+from shelfmark.errors import IncompleteExport, MissingTable
 from shelfmark.plans.exporting.selections import EXPORTED_TABLES, restore
+from shelfmark.sources import exports
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import InputFolder
@@ -73,6 +75,15 @@ def edition(spark, output: str) -> Path:
     return Path(output) / Export.open(spark, output).edition
 
 
+def archives_of(spark, output: str) -> Path:
+    return Path(Export.open(spark, output).archives.removeprefix("file://"))
+
+
+def document_at(spark, output: str) -> dict[str, Counter]:
+    document = json.loads(b"".join(piece.read_bytes() for piece in Export.open(spark, output).document_files()))
+    return {name: texts(rows) for name, rows in document.items() if rows}
+
+
 def unzipped(folder: Path) -> dict[tuple[str, str], bytes]:
     """Fails on anything in the folder that isn't a sound archive with unique names, such as a leftover draft."""
     entries = {}
@@ -99,10 +110,57 @@ def test_a_selection_of_ids_replaces_an_earlier_export(spark, frame, awkward, ou
     ids = [row["annotation_id"] for row in input_rows(awkward, "annotations")[:9]]
     selection = frame("annotation_id string", *[(one,) for one in [*ids, ids[0], None, "unknown"]])
     jobs.export_selection(spark, awkward, annotation_ids=selection, output=output)
-    written = {folder.name: texts(json_lines(folder)) for folder in edition(spark, output).iterdir()}
+    [only_edition] = Path(output).glob("v*")
+    written = {folder.name: texts(json_lines(folder)) for folder in only_edition.iterdir()}
     assert written == expected_texts(related(awkward, lambda row: row["annotation_id"] in ids))
 
 
+def test_what_another_run_exported_is_named_but_not_removed(spark, empty, output, monkeypatch, caplog):
+    jobs.export_selection(spark, empty, output=output)
+    earlier = edition(spark, output)
+    earlier.mkdir(exist_ok=True)
+    monkeypatch.setattr(exports, "_own_folders", {})
+    jobs.export_selection(spark, empty, output=output)
+    assert earlier.exists() and earlier.name in caplog.text
+    assert [folder.url for folder in Export.open(spark, output).superseded()] == [f"file://{earlier}"]
+
+
+@pytest.mark.parametrize("data", ["sample", "empty"], indirect=True)
+def test_a_delivery_reports_every_record_and_file(spark, data):
+    traffic = {row["category_id"] for row in input_rows(data, "categories") if row["domain"] == "traffic"}
+    exported, files = related(data, lambda row: row["category_id"] in traffic), stored_files(data)
+    expected = Counter(
+        (name, str(row[TABLES[name].key]), hashlib.sha256(file["content"]).hexdigest() if file else None)
+        for name, rows in exported.items()
+        for row in rows
+        for file in [files.get(row.get("uri"))]
+    )
+    report = jobs.deliver_selection(spark, data).collect()
+    assert {(row.table_name, row.row_key, row.content_sha256): row.copies for row in report} == expected
+    names = [row.entry_name for row in report if row.content_sha256]
+    assert len(set(names)) == len(names)
+
+
+def test_a_hand_picked_delivery_replaces_document_and_archives(spark, frame, awkward, output):
+    ids, document = [row["annotation_id"] for row in input_rows(awkward, "annotations")], f"{output}/picked.json"
+    for picked in (ids[40:], ids[:40]):
+        selection = frame("annotation_id string", *zip(picked))
+        report = jobs.deliver_selection(spark, awkward, annotation_ids=selection, output=document)
+    exported, files = related(awkward, lambda row: row["annotation_id"] in picked), stored_files(awkward)
+    assert document_at(spark, document) == expected_texts(exported)
+    [_], [archives] = Path(document).glob("v*"), Path(output, "picked_files").iterdir()
+    assert all(archive.startswith("picked-") and "/" not in name for archive, name in unzipped(archives))
+    names = {int(row.row_key): row.entry_name for row in report.where("table_name = 'assets'").collect()}
+    stored = [row for row in exported["assets"] if row["uri"] in files]
+    contents = {names[row["asset_id"]]: files[row["uri"]]["content"] for row in stored}
+    assert {name: content for (_, name), content in unzipped(archives).items()} == contents
+    missing = {row["asset_id"] for row in json_lines(edition(spark, document) / "missing_files")}
+    assert missing == {asset_id for asset_id, name in names.items() if name is None}
+
+    jobs.deliver_selection(spark, awkward, annotation_ids=selection, without_files=True, output=document)
+    assert not list(Path(output).rglob("*.zip"))
+
+
 def test_a_table_is_empty_if_keys_match_nothing_and_left_out_if_there_are_none(spark, tmp_path):
     box = {"annotation_id": "a", "annotation_type": "bbox2d", "asset_id": 404}
     report = jobs.export_selection(spark, write_tables(tmp_path, {"annotations": [box]}))
@@ -124,8 +182,9 @@ def test_each_dataset_gets_the_export_it_would_get_alone(spark, awkward, output)
     assert len(folders) == len(names) > 3
     for name in names:
         own = {row["asset_id"] for row in input_rows(awkward, "assets") if row["data_name"] == name}
-        folder = folders.get(name) or folders[hashlib.sha256(name.encode()).hexdigest()]
+        folder = folders.get(name) or folders[f"__SHA256_{hashlib.sha256(name.encode()).hexdigest()}"]
         written = {path.name.removeprefix("table="): texts(json_lines(path)) for path in folder.iterdir()}
+        assert written.pop("contents").total() == len(written)
         assert written == expected_texts(related(awkward, lambda row, own=own: row["asset_id"] in own))
 
 
@@ -137,8 +196,9 @@ def test_names_that_cannot_be_folders_still_get_one_each(spark, tmp_path, output
         "annotations": [{"annotation_id": str(n), "asset_id": n} for n in range(len(names))],
     }
     jobs.export_per_dataset(spark, write_tables(tmp_path, tables), output=output)
+    listed = {row["data_name"]: row["dataset"] for row in json_lines(edition(spark, output) / "datasets")}
     for name in names:
-        folder = edition(spark, output) / f"dataset={hashlib.sha256(name.encode()).hexdigest()}"
+        folder = edition(spark, output) / f"dataset={listed[name]}"
         assert [record["data_name"] for record in json_lines(folder / "table=assets")] == [name]
 
 
@@ -161,6 +221,17 @@ class TestRestore:
         with pytest.raises(ValueError, match="empty tables"):
             restore(catalogue, f"{output}/export")
 
+    def test_one_datasets_folder_restores_but_the_whole_export_is_refused(self, spark, awkward, output):
+        report = jobs.export_per_dataset(spark, awkward, output=f"{output}/export")
+        name = report.where("data_name RLIKE '^[a-z0-9]{1,9}$'").orderBy(F.desc("row_count")).first().data_name
+        catalogue = Catalogue(spark, f"{output}/catalogue")
+        with pytest.raises(MissingTable, match="dataset's folder"):
+            restore(catalogue, f"{output}/export")
+        restore(catalogue, edition(spark, f"{output}/export") / f"dataset={name}")
+        own = {row["asset_id"] for row in input_rows(awkward, "assets") if row["data_name"] == name}
+        restored = {table.name: records(catalogue.read(table)) for table in EXPORTED_TABLES}
+        assert expected_texts(restored) == expected_texts(related(awkward, lambda row: row["asset_id"] in own))
+
     # The export's file is corrupted on purpose.
     @pytest.mark.parametrize(
         ("content", "error", "message"),
@@ -183,7 +254,7 @@ class TestRestore:
 def test_bundles_hold_every_file_within_their_bounds(spark, data, output):
     files, assets = stored_files(data), {row["asset_id"]: row for row in input_rows(data, "assets")}
     report = jobs.bundle_assets(spark, data, output=output).collect()
-    entries = unzipped(Path(output) / "archives")
+    entries = unzipped(archives_of(spark, output))
     missing = [row["asset_id"] for row in json_lines(edition(spark, output) / "missing_files")]
     assert sorted(missing) == sorted(number for number, asset in assets.items() if asset["uri"] not in files)
     assert sorted([*missing, *(row.asset_id for row in report)]) == sorted(assets)
@@ -207,7 +278,7 @@ def test_files_are_exported_under_their_original_names(spark, data, output):
     files, exported = stored_files(data), related(data, lambda row: row["split_name"] == "val")
     assets = {row["asset_id"]: row for row in exported["assets"]}
     report = jobs.export_with_files(spark, data, output=output).collect()
-    entries = {name: content for (_, name), content in unzipped(edition(spark, output) / "archives").items()}
+    entries = {name: content for (_, name), content in unzipped(archives_of(spark, output)).items()}
     assert sorted(row.asset_id for row in report) == sorted(assets)
 
     wishes = Counter(row.wanted_name for row in report)
@@ -234,7 +305,7 @@ def test_a_table_of_ids_selects_the_files_and_the_archives_may_go_elsewhere(spar
     assets = related(awkward, lambda row: row["annotation_id"] in ids)["assets"]
     names = dict(report.select("asset_id", "entry_name").collect())
     assert names.keys() == {row["asset_id"] for row in assets}
-    assert {name for _, name in unzipped(tmp_path / "zips")} == set(names.values()) - {None}
+    assert {name for _, name in unzipped(*(tmp_path / "zips").iterdir())} == set(names.values()) - {None}
 
 
 def test_bundled_entries_can_be_unpacked_whatever_their_filename(spark, tmp_path, output):
@@ -242,9 +313,20 @@ def test_bundled_entries_can_be_unpacked_whatever_their_filename(spark, tmp_path
     file = {"bucket": "b", "object_name": "a.jpg", "size_bytes": 1, "content": b"x"}
     assets = [{"asset_id": 2**62 + n, "filename": name, "uri": "s3a://b/a.jpg"} for n, name in enumerate(names)]
     jobs.bundle_assets(spark, write_tables(tmp_path, {"assets": assets, "stored_objects": [file]}), output=output)
-    with zipfile.ZipFile(next((Path(output) / "archives").iterdir())) as archive:
+    with zipfile.ZipFile(next(archives_of(spark, output).iterdir())) as archive:
         archive.extractall(tmp_path / "unpacked")
     assert [path.suffix for path in (tmp_path / "unpacked").iterdir()] == [".jpg"] * 3
+    index = {row["entry_name"]: row["filename"] for row in json_lines(edition(spark, output) / "archive_entries")}
+    assert sorted(index[path.name] for path in (tmp_path / "unpacked").iterdir()) == sorted(names)
+
+
+def test_a_second_bundle_has_no_archive_of_a_dataset_that_is_gone(spark, tmp_path, output):
+    file = {"bucket": "b", "object_name": "a.jpg", "size_bytes": 1, "content": b"x"}
+    assets = [{"asset_id": n, "data_name": name, "uri": "s3a://b/a.jpg"} for n, name in enumerate(["stays", "goes"])]
+    for count in (2, 1):
+        data = write_tables(tmp_path, {"assets": assets[:count], "stored_objects": [file]})
+        jobs.bundle_assets(spark, data, output=output)
+    assert [path.name.split("-")[1] for path in Path(output).rglob("*.zip")] == ["stays"]
 
 
 def test_the_entries_read_back_are_never_broadcast(spark, awkward):
@@ -253,7 +335,7 @@ def test_the_entries_read_back_are_never_broadcast(spark, awkward):
 
 def test_a_second_run_of_the_mask_bundle_touches_no_archive(spark, awkward, output):
     def times() -> dict[str, int]:
-        return {path.name: path.stat().st_mtime_ns for path in (Path(output) / "archives").iterdir()}
+        return {path.name: path.stat().st_mtime_ns for path in archives_of(spark, output).iterdir()}
 
     first, written = bag(jobs.bundle_masks(spark, awkward, output=output)), times()
     assert bag(jobs.bundle_masks(spark, awkward, output=output)) == first

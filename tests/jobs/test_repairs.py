@@ -10,6 +10,7 @@ from shelfmark import jobs
 from shelfmark.errors import AmbiguousLookup
 from shelfmark.plans import report_sql
 from shelfmark.plans.repairs.duplicates import DISTINCT_ANNOTATIONS
+from shelfmark.plans.samples import NOW
 from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.exports import Export
 from shelfmark.sources.schemas import IMPORT_USER, LICENSES, TABLES
@@ -155,8 +156,9 @@ def test_stored_tables_after_one_run_and_after_two(spark, awkward, output, by_ha
     before = {name: input_rows(awkward, name) for name in TABLES}
     after = {name: bag(rows) for name, rows in by_hand(before, records(run_sql(report_sql(job), awkward))).items()}
     assert all(after[name] != bag(before[name]) for name in after)
+    moment = {"now": NOW} if by_hand.__name__.startswith("expire") else {}
     for _ in range(2):
-        job(spark, awkward, output=output)
+        job(spark, awkward, **moment, output=output)
         catalogue = Catalogue(spark, output)
         assert {name: bag(catalogue[name]) for name in catalogue.tables()} == after
 
@@ -173,11 +175,11 @@ def test_any_stored_column_can_be_updated_from_any_table(spark, frame, output):
 
 
 def test_a_trimmed_log_has_nothing_more_to_expire(spark, awkward, output):
-    jobs.expire_snapshots(spark, awkward, output=output)
-    jobs.expire_row_versions(spark, awkward, output=output)
+    jobs.expire_snapshots(spark, awkward, now=NOW, output=output)
+    jobs.expire_row_versions(spark, awkward, now=NOW, output=output)
     trimmed = Catalogue(spark, output)
-    assert jobs.expire_snapshots(spark, trimmed).where("expired").isEmpty()
-    assert jobs.expire_row_versions(spark, trimmed).isEmpty()
+    assert jobs.expire_snapshots(spark, trimmed, now=NOW).where("expired").isEmpty()
+    assert jobs.expire_row_versions(spark, trimmed, now=NOW).isEmpty()
 
 
 def test_the_annotation_kept_for_a_shape_is_stored_whole(spark, awkward, output):

@@ -101,6 +101,14 @@ def test_a_late_edit_does_not_bring_a_deleted_row_back(deliver):
     assert winners((3, "main", june(8), False, 4), (4, "main", june(1), False, 5)) == bag([(1,), (2,), (4,)])
 
 
+def test_a_batch_rewrites_only_the_blocks_that_it_edits(deliver):
+    edit = {"branch": "main", "committed_at": june(1), "is_delete": False}
+    near, far = ({"edit_id": n, "asset_id": n * 10**9} | edit for n in range(2))
+    before = set(deliver(follow_edits, BRANCH_EDITS, near, far).folders(WINNING_EDITS))
+    after = set(deliver(follow_edits, BRANCH_EDITS, near | {"edit_id": 5}).folders(WINNING_EDITS))
+    assert (len(before), len(after), len(before & after)) == (2, 2, 1)
+
+
 def test_a_late_file_corrects_its_day(deliver):
     def totals(*rows: tuple) -> dict:
         files = [dict(zip(STORED_OBJECTS.columns, ("inbox", *row))) for row in rows]

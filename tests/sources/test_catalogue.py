@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,12 +122,17 @@ def test_a_filter_on_the_partition_column_prunes_folders(catalogue):
     assert "air" in described.split("PartitionFilters")[1].splitlines()[0]
 
 
-def test_branches_share_folders_which_then_stay_in_use(catalogue, categories):
-    branch = catalogue.commit_to_branch("fix/a b", catalogue.appending(CATEGORIES, categories((4, "air"))))
-    catalogue.commit(catalogue.replacing(CATEGORIES, categories((5, "passing"))))
-    catalogue.commit(catalogue.replacing(CATEGORIES, categories((6, "final"))))
-    assert catalogue.branches() == ["fix/a b"]
-    assert set(stored(branch.latest())) == {1, 2, 3, 4}
+def test_each_long_name_has_a_folder_of_its_own_named_after_it_if_that_fits(spark, output, categories):
+    fitting, too_long = ["雾" * 26, "雾" * 27, "x" * 248, "/" * 82], ["x" * 249, "x" * 250, "/" * 83]
+    catalogue = Catalogue(spark, output).create({CATEGORIES: categories(*enumerate(fitting + too_long))})
+    names = {unquote(folder.rpartition("=")[2]) for folder in catalogue.folders(CATEGORIES)}
+    assert len(names) == 7 and names >= set(fitting)
+    assert stored(catalogue) == dict(enumerate(fitting + too_long))
+
+
+def test_folders_that_only_older_versions_read_are_unused(catalogue, categories):
+    catalogue.commit(catalogue.appending(CATEGORIES, categories((5, "passing"))))
+    catalogue.commit(catalogue.dropping(CATEGORIES, categories((5, "passing"))))
     assert [folder.url.rpartition("/")[2] for folder in catalogue.unused_folders()] == ["domain=passing"]
     assert catalogue.unused_folders(retain_last=2) == []
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pytest
 
@@ -23,9 +23,9 @@ def test_every_job_is_a_command_with_a_description():
     assert all(name in overview and getattr(jobs, name).__doc__ for name in jobs.__all__)
 
 
-def test_times_are_utc_unless_they_say_otherwise_and_retention_counts_from_the_clock():
+def test_times_are_utc_unless_they_say_otherwise():
     assert cli.moment("2025-06-01T08:00+08:00") == cli.moment("2025-06-01") == datetime(2025, 6, 1, tzinfo=UTC)
-    assert abs(datetime.now(UTC) - cli.build_parser().parse_args(["expire_snapshots"]).now) < timedelta(minutes=1)
+    assert cli.build_parser().parse_args(["expire_snapshots", "--now", "2025-06-01"]).now == cli.moment("2025-06-01")
 
 
 def test_options_reach_the_job_and_the_report_is_written(spark, sample, output):
@@ -44,6 +44,14 @@ def test_options_reach_the_job_and_the_report_is_written(spark, sample, output):
         ("group_collect --table notes --group-by topic --column n", [("a", [2, 7], 2), (None, [2], 1)]),
         ("keep_one_per_key --table notes --key topic", [("a", 2), (None, 2)]),
         ("read_page --table notes --order-by n --page 2 --page-size 1", [(2, "a", 2)]),
+        ("read_page_after --table notes --order-by n --after 2 a", [(1, "a", 7)]),
+        ("assign_dense_ids --table notes --order-by n --start 10", [(11, None, 2), (12, "a", 2), (13, "a", 7)]),
+        ("page_index --table notes --key n --page-size 2", [(1, 2, 2, 2), (2, 7, 7, 1)]),
+        ("duplicate_keys --key notes.n", [(2, 2)]),
+        (
+            "group_collect_chunked --table notes --group-by topic --column n --chunk-size 1",
+            [("a", 1, [2], 1), ("a", 2, [7], 1), (None, 1, [2], 1)],
+        ),
     ],
 )
 def test_the_general_jobs_take_any_table(spark, frame, tmp_path, output, command, expected):
@@ -66,6 +74,12 @@ def test_a_real_folder_tree_is_imported_and_then_read_from_the_catalogue(tmp_pat
     assert "lost.jpg" in capsys.readouterr().out
 
 
+def test_a_job_can_read_a_branch(spark, awkward, output):
+    options = ["--key", "asset_id", "--from-folder", awkward, "--from-branch", "review", "--report", output]
+    assert cli.main(["keep_one_per_key", *options]) == 0
+    assert bag(spark.read.parquet(output)) == bag(jobs.assets_as_of(spark, awkward, branch="review"))
+
+
 def test_a_job_does_not_start_if_its_report_cannot_be_written(spark, tmp_path, output):
     assert cli.main(["create_catalogue", "--empty", "--output", output, "--report", str(tmp_path)]) == 1
     assert Catalogue(spark, output).tables() == []
@@ -89,7 +103,7 @@ def test_a_stream_works_off_the_files_that_have_arrived(spark, tmp_path, awkward
     ("options", "complaint"),
     [
         ([], "holds the table annotations"),
-        (["--from-branch", "main"], "needs --from-catalogue"),
+        (["--from-branch", "main"], "have no branch 'main'"),
         (["--from-catalogue", "/no/such/catalogue"], "nothing is stored there"),
     ],
 )
