@@ -41,9 +41,6 @@ from shelfmark.sources.workspace import prompt_shuffle_cleanup, restage, stage
 BLOCK_ROWS = 1_000
 SHINGLES_PER_ROW = 400
 TILES_PER_BATCH = 200
-# Private shingles are counted among so many times the share of all shingles that a row may have of them. That is
-# enough to leave out a document of which half is its own, at a fraction of the cost of counting all.
-SCREEN_MARGIN = 2.5
 
 
 def jaccard_join(
@@ -65,7 +62,7 @@ def jaccard_join(
     if not 0 < exact <= 1 or words_per_shingle < 1:
         raise ValueError("it takes a threshold above 0 and up to 1, and shingles of at least one word")
     with prompt_shuffle_cleanup(docs.sparkSession):
-        private = stage(count_private_shingles(docs, words_per_shingle, min(1.0, SCREEN_MARGIN * (1.01 - threshold))))
+        private = stage(count_private_shingles(docs, words_per_shingle))
         sets = restage(_linkable_sets(docs, private, words_per_shingle, exact), private)
         matrix = stage(_distinct_sets(sets))
         prefixes = stage(_prefixes(matrix, exact))

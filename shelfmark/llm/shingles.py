@@ -18,6 +18,7 @@ from shelfmark.session import parallelism
 
 # A task counts the shingles of this much text: some two million, and at most eight.
 TEXT_BYTES_PER_BLOCK = 16 << 20
+TEXT_BYTES_PER_BATCH = 8 << 20
 
 
 def shingle_sets(texts: Sequence[bytes], words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,37 +38,36 @@ def shingle_sets(texts: Sequence[bytes], words_per_shingle: int) -> tuple[np.nda
     return shingles[is_new], np.bincount(rows[is_new], minlength=len(texts))
 
 
-def count_private_shingles(docs: DataFrame, words_per_shingle: int, share: float = 1.0) -> DataFrame:
+def count_private_shingles(docs: DataFrame, words_per_shingle: int) -> DataFrame:
     """`doc_id`, and as `private` the number of its shingles that no other row of `docs` has, if there are any.
 
-    Only the shingles whose hashes lie in the lowest `share` of all hashes are counted, but those over all rows, so
-    the result is a sure lower bound. Ids that are null or repeated get no row. Shingles are shuffled as packed
-    arrays by range of hashes, and a batch sends each at most twice, however many of its documents have it.
+    Ids that are null or repeated get no row. Shingles are shuffled as packed arrays by range of hashes, and a batch
+    sends each at most twice, however many of its documents have it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(parallelism(docs.sparkSession), math.ceil(share * text_bytes / TEXT_BYTES_PER_BLOCK))
-    highest = min(int(share * 2**64), 2**64 - 1)
+    blocks = max(parallelism(docs.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_BLOCK))
+    hashes_per_block = np.uint64(2**63 // blocks + 1)
 
     def by_block(numbers: np.ndarray, *columns: np.ndarray) -> list:
         starts, lengths = runs(numbers)
         return [numbers[starts].astype(np.int32), *(pack(column, bounds_of(lengths)) for column in columns)]
 
-    def counted_entries(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def entries_of(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         shingles, sizes = shingle_sets(some["text"].to_pylist(), words_per_shingle)
         # Shingles of a row without an id are sent twice, which makes them private to nobody.
-        times = (shingles <= highest) * np.repeat(1 + some["doc_id"].is_null().to_numpy(False), sizes)
+        times = np.repeat(1 + some["doc_id"].is_null().to_numpy(False), sizes)
         return np.repeat(shingles, times), np.repeat(np.repeat(some["doc_id"].fill_null(0).to_numpy(), sizes), times)
 
     def to_shingle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in filter(len, batches):
-            entries = (counted_entries(batch[part]) for part in slices(batch["text"]))
+        for batch in (whole[part] for whole in batches for part in slices(whole["text"], TEXT_BYTES_PER_BATCH)):
+            entries = (entries_of(batch[part]) for part in slices(batch["text"]))
             shingles, owners = map(np.concatenate, zip(*entries))
             order = np.argsort(shingles)
             is_first = starts_run(shingles[order])
             order = order[is_first | np.roll(is_first, 1)]
             shingles, owners = shingles[order], owners[order]
-            yield by_block(shingles // 2 // np.uint64(highest // 2 // blocks + 1), shingles, owners)
+            yield by_block((shingles >> 1) // hashes_per_block, shingles, owners)
 
     def to_owner_blocks(block: pa.Table) -> list:
         shingles = unpack(block["shingles"], np.uint64)
