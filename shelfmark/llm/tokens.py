@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfmark.llm.arrays import bounds_of, ranges_from
 from shelfmark.sources.locations import locate
 
 TOKEN_ID = np.dtype("<u4")
@@ -24,9 +22,11 @@ TOKEN_ID = np.dtype("<u4")
 # A remembered word takes some 150 bytes. Longer words seldom come again, and would break that bound.
 MAX_REMEMBERED_WORDS = 800_000
 MAX_REMEMBERED_LENGTH = 48
-WORDS_PER_CALL = 2_000
 
-_PROBE = "It's 12 o'clock,  said\tthe Straße's\ncafé (twice) ... 東京 ok"
+_MARKS = ".,;:!?"
+# Only Latin-1 letters: some others, such as İ, are normalised to end in an accent, which then joins the mark.
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
+_PROBE = "It's 12 o'clock,  said\tZyxwvu: the Straße's\nCAFÉ? No, Café! (Twice) ... 東京; OK. Unquestionably.."
 
 
 def read_vocabulary(spark: SparkSession, path: str | os.PathLike) -> bytes:
@@ -37,8 +37,9 @@ def read_vocabulary(spark: SparkSession, path: str | os.PathLike) -> bytes:
 class CachingTokenizer:
     """Gives the ids that the tokenizer in a JSON file gives, without adding special tokens.
 
-    If that tokenizer drops whitespace, a text's ids are those of its words, and each distinct word is tokenized
-    once instead of wherever it occurs. Any other tokenizer is given whole texts.
+    If that tokenizer ignores whitespace and case and splits letters from punctuation, a text's ids are those of
+    its words and marks, and each distinct one is tokenized once instead of wherever it occurs. A probe text shows
+    whether that is so. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -47,36 +48,52 @@ class CachingTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._drops_whitespace = self._tokenize([_PROBE]) == [b"".join(self._tokenize(["", *_PROBE.split()]))]
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._goes_by_words = self._by_words([_PROBE]) == self._tokenize([_PROBE])
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text. Bytes that aren't UTF-8 are read as U+FFFD."""
         decoded = [text.decode(errors="replace") for text in texts]
-        if not self._drops_whitespace:
-            return self._tokenize(decoded)
-        words = pc.ascii_split_whitespace(pa.array(decoded, pa.string()))
+        return self._by_words(decoded) if self._goes_by_words else self._tokenize(decoded)
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         coded = words.flatten().dictionary_encode()
-        distinct = self._of_words(coded.dictionary.to_pylist())
-        distinct_lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // TOKEN_ID.itemsize
-        codes = coded.indices.to_numpy()
-        lengths = distinct_lengths[codes]
-        ids = np.frombuffer(b"".join(distinct), TOKEN_ID)[ranges_from(bounds_of(distinct_lengths)[codes], lengths)]
-        return [ids[start:end].tobytes() for start, end in pairwise(bounds_of(lengths)[words.offsets.to_numpy()])]
-
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
+        stems, marks = map(self._of_each, _stems_and_marks(coded.dictionary))
+        ids = pc.binary_join_element_wise(stems, marks, b"").take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _of_each(self, parts: pa.Array) -> pa.Array:
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, distinct))
         if len(self._known) >= MAX_REMEMBERED_WORDS:
-            self._known = {word: found for word, found in zip(words, ids) if found is not None}
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            for place, found in zip(places, self._tokenize([words[place] for place in places])):
-                ids[place] = found
-                if len(words[place]) <= MAX_REMEMBERED_LENGTH:
-                    self._known[words[place]] = found
+            self._known = {word: found for word, found in zip(distinct, ids) if found is not None}
+        for place in [place for place, found in enumerate(ids) if found is None]:
+            ids[place] = self._of_new_word(distinct[place])
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def _of_new_word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            # There is nothing to normalise or split, which is most of the tokenizer's work.
+            ids = _packed([token.id for token in self._model.tokenize(word)])
+        else:
+            [ids] = self._tokenize([word])
+        if len(word) <= MAX_REMEMBERED_LENGTH:
+            self._known[word] = ids
         return ids
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        return [_packed(found.ids) for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Take plain words such as 'Then,' apart into 'then' and ','. Any other is its own stem, without a mark."""
+    is_plain, stems = pc.match_substring_regex(words, _PLAIN_WORD), pc.ascii_rtrim(words, _MARKS)
+    marks = pc.if_else(pc.and_(is_plain, pc.not_equal(stems, words)), pc.utf8_slice_codeunits(words, -1), "")
+    return pc.if_else(is_plain, pc.ascii_lower(stems), words), marks
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, TOKEN_ID).tobytes()

@@ -81,6 +81,14 @@ def test_remembering_words_changes_no_id(vocabularies, monkeypatch, name):
         assert encoded == library_ids(vocabularies / name, texts, [])
 
 
+def test_case_and_marks_are_taken_off_words_only_where_that_changes_no_id(tokenizer_path):
+    parts = [*"aJİÉßΣ語7'.,!?- \n", "\u030c", "\u0958", "\u00a0", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 6))) for _ in range(20_000)]
+    encoded = tokens.CachingTokenizer(tokenizer_path.read_bytes()).encode([text.encode() for text in texts])
+    assert encoded == library_ids(tokenizer_path, texts, [])
+
+
 def test_pieces_rebuild_odd_documents_and_padded_sequences(spark, tokenizer_path):
     rng = random.Random(3)
     texts = [*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, rng.randint(1, 60)) for _ in range(200)), "one", "one"]
