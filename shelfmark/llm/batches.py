@@ -82,12 +82,21 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_blocks(rows: DataFrame, count: int, work: Callable[[pa.Table], Sequence], ddl: str) -> DataFrame:
-    """Give each `block`, numbered from 0 to `count` - 1, a task of its own. `work` returns the columns of `ddl`."""
+def map_groups(tables: Sequence[DataFrame], by: str, count: int, work: Callable[..., Sequence], ddl: str) -> DataFrame:
+    """Give each value of the column `by`, from 0 to `count` - 1, a task of its own.
+
+    `work` gets that value's rows of each of the one or two tables, and returns the columns of `ddl`.
+    """
     schema = DataType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
-    blocks = rows.repartitionById(count, "block").groupBy("block")
-    return blocks.applyInArrow(lambda block: pa.table(list(work(block)), schema=arrow_schema), schema)
+    first, *others = (rows.repartitionById(count, by).groupBy(by) for rows in tables)
+
+    def run(*groups: pa.Table) -> pa.Table:
+        return pa.table(list(work(*groups)), schema=arrow_schema)
+
+    if others:
+        return first.cogroup(*others).applyInArrow(lambda left, right: run(left, right), schema)
+    return first.applyInArrow(lambda group: run(group), schema)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[Data], Built], data: Data) -> Callable[[], Built]:

@@ -4,7 +4,7 @@ With A the incidence matrix of documents by shingles, A·Aᵀ holds the overlap
 blocks of bounded size, and a task multiplies two blocks, a tile, at a time. Bounds that follow from the sizes of the
 sets decide which rows and tiles can hold a link at all. With threshold t, a set of n shingles must share t·n:
 
-1. A row with more than n - t·n private shingles links with nothing, and is left out of the matrix.
+1. A row with more than n - t·n shingles of its own links with nothing, and is left out of the matrix.
 2. Equal sets become one row, so copies cost nothing however many they are.
 3. Ordered from rare to common, the first shingle that two linked sets share has at least t·n shingles from it to
    the end, in both. A row goes only to the tiles in which it has such a prefix shingle in common with the other
@@ -24,16 +24,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import bounds_of
-from shelfmark.llm.batches import map_batches, slices, utf8
+from shelfmark.llm.batches import map_batches, utf8
 from shelfmark.llm.overlaps import lowest_connected, similar_pairs
-from shelfmark.llm.shingles import count_private_shingles, shingle_sets
+from shelfmark.llm.shingles import CountedSets, map_counted_sets
 from shelfmark.llm.verdicts import keep_documents, text_hash
 from shelfmark.operators.combining import join_lookup, union_all
-from shelfmark.operators.dedup import drop_copies
 from shelfmark.operators.graphs import connected_components
 from shelfmark.operators.skew import join_skewed
 from shelfmark.sources.workspace import prompt_shuffle_cleanup, restage, stage
@@ -42,6 +41,9 @@ BLOCK_ROWS = 1_000
 SHINGLES_PER_ROW = 400
 TILES_PER_BATCH = 200
 
+_SETS = """doc_id long, text_hash long, n_shingles long, shared long, digest binary, shingles array<long>,
+    prefix array<long>"""
+
 
 def jaccard_join(
     docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS
@@ -62,14 +64,14 @@ def jaccard_join(
     if not 0 < exact <= 1 or words_per_shingle < 1:
         raise ValueError("it takes a threshold above 0 and up to 1, and shingles of at least one word")
     with prompt_shuffle_cleanup(docs.sparkSession):
-        private = stage(count_private_shingles(docs, words_per_shingle))
-        sets = restage(_linkable_sets(docs, private, words_per_shingle, exact), private)
+        sets = stage(_linkable_sets(docs, words_per_shingle, exact))
         matrix = stage(_distinct_sets(sets))
-        prefixes = stage(_prefixes(matrix, exact))
+        prefixes = stage(_prefixes(sets.where("digest IS NOT NULL").join(matrix, "row", "left_semi")))
         blocked = restage(_with_blocks(prefixes, block_rows), prefixes)
-        found = restage(_multiply(_tile_members(blocked, exact).join(matrix, "row"), exact), blocked)
+        rows = sets.where("digest IS NOT NULL").select("row", "shingles").join(matrix, "row")
+        found = restage(_multiply(_tile_members(blocked, exact).join(rows, "row"), exact), blocked)
         verdicts = restage(_verdicts(matrix, found), matrix, found)
-    own, sets = _claim(), sets.drop("shingles")
+    own, sets = _claim(), sets.select("doc_id", "text_hash", "n_shingles", "digest")
     linkable = join_skewed(sets.where("digest IS NOT NULL"), verdicts, "digest")
     return union_all([linkable, sets.where("digest IS NULL")]).select(
         "doc_id",
@@ -91,41 +93,40 @@ def _claim() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_hash")
 
 
-def _linkable_sets(docs: DataFrame, private: DataFrame, words_per_shingle: int, threshold: Fraction) -> DataFrame:
-    """Every document's `n_shingles` and, if it may have a link, its `shingles` and their `digest`."""
+def _linkable_sets(docs: DataFrame, words_per_shingle: int, threshold: Fraction) -> DataFrame:
+    """Every document's `row` number, `n_shingles`, and how many of those are `shared` with any other.
+
+    One that may have a link also gets its `shingles`, their `digest`, and its `prefix` from the first shared one on.
+    """
 
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for some in (batch[part] for batch in batches for part in slices(batch["text"])):
-            shingles, sizes = shingle_sets(some["text"].to_pylist(), words_per_shingle)
-            shared = sizes - some["private"].fill_null(0).to_numpy()
-            may_link = shared * threshold.denominator >= sizes * threshold.numerator
-            shingles, bounds = shingles[np.repeat(may_link, sizes)].view(np.int64), bounds_of(sizes * may_link)
-            digests = [hashlib.sha256(shingles[a:b]).digest() if a < b else None for a, b in pairwise(bounds.tolist())]
-            yield [some["doc_id"], some["text_hash"], sizes, digests, pa.ListArray.from_arrays(bounds, shingles)]
+    def described(batch: pa.Table, sets: CountedSets) -> list:
+        bounds = bounds_of(sets.sizes)
+        shared = np.diff(bounds_of(sets.commonness > 0)[bounds])
+        needed = -(-sets.sizes * threshold.numerator // threshold.denominator)
+        digests, shingles, prefixes = ([None] * len(batch) for _ in range(3))
+        for row in np.flatnonzero((shared >= needed) & (shared > 0)):
+            own = slice(bounds[row], bounds[row + 1])
+            rarest_first = np.argsort(sets.commonness[own], kind="stable")[-shared[row] :]
+            shingles[row] = sets.shingles[own].view(np.int64)
+            prefixes[row] = shingles[row][rarest_first[: shared[row] - needed[row] + 1]]
+            digests[row] = hashlib.sha256(shingles[row]).digest()
+        return [batch["doc_id"], batch["text_hash"], sets.sizes, shared, digests, shingles, prefixes]
 
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), utf8().alias("text"))
-    ddl = "doc_id long, text_hash long, n_shingles long, digest binary, shingles array<long>"
-    return map_batches(texts.join(private, "doc_id", "left"), described, ddl)
+    sets = map_counted_sets(texts, words_per_shingle, described, _SETS)
+    return sets.withColumn("row", F.monotonically_increasing_id())
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """The rows of the matrix: each distinct set with a `row` number, its number of `copies` and their best `claim`."""
-    linkable = sets.where("digest IS NOT NULL")
-    members = linkable.groupBy("digest").agg(F.count("*").alias("copies"), F.min(_claim()).alias("claim"))
-    distinct = drop_copies(linkable.select("digest", F.col("n_shingles").alias("size"), "shingles"), "digest")
-    return distinct.join(members, "digest").withColumn("row", F.monotonically_increasing_id())
+    """The rows of the matrix: one `row` for each distinct set, with its number of `copies` and their best `claim`."""
+    equal = sets.where("digest IS NOT NULL").groupBy("digest")
+    return equal.agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.min(_claim()).alias("claim"))
 
 
-def _prefixes(matrix: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame) -> DataFrame:
     """The entries with which an overlap can begin. `reach` is the most that it can then amount to."""
-    entries = matrix.select("row", "size", F.explode("shingles").alias("shingle"))
-    frequencies = entries.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("row").orderBy(F.desc("count"), "shingle")
-    return (
-        join_skewed(entries, frequencies, "shingle", "inner")
-        .select("row", "size", "shingle", F.row_number().over(commonest_first).cast("long").alias("reach"))
-        .where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
-    )
+    entries = sets.select("row", "n_shingles", "shared", F.posexplode("prefix").alias("place", "shingle"))
+    return entries.selectExpr("row", "n_shingles AS size", "shingle", "shared - place AS reach")
 
 
 def _with_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:

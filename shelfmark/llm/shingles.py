@@ -1,26 +1,38 @@
-"""Sets of word shingles, and how many of a document's shingles occur in no other document."""
+"""Sets of word shingles, and how common each shingle is in the whole corpus."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import bounds_of, runs, scramble, starts_run
-from shelfmark.llm.batches import map_batches, map_blocks, pack, slices, unpack, utf8
+from shelfmark.llm.batches import map_groups, pack, slices, unpack
 from shelfmark.llm.words import Words
 from shelfmark.session import parallelism
 
-# A task counts the shingles of this much text: some two million, and at most eight.
-TEXT_BYTES_PER_BLOCK = 16 << 20
+# A task takes the shingles of this much text: about a million, and at most four.
 TEXT_BYTES_PER_BATCH = 8 << 20
 
 
+class CountedSets(NamedTuple):
+    """What `shingle_sets` returns, and the `commonness` of each shingle.
+
+    That is 0 if no other document has it, and grows by 4 whenever the number of its documents doubles.
+    """
+
+    shingles: np.ndarray
+    sizes: np.ndarray
+    commonness: np.ndarray
+
+
 def shingle_sets(texts: Sequence[bytes], words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as ascending 64-bit hashes, end to end, and the size of each set.
 
@@ -38,51 +50,45 @@ def shingle_sets(texts: Sequence[bytes], words_per_shingle: int) -> tuple[np.nda
     return shingles[is_new], np.bincount(rows[is_new], minlength=len(texts))
 
 
-def count_private_shingles(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """`doc_id`, and as `private` the number of its shingles that no other row of `docs` has, if there are any.
+def map_counted_sets(
+    texts: DataFrame, words_per_shingle: int, work: Callable[[pa.Table, CountedSets], Sequence], ddl: str
+) -> DataFrame:
+    """Call `work` on batches of rows with a binary `text`, and on their sets as counted over all rows.
 
-    Ids that are null or repeated get no row. Shingles are shuffled as packed arrays by range of hashes, and a batch
-    sends each at most twice, however many of its documents have it.
+    Each batch asks about each of its distinct shingles once, however many of its rows have it, so a shingle that is
+    in every text is no burden. The question goes to the task for a range of hashes, as four more bytes of the hash,
+    and the answer is one byte. About one shingle in 4,000 shares its count with another and so seems more common
+    than it is, but equally so in every row. Rows that are equal in all columns go into the same batch.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(parallelism(docs.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_BLOCK))
-    hashes_per_block = np.uint64(2**63 // blocks + 1)
-
-    def by_block(numbers: np.ndarray, *columns: np.ndarray) -> list:
-        starts, lengths = runs(numbers)
-        return [numbers[starts].astype(np.int32), *(pack(column, bounds_of(lengths)) for column in columns)]
-
-    def entries_of(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        shingles, sizes = shingle_sets(some["text"].to_pylist(), words_per_shingle)
-        # Shingles of a row without an id are sent twice, which makes them private to nobody.
-        times = np.repeat(1 + some["doc_id"].is_null().to_numpy(False), sizes)
-        return np.repeat(shingles, times), np.repeat(np.repeat(some["doc_id"].fill_null(0).to_numpy(), sizes), times)
-
-    def to_shingle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in (whole[part] for whole in batches for part in slices(whole["text"], TEXT_BYTES_PER_BATCH)):
-            entries = (entries_of(batch[part]) for part in slices(batch["text"]))
-            shingles, owners = map(np.concatenate, zip(*entries))
-            order = np.argsort(shingles)
-            is_first = starts_run(shingles[order])
-            order = order[is_first | np.roll(is_first, 1)]
-            shingles, owners = shingles[order], owners[order]
-            yield by_block((shingles >> 1) // hashes_per_block, shingles, owners)
-
-    def to_owner_blocks(block: pa.Table) -> list:
-        shingles = unpack(block["shingles"], np.uint64)
-        order = np.argsort(shingles)
-        starts, lengths = runs(shingles[order])
-        owners, counts = np.unique(unpack(block["owners"], np.int64)[order[starts[lengths == 1]]], return_counts=True)
-        numbers = scramble(owners.view(np.uint64)) % np.uint64(blocks)
-        order = np.argsort(numbers, kind="stable")
-        return by_block(numbers[order], owners[order], counts[order].astype(np.int32))
-
-    def add_up(block: pa.Table) -> list:
-        owners, places = np.unique(unpack(block["owners"], np.int64), return_inverse=True)
-        return [owners, np.bincount(places, unpack(block["counts"], np.int32)).astype(np.int64)]
-
-    entries = map_batches(texts, to_shingle_blocks, "block int, shingles binary, owners binary")
-    partial_counts = map_blocks(entries, blocks, to_owner_blocks, "block int, owners binary, counts binary")
-    repeated_ids = texts.groupBy("doc_id").count().where("count > 1")
-    return map_blocks(partial_counts, blocks, add_up, "doc_id long, private long").join(repeated_ids, "doc_id", "anti")
+    count = max(parallelism(texts.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_BATCH))
+
+    def sets_of(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        found = (shingle_sets(batch["text"][part].to_pylist(), words_per_shingle) for part in slices(batch["text"]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def ask(batch: pa.Table) -> list:
+        shingles = np.sort(sets_of(batch)[0])
+        starts, holders = runs(shingles)
+        ranges = ((shingles[starts] >> 32) * count >> 32).astype(np.int32)
+        firsts, lengths = runs(ranges)
+        packed = (pack(column.astype(np.uint32), bounds_of(lengths)) for column in (shingles[starts], holders))
+        return [ranges[firsts], pa.repeat(batch["batch"][0], len(firsts)), *packed]
+
+    def answer(questions: pa.Table) -> list:
+        _, places = np.unique(unpack(questions["shingles"], np.uint32), return_inverse=True)
+        holders = np.bincount(places, unpack(questions["holders"], np.uint32))
+        commonness = np.ceil(4 * np.log2(holders)).astype(np.uint8)[places]
+        lengths = pc.binary_length(questions["shingles"]).to_numpy() // 4
+        return [questions["range"], questions["batch"], pack(commonness, bounds_of(lengths))]
+
+    def conclude(batch: pa.Table, answers: pa.Table) -> Sequence:
+        shingles, sizes = sets_of(batch)
+        in_hash_order = unpack(answers.sort_by("range")["commonness"], np.uint8)
+        return work(batch, CountedSets(shingles, sizes, in_hash_order[np.unique(shingles, return_inverse=True)[1]]))
+
+    # Both passes over the batches read the same shuffle.
+    batches = texts.withColumn("batch", F.pmod(F.hash(*texts.columns), F.lit(count)))
+    questions = map_groups([batches], "batch", count, ask, "range int, batch int, shingles binary, holders binary")
+    answers = map_groups([questions], "range", count, answer, "range int, batch int, commonness binary")
+    return map_groups([batches, answers], "batch", count, conclude, ddl)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -12,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.llm import overlaps, queries
+from shelfmark.llm.batches import utf8
 from shelfmark.llm.jaccard import drop_near_duplicates, jaccard_join
-from shelfmark.llm.shingles import count_private_shingles
+from shelfmark.llm.shingles import map_counted_sets
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words_of
-from tests.support import bag, failing_once, input_rows
+from tests.support import bag, failing_once, final_plan, input_rows
 
 COLUMNS = ["doc_id", "n_shingles", "component_id", "n_links", "kept"]
 
@@ -72,12 +74,19 @@ def test_a_tile_holds_every_overlap_however_its_columns_are_multiplied(monkeypat
     assert overlaps.overlap_counts(left, right).tolist() == [[len({*a} & {*b}) for b in right] for a in left]
 
 
-def test_private_shingles_are_counted_over_all_documents(spark):
+def test_shingles_are_counted_over_all_documents_with_one_shuffle_of_the_texts(spark):
+    def listed(batch, counted):
+        per_text = np.split(counted.commonness, counted.sizes.cumsum()[:-1])
+        return [batch["doc_id"], [sorted(own.tolist()) for own in per_text]]
+
     texts = awkward_corpus()
+    rows = documents(spark, texts.items()).withColumn("text", utf8())
+    found = map_counted_sets(rows, 3, listed, "doc_id long, commonness array<int>")
     sets = {doc_id: shingles_of(text, 3) for doc_id, text in texts.items()}
     holders = Counter(shingle for shingles in sets.values() for shingle in shingles)
-    private = Counter(doc_id for doc_id, shingles in sets.items() for shingle in shingles if holders[shingle] == 1)
-    assert dict(count_private_shingles(documents(spark, texts.items()), 3).collect()) == private
+    commonness = {shingle: math.ceil(4 * math.log2(count)) for shingle, count in holders.items()}
+    assert dict(found.collect()) == {doc_id: sorted(map(commonness.get, own)) for doc_id, own in sets.items()}
+    assert "ReusedExchange" in final_plan(found) and "hashpartitioning" not in final_plan(found)
 
 
 def test_repeated_and_null_ids_clashing_columns_and_lost_tasks(spark):
