@@ -46,7 +46,11 @@ _SETS = """doc_id long, text_hash long, n_shingles long, shared long, digest bin
 
 
 def jaccard_join(
-    docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    words_per_shingle: int = 5,
+    threshold: float = 0.8,
+    block_rows: int = BLOCK_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of `threshold` or more. No link is missed.
 
@@ -57,8 +61,9 @@ def jaccard_join(
     than a shingle has them as its one shingle, and a null or blank text links with nothing. Rows with a repeated
     or null id are each linked by their own text; a null id is the smallest only among its like.
 
-    A block holds about `block_rows` sets, fewer if they are long. Memory per task is thus bounded, but a group of g
-    different texts that are all alike takes (g / block_rows)² / 2 tiles.
+    A block holds about `block_rows` sets, fewer if they are long, which bounds a task's memory. Counting the links
+    in a group of g different texts that are all alike takes (g / block_rows)² / 2 tiles. Without `count_links`, tiles
+    whose rows are already connected are skipped, which leaves about g / block_rows; then there is no `n_links`.
     """
     exact = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < exact <= 1 or words_per_shingle < 1:
@@ -67,25 +72,20 @@ def jaccard_join(
         sets = stage(_linkable_sets(docs, words_per_shingle, exact))
         matrix = stage(_distinct_sets(sets))
         prefixes = stage(_prefixes(sets.where("digest IS NOT NULL").join(matrix, "row", "left_semi")))
-        blocked = restage(_with_blocks(prefixes, block_rows), prefixes)
+        entries = restage(_with_blocks(prefixes, _anchors(prefixes), block_rows), prefixes)
         rows = sets.where("digest IS NOT NULL").select("row", "shingles").join(matrix, "row")
-        found = restage(_multiply(_tile_members(blocked, exact).join(rows, "row"), exact), blocked)
-        verdicts = restage(_verdicts(matrix, found), matrix, found)
-    own, sets = _claim(), sets.select("doc_id", "text_hash", "n_shingles", "digest")
-    linkable = join_skewed(sets.where("digest IS NOT NULL"), verdicts, "digest")
-    return union_all([linkable, sets.where("digest IS NULL")]).select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("keeper", own)["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.coalesce("keeper", own) == own).alias("kept"),
-        "text_hash",
-    )
+        if count_links:
+            found = stage(_multiply(_tile_members(entries, entries, exact), rows, exact))
+        else:
+            found = _multiply_until_connected(entries, rows, exact, block_rows)
+        verdicts = restage(_verdicts(matrix, found), matrix, entries, found)
+        report = restage(_report(sets, verdicts), sets, verdicts)
+    return report if count_links else report.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component of `jaccard_join`, with its columns unchanged."""
-    return keep_documents(docs, jaccard_join(docs, words_per_shingle, threshold))
+    return keep_documents(docs, jaccard_join(docs, words_per_shingle, threshold, count_links=False))
 
 
 def _claim() -> Column:
@@ -129,28 +129,58 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return entries.selectExpr("row", "n_shingles AS size", "shingle", "shared - place AS reach")
 
 
-def _with_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
-    """Add each row's `block`. Any blocks would do, but rows that meet should share one, so that few tiles are needed.
-
-    So rows gather around the lowest row that they meet, and large gatherings are split evenly.
-    """
+def _anchors(prefixes: DataFrame) -> DataFrame:
+    """Each `row` that meets another in a prefix shingle, with its `size` and the lowest row it meets as `anchor`."""
     meetings = prefixes.groupBy("shingle").agg(F.min("row").alias("anchor"), F.count("*").alias("rows"))
     met = join_skewed(prefixes, meetings.where("rows > 1").drop("rows"), "shingle", "inner")
-    anchored = met.groupBy("row").agg(F.min("anchor").alias("anchor"), F.max("size").alias("size"))
-    weight = F.least(F.greatest(F.col("size") / SHINGLES_PER_ROW, F.lit(1)), F.lit(block_rows))
-    splits = anchored.groupBy("anchor").agg(F.ceil(F.sum(F.ceil(weight)) / block_rows).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("row"), "parts"))
-    return prefixes.join(join_lookup(anchored, splits, "anchor").select("row", block.alias("block")), "row")
+    return met.groupBy("row", "size").agg(F.min("anchor").alias("anchor"))
+
+
+def _with_blocks(prefixes: DataFrame, anchors: DataFrame, block_rows: int) -> DataFrame:
+    """The anchored rows' entries, with their `anchor`, their `part` of its rows, and the `block` that both name.
+
+    Any blocks would do, but if rows that meet share one, few tiles are needed.
+    """
+    weight = F.least(F.ceil(F.col("size") / SHINGLES_PER_ROW), F.lit(block_rows))
+    splits = anchors.groupBy("anchor").agg(F.ceil(F.sum(weight) / block_rows).alias("parts"))
+    parted = join_lookup(anchors, splits, "anchor").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+    blocks = parted.select("row", "anchor", "part", F.xxhash64("anchor", "part").alias("block"))
+    return prefixes.select("row", "size", "shingle", "reach").join(blocks, "row")
+
+
+def _multiply_until_connected(entries: DataFrame, rows: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
+    """Enough of the product to connect all that is linked, in two waves. The result is staged.
 
+    First all rows meet the first block of each anchor, which connects nearly every large group. Any link that is
+    then missing has an end that strays: it lies in another component than most rows with the same prefix shingle.
+    """
 
-def _tile_members(blocked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `row` with the tiles, named by their `low` and `high` block, in which it may have a link."""
-    holders = blocked.groupBy("shingle", F.col("block").alias("partner")).agg(
+    def tiles_around(few: DataFrame, others: DataFrame) -> DataFrame:
+        members = _tile_members(few.unionByName(others), few, threshold).union(_tile_members(few, others, threshold))
+        return _multiply(members, rows, threshold)
+
+    unfinished = entries.where("part > 0")
+    found = stage(tiles_around(entries.where("part = 0"), unfinished))
+    if unfinished.isEmpty():
+        return found
+    labelled = stage(_with_components(unfinished, found))
+    votes = labelled.groupBy("shingle", "component").count()
+    usual = votes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("usual"))
+    astray = join_skewed(labelled, usual, "shingle").where("component != usual")
+    # Negative anchors give the strays blocks of their own.
+    strays = restage(astray.selectExpr("row", "size", "-1 - anchor AS anchor").distinct(), labelled)
+    more = tiles_around(_with_blocks(unfinished, strays, block_rows), unfinished.join(strays, "row", "left_anti"))
+    return restage(found.union(more), found, strays)
+
+
+def _tile_members(entries: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `row` with the tiles, named by their `low` and `high` block, in which it may link with a partner."""
+    holders = partners.groupBy("shingle", F.col("block").alias("partner")).agg(
         F.count("*").alias("rows"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
     overlap, (above, below) = F.least("reach", "most_reach"), threshold.as_integer_ratio()
     return (
-        join_skewed(blocked, holders, "shingle", "inner")
+        join_skewed(entries, holders, "shingle", "inner")
         .where("partner != block OR rows > 1")
         .where(overlap * below >= F.col("size") * above)
         .where(overlap * (above + below) >= (F.col("size") + F.col("least_size")) * above)
@@ -169,7 +199,7 @@ class _Member(NamedTuple):
     shingles: np.ndarray
 
 
-def _multiply(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _multiply(members: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Per tile and linked `row`: the documents that it has `links` with there, and a row it is `connected` to."""
 
     def arriving(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
@@ -184,8 +214,9 @@ def _multiply(members: DataFrame, threshold: Fraction) -> DataFrame:
         while some := list(islice(results, TILES_PER_BATCH)):
             yield [np.concatenate(column) for column in zip(*some)]
 
-    by_tile = members.select(*_Member._fields).repartition("low", "high").sortWithinPartitions(*_Member._fields[:4])
-    return map_batches(by_tile, multiplied, "row long, connected long, links long")
+    by_tile = members.join(rows, "row").select(*_Member._fields).repartition("low", "high")
+    in_order = by_tile.sortWithinPartitions("low", "high", "is_right", "row")
+    return map_batches(in_order, multiplied, "row long, connected long, links long")
 
 
 def _links_in_tile(members: list[_Member], threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,15 +234,29 @@ def _links_in_tile(members: list[_Member], threshold: Fraction) -> tuple[np.ndar
     return rows[links > 0], rows[lowest_connected(len(rows), a, b)][links > 0], links[links > 0]
 
 
+def _with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    components = connected_components(found.select(F.col("row").alias("a"), F.col("connected").alias("b")))
+    joined = rows.join(components.withColumnRenamed("node", "row"), "row", "left")
+    return joined.withColumn("component", F.coalesce("component", "row"))
+
+
 def _verdicts(matrix: DataFrame, found: DataFrame) -> DataFrame:
     """For each set's `digest`: the `n_links` of each of its documents, and the `keeper` of its component."""
-    components = connected_components(found.select(F.col("row").alias("a"), F.col("connected").alias("b")))
-    rows = (
-        matrix.drop("shingles")
-        .join(components.withColumnRenamed("node", "row"), "row", "left")
-        .join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-        .withColumn("component", F.coalesce("component", "row"))
-        .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
-    )
+    rows = _with_components(matrix, found)
     keepers = rows.groupBy("component").agg(F.min("claim").alias("keeper"))
-    return join_lookup(rows, keepers, "component").select("digest", "n_links", "keeper")
+    linked = rows.join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return join_lookup(linked, keepers, "component").select("digest", n_links.alias("n_links"), "keeper")
+
+
+def _report(sets: DataFrame, verdicts: DataFrame) -> DataFrame:
+    docs, keeper = sets.select("doc_id", "text_hash", "n_shingles", "digest"), F.coalesce("keeper", _claim())
+    linkable = join_skewed(docs.where("digest IS NOT NULL"), verdicts, "digest")
+    return union_all([linkable, docs.where("digest IS NULL")]).select(
+        "doc_id",
+        "n_shingles",
+        keeper["doc_id"].alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (keeper == _claim()).alias("kept"),
+        "text_hash",
+    )

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm import overlaps, queries
+from shelfmark.llm import jaccard, overlaps, queries
 from shelfmark.llm.batches import utf8
 from shelfmark.llm.jaccard import drop_near_duplicates, jaccard_join
 from shelfmark.llm.shingles import map_counted_sets
@@ -65,6 +65,17 @@ def test_links_and_components_of_an_awkward_corpus(like_a_cluster, n, threshold,
     assert bag(joined.select(COLUMNS)) == bag(by_all_pairs(texts, n, threshold))
 
 
+def test_skipping_connected_tiles_loses_no_connection_and_most_of_the_tiles(spark, monkeypatch):
+    shipped, multiply = [], jaccard._multiply
+    monkeypatch.setattr(jaccard, "_multiply", lambda rows, *rest: shipped.append(rows.count()) or multiply(rows, *rest))
+    template = prose(random.Random(2), 150)
+    texts = awkward_corpus() | {20_000 + number: f"{template} {number}" for number in range(600)}
+    joined = jaccard_join(documents(spark, texts.items()), 3, 0.9, block_rows=4, count_links=False)
+    assert bag(joined.drop("text_hash")) == bag([(*row[:3], row[4]) for row in by_all_pairs(texts, 3, "0.9")])
+    # In the whole product, each of the 600 alike texts would go to 150 tiles.
+    assert len(shipped) == 2 and all(shipped) and sum(shipped) < 6 * len(texts)
+
+
 @pytest.mark.parametrize("dense_from", [0, 20, 10**9])
 def test_a_tile_holds_every_overlap_however_its_columns_are_multiplied(monkeypatch, dense_from):
     for name, value in {"DENSE_FROM": dense_from, "PANEL_CELLS": 200, "PAIRS_AT_ONCE": 50}.items():
