@@ -37,17 +37,16 @@ def nth_per_key(rows: DataFrame, keys: Names, order_by: Sequence[Column | str],
 def collapse_equal_rows(rows: DataFrame, compared: Sequence[str], key: str) -> DataFrame:
     """Of the rows that agree in the `compared` columns, keep the one with the lowest `key`, whole.
 
-    Adds id_count, the distinct keys it stands for, and row_count, their rows. Rows that share a key must be
-    copies. At any depth, null equals null, NaN equals NaN, and -0.0 in a compared column becomes 0.0.
+    Adds id_count, the distinct keys it stands for, and row_count, their rows. Keys aren't null, and rows that share one
+    are copies. At any depth, null equals null, NaN equals NaN and 0.0 equals -0.0.
     """
     whole = F.struct(*map(quoted, rows.columns))
-    per_key = rows.groupBy(F.col(key).alias("key")).agg(F.first(whole).alias("row"), F.count("*").alias("copies"))
+    keyed = rows.where(F.col(key).isNotNull())
+    per_key = keyed.groupBy(F.col(key).alias("key")).agg(F.first(whole).alias("row"), F.count("*").alias("copies"))
     content = F.struct(*(quoted("row", name) for name in compared))
-    rest = F.struct(*(quoted("row", name) for name in rows.columns if name not in compared))
-    columns = (quoted("content" if name in compared else "rest", name) for name in rows.columns)
     # The hash only leads the grouping, so that sorting seldom has to compare nested values.
-    return (
-        per_key.groupBy(F.xxhash64(content), content.alias("content"))
-        .agg(F.min_by(rest, "key").alias("rest"), F.count("*").alias("id_count"), F.sum("copies").alias("row_count"))
-        .select(*columns, "id_count", "row_count")
+    winners = per_key.groupBy(F.xxhash64(content), content).agg(
+        F.min("key").alias("key"), F.count("*").alias("id_count"), F.sum("copies").alias("row_count")
     )
+    # Just the keys travel back. Both sides filter alike and use all of `per_key`, so they share its shuffle.
+    return per_key.join(winners, "key").where("copies <= row_count").select("row.*", "id_count", "row_count")

@@ -16,7 +16,7 @@ from shelfmark.sources import archives, objects
 from shelfmark.sources.inputs import InputFolder
 from shelfmark.sources.locations import locate
 from shelfmark.sources.workspace import release, restage, stage
-from tests.support import plan
+from tests.support import final_plan, plan
 
 
 def test_only_edited_assets_are_reduced_to_one_row(like_a_cluster, sample):
@@ -34,10 +34,10 @@ def test_checks_stop_at_their_first_finding(spark, sample):
     assert "LocalLimit 1" in plan(jobs.has_duplicates(spark, sample, keys="assets.uri"))
 
 
-def test_compared_columns_are_not_also_carried_as_the_value(frame):
-    described = plan(collapse_equal_rows(frame("id int, note string, shape string", (1, "a", "b")), ["shape"], "id"))
-    carried = re.search(r"partial_min_by\((.*)", described)[1]
-    assert "note" in carried and "shape" not in carried
+def test_whole_rows_are_shuffled_once_to_collapse_equal_ones(like_a_cluster, sample):
+    rows = InputFolder(like_a_cluster, sample)["categories"]
+    described = final_plan(collapse_equal_rows(rows, ["name"], "category_id"))
+    assert "ReusedExchange" in described and "min_by" not in described
 
 
 def test_rows_without_a_list_go_around_the_join(like_a_cluster, sample, monkeypatch):
