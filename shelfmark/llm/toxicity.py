@@ -31,6 +31,7 @@ MOMENTUM = 0.9
 # A term occurs in few examples and the bias in all, so their gradients differ in scale.
 TERM_RATE, BIAS_RATE = 30.0, 2.0
 L1_PENALTY = 2e-5
+TERMS_PER_PAGE = 500
 
 _PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WITHOUT_PUNCTUATION = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
@@ -49,13 +50,17 @@ def term_indicators(texts: Sequence[bytes]) -> Indicators:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each term that a text contains adds its weight, so no amount of harmless text can hide a toxic passage."""
+    """Each term that a text contains adds its weight, wherever it stands and however much harmless text there is.
+
+    A long text meets more terms by chance, which a `discount` on the logarithm of its number of terms makes up for.
+    """
 
     weights: np.ndarray
     bias: float
+    discount: float = 0.0
 
     def margins(self, texts: Indicators) -> np.ndarray:
-        return texts.sums(self.weights[texts.columns]) + self.bias
+        return texts.sums(self.weights[texts.columns]) + self.bias - self.discount * _exposure(texts)
 
 
 def train_toxicity_model(
@@ -77,7 +82,7 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1: how likely it is that the text is toxic anywhere. Nothing is shuffled.
 
-    A null or blank text gets the lowest score that the model can give. Repeated rows are each scored.
+    A null or blank text gets the low score of the bias alone. Repeated rows are each scored.
     """
     shipped = once_per_worker(docs.sparkSession, lambda fields: ToxicityModel(**fields), vars(model))
     return with_computed_columns(
@@ -93,15 +98,18 @@ def fit(examples: Indicators, is_confirmed: np.ndarray, prior: float) -> Toxicit
     telling = examples.only(_is_telling(examples, is_confirmed, prior)[examples.columns])
     terms, columns = np.unique(telling.columns, return_inverse=True)
     rows = owners_of(np.diff(telling.bounds))
-    learnt, velocity, bias_velocity = np.zeros(len(terms)), np.zeros(len(terms)), 0.0
+    learnt, velocity = np.zeros(len(terms)), np.zeros(len(terms))
+    # The bias and the discount, and what each example's margin takes them times.
+    shared, shared_velocity = np.array([bias, 0.0]), np.zeros(2)
+    factors = np.column_stack([np.ones(len(examples)), -_exposure(examples)])
     for _ in range(STEPS):
-        gradient = risk_gradient(telling.sums(learnt[columns]) + bias, is_confirmed, prior)
+        gradient = risk_gradient(telling.sums(learnt[columns]) + factors @ shared, is_confirmed, prior)
         velocity = MOMENTUM * velocity * (learnt > 0) + np.bincount(columns, gradient[rows], len(terms)) + L1_PENALTY
-        bias_velocity = MOMENTUM * bias_velocity + float(gradient.sum())
+        shared_velocity = MOMENTUM * shared_velocity + gradient @ factors
         learnt = np.maximum(learnt - TERM_RATE * velocity, 0)
-        bias -= BIAS_RATE * bias_velocity
+        shared = np.maximum(shared - BIAS_RATE * shared_velocity, [-np.inf, 0])
     weights[terms] = learnt
-    return ToxicityModel(weights, bias)
+    return ToxicityModel(weights, *shared.tolist())
 
 
 def risks(margins: np.ndarray, is_confirmed: np.ndarray, prior: float) -> tuple[float, float]:
@@ -118,6 +126,10 @@ def risk_gradient(margins: np.ndarray, is_confirmed: np.ndarray, prior: float) -
     return towards_toxic + np.sign(on_clean) * _clean_mixture(is_confirmed, prior) * scores
 
 
+def _exposure(texts: Indicators) -> np.ndarray:
+    return np.log1p(np.diff(texts.bounds) / TERMS_PER_PAGE)
+
+
 def _clean_mixture(is_confirmed: np.ndarray, prior: float) -> np.ndarray:
     """The weights under which the examples stand for clean text: unlabelled text less its toxic part."""
     return np.where(is_confirmed, -prior / is_confirmed.sum(), 1 / (~is_confirmed).sum())
