@@ -24,6 +24,7 @@ def join_lookup(
     *,
     nulls_match: bool = False,
     where: Column | None = None,
+    even: bool = False,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed or null, to a lookup with few rows per key.
 
@@ -32,10 +33,11 @@ def join_lookup(
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight out of a
     shuffle. A lookup that was just grouped by its key doesn't: Spark reuses that grouping's partitions, and
-    the hot key stays in one task. Joining on a copy of the key gives the lookup a shuffle of its own.
+    the hot key stays in one task. Joining on a copy of the key gives the lookup a shuffle of its own. Rows whose
+    keys are `even`ly spread, such as a table by its own key, can do without that.
     """
     keys = {key: helper(f"key_{position}") for position, key in enumerate(as_list(on))}
-    copies = [_opaque_copy(F.col(key)).alias(copy) for key, copy in keys.items()]
+    copies = [(F.col(key) if even else _opaque_copy(F.col(key))).alias(copy) for key, copy in keys.items()]
     lookup = lookup.select(*copies, *(quoted(name) for name in lookup.columns if name not in keys))
     matches = F.equal_null if nulls_match else lambda left, right: left == right
     condition = all_of(matches(F.col(key), F.col(copy)) for key, copy in keys.items())

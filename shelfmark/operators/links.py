@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -37,9 +38,14 @@ def linked_values(rows: DataFrame, column: str, name: str, *carried: str) -> Dat
     return values.where(F.col(name).isNotNull())
 
 
-def semi_extract(table: DataFrame, selection: DataFrame, key: str, column: str | None = None) -> DataFrame:
-    """The rows of `table`, unchanged, whose `key` the selection names in `column` (by default also `key`)."""
-    return join_lookup(table, linked_values(selection, column or key, key).distinct(), key, "left_semi")
+def semi_extract(
+    table: DataFrame, selection: DataFrame, key: str, column: str | None = None, *, even: bool = False
+) -> DataFrame:
+    """The rows of `table`, unchanged, whose `key` the selection names in `column` (by default also `key`).
+
+    `even` says that no key holds a large share of the table's rows, which saves a shuffle.
+    """
+    return join_lookup(table, linked_values(selection, column or key, key).distinct(), key, "left_semi", even=even)
 
 
 def reference_closure(
@@ -70,7 +76,7 @@ def reference_closure(
         if any(link.key != key for link in arriving):
             raise ValueError(f"all links to {name} must name the same key")
         wanted = union_all(linked_values(reached[link.source], link.column, key, *scope) for link in arriving)
-        join = join_skewed if any(link.is_to_many for link in arriving) else join_lookup
+        join = join_skewed if any(link.is_to_many for link in arriving) else partial(join_lookup, even=True)
         rows = join(tables[name], wanted.distinct(), key, "inner" if scope else "left_semi")
         reached[name] = hold(rows) if hold and any(link.source == name for link in links) else rows
     return {name: reached[name] for name in (root, *(link.target for link in links)) if name in reached}

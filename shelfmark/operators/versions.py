@@ -48,7 +48,7 @@ def latest_edits(edits: DataFrame, key: str) -> DataFrame:
 def apply_edits(base: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     """The table after edits that hold is_delete and the table's columns, at most one per key."""
     puts = edits.where(~F.col("is_delete")).select(*map(quoted, base.columns))
-    return join_lookup(base, edits.select(key), key, "left_anti").unionByName(puts)
+    return join_lookup(base, edits.select(key), key, "left_anti", even=True).unionByName(puts)
 
 
 def net_changes(base: DataFrame, edit_log: DataFrame, key: str) -> DataFrame:

@@ -112,7 +112,7 @@ def merge_in_turn(catalogue: Catalogue, sources: Sequence[str], target: str) ->
     """Merge the assets of one source after another into `target`, storing each merge before the next is tried."""
     outcomes = {}
     with short_lived_scratch():
-        edited = stage(semi_extract(catalogue.read(ASSETS), catalogue.read(BRANCH_EDITS), "asset_id"))
+        edited = stage(semi_extract(catalogue.read(ASSETS), catalogue.read(BRANCH_EDITS), "asset_id", even=True))
         for source in sources:
             outcomes[source] = merge_into(catalogue, {ASSETS: edited}, source, [target])[target, ASSETS]
             level = logging.WARNING if outcomes[source].conflicts else logging.INFO

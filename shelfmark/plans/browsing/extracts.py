@@ -15,14 +15,14 @@ from shelfmark.sources.inputs import Source, open_tables
 def semi_extract(spark: SparkSession, data: Source, *, split_name: str = "train") -> DataFrame:
     """Extract the assets that have an annotation in a split."""
     inputs = open_tables(spark, data)
-    return links.semi_extract(inputs["assets"], _in_split(inputs["annotations"], split_name), "asset_id")
+    return links.semi_extract(inputs["assets"], _in_split(inputs["annotations"], split_name), "asset_id", even=True)
 
 
 def semi_extract_list_key(spark: SparkSession, data: Source, *, split_name: str = "test") -> DataFrame:
     """Extract the assets that the declared lists of a split name."""
     inputs = open_tables(spark, data)
     assets = inputs["assets"].select("asset_id", "data_name", "filename", "uri")
-    return links.semi_extract(assets, _in_split(inputs["splits"], split_name), "asset_id", "asset_ids")
+    return links.semi_extract(assets, _in_split(inputs["splits"], split_name), "asset_id", "asset_ids", even=True)
 
 
 def reference_closure(

@@ -52,7 +52,7 @@ def bundle(plan: DataFrame, missing: DataFrame, objects: DataFrame, parent: Loca
 
     The export gets the lists missing_files and archive_entries, which also has each asset's whole filename.
     """
-    archives = archive_folder(plan, parent)
+    archives = archive_folder(plan, export.root, parent)
     export.put_archives_in(archives)
     index = plan.select(*missing.columns, *{"filename"}.intersection(plan.columns), "archive_name", "entry_name")
     written, _ = all_at_once(

@@ -37,7 +37,7 @@ def related_rows(
 ) -> dict[str, DataFrame]:
     """The annotations that a condition or a DataFrame of annotation_id selects, and the rows they lead to."""
     if isinstance(selection, DataFrame):
-        selected = stage(semi_extract(tables["annotations"], selection, "annotation_id"))
+        selected = stage(semi_extract(tables["annotations"], selection, "annotation_id", even=True))
     else:
         selected = tables["annotations"].where(selection)
     return reference_closure("annotations", selected, tables, links, hold=stage)

@@ -28,6 +28,8 @@ def open_session(app_name: str = "shelfmark", settings: dict[str, str] | None =
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Iterative jobs generate the same code in every step, and more of it than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # No job adds artifacts, and a class loader per session makes compiling that code much slower.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 

@@ -38,10 +38,11 @@ _READ_BUFFER_BYTES = 256 * 1024
 _FILE_MODE = 0o100644
 
 
-def archive_folder(plan: DataFrame, parent: Location) -> Location:
-    """The folder for just this plan's archives. A run that resumes finds it again, and no other plan's lie in it."""
-    fingerprint = plan.agg(F.hex(F.bit_xor(F.xxhash64("archive_name", _entry_hash())))).first()[0]
-    return parent / f"archives-{(fingerprint or '0').lower()}"
+def archive_folder(plan: DataFrame, export_root: Location, parent: Location | None = None) -> Location:
+    """The folder for one export's archives of just this plan. A run that resumes finds it again, and no other does."""
+    fingerprint = plan.agg(F.bit_xor(F.xxhash64("archive_name", _entry_hash()))).first()[0]
+    digest = hashlib.sha256(f"{export_root.url} {fingerprint}".encode()).hexdigest()
+    return (parent or export_root) / f"archives-{digest[:16]}"
 
 
 def write_archives(plan: DataFrame, objects: DataFrame, folder: Location) -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from shelfmark.errors import MissingTable
 from shelfmark.sources.schemas import TABLES, conform_if_declared
 
 
@@ -41,9 +43,14 @@ class InputFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         path = f"{self._folder}/{name}.parquet"
-        if self._check_schemas or name not in TABLES:
-            return conform_if_declared(name, self._spark.read.parquet(path))
-        return self._spark.read.schema(TABLES[name].ddl).parquet(path)
+        try:
+            if self._check_schemas or name not in TABLES:
+                return conform_if_declared(name, self._spark.read.parquet(path))
+            return self._spark.read.schema(TABLES[name].ddl).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise MissingTable(f"there is no {path}") from error
+            raise
 
 
 def open_tables(spark: SparkSession, data: Source, check_schemas: bool = False) -> Tables:

@@ -29,8 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # viewfs://cluster/shared is a folder that only Hadoop's file systems can find.
             "spark.hadoop.fs.viewfs.mounttable.cluster.link./shared": tmp_path_factory.mktemp("mounted").as_uri(),
             "spark.ui.showConsoleProgress": "false",
-            # No test adds artifacts, and a class loader per session makes compiling each plan much slower.
-            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
