@@ -33,10 +33,9 @@ _NO_NAME = -1
 def name_strings(rows: DataFrame, column: str, block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS) -> DataFrame:
     """Replace a binary `column` by the integer `identity`, equal for two rows exactly if their bytes are.
 
-    Also adds `row`, a number that no other row has. Null counts as empty.
-    The bytes are shuffled once, and each later step moves a few integers per block of the
-    strings that are still unfinished. The other columns travel with a string's first block, so keep them narrow.
-    Identities hold within one call only.
+    Also adds `row`, a number that no other row has. Both hold within one call only, and null counts as empty. The
+    bytes are shuffled once, and each later step moves a few integers per block of the strings that are still
+    unfinished. The other columns travel with a string's first block, so keep them narrow.
     """
     others = F.struct(*(quoted(name) for name in rows.columns if name not in (column, "identity", "row")))
     # The sort makes a task that is run again number its rows as before.
