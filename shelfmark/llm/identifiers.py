@@ -16,8 +16,9 @@ from shelfmark.llm.feistel import field, let
 class Format:
     """A way in which values of a `kind` are written. Formats of one kind give equal values equal pseudonyms.
 
-    `pattern` is a Java regular expression without unbounded repetition. `fields` takes a valid value apart into an
-    array of `field`s, and `spell` writes other such fields in the layout of that value. What it writes is valid too.
+    `pattern` is a Java regular expression without unbounded repetition, whose matches hold a digit or an @.
+    `fields` takes a valid value apart into an array of `field`s, and `spell` writes other such fields in the layout
+    of that value. What it writes is valid too.
     """
 
     kind: str
