@@ -73,7 +73,7 @@ class Export:
         version = latest_version(root / "_manifests")
         if not version:
             raise MissingTable(f"there is no finished export at {root.url}")
-        return cls(spark, root, version, **read_manifest(root / "_manifests", version))
+        return cls(spark, root, version, **_manifest(root, version))
 
     @property
     def folder(self) -> Location:
@@ -86,7 +86,9 @@ class Export:
             self._made.append(folder)
 
     def publish(self) -> None:
-        manifest = {"edition": self.edition, "tables": self.tables, "archives": self.archives}
+        # Archives within the export's folder are named relative to it, so that it can be moved.
+        archives = self.archives and self.archives.replace(f"{self.root.url}/", "./", 1)
+        manifest = {"edition": self.edition, "tables": self.tables, "archives": archives}
         publish_manifest(self.root / "_manifests", self.version, manifest)
         for folder in _own_folders.get(self.root.url, ()):
             if folder.url == self.archives:
@@ -99,7 +101,7 @@ class Export:
 
     def superseded(self) -> list[Location]:
         """The folders of earlier editions and their archives that are still there."""
-        earlier = [read_manifest(self.root / "_manifests", version) for version in range(1, self.version)]
+        earlier = [_manifest(self.root, version) for version in range(1, self.version)]
         urls = {url for old in earlier for url in ((self.root / old["edition"]).url, old.get("archives"))}
         folders = (locate(self.spark, url) for url in sorted(urls - {None, self.archives}))
         return [folder for folder in folders if folder.exists()]
@@ -182,3 +184,10 @@ class Export:
 
     def _has_files(self, name: str) -> bool:
         return name in self.tables and bool(self.tables[name]["kept_columns"])
+
+
+def _manifest(root: Location, version: int) -> dict:
+    manifest = read_manifest(root / "_manifests", version)
+    if (manifest.get("archives") or "").startswith("./"):
+        manifest["archives"] = (root / manifest["archives"].removeprefix("./")).url
+    return manifest

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import jobs
+from shelfmark.plans.models.durations import estimate_durations
 from shelfmark.sources.inputs import InputFolder
 from shelfmark.sources.locations import locate
 from shelfmark.sources.manifests import read_manifest
@@ -145,3 +146,11 @@ class TestDurations:
 
         stretched = inputs["assets"].withColumn("duration", F.expr("duration * if(asset_id % 5 = 0, 100, 1)"))
         assert bag(jobs.estimate_missing_duration(spark, ChainMap({"assets": stretched}, inputs))) == bag(report)
+
+    def test_a_frame_size_counts_the_more_the_more_videos_it_has(self, frame):
+        columns = "width int, height int, frame_rate double, size_bytes bigint, duration double"
+        usual = [(1, 1, 1.0, 1, 1.0)] * 200
+        slow = [(count, 1, 1.0, count, math.e) for count in (10, 29, 30) for _ in range(count)]
+        videos = frame(columns, *((width, 1, 1.0, width, None) for width in (2, 10, 29, 30)))
+        estimates = estimate_durations(videos, frame(columns, *usual, *slow)).orderBy("width").collect()
+        assert [math.log(row.estimated_duration) for row in estimates] == pytest.approx([0, 10 / 20, 29 / 39, 30 / 40])

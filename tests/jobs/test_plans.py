@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import jobs
@@ -60,6 +61,11 @@ def test_narrow_tables_read_their_input_twice_however_many_they_are(spark, outpu
     assert passes.value == 2
 
 
+def test_a_column_with_very_many_values_is_not_split_into_tables(spark, output):
+    with pytest.raises(ValueError, match="more than 1000 values"):
+        write_narrow_tables(spark.range(5_000), "id", output)
+
+
 def test_archives_scan_only_planned_buckets_and_take_tasks_by_their_bytes(spark, sample, monkeypatch):
     inputs = InputFolder(spark, sample)
     planned, _ = plan_masks(inputs["annotations"], inputs["stored_objects"].where("bucket = 'masks'"))
