@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import GOLDEN_GAMMA, bounds_of, owners_of, ranges_from, starts_run
+from shelfmark.llm.arrays import GOLDEN_GAMMA, bounds_of, starts_run
 from shelfmark.llm.batches import pack, unpack, utf8, with_computed_columns
 from shelfmark.sources.workspace import release, stage
 
@@ -33,8 +33,15 @@ class Indicators:
         return [self.columns[start:end] for start, end in pairwise(self.bounds.tolist())]
 
     def take(self, rows: np.ndarray) -> Indicators:
-        lengths = np.diff(self.bounds)[rows]
-        return Indicators(bounds_of(lengths), self.columns[ranges_from(self.bounds[:-1][rows], lengths)])
+        chosen = [self.columns[start:end] for start, end in zip(self.bounds[rows], self.bounds[rows + 1])]
+        return Indicators(bounds_of(np.diff(self.bounds)[rows]), np.concatenate([self.columns[:0], *chosen]))
+
+    def holders(self) -> np.ndarray:
+        """For each feature, the number of texts that have it."""
+        counts = np.zeros(FEATURE_COUNT, np.int32)
+        for columns in self.rows():
+            counts[columns] += 1
+        return counts
 
     def only(self, is_wanted: np.ndarray) -> Indicators:
         """The same texts with just the cells that are wanted."""
@@ -42,7 +49,9 @@ class Indicators:
 
     def sums(self, per_cell: np.ndarray) -> np.ndarray:
         """For each text, the sum of the values given for its cells."""
-        return np.bincount(owners_of(np.diff(self.bounds)), per_cell, len(self)).astype(float)
+        sums, has_cells = np.zeros(len(self)), np.diff(self.bounds) > 0
+        sums[has_cells] = np.add.reduceat(per_cell, self.bounds[:-1][has_cells], dtype=float)
+        return sums
 
 
 def indicators(text_count: int, hashed: Iterable[tuple[np.ndarray, np.ndarray]]) -> Indicators:
@@ -85,7 +94,8 @@ def draw_examples(
     fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_features, "right"))
     if fitting < len(sizes):
         sized = sized.where(F.col("lot") < sizes["lot"][fitting].as_py())
-    examples = sized.toArrow().sort_by("lot")
+    examples = sized.toArrow()
     release(sample)
+    order = np.argsort(examples["lot"].to_numpy())
     matrix = Indicators(bounds_of(examples["size"].to_numpy()), unpack(examples["features"], np.int32))
-    return matrix, examples["label"].to_numpy()
+    return matrix.take(order), examples["label"].to_numpy()[order]

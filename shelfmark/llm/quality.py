@@ -121,12 +121,12 @@ def log_count_ratios(examples: Indicators, is_good: np.ndarray, smoothing: float
 
     Features of fewer than two examples get 0, since all they could do is memorise their example.
     """
-    in_good = np.repeat(is_good, np.diff(examples.bounds))
-    good, bad = (np.bincount(examples.columns[cells], minlength=FEATURE_COUNT) for cells in (in_good, ~in_good))
+    good, bad = (examples.take(np.flatnonzero(side)).holders() for side in (is_good, ~is_good))
+    ratios, shared = np.zeros(FEATURE_COUNT, np.float32), np.flatnonzero(good + bad > 1)
     # The smoothing is shared out by class size, so that rare features don't lean towards the rare class.
     prior = 2 * smoothing / len(is_good)
-    ratios = np.log((good / is_good.sum() + prior) / (bad / (~is_good).sum() + prior))
-    return np.where(good + bad > 1, ratios, 0).astype(np.float32)
+    ratios[shared] = np.log((good[shared] / is_good.sum() + prior) / (bad[shared] / (~is_good).sum() + prior))
+    return ratios
 
 
 def dual_coordinate_descent(
