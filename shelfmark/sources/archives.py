@@ -12,6 +12,7 @@ import io
 import math
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.addresses import SCHEME, address
 from shelfmark.functions.columns import any_of
 from shelfmark.operators.combining import join_lookup
-from shelfmark.session import parallelism
+from shelfmark.session import changed_settings, parallelism
 from shelfmark.sources.locations import ArrowLocation, Location, unique_name
 from shelfmark.sources.objects import CHUNK_BYTES, download
 from shelfmark.sources.tasks import map_records
@@ -32,8 +33,9 @@ _ARCHIVES = "archive_name string, archive_bytes bigint"
 _ENTRIES = "archive_name string, entry_name string, content_bytes bigint, content_sha256 string"
 
 _ARCHIVES_PER_TASK = 1_000
-_BYTES_PER_TASK = 4 * 1024**3
+_BYTES_PER_TASK = 1024**3
 _MAX_FILTERED_BUCKETS = 50
+_FIRST_TASK_COUNT = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _READ_BUFFER_BYTES = 256 * 1024
 _FILE_MODE = 0o100644
 
@@ -65,7 +67,8 @@ def read_archives(archives: DataFrame, folder: Location) -> DataFrame:
     return map_records(_spread(archives), partial(_unpack, folder.for_tasks()), _ENTRIES)
 
 
-def entries_by_archive(plan: DataFrame, objects: DataFrame) -> DataFrame:
+@contextmanager
+def entries_by_archive(plan: DataFrame, objects: DataFrame) -> Iterator[DataFrame]:
     """The planned entries with their `content` or file_url, in order, in as many tasks as their bytes call for."""
     source = "content" if "content" in objects.columns else "file_url"
     entries = join_lookup(
@@ -73,9 +76,15 @@ def entries_by_archive(plan: DataFrame, objects: DataFrame) -> DataFrame:
         objects.where(_may_be_planned(plan)).select(address().alias("uri"), source),
         "uri",
         "inner",
-    )
-    by_archive = entries.drop("uri").repartition(_task_count(_planned_archives(plan)), "archive_name")
-    return by_archive.sortWithinPartitions("archive_name", "entry_name")
+    ).drop("uri")
+    tasks = _task_count(_planned_archives(plan))
+    # Spark may merge tasks whose contents turn out small. From shuffled names it can't tell how much work they are.
+    if source == "content":
+        by_archive = entries.repartition("archive_name")
+    else:
+        by_archive = entries.repartition(tasks, "archive_name")
+    with changed_settings(plan.sparkSession, {_FIRST_TASK_COUNT: str(max(tasks, parallelism(plan.sparkSession)))}):
+        yield by_archive.sortWithinPartitions("archive_name", "entry_name")
 
 
 def _may_be_planned(plan: DataFrame) -> Column:
@@ -88,10 +97,10 @@ def _may_be_planned(plan: DataFrame) -> Column:
 
 
 def _write(plan: DataFrame, objects: DataFrame, folder: ArrowLocation) -> DataFrame:
-    in_order = entries_by_archive(plan, objects)
     drafts = (folder / unique_name("_drafts")).make_folder()
     try:
-        return stage(map_records(in_order, partial(_pack, drafts, folder), _ARCHIVES))
+        with entries_by_archive(plan, objects) as in_order:
+            return stage(map_records(in_order, partial(_pack, drafts, folder), _ARCHIVES))
     finally:
         drafts.remove_folder()
 

@@ -71,7 +71,8 @@ def test_archives_scan_only_planned_buckets_and_take_tasks_by_their_bytes(spark,
     planned, _ = plan_masks(inputs["annotations"], inputs["stored_objects"].where("bucket = 'masks'"))
     planned = planned.withColumn("archive_name", F.col("entry_name"))
     monkeypatch.setattr(archives, "_BYTES_PER_TASK", planned.agg(F.sum("size_bytes")).first()[0] / 8.5)
-    described = plan(archives.entries_by_archive(planned, inputs["stored_objects"]), "formatted")
+    with archives.entries_by_archive(planned, inputs["stored_objects"]) as entries:
+        described = plan(entries, "formatted")
     assert re.search(r"PushedFilters:.*EqualTo\(bucket,masks\).*GreaterThanOrEqual\(object_name", described)
     assert re.search(r"hashpartitioning\(archive_name#\d+, 9\)", described)
 
