@@ -16,17 +16,14 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import bounds_of, ranges_from
 from shelfmark.llm.batches import once_per_worker, utf8, with_computed_columns
+from shelfmark.llm.splitting import SPLIT_PATTERN, later_additions, splitter
 from shelfmark.llm.tokens import MAX_REMEMBERED_LENGTH, MAX_REMEMBERED_WORDS, TOKEN_ID, read_vocabulary
 
-# The pattern by which GPT-2 style vocabularies split a text into pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 MAX_REMEMBERED_PAIRS = 200_000
 
 
@@ -39,13 +36,14 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BytePairCodec:
     """Encodes and decodes by a table of ranks. A token's id is its rank, and lower ranks are merged first.
 
-    Tokens are held as Latin-1 strings, a character for each byte, because the automaton takes only text.
+    Tokens are held as Latin-1 strings, a character for each byte, because the automaton takes only text. The
+    `pattern` sees the `unassigned` characters as symbols.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, unassigned: str = ""):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for each of the 256 bytes")
-        self._split = regex.compile(pattern).findall
+        self._split = splitter(pattern, unassigned)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         spellings = [""] * (max(ranks.values()) + 1)
         self._automaton = ahocorasick.Automaton()
@@ -148,7 +146,7 @@ def encode(
 
     With `and_decode`, also add what `decode` makes of these ids, which saves a second trip to Python. A null or
     empty text has no ids, bytes that aren't UTF-8 are read as U+FFFD, and the names of special tokens are plain
-    text. What counts as a letter or digit follows the Unicode version of the `regex` module.
+    text. What counts as a letter or digit follows the Unicode version of the installed tiktoken.
     """
     codec = _codec_for_tasks(docs, ranks_path, pattern)
 
@@ -168,4 +166,5 @@ def decode(rows: DataFrame, ranks_path: str | os.PathLike) -> DataFrame:
 
 def _codec_for_tasks(rows: DataFrame, ranks_path: str | os.PathLike, pattern: str) -> Callable[[], BytePairCodec]:
     ranks = parse_ranks(read_vocabulary(rows.sparkSession, ranks_path))
-    return once_per_worker(rows.sparkSession, lambda shipped: BytePairCodec(shipped, pattern), ranks)
+    definition = ranks, pattern, later_additions()
+    return once_per_worker(rows.sparkSession, lambda shipped: BytePairCodec(*shipped), definition)

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmark.llm import bpe, queries
+from shelfmark.llm.splitting import later_additions, splitter
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import input_rows, plan, records
 
@@ -32,17 +33,24 @@ def ranks_path(vocabularies):
 @pytest.fixture(scope="module", params=["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
 def encoders(request, vocabularies):
     ranks = bpe.parse_ranks((vocabularies / request.param).read_bytes())
-    return bpe.BytePairCodec(ranks), library_encoder(ranks)
+    return bpe.BytePairCodec(ranks, unassigned=later_additions()), library_encoder(ranks)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(text=st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("aeinst '\n.=0é語", max_size=200))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("aeinst '\n.=0é語", max_size=200))
 def test_any_text_is_encoded_like_the_library_does(encoders, text):
     codec, expected = encoders
     assert codec.encode(text) == expected(text)
     assert codec.decode(codec.encode(text)) == text.encode()
 
 
+def test_letters_of_later_unicode_versions_are_encoded_like_the_library_does(encoders):
+    codec, expected = encoders
+    text = "".join(f"é{character}'s 1{character}. " for character in later_additions() + "語\U0010ffff")
+    assert codec.encode(text) == expected(text)
+    assert splitter(bpe.SPLIT_PATTERN, "語")("a語's é") == ["a", "語'", "s", " é"]
+
+
 def test_long_pieces_are_encoded_whole(encoders):
     codec, expected = encoders
     rng = random.Random(0)
@@ -78,7 +86,7 @@ def test_unusable_vocabularies_and_unknown_ids_are_refused():
 
 def test_odd_rows_make_the_round_trip(spark, ranks_path):
     expected = library_encoder(bpe.parse_ranks(ranks_path.read_bytes()))
-    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, prose(random.Random(2), 300_000))]
+    rows = [*enumerate(ODD_TEXTS), (3, later_additions()[:1] + "'s"), (None, prose(random.Random(2), 300_000))]
     docs = documents(spark, rows).withColumns({"ids": F.lit(7), "decoded": F.lit(8), "other": F.lit(9)})
     found = records(bpe.decode(bpe.encode(docs, ranks_path), ranks_path))
     assert len(found) == len(rows)
