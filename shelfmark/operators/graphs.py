@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.combining import join_lookup, union_all
+from shelfmark.operators.skew import join_skewed
 from shelfmark.sources.workspace import restage, stage
 
 # Jumps between two stagings. They all look up the same table, so they share its shuffle.
@@ -26,7 +27,7 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     is_root = F.col("has_parent").isNull()
     # `ancestor` lies `depth` steps above the node; is_complete is filled once that ancestor is the root.
     newest = stage(
-        join_lookup(nodes.select(node, parent), existing, parent).select(
+        join_skewed(nodes.select(node, parent), existing, parent).select(
             F.col(node).alias("node"),
             F.when(is_root, F.col(node)).otherwise(F.col(parent)).alias("ancestor"),
             F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
@@ -47,11 +48,15 @@ def trace_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def _jump(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
-    onward = everyone.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "is_complete").alias("up"))
+    """A node that has arrived looks up itself and stays put, so a root's descendants never meet in one task."""
+    state = F.struct("ancestor", "depth", "is_complete")
+    onward = everyone.select(F.col("node").alias("next"), state.alias("up"))
+    is_climbing = F.col("is_complete").isNull()
+    higher = F.col("up").withField("depth", F.col("depth") + F.col("up.depth"))
     for _ in range(JUMPS_PER_STEP):
-        climbing = join_lookup(climbing, onward, "ancestor").selectExpr(
-            "node", "up.ancestor", "depth + up.depth AS depth", "up.is_complete"
-        )
+        asking = climbing.withColumn("next", F.when(is_climbing, F.col("ancestor")).otherwise(F.col("node")))
+        answered = join_lookup(asking, onward, "next").withColumn("up", F.when(is_climbing, higher).otherwise(state))
+        climbing = answered.select("node", "up.*")
     return climbing
 
 
@@ -75,7 +80,7 @@ def links_through(rows: DataFrame, node: str, value: str) -> DataFrame:
     rows = rows.where(F.col(value).isNotNull()).select(F.col(node).alias("a"), F.col(value).alias("value"))
     shared = rows.groupBy("value").agg(F.min("a").alias("b"), F.max("a").alias("highest"))
     lowest = shared.where(F.col("b") < F.col("highest")).drop("highest")
-    return join_lookup(rows, lowest, "value", "inner").where("a != b").select("a", "b")
+    return join_skewed(rows, lowest, "value", "inner").where("a != b").select("a", "b")
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -84,7 +89,7 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest neighbour."""
-    lifted = join_lookup(edges, _lowest_neighbours(edges, "low"), "low")
+    lifted = join_skewed(edges, _lowest_neighbours(edges, "low"), "low")
     return lifted.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

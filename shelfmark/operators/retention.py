@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import Names, as_list, helper
-from shelfmark.operators.combining import join_lookup
 from shelfmark.operators.dedup import nth_per_key
+from shelfmark.operators.skew import join_skewed
 
 # The retention defaults: days kept, versions always kept, and the time of day at which the cutoff falls.
 RETAIN_DAYS = 7
@@ -43,7 +43,7 @@ def mark_expired(versions: DataFrame, history: Names, committed_at: str, version
 
     The columns `history` say what a version is a version of; ties in time go to the higher `version_id`, and
     repeated rows must have been dropped. Instead of ranking whole histories, this finds the oldest version
-    that each history must keep and compares the others with it, so one long history is no bottleneck.
+    that each history must keep and compares the others with it, a long history in several tasks.
     """
     history = as_list(history)
     age = F.struct(committed_at, version_id)
@@ -51,7 +51,7 @@ def mark_expired(versions: DataFrame, history: Names, committed_at: str, version
     oldest_kept = nth_per_key(versions.select(*history, committed_at, version_id), history, newest_first, rule.last)
     expired = (F.col(committed_at) < F.lit(rule.cutoff)) & (age < F.col(_OLDEST_KEPT))
     return (
-        join_lookup(versions, oldest_kept.select(*history, age.alias(_OLDEST_KEPT)), history, nulls_match=True)
+        join_skewed(versions, oldest_kept.select(*history, age.alias(_OLDEST_KEPT)), history, nulls_match=True)
         .withColumn("expired", F.coalesce(expired, F.lit(False)))
         .drop(_OLDEST_KEPT)
     )

@@ -25,7 +25,9 @@ PARTS_PER_TASK = 8
 _SALT = helper("salt")
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
     """`join_lookup` with each hot key cut into parts that different tasks join.
 
     Hot keys are found in a sample, so `rows` should be cheap to read twice. The sample affects the balance
@@ -39,11 +41,11 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left"
     # Equal keys of different types have different hashes, so the two sides couldn't agree on the hot ones.
     parts = _part_count(rows, on) if rows.select(on).dtypes == lookup.select(on).dtypes else None
     if parts is None:
-        return join_lookup(rows, lookup, on, how)
+        return join_lookup(rows, lookup, on, how, nulls_match=nulls_match)
     values = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, (NumericType, StringType)))
     salted = rows.withColumn(_SALT, F.when(parts > 1, F.pmod(F.hash(*on, *values), parts)).otherwise(0))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return join_lookup(salted, repeated, [*on, _SALT], how).drop(_SALT)
+    return join_lookup(salted, repeated, [*on, _SALT], how, nulls_match=nulls_match).drop(_SALT)
 
 
 def _part_count(rows: DataFrame, on: list[str]) -> Column | None:
