@@ -5,7 +5,8 @@ blocks of bounded size, and a task multiplies two blocks, a tile, at a time. Bou
 sets decide which rows and tiles can hold a link at all. With threshold t, a set of n shingles must share t·n:
 
 1. A row with more than n - t·n shingles of its own links with nothing, and is left out of the matrix.
-2. Equal sets become one row, so copies cost nothing however many they are.
+2. A shingle that only one document has adds to no overlap, so its column is left out. Sets of one size that are then
+   equal become one row. Copies, and pages that differ by a serial number, cost nothing however many they are.
 3. Ordered from rare to common, the first shingle that two linked sets share has at least t·n shingles from it to
    the end, in both. A row goes only to the tiles in which it has such a prefix shingle in common with the other
    block (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Boilerplate is common, so it comes last.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import bounds_of
 from shelfmark.llm.batches import map_batches, utf8
-from shelfmark.llm.overlaps import lowest_connected, similar_pairs
+from shelfmark.llm.overlaps import are_similar, lowest_connected, overlap_counts
 from shelfmark.llm.shingles import CountedSets, map_counted_sets
 from shelfmark.llm.verdicts import keep_documents, text_hash
 from shelfmark.operators.combining import join_lookup, union_all
@@ -62,15 +63,15 @@ def jaccard_join(
     or null id are each linked by their own text; a null id is the smallest only among its like.
 
     A block holds about `block_rows` sets, fewer if they are long, which bounds a task's memory. Counting the links
-    in a group of g different texts that are all alike takes (g / block_rows)² / 2 tiles. Without `count_links`, tiles
-    whose rows are already connected are skipped, which leaves about g / block_rows; then there is no `n_links`.
+    among g alike texts that differ in their shared shingles takes (g / block_rows)² / 2 tiles. Without `count_links`,
+    tiles whose rows are already connected are skipped, which leaves about g / block_rows; then there is no `n_links`.
     """
     exact = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < exact <= 1 or words_per_shingle < 1:
         raise ValueError("it takes a threshold above 0 and up to 1, and shingles of at least one word")
     with prompt_shuffle_cleanup(docs.sparkSession):
         sets = stage(_linkable_sets(docs, words_per_shingle, exact))
-        matrix = stage(_distinct_sets(sets))
+        matrix = stage(_distinct_sets(sets, exact))
         prefixes = stage(_prefixes(sets.where("digest IS NOT NULL").join(matrix, "row", "left_semi")))
         entries = restage(_with_blocks(prefixes, _anchors(prefixes), block_rows), prefixes)
         rows = sets.where("digest IS NOT NULL").select("row", "shingles").join(matrix, "row")
@@ -96,7 +97,7 @@ def _claim() -> Column:
 def _linkable_sets(docs: DataFrame, words_per_shingle: int, threshold: Fraction) -> DataFrame:
     """Every document's `row` number, `n_shingles`, and how many of those are `shared` with any other.
 
-    One that may have a link also gets its `shingles`, their `digest`, and its `prefix` from the first shared one on.
+    One that may have a link also gets those shared `shingles`, their `prefix`, and a `digest` of them and its size.
     """
 
     def described(batch: pa.Table, sets: CountedSets) -> list:
@@ -106,10 +107,11 @@ def _linkable_sets(docs: DataFrame, words_per_shingle: int, threshold: Fraction)
         digests, shingles, prefixes = ([None] * len(batch) for _ in range(3))
         for row in np.flatnonzero((shared >= needed) & (shared > 0)):
             own = slice(bounds[row], bounds[row + 1])
-            rarest_first = np.argsort(sets.commonness[own], kind="stable")[-shared[row] :]
-            shingles[row] = sets.shingles[own].view(np.int64)
+            is_shared = sets.commonness[own] > 0
+            rarest_first = np.argsort(sets.commonness[own][is_shared], kind="stable")
+            shingles[row] = sets.shingles[own][is_shared].view(np.int64)
             prefixes[row] = shingles[row][rarest_first[: shared[row] - needed[row] + 1]]
-            digests[row] = hashlib.sha256(shingles[row]).digest()
+            digests[row] = hashlib.sha256(np.append(shingles[row], sets.sizes[row])).digest()
         return [batch["doc_id"], batch["text_hash"], sets.sizes, shared, digests, shingles, prefixes]
 
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), utf8().alias("text"))
@@ -117,9 +119,16 @@ def _linkable_sets(docs: DataFrame, words_per_shingle: int, threshold: Fraction)
     return sets.withColumn("row", F.monotonically_increasing_id())
 
 
-def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """The rows of the matrix: one `row` for each distinct set, with its number of `copies` and their best `claim`."""
-    equal = sets.where("digest IS NOT NULL").groupBy("digest")
+def _distinct_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows of the matrix: one `row` for each digest, with its `size`, its `copies` and their best `claim`.
+
+    Two copies of a row have just its shared shingles in common, which decides whether these `copies_link`.
+    """
+    above, below = threshold.as_integer_ratio()
+    copies_link = F.col("shared") * (above + below) >= F.col("n_shingles") * 2 * above
+    equal = sets.where("digest IS NOT NULL").groupBy(
+        "digest", F.col("n_shingles").alias("size"), copies_link.alias("copies_link")
+    )
     return equal.agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.min(_claim()).alias("claim"))
 
 
@@ -196,6 +205,7 @@ class _Member(NamedTuple):
     is_right: bool
     row: int
     copies: int
+    size: int
     shingles: np.ndarray
 
 
@@ -223,13 +233,13 @@ def _links_in_tile(members: list[_Member], threshold: Fraction) -> tuple[np.ndar
     """`members` are the rows of one tile, those of its left block first."""
     left = [member.shingles for member in members if not member.is_right]
     right = [member.shingles for member in members if member.is_right]
+    rows, copies, sizes = np.array([(member.row, member.copies, member.size) for member in members]).T
     a = b = np.zeros(0, np.int64)
     if members[0].low == members[0].high:
-        a, b = np.nonzero(np.triu(similar_pairs(left, left, threshold), 1))
+        a, b = np.nonzero(np.triu(are_similar(overlap_counts(left, left), sizes, sizes, threshold), 1))
     elif left and right:
-        a, b = np.nonzero(similar_pairs(left, right, threshold))
+        a, b = np.nonzero(are_similar(overlap_counts(left, right), *np.split(sizes, [len(left)]), threshold))
         b = b + len(left)
-    rows, copies = np.array([(member.row, member.copies) for member in members]).T
     links = (np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))).astype(np.int64)
     return rows[links > 0], rows[lowest_connected(len(rows), a, b)][links > 0], links[links > 0]
 
@@ -241,12 +251,13 @@ def _with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _verdicts(matrix: DataFrame, found: DataFrame) -> DataFrame:
-    """For each set's `digest`: the `n_links` of each of its documents, and the `keeper` of its component."""
+    """For each `digest` whose documents have links: the `n_links` of each, and the `keeper` of their component."""
     rows = _with_components(matrix, found)
     keepers = rows.groupBy("component").agg(F.min("claim").alias("keeper"))
     linked = rows.join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    return join_lookup(linked, keepers, "component").select("digest", n_links.alias("n_links"), "keeper")
+    n_links = F.coalesce("links", F.lit(0)) + F.when(F.col("copies_link"), F.col("copies") - 1).otherwise(0)
+    linked = linked.withColumn("n_links", n_links).where("n_links > 0")
+    return join_lookup(linked, keepers, "component").select("digest", "n_links", "keeper")
 
 
 def _report(sets: DataFrame, verdicts: DataFrame) -> DataFrame:

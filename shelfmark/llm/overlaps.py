@@ -72,13 +72,13 @@ def _add_sparse(overlaps: np.ndarray, left: Entries, right: Entries) -> None:
         overlaps += np.bincount(cells, minlength=overlaps.size).reshape(overlaps.shape)
 
 
-def similar_pairs(left: Sequence[np.ndarray], right: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
+def are_similar(overlaps: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Whether each pair of sets has a Jaccard similarity of at least `threshold`, in exact integer arithmetic.
 
-    For sizes a and b, that takes an overlap of threshold / (1 + threshold) * (a + b).
+    `left` and `right` are the sets' sizes. For sizes a and b, it takes threshold / (1 + threshold) * (a + b) in common.
     """
-    sizes = np.add.outer(*([len(elements) for elements in side] for side in (left, right)))
-    return overlap_counts(left, right) * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+    above, below = threshold.as_integer_ratio()
+    return overlaps * (above + below) >= np.add.outer(left, right) * above
 
 
 def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

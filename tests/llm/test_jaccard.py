@@ -69,13 +69,38 @@ def test_skipping_connected_tiles_loses_no_connection_and_most_of_the_tiles(spar
     shipped, multiply = [], jaccard._multiply
     monkeypatch.setattr(jaccard, "_multiply", lambda rows, *rest: shipped.append(rows.count()) or multiply(rows, *rest))
     template = prose(random.Random(2), 150)
-    texts = awkward_corpus() | {20_000 + number: f"{template} {number}" for number in range(600)}
+    # Each text shares its first word with one neighbour and its last with the other, so none stands for another.
+    texts = awkward_corpus() | {20_000 + n: f"{n // 2} {template} {(n + 1) // 2}" for n in range(600)}
     joined = jaccard_join(documents(spark, texts.items()), 3, 0.9, block_rows=4, count_links=False)
     assert bag(joined.drop("text_hash")) == bag([(*row[:3], row[4]) for row in by_all_pairs(texts, 3, "0.9")])
     # In the whole product, each of the 600 alike texts would go to 150 tiles.
     assert len(shipped) == 2 and all(shipped) and sum(shipped) < 6 * len(texts)
 
 
+def test_texts_that_differ_in_words_of_their_own_are_multiplied_as_one_row(spark, monkeypatch):
+    shipped, multiply = [], jaccard._multiply
+    monkeypatch.setattr(jaccard, "_multiply", lambda rows, *rest: shipped.append(rows.count()) or multiply(rows, *rest))
+    template = prose(random.Random(3), 150)
+    pages = [(0, template), *((number, f"{template} {number}") for number in range(1, 3_000))]
+    joined = jaccard_join(documents(spark, pages), 3, 0.9, block_rows=100)
+    assert bag(joined.select("component_id", "n_links")) == {(0, 2_999): 3_000}
+    assert sum(shipped) < 10
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_texts_of_one_row_may_link_directly_through_a_third_or_not_at_all(spark, count_links):
+    def text(family: str, own_words: int, serial: int) -> str:
+        return " ".join([*(f"{family}{n}" for n in range(18)), *(f"{family}{serial}-{n}" for n in range(own_words))])
+
+    families = {"direct": 1, "apart": 2, "bridged": 2}
+    texts = [text(family, own_words, serial) for family, own_words in families.items() for serial in range(3)]
+    texts = dict(enumerate([*texts, text("bridged", 0, 0)]))
+    expected = by_all_pairs(texts, 1, "0.9")
+    assert [row[2] for row in expected] == [0, 0, 0, 3, 4, 5, 6, 6, 6, 6]
+    joined = jaccard_join(documents(spark, texts.items()), 1, 0.9, count_links=count_links).drop("text_hash")
+    assert bag(joined) == bag(expected if count_links else [(*row[:3], row[4]) for row in expected])
+
+
 @pytest.mark.parametrize("dense_from", [0, 20, 10**9])
 def test_a_tile_holds_every_overlap_however_its_columns_are_multiplied(monkeypatch, dense_from):
     for name, value in {"DENSE_FROM": dense_from, "PANEL_CELLS": 200, "PAIRS_AT_ONCE": 50}.items():
