@@ -178,7 +178,8 @@ FORMATS = (
     ),
     Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        # Fuel cards and national schemes begin with 7 to 9. They must have 16 digits, since ISBNs begin with 9 too.
+        r"[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})|[2-9]\d{3}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})",
         lambda value: _by_character(F.regexp_replace(_symbols(value), "^.|.$", "")),
         _spell_card,
         lambda value: _luhn_sum(_symbols(value)) % 10 == 0,

@@ -29,7 +29,8 @@ def pseudonymise(
 
     The default formats are e-mail addresses, IBANs, payment cards, phone numbers, US social security numbers, IPv4
     addresses and dates. A pseudonym passes the same validation as its value, checksums included, and different
-    values get different ones. Candidates that fail validation stay as they are, as does all other text.
+    values get different ones. Candidates that fail validation stay as they are, as does all other text. Candidates
+    don't overlap, so a card in groups of four is missed if a number such as a year reads as its first group.
 
     A null text stays null and has no pseudonyms. Texts are searched whole, and each row is treated by itself.
     A digest of the key is part of the query plan, so guard event logs like the key.

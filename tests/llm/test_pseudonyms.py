@@ -36,7 +36,10 @@ def shape(value: str) -> str:
 VALID = {
     "email": (["Mia.Roe+x@mail1.example.com", "josé_7@example.org"], lambda new: new.endswith((".com", ".org"))),
     "iban": (["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"], passes_mod_97),
-    "card": (["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"], passes_luhn),
+    "card": (
+        ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "9792000000000003"],
+        passes_luhn,
+    ),
     "phone": (
         ["+1 (212) 555-0187", "212.555.0187", "(212) 555-0187", "+12125550187", "+44 20 7946 0958"],
         re.compile(r"\+44|(\+1 ?)?\(?[2-9]\d\d\D*[2-9]").match,
@@ -46,7 +49,7 @@ VALID = {
 }
 DATE_LAYOUTS = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d %B %Y", "%B %d, %Y"]
 NOT_VALID = [
-    *["4111111111111112", "DE88370400440532013000", "666-12-3456", "123-00-4567", "123-456-7890"],
+    *["4111111111111112", "DE88370400440532013000", "666-12-3456", "123-00-4567", "123-456-7890", "9780000000008"],
     *["256.1.1.1", "1.2.3.4.5", "01.2.3.4", "2023-02-29", "1899-12-31", "13/13/2020", "31 April 2020"],
     *["x4111111111111111", "41111111111111110000000", "version 2.0, page 17", "@home a@b", "1" * 5_000],
 ]
