@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.addresses import is_address
 from shelfmark.functions.columns import Names
 from shelfmark.operators import dedup
-from shelfmark.operators.combining import join_lookup, union_all
+from shelfmark.operators.combining import union_all
 from shelfmark.operators.graphs import connected_components, links_through
 from shelfmark.operators.skew import join_skewed
 from shelfmark.operators.vocabulary import update_list_elements
@@ -21,7 +21,7 @@ from shelfmark.sources.catalogue import Catalogue
 from shelfmark.sources.inputs import Source, open_tables
 from shelfmark.sources.objects import content_digests
 from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, SPLITS
-from shelfmark.sources.workspace import stage
+from shelfmark.sources.workspace import release, stage
 
 SHAPE_COLUMNS = ("asset_id", "annotation_type", "category_id", "category_ids", "geometry")
 
@@ -54,16 +54,17 @@ def group_same_assets(assets: DataFrame, objects: DataFrame) -> DataFrame:
     digests = file_lookup(content_digests(objects), "digest")
     # Equal uris have equal digests, and a digest never looks like a uri, so one column covers both links.
     file = F.coalesce("digest", F.when(is_address("uri"), F.col("uri")))
-    files = join_skewed(assets.select("asset_id", "uri"), digests, "uri").withColumn("file", file)
+    files = stage(join_skewed(assets.select("asset_id", "uri"), digests, "uri").select("asset_id", file.alias("file")))
     details = ["data_name", "filename", "timestamp"]
     captures = assets.dropna(subset=details).withColumn("capture", F.struct(*details))
     links = union_all([links_through(files, "asset_id", "file"), links_through(captures, "asset_id", "capture")])
 
     followers = connected_components(links).selectExpr("node AS asset_id", "component AS group_id")
+    release(files)
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = asset_lookup(assets).join(followers, "asset_id", "left")
-    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "asset_id"))
-    return join_lookup(grouped, sizes, "group_id").fillna({"group_size": 1})
+    members = union_all([join_skewed(followers, sizes, "group_id"), sizes.withColumn("asset_id", F.col("group_id"))])
+    grouped = asset_lookup(assets).join(members, "asset_id", "left")
+    return grouped.withColumn("group_id", F.coalesce("group_id", "asset_id")).fillna({"group_size": 1})
 
 
 def keep_one_per_key(spark: SparkSession, data: Source, *, table: str = "assets", key: Names = "uri") -> DataFrame:
