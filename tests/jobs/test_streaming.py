@@ -123,3 +123,15 @@ def test_a_frequent_key_is_thinned_out_before_the_shuffle(spark):
     keys = spark.range(0, 60_000, 1, 2).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     thinned = thin_out(keys, "key").toArrow()["key"]
     assert (len(thinned), thinned.null_count) == (40_006, 6)
+
+
+def test_arriving_annotations_are_shuffled_once_and_never_sent_to_python(deliver, capsys):
+    def explained(stream, catalogue):
+        query = follow_annotations(stream, catalogue)
+        query.awaitTermination()
+        query.explain()
+        return query
+
+    deliver(explained, ANNOTATIONS, {"annotation_id": "a", "asset_id": 4})
+    described = capsys.readouterr().out
+    assert "StreamingDeduplicate" in described and described.count("Exchange") == 1 and "Arrow" not in described
