@@ -74,8 +74,8 @@ def plan_originals(
 
     With `flat`, no entry's name holds a slash, so none can be unpacked outside its folder.
     """
-    files = find_files(asset_lookup(assets, "data_name", "filename", "uri"), objects)
-    stored = files.where("is_stored").withColumn("wanted_name", _wanted_name())
+    files = find_files(stage(asset_lookup(assets, "data_name", "filename", "uri"), compression="zstd"), objects)
+    stored = files.where("is_stored").withColumn("wanted_name", _wanted_name()).drop("bucket", "object_name")
     plan = plan_archives(_with_unique_names(stored, flat), "data_name", "asset_id", max_archive_bytes, prefix)
     return plan, files.where("NOT is_stored").select("asset_id", "uri")
 
@@ -192,7 +192,7 @@ def _with_unique_names(files: DataFrame, flat: bool) -> DataFrame:
     wanted = F.col("wanted_name")
     underscores = files.agg(F.max(F.length(F.regexp_extract(wanted, "^_*", 0)))).first()[0] or 0
     is_usable = (wanted != "") & ~(F.lit(flat) & (wanted.contains("/") | F.col("filename").isNull()))
-    contested = duplicate_keys(files.where(is_usable), "wanted_name")
+    contested = stage(duplicate_keys(files.where(is_usable), "wanted_name"))
     is_free = F.col("row_count").isNull() & is_usable
     harmless = F.translate(wanted, "/", "_")
     substitute = F.concat(F.lit("_" * (underscores + 1)), F.col("asset_id").cast("string"), F.lit("_"), harmless)

@@ -68,7 +68,9 @@ def deliver(
     )
     entries = zipped.selectExpr("'assets' AS table_name", "string(asset_id) AS row_key", "entry_name", "content_sha256")
     counted = records.groupBy("table_name", "row_key").agg(F.count("*").alias("copies"))
-    return counted.join(entries, ["table_name", "row_key"], "left")
+    # Only assets have entries. The other records, most of all, go around the join and its shuffle.
+    assets, others = counted.where("table_name = 'assets'"), counted.where("table_name != 'assets'")
+    return union_all([assets.join(entries, ["table_name", "row_key"], "left"), others])
 
 
 def deliver_selection(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import MissingTable
 from shelfmark.functions.nested import dotted
 from shelfmark.operators.combining import union_all
-from shelfmark.operators.links import Link, reference_closure, semi_extract
+from shelfmark.operators.links import Link, linked_values, reference_closure, semi_extract
 from shelfmark.operators.pruning import profile_tables
 from shelfmark.plans.common import EXPORT_LINKS, open_catalogue
 from shelfmark.sources.catalogue import Catalogue
@@ -21,6 +21,8 @@ from shelfmark.sources.schemas import ANNOTATIONS, ASSETS, TABLES
 from shelfmark.sources.workspace import output_folder, stage
 
 EXPORTED_TABLES = (ANNOTATIONS, *(TABLES[link.target] for link in EXPORT_LINKS))
+# A selection of up to this many ids is sent to every executor.
+MAX_BROADCAST_IDS = 100_000
 
 
 def chosen_ids(
@@ -37,7 +39,8 @@ def related_rows(
 ) -> dict[str, DataFrame]:
     """The annotations that a condition or a DataFrame of annotation_id selects, and the rows they lead to."""
     if isinstance(selection, DataFrame):
-        selected = stage(semi_extract(tables["annotations"], selection, "annotation_id", even=True))
+        named = semi_extract(tables["annotations"], _with_join_hint(selection), "annotation_id", even=True)
+        selected = stage(named, compression="zstd")
     else:
         selected = tables["annotations"].where(selection)
     return reference_closure("annotations", selected, tables, links, hold=stage)
@@ -155,5 +158,15 @@ def restore_export(
     return catalogue.read(ASSETS)
 
 
+def _with_join_hint(selection: DataFrame) -> DataFrame:
+    """The selection's ids, to be broadcast if and only if they are few.
+
+    Spark would judge them by the files that they come from. It would shuffle all annotations for a few ids picked
+    from a large table, and broadcast millions that are one column of a wide table.
+    """
+    ids = linked_values(selection, "annotation_id", "annotation_id")
+    return ids.hint("broadcast" if ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS else "merge")
+
+
 def _has_type(annotation_type: str) -> Column:
     return F.col("annotation_type") == annotation_type

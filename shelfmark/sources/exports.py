@@ -15,7 +15,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.errors import IncompleteExport, MissingTable
@@ -26,7 +26,6 @@ from shelfmark.sources.inputs import small_table
 from shelfmark.sources.locations import Location, locate, unique_name
 from shelfmark.sources.manifests import latest_version, publish_manifest, read_manifest
 from shelfmark.sources.schemas import Table
-from shelfmark.sources.workspace import stage
 
 logger = logging.getLogger(__name__)
 
@@ -147,24 +146,15 @@ class Export:
         openings = {name: place * _PIECES_PER_TABLE for place, name in enumerate(tables)}
         frame = [(piece, ("]," if piece else "{") + json.dumps(name) + ":[") for name, piece in openings.items()]
         frame.append((len(tables) * _PIECES_PER_TABLE, "]}"))
-        frame_lines = small_table(self.spark, frame, "piece int, text string")
-
-        per_table = [
-            rows.select(F.lit(openings[name]).alias("piece"), json_record(rows.schema).alias("text"))
-            for name, rows in tables.items()
-            if rows.columns
-        ]
-        records = stage(union_all([frame_lines.limit(0), *per_table]).withColumn("id", F.monotonically_increasing_id()))
-        lists = records.groupBy("piece").agg(F.min("id").alias("first"), F.count("*").alias("length")).collect()
-        is_first = F.col("id").isin([found.first for found in lists])
-        row_lines = records.select(
-            (F.col("piece") + F.when(is_first, 1).otherwise(2)).alias("piece"),
-            F.when(is_first, F.col("text")).otherwise(F.concat(F.lit(","), "text")).alias("text"),
-        )
-        lines = row_lines.unionByName(frame_lines).withColumn("piece", F.lpad(F.col("piece").cast("string"), 4, "0"))
-        lines.write.partitionBy("piece").text((self.folder / "document").url)
-        lengths = {found.piece: found.length for found in lists}
-        return {name: lengths.get(piece, 0) for name, piece in openings.items()}
+
+        def write(name: str) -> tuple[str | None, int]:
+            return _write_all_but_one(tables[name], self._piece(openings[name] + 2))
+
+        lists = dict(zip(tables, in_parallel(self.spark, write, tables)))
+        frame += [(openings[name] + 1, first) for name, (first, length) in lists.items() if length]
+        lines = small_table(self.spark, [(f"{piece:04d}", text) for piece, text in frame], "piece string, text string")
+        lines.write.mode("append").partitionBy("piece").text((self.folder / "document").url)
+        return {name: length for name, (_, length) in lists.items()}
 
     def document_files(self) -> list[Location]:
         """The files whose bytes, end to end, form the document: those of `document/piece=*/part-*` by name."""
@@ -174,11 +164,14 @@ class Export:
     def document_records(self, name: str) -> DataFrame:
         """The records in one of the document's lists as they stand in its pieces, in the column `value`."""
         opening = list(self.tables).index(name) * _PIECES_PER_TABLE
-        pieces = [self.folder / "document" / f"piece={opening + offset:04d}" for offset in range(1, _PIECES_PER_TABLE)]
+        pieces = [self._piece(opening + offset) for offset in range(1, _PIECES_PER_TABLE)]
         if not (urls := [piece.url for piece in pieces if piece.exists()]):
             return small_table(self.spark, [], "value string")
         return self.spark.read.text(urls).select(F.ltrim("value", F.lit(",")).alias("value"))
 
+    def _piece(self, number: int) -> Location:
+        return self.folder / "document" / f"piece={number:04d}"
+
     def _folder_of(self, name: str) -> Location:
         return self.folder / self.tables[name].get("folder", name)
 
@@ -186,6 +179,23 @@ class Export:
         return name in self.tables and bool(self.tables[name]["kept_columns"])
 
 
+def _write_all_but_one(rows: DataFrame, folder: Location) -> tuple[str | None, int]:
+    """Write all records but one, each after a comma; return the one that is left to open the list, and its length.
+
+    That record is told from the others by its text and not by its place, so the records needn't be stored first.
+    """
+    records = rows.select(json_record(rows.schema).alias("text")) if rows.columns else None
+    if records is None or (first := records.first()) is None:
+        return None, 0
+    is_other, seen = F.col("text") != first.text, Observation()
+    counted = records.observe(seen, F.count_if(is_other).alias("others"), F.count_if(~is_other).alias("copies"))
+    counted.where(is_other).select(F.concat(F.lit(","), "text")).write.text(folder.url)
+    if repeats := max(seen.get["copies"] - 1, 0):
+        repeated = rows.sparkSession.range(repeats).select(F.lit(f",{first.text}").alias("text"))
+        repeated.write.mode("append").text(folder.url)
+    return first.text, 1 + repeats + seen.get["others"]
+
+
 def _manifest(root: Location, version: int) -> dict:
     manifest = read_manifest(root / "_manifests", version)
     if (manifest.get("archives") or "").startswith("./"):

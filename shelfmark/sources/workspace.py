@@ -30,17 +30,19 @@ _short_lived: ContextVar[list[Location]] = ContextVar("short_lived_scratch")
 _staged: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None, partition_by: Names = ()) -> DataFrame:
+def stage(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: Names = (), compression: str | None = None
+) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and return that table.
 
     This cuts the lineage in a way that survives lost executors, and fixes values that a second evaluation
     could change. It also tells Spark the rows' true size, so it broadcasts them only if they are small.
     The table is opened in the session `reader`, by default that of the rows. A filter on the columns
-    `partition_by` reads only its own part of it.
+    `partition_by` reads only its own part of it. `compression` names a Parquet codec other than the session's.
     """
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.partitionBy(as_list(partition_by)).parquet(folder.url)
+    rows.write.partitionBy(as_list(partition_by)).parquet(folder.url, compression=compression)
     table = spark.read.schema(rows.schema).parquet(folder.url)
     _staged[table] = folder
     return table

@@ -24,7 +24,7 @@ from shelfmark.sources.exports import Export
 from shelfmark.sources.inputs import InputFolder
 from shelfmark.sources.schemas import TABLES
 from tests.awkward import write_tables
-from tests.support import bag, final_plan, input_rows, narrowed, records, stored_files
+from tests.support import bag, failing_once, final_plan, input_rows, narrowed, records, stored_files
 
 
 def related(data: str, is_selected) -> dict[str, list[dict]]:
@@ -176,6 +176,28 @@ def test_the_pieces_of_a_document_join_up_to_valid_json(spark, data, output):
     assert filled == expected_texts(related(data, has_type("multi_label")))
 
 
+def test_a_document_is_written_without_a_second_copy_of_its_records(spark, output):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    assert Export.begin(spark, output).write_document({"rows": spark.range(0, 100, 1, 4)}) == {"rows": 100}
+    assert set(shared.glob("*/*")) == before
+
+
+def test_a_document_keeps_every_copy_of_a_record_when_tasks_are_empty_or_retried(spark, output):
+    numbers = spark.range(0, 60, 1, 6)
+    tables = {
+        "mixed": numbers.where("id >= 25").select((F.col("id") % 3).alias("n")),
+        "alike": numbers.select(F.lit('航,"\\\n😀').alias("text")),
+        "single": numbers.where("id = 59"),
+        "vacant": numbers.where("id < 0"),
+    }
+    export = Export.begin(spark, output)
+    lengths = export.write_document({name: failing_once(rows) for name, rows in tables.items()})
+    document = json.loads(b"".join(piece.read_bytes() for piece in export.document_files()))
+    assert lengths == {"mixed": 35, "alike": 60, "single": 1, "vacant": 0}
+    assert {name: bag(rows) for name, rows in document.items()} == {name: bag(rows) for name, rows in tables.items()}
+
+
 def test_each_dataset_gets_the_export_it_would_get_alone(spark, awkward, output):
     names = {row.data_name for row in jobs.export_per_dataset(spark, awkward, output=output).collect()}
     folders = {unquote(path.name.removeprefix("dataset=")): path for path in edition(spark, output).glob("dataset=*")}

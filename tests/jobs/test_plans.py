@@ -12,6 +12,7 @@ from shelfmark.operators import vocabulary
 from shelfmark.operators.dedup import collapse_equal_rows
 from shelfmark.plans import samples
 from shelfmark.plans.browsing.narrowing import write_narrow_tables
+from shelfmark.plans.exporting import selections
 from shelfmark.plans.exporting.bundles import plan_masks
 from shelfmark.sources import archives, objects
 from shelfmark.sources.inputs import InputFolder
@@ -77,6 +78,23 @@ def test_archives_scan_only_planned_buckets_and_take_tasks_by_their_bytes(spark,
     assert re.search(r"hashpartitioning\(archive_name#\d+, 9\)", described)
 
 
+def test_a_delivery_shuffles_the_keys_of_its_annotations_once_to_report_them(like_a_cluster, awkward):
+    report = jobs.deliver_selection(like_a_cluster, awkward, annotation_ids="annotations")
+    assert plan(report.where("table_name = 'annotations'")).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("listed", "every", "join"), [(5_000_000, 500_000, "BroadcastHashJoin"), (150_000, 1, "SortMergeJoin")]
+)
+def test_ids_are_broadcast_by_their_number_and_not_by_the_size_of_their_source(spark, monkeypatch, listed, every, join):
+    monkeypatch.setattr(selections, "stage", lambda rows, **_: rows)
+    as_id = F.col("id").cast("string").alias("annotation_id")
+    ids = spark.range(listed).where(F.col("id") % every == 0).select(as_id)
+    selected = selections.related_rows({"annotations": spark.range(10).select(as_id)}, ids, links=())["annotations"]
+    assert join in plan(selected)
+    assert selected.count() == len(range(0, 10, every))
+
+
 def test_a_few_dozen_folders_are_listed_by_several_tasks(spark, tmp_path):
     for number in range(45):
         (tmp_path / f"set{number}").mkdir()
